@@ -1,0 +1,56 @@
+"""The tables of a data folder, each read with its declared schema."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from railwatch import schemas
+from railwatch.sources.tables import FolderTable
+from railwatch.sources.topics import FolderTopic
+
+
+@dataclass(frozen=True)
+class Dataset:
+    """A folder that holds one Parquet file or folder, ``<name>.parquet``, per table."""
+
+    spark: SparkSession
+    folder: str
+
+    def payments(self) -> DataFrame:
+        """Typed payment events, neither validated nor de-duplicated."""
+        return self._table("payments", schemas.PAYMENTS).read(self.spark)
+
+    def payment_stream(self) -> DataFrame:
+        """The payment events as a stream whose backlog is the whole table."""
+        return self._table("payments", schemas.PAYMENTS).stream(self.spark)
+
+    def payment_topic(self) -> FolderTopic:
+        """The raw payment topic."""
+        return FolderTopic(self._path("payment_messages"))
+
+    def payment_messages(self) -> DataFrame:
+        """All messages of the raw payment topic."""
+        return self.payment_topic().read(self.spark)
+
+    def alert_messages(self) -> DataFrame:
+        """All messages of the alert topic."""
+        return FolderTopic(self._path("alert_messages")).read(self.spark)
+
+    def stored_metrics(self) -> DataFrame:
+        """The keyless metrics table that earlier runs appended to."""
+        return self._table("payment_metrics", schemas.METRICS).read(self.spark)
+
+    def outages(self) -> DataFrame:
+        """Outages that operators recorded by hand."""
+        return self._table("bank_outages", schemas.OUTAGES).read(self.spark)
+
+    def banks(self) -> DataFrame:
+        """The register of known banks, one row per code."""
+        return self._table("banks", schemas.BANKS).read(self.spark)
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder.rstrip('/')}/{name}.parquet"
+
+    def _table(self, name: str, schema: StructType) -> FolderTable:
+        return FolderTable(self._path(name), schema)
