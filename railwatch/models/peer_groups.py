@@ -22,7 +22,8 @@ def cluster_bank_days(metrics: DataFrame, groups: int = 4, starts: int = 3, seed
         failure_rate().alias("failure_rate"),
     )
     days = materialize(days.orderBy("window_date", "bank_code"), "bank-days")
-    if days.isEmpty():
+    # MLlib's k-means needs two distinct points.
+    if days.select("mean_volume", "failure_rate").distinct().limit(2).count() < 2:
         return days.withColumn("cluster_no", F.lit(0))
 
     assembler = VectorAssembler(inputCols=["log_volume", "failure_rate"], outputCol="raw")

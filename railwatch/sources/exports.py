@@ -24,6 +24,10 @@ class CsvExport:
     schema: StructType
     partition: str
 
+    def __post_init__(self) -> None:
+        if len(self.schema) < 3:
+            raise ValueError("an export needs two columns besides its partition, or a null would be an empty line")
+
     def write(self, rows: DataFrame) -> None:
         """Export ``rows``. Partitions among them get new files; all others stay as they are."""
         writer = conform(rows, self.schema).hint("rebalance", self.partition).write

@@ -56,8 +56,7 @@ def working_folder(spark: SparkSession, purpose: str) -> str:
     """
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        master = spark.sparkContext.master
-        if master != "local" and not master.startswith("local["):
+        if not spark.sparkContext.master.startswith("local"):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         spark.sparkContext.setCheckpointDir("file://" + tempfile.mkdtemp(prefix="railwatch-"))
         shared = spark.sparkContext.getCheckpointDir()

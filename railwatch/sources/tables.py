@@ -5,6 +5,7 @@ import re
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,22 +111,17 @@ class JdbcTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Read all rows, in parallel ranges of ``split_by``."""
-        extremes = f'SELECT MIN("{self.split_by}") AS lo, MAX("{self.split_by}") AS hi FROM {self.name}'
-        low, high = self._load(spark, query=extremes).first()
-        ranges = {}
-        if low is not None:
-            ranges = {
-                "partitionColumn": self.split_by,
-                "lowerBound": low.isoformat(sep=" "),
-                "upperBound": high.isoformat(sep=" "),
-                "numPartitions": self.connections,
-            }
-        return conform(self._load(spark, dbtable=self.name, **ranges), self.schema)
-
-    def _load(self, spark: SparkSession, **options: object) -> DataFrame:
-        settings = {"fetchsize": 10_000, "preferTimestampNTZ": True, **self.options, **options}
-        return spark.read.format("jdbc").options(url=self.url, **settings).load()
+        properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
+        time = f'"{self.split_by}"'
+        extremes = f"(SELECT MIN({time}) AS lo, MAX({time}) AS hi FROM {self.name}) extremes"
+        low, high = spark.read.jdbc(self.url, extremes, properties=properties).first()
+        # Spark's own range splitting does not take zoneless timestamps.
+        cuts = sorted({low + (high - low) * part / self.connections for part in range(1, self.connections)} if low else ())
+        before = [f"{time} < {{ts '{cut.isoformat(sep=' ')}'}}" for cut in cuts]
+        ranges = [f"NOT ({lower}) AND {upper}" for lower, upper in pairwise(["1 = 0", *before, f"{time} IS NOT NULL"])]
+        rows = spark.read.jdbc(self.url, self.name, predicates=[*ranges, f"{time} IS NULL"], properties=properties)
+        return conform(rows, self.schema)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        settings = {"batchsize": 10_000, "numPartitions": self.connections, **self.options}
-        rows.write.format("jdbc").options(url=self.url, dbtable=self.name, **settings).mode(mode).save()
+        properties = {"batchsize": "10000", "numPartitions": str(self.connections), **self.options}
+        rows.write.jdbc(self.url, self.name, mode, properties)
