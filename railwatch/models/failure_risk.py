@@ -4,18 +4,21 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railwatch.defaults import MAX_AMOUNT, MIN_AMOUNT
 from railwatch.functions.outcomes import has_outcome, is_failure
 from railwatch.models.training import fit_logistic, positive_probability, with_both_labels
+from railwatch.operators.joins import look_up
 from railwatch.operators.metrics import timed
 from railwatch.sources.folders import materialize
 
 _FEATURES = ["bank_code", "payment_type", "size", "size_is_usual", "quarter_of_day"]
 _HASHED_FEATURES = 2**15
 _PRIOR_DEVIATION = 0.4
+# A bank or type with fewer payments says next to nothing, but would slow the optimizer down a lot.
+_MIN_PAYMENTS = 50
 
 
 def decided_payments(payments: DataFrame) -> DataFrame:
@@ -51,10 +54,17 @@ class FailureRiskModel:
     def fit(cls, payments: DataFrame) -> "FailureRiskModel":
         """Learn from the output of :func:`decided_payments`."""
         groups = _with_features(payments).groupBy(*_FEATURES, F.col("failed").cast("double").alias("label"))
-        cells = materialize(groups.agg(F.count("*").alias("weight")).orderBy(*_FEATURES, "label"), "risk-cells")
-        return cls(fit_logistic(_hashed(with_both_labels(cells)), _PRIOR_DEVIATION))
+        cells = groups.agg(F.count("*").alias("weight"))
+        common = {
+            name: F.when(F.sum("weight").over(Window.partitionBy(name)) >= _MIN_PAYMENTS, F.col(name))
+            for name in ("bank_code", "payment_type")
+        }
+        cells = with_both_labels(cells.withColumns(common)).orderBy(*_FEATURES, "label", "weight")
+        return cls(fit_logistic(_hashed(materialize(cells, "risk-cells")), _PRIOR_DEVIATION))
 
     def predict(self, payments: DataFrame) -> DataFrame:
-        """Add ``risk``, the probability of failure, without a shuffle."""
-        scored = self.regression.transform(_hashed(_with_features(payments)))
-        return scored.select(*payments.columns, positive_probability().alias("risk"))
+        """Add ``risk``, the probability of failure. Each cell is scored once and looked up by its payments."""
+        described = _with_features(payments)
+        scored = self.regression.transform(_hashed(described.select(_FEATURES).distinct()))
+        risks = materialize(scored.select(*_FEATURES, positive_probability().alias("risk")), "cell-risks")
+        return look_up(described, risks, _FEATURES).select(*payments.columns, "risk")

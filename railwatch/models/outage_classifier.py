@@ -52,8 +52,8 @@ class OutageClassifier:
     def fit(cls, windows: DataFrame) -> "OutageClassifier":
         """Learn from windows with features and a ``down`` flag, and pick the cutoff with the best F1 score on them."""
         groups = windows.groupBy(*_FEATURES, F.col("down").cast("double").alias("label"))
-        cells = materialize(groups.agg(F.count("*").alias("weight")).orderBy(*_FEATURES, "label"), "outage-cells")
-        cells = _assembled(with_both_labels(cells, **dict.fromkeys(_FEATURES, 0.0)))
+        cells = with_both_labels(groups.agg(F.count("*").alias("weight")), **dict.fromkeys(_FEATURES, 0.0))
+        cells = _assembled(materialize(cells.orderBy(*_FEATURES, "label", "weight"), "outage-cells"))
         regression = fit_logistic(cells, _PRIOR_DEVIATION)
 
         scored = regression.transform(cells).select("label", "weight", positive_probability().alias("score"))

@@ -9,11 +9,16 @@ from railwatch.functions.outcomes import failure_rate, rated_count
 from railwatch.operators.history import bank_days, kept_windows
 from railwatch.sources.folders import materialize
 
+# Standardised points in two dimensions lie at a mean squared distance of 2 from their centre.
+# Groups are tight when the distance to their own centres is a quarter of that.
+_TIGHT_DISTANCE = 0.5
 
-def cluster_bank_days(metrics: DataFrame, groups: int = 4, starts: int = 3, seed: int = 42) -> DataFrame:
+
+def cluster_bank_days(metrics: DataFrame, groups: int = 4, starts: int = 5, seed: int = 42) -> DataFrame:
     """Give each bank's day a ``cluster_no`` by k-means on its standardised log volume and failure rate.
 
-    k-means can settle on a poor split, so the tightest of several ``starts`` is kept.
+    k-means can settle on a poor split. While the groups are loose it starts afresh, up to ``starts``
+    times, and the tightest result is kept.
     """
     days = bank_days(kept_windows(metrics)).select(
         "bank_code",
@@ -22,14 +27,20 @@ def cluster_bank_days(metrics: DataFrame, groups: int = 4, starts: int = 3, seed
         failure_rate().alias("failure_rate"),
     )
     days = materialize(days.orderBy("window_date", "bank_code"), "bank-days")
+    count, distinct = days.agg(F.count("*"), F.count_distinct("mean_volume", "failure_rate")).first()
     # MLlib's k-means needs two distinct points.
-    if days.select("mean_volume", "failure_rate").distinct().limit(2).count() < 2:
+    if distinct < 2:
         return days.withColumn("cluster_no", F.lit(0))
 
     assembler = VectorAssembler(inputCols=["log_volume", "failure_rate"], outputCol="raw")
     raw = assembler.transform(days.withColumn("log_volume", F.log("mean_volume")))
     points = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(raw).transform(raw)
     k_means = KMeans(k=groups, predictionCol="cluster_no", initSteps=groups, maxIter=100, tol=1e-3)
-    models = [k_means.setSeed(seed + attempt).fit(points) for attempt in range(starts)]
+    models = []
+    for attempt in range(starts):
+        models.append(k_means.setSeed(seed + attempt).fit(points))
+        summary = models[-1].summary
+        if summary.trainingCost <= _TIGHT_DISTANCE * count and sum(map(bool, summary.clusterSizes)) >= min(groups, distinct):
+            break
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(points).select(*days.columns, "cluster_no")

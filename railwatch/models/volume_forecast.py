@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from railwatch.functions.outcomes import rated_count, sums
 from railwatch.functions.timestamps import day_of
-from railwatch.operators.joins import join_null_safe
+from railwatch.operators.joins import join_null_safe, look_up
 from railwatch.sources.folders import materialize
 
 # The daily rhythm is a sum of waves with one and two peaks a day.
 _HARMONICS = (1, 2)
-# The rhythm is pulled towards flat as if by this many further hours of data that show none.
-_PRIOR_HOURS = 0.5
+# The ridge penalty is this over the squared number of distinct hours in the history: firm while few
+# hours would let the waves swing freely between them, and negligible once the day is covered.
+_RIDGE = 8
 
 
 def _with_calendar(windows: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ class VolumeForecast:
     def predict(self, windows: DataFrame) -> DataFrame:
         """Add ``expected_volume``, which depends only on ``bank_code`` and ``window_start``."""
         expected = F.coalesce("level", F.lit(self.overall_level)) * _rhythm(self.coefficients)
-        levelled = join_null_safe(_with_calendar(windows), self.levels, ["bank_code"], "left")
+        levelled = look_up(_with_calendar(windows), self.levels, ["bank_code"], "left")
         return levelled.select(*windows.columns, expected.alias("expected_volume"))
 
 
@@ -78,6 +79,6 @@ def _fit_rhythm(cells: DataFrame) -> tuple[float, ...]:
     observed = hours.count()
     if observed < 2:
         return (0.0,) * len(terms)
-    regression = GeneralizedLinearRegression(family="poisson", weightCol="usual", regParam=_PRIOR_HOURS / observed, tol=1e-3)
+    regression = GeneralizedLinearRegression(family="poisson", weightCol="usual", regParam=_RIDGE / observed**2, tol=1e-3)
     model = regression.fit(VectorAssembler(inputCols=list(terms), outputCol="features").transform(hours))
     return tuple(model.coefficients.toArray().tolist())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from railwatch.functions.outcomes import failure_rate, is_failure, is_finite, outcome_counts, sums
 from railwatch.functions.timestamps import day_of, floor_div
-from railwatch.operators.joins import join_null_safe
+from railwatch.operators.joins import look_up
 from railwatch.operators.metrics import timed
 from railwatch.operators.ordered import with_preceding
 from railwatch.sources.folders import materialize
@@ -64,7 +64,7 @@ def exact_percentiles(
     wanted = materialize(wanted.select(*keys, "bucket", "below", *summary), "percentile-buckets")
 
     bucket_keys = [*keys, "bucket"]
-    values = join_null_safe(amounts, wanted, bucket_keys).groupBy(*wanted.columns, "amount").count()
+    values = look_up(amounts, wanted, bucket_keys).groupBy(*wanted.columns, "amount").count()
     # Even a bucket crowded with distinct doubles is split, by their nearest single-precision value.
     ranked = with_preceding(
         values, "smaller", F.sum, F.col("count"), keys=bucket_keys, order=["amount"], blocks=[F.col("amount").cast("float")]

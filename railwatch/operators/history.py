@@ -14,7 +14,7 @@ from railwatch import schemas
 from railwatch.defaults import WINDOW
 from railwatch.functions.outcomes import failure_rate, rated_count, sums
 from railwatch.functions.timestamps import DAY, HOUR, MINUTE, day_of, floor_time, is_aligned
-from railwatch.operators.joins import join_null_safe
+from railwatch.operators.joins import join_null_safe, look_up
 
 FIGURES = ("total_amount", "success_count", "failed_count")
 GRAINS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
@@ -112,7 +112,7 @@ def replace_windows(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     get ``replaced`` or ``inserted``.
     """
     keys = ["bank_code", "window_start", "window_end"]
-    untouched = join_null_safe(stored, fresh.select(keys), keys, "left_anti")
+    untouched = look_up(stored, fresh.select(keys), keys, "left_anti")
     known = stored.select(keys).distinct().withColumn("origin", F.lit("replaced"))
     recomputed = join_null_safe(fresh, known, keys, "left").fillna({"origin": "inserted"})
     return untouched.unionByName(recomputed)

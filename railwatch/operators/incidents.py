@@ -9,11 +9,12 @@ from railwatch.defaults import ALERT_THRESHOLD, WINDOW
 from railwatch.functions.outcomes import failure_rate, is_alerting, is_failure, is_success, rated_count, sums
 from railwatch.functions.timestamps import MINUTE, SECOND, day_of, time_slot
 from railwatch.operators.history import kept_windows
-from railwatch.operators.joins import join_null_safe, only_listed
+from railwatch.operators.joins import join_null_safe, look_up, only_listed
 from railwatch.operators.messages import decode_alerts
 from railwatch.operators.metrics import failure_alerts, timed, window_metrics, with_window
 from railwatch.operators.ordered import in_overlapping_blocks, with_preceding
 from railwatch.operators.resetting import resetting_sum
+from railwatch.sources.folders import materialize
 
 
 def alert_episodes(metrics: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
@@ -86,10 +87,11 @@ def alert_drilldown(payments: DataFrame, size: timedelta = WINDOW, threshold: fl
     a crowded window in one task.
     """
     keys = ["bank_code", "window_end"]
+    alerts = failure_alerts(window_metrics(payments, size), threshold)
     failed = with_window(payments.where(is_failure()), size)
-    per_type = failed.groupBy(*keys, "payment_type").agg(F.count("*").alias("type_failures"))
-    figures = join_null_safe(per_type, failure_alerts(window_metrics(payments, size), threshold), keys)
-    return join_null_safe(failed, figures, [*keys, "payment_type"]).select(
+    failing_types = failed.groupBy(*keys, "payment_type").agg(F.count("*").alias("type_failures"))
+    figures = materialize(join_null_safe(failing_types, alerts, keys), "alert-figures")
+    return look_up(failed, figures, [*keys, "payment_type"]).select(
         *keys, "failure_rate", "payment_id", "payment_type", "amount", "event_time", "type_failures"
     )
 

@@ -1,14 +1,16 @@
-"""Joins in which a null key is a value like any other.
-
-None of them forces a broadcast: Spark broadcasts a side that it knows to be small, and otherwise
-shuffles and splits skewed partitions.
-"""
+"""Joins in which a null key is a value like any other, and one key may hold much of a side."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most that a join broadcasts, measured as uncompressed rows.
+BROADCAST_BYTES = 64 * 2**20
+
+# A key is hot when it holds at least one in this many rows, so at most this many keys are.
+_HOT_ONE_IN = 1000
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join like ``left.join(right, keys, how)``, except that null matches null."""
@@ -20,12 +22,43 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*renamed.values())
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a ``table`` with one row per key, however the rows are spread over the keys.
+
+    A table that measures at most ``BROADCAST_BYTES`` is broadcast, and the rows stay where they are.
+    With a larger one, only the table rows of the hot keys are broadcast; all other keys are light
+    enough to shuffle. The table is read more than once, so it should be stored or cached.
+    """
+    if _bytes_in_memory(table) <= BROADCAST_BYTES:
+        return join_null_safe(rows, F.broadcast(table), keys, how)
+    hot = [] if rows.isStreaming else _hot_fingerprints(rows, keys)
+    if not hot:
+        return join_null_safe(rows, table, keys, how)
+    is_hot = F.xxhash64(F.struct(*keys)).isin(hot)
+    in_place = join_null_safe(rows.where(is_hot), F.broadcast(table.where(is_hot)), keys, how)
+    return in_place.unionByName(join_null_safe(rows.where(~is_hot), table.where(~is_hot), keys, how))
+
+
+def _bytes_in_memory(table: DataFrame) -> int:
+    """Measure the rows, because the size of compressed files says little about them."""
+    lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind in ("string", "binary"))
+    fixed = F.lit(8 * (len(table.columns) + 4))
+    return table.agg(F.sum(sum(lengths, fixed))).first()[0] or 0
+
+
+def _hot_fingerprints(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Find the hashes of the hot keys with a sketch, in one pass and without a shuffle."""
+    top = F.call_function("approx_top_k", F.xxhash64(F.struct(*keys)), F.lit(_HOT_ONE_IN), F.lit(10 * _HOT_ONE_IN))
+    total, heaviest = rows.agg(F.count("*"), top).first()
+    return [fingerprint for fingerprint, count in heaviest or [] if count * _HOT_ONE_IN >= total]
+
+
 def only_listed(rows: DataFrame, banks: DataFrame) -> DataFrame:
     """Keep the rows whose ``bank_code`` is in the register."""
-    return rows.join(banks, "bank_code", "left_semi")
+    return look_up(rows, banks.select("bank_code"), ["bank_code"], "left_semi")
 
 
 def with_listed_flag(rows: DataFrame, banks: DataFrame) -> DataFrame:
     """Add ``is_listed``: whether the row's ``bank_code`` is in the register."""
-    flagged = rows.join(banks.select("bank_code", F.lit(True).alias("is_listed")), "bank_code", "left")
-    return flagged.select(*rows.columns, F.col("is_listed").isNotNull().alias("is_listed"))
+    flagged = look_up(rows, banks.select("bank_code", F.lit(True).alias("is_listed")), ["bank_code"], "left")
+    return flagged.withColumn("is_listed", F.col("is_listed").isNotNull())

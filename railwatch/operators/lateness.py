@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railwatch.defaults import DELAY, WINDOW
@@ -20,6 +20,7 @@ from railwatch.functions.timestamps import (
     millis_between,
     time_slot,
 )
+from railwatch.operators.joins import look_up
 from railwatch.operators.metrics import timed, with_window
 from railwatch.operators.ordered import with_preceding
 from railwatch.sources.folders import materialize
@@ -30,6 +31,38 @@ CANDIDATE_DELAYS_SECONDS = (0, 1, 5, 10, 30, 60, 300)
 _LAG_ACCURACY = 2000
 
 
+def late_payments(payments: DataFrame, size: timedelta = WINDOW, delay: timedelta = DELAY) -> DataFrame:
+    """List the payments whose window had closed when they arrived, with the newest event time seen by then.
+
+    Being old is not enough: a payment counts while its window is open. Payments received at the
+    same instant do not see each other. Only instants are put in order, never payments, and a coarse
+    bound discards most punctual payments before they meet the exact one.
+    """
+
+    def is_closed(window_end: Column, newest: str) -> Column:
+        return window_end + delay <= F.col(newest)
+
+    instants = timed(payments).groupBy("received_at").agg(F.min("event_time").alias("oldest"), F.max("event_time").alias("newest"))
+    seen = with_preceding(
+        materialize(instants, "arrival-instants"),
+        "newest_seen",
+        F.max,
+        F.col("newest"),
+        keys=[],
+        order=["received_at"],
+        blocks=[time_slot("received_at", HOUR), time_slot("received_at", SECOND)],
+    )
+    overdue = seen.where(is_closed(floor_time("oldest", size) + size, "newest_seen")).select("received_at", "newest_seen")
+    overdue = materialize(overdue, "overdue-instants")
+
+    period = time_slot("received_at", size).alias("period")
+    bounds = overdue.groupBy(period).agg(F.max("newest_seen").alias("newest_in_period"))
+    bounded = look_up(with_window(payments, size).select("*", period), bounds, ["period"])
+    suspects = bounded.where(is_closed(F.col("window_end"), "newest_in_period"))
+    late = look_up(suspects, overdue, ["received_at"]).where(is_closed(F.col("window_end"), "newest_seen"))
+    return late.select("payment_id", "bank_code", "amount", "status", "event_time", "received_at", "window_end", "newest_seen")
+
+
 def window_closing_times(payments: DataFrame, delays: Sequence[timedelta], size: timedelta = WINDOW) -> DataFrame:
     """Find when a record-at-a-time job would close each window: ``closed_<i>`` for the i-th delay.
 
@@ -43,6 +76,7 @@ def window_closing_times(payments: DataFrame, delays: Sequence[timedelta], size:
         .agg(F.min("received_at").alias("received_at"))
         .select(F.col("window.start").alias("instant"), "received_at")
     )
+    first_arrivals = materialize(first_arrivals, "first-arrivals")
     window_ends = first_arrivals.select((floor_time("instant", size) + size).alias("window_end")).distinct()
     deadlines = F.array(*(F.col("window_end") + delay for delay in delays))
     questions = window_ends.select("window_end", F.posexplode(deadlines).alias("delay_no", "instant"))
@@ -65,32 +99,6 @@ def window_closing_times(payments: DataFrame, delays: Sequence[timedelta], size:
     return materialize(answers.groupBy("window_end").agg(*closed), "closing-times")
 
 
-def late_payments(payments: DataFrame, size: timedelta = WINDOW, delay: timedelta = DELAY) -> DataFrame:
-    """List the payments whose window had closed when they arrived, with the newest event time seen by then.
-
-    Being old is not enough: a payment counts while its window is open. Payments received at the
-    same instant do not see each other.
-    """
-    late = (
-        with_window(payments, size)
-        .join(window_closing_times(payments, [delay], size), "window_end")
-        .where(F.col("received_at") > F.col("closed_0"))
-    )
-    instants = timed(payments).groupBy("received_at").agg(F.max("event_time").alias("newest"))
-    seen = with_preceding(
-        instants,
-        "newest_seen",
-        F.max,
-        F.col("newest"),
-        keys=[],
-        order=["received_at"],
-        blocks=[time_slot("received_at", HOUR), time_slot("received_at", SECOND)],
-    )
-    return late.join(seen, "received_at").select(
-        "payment_id", "bank_code", "amount", "status", "event_time", "received_at", "window_end", "newest_seen"
-    )
-
-
 def delay_sweep(
     payments: DataFrame, delays_seconds: Sequence[int] = CANDIDATE_DELAYS_SECONDS, size: timedelta = WINDOW
 ) -> DataFrame:
@@ -112,8 +120,7 @@ def delay_sweep(
             )
         )
     return (
-        with_window(payments, size)
-        .join(closing, "window_end")
+        look_up(with_window(payments, size), closing, ["window_end"])
         .groupBy("bank_code", "window_end")
         .agg(F.count("*").alias("payment_count"), *per_window)
         .agg(*sums("payment_count"), *overall)

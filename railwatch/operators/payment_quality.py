@@ -9,8 +9,9 @@ from railwatch import schemas
 from railwatch.defaults import ALERT_THRESHOLD, CURRENCY, MAX_AMOUNT, MIN_AMOUNT, PAYMENT_TYPES, WINDOW
 from railwatch.functions.outcomes import failure_rate, has_outcome, is_failure, is_success, outcome_counts
 from railwatch.functions.timestamps import day_of
-from railwatch.operators.joins import with_listed_flag
+from railwatch.operators.joins import look_up, with_listed_flag
 from railwatch.operators.metrics import timed, with_window
+from railwatch.sources.folders import materialize
 
 LOWER_CASE_UUID = r"\A[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}\z"
 
@@ -68,9 +69,9 @@ def id_conflicts(payments: DataFrame) -> DataFrame:
     reach the costly distinct counts. A fingerprint collision just lets one more id through to them.
     """
     identified = payments.where(F.col("payment_id").isNotNull()).withColumn("fingerprint", F.xxhash64("payment_id"))
-    repeated = identified.groupBy("fingerprint").count().where(F.col("count") > 1)
+    repeated = identified.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
     summary = (
-        identified.join(repeated, "fingerprint", "left_semi")
+        look_up(identified, materialize(repeated, "repeated-ids"), ["fingerprint"], "left_semi")
         .groupBy("payment_id")
         .agg(
             F.count("*").alias("row_count"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, VariantType
 
 from railwatch import schemas
-from railwatch.functions.json_values import evaluated_once, json_type, parse_object
+from railwatch.functions.json_values import json_type, parse_object
 from railwatch.functions.outcomes import sums
 from railwatch.functions.timestamps import day_of
 from railwatch.operators.messages import decode_payments
@@ -33,17 +33,16 @@ def partition_health(messages: DataFrame) -> DataFrame:
     Offsets are folded into bit masks before the shuffle, 64 to a row. A gap is then a run of zeros
     inside a mask, or the distance to the mask before.
     """
-    body = parse_object(F.col("msg_value"), schemas.columns(bank_code=VariantType()))
-    named = messages.withColumn("bank", evaluated_once(body["bank_code"]))
-    differs = F.try_variant_get("bank", "$", "string").cast("binary") != F.col("msg_key")
+    bank = parse_object(F.col("msg_value"), schemas.columns(bank_code=VariantType()))["bank_code"]
+    differs = F.try_variant_get(bank, "$", "string").cast("binary") != F.col("msg_key")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("log_offset", F.lit(64)).cast("int"))
-    words = named.groupBy("topic_partition", F.shiftright("log_offset", _WORD_BITS).alias("word")).agg(
+    words = messages.groupBy("topic_partition", F.shiftright("log_offset", _WORD_BITS).alias("word")).agg(
         F.count("*").alias("message_count"),
         F.min("log_offset").alias("first_offset"),
         F.max("log_offset").alias("last_offset"),
         F.bit_or(bit).alias("present"),
         F.count_if(F.col("msg_key").isNull()).alias("keyless_count"),
-        F.count_if(F.when(differs, json_type(F.col("bank")) == "string")).alias("wrong_key_count"),
+        F.count_if(F.when(differs, json_type(bank) == "string")).alias("wrong_key_count"),
     )
     words = with_preceding(
         words,

@@ -99,6 +99,5 @@ def stream_progress_monitor(spark: SparkSession, data_dir: str, parts: int = 3)
     health = FolderTable(f"{folder}/health", PROGRESS)
     replayed, expected_rows = deliveries(log, "appended_at", even_cuts(log, "appended_at", parts)), log.count()
     query = start_payment_job(spark, topic, folder_outputs(folder), Run(f"{folder}/checkpoint", every=timedelta(0)))
-    replay_live(replayed, topic.publish, query)
-    ProgressMonitor(spark, query, health, expected_rows).record()
+    replay_live(replayed, topic.publish, query, ProgressMonitor(spark, query, health, expected_rows).record)
     return health.read(spark)

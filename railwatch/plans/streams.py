@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from railwatch import schemas
-from railwatch.session import session_settings
 from railwatch.sources.dataset import Dataset
 from railwatch.sources.folders import working_folder
 from railwatch.sources.tables import FolderTable
@@ -89,8 +88,7 @@ def stream_dedup_metrics(spark: SparkSession, data_dir: str, stops: Sequence[dat
     folder = working_folder(spark, "deduplicated-metrics")
     table = FolderTable(f"{folder}/metrics", schemas.METRICS)
     parts = _payment_deliveries(spark, data_dir, stops, "payment_id", *_METRICS_INPUT)
-    with session_settings(spark, windows.LARGE_STATE_SETTINGS):
-        _replay(parts, folder, lambda payments, run: start_appending(windows.deduplicated_window_metrics(payments), table, run))
+    _replay(parts, folder, lambda payments, run: windows.start_deduplicated_metrics(payments, table, run))
     return table.read(spark)
 
 
@@ -120,8 +118,11 @@ def stream_alert_transitions(spark: SparkSession, data_dir: str, stops: Sequence
 
 def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream each bank's bursts of failures, bounded by thirty quiet seconds rather than by fixed windows."""
-    with session_settings(spark, windows.SESSION_SETTINGS):
-        return _work_off(windows.failure_bursts(Dataset(spark, data_dir).payment_stream()), "failure-bursts")
+    folder = working_folder(spark, "failure-bursts")
+    table = FolderTable(f"{folder}/bursts", windows.BURSTS)
+    payments = Dataset(spark, data_dir).payment_stream()
+    windows.start_failure_bursts(payments, table, Run(f"{folder}/checkpoint")).awaitTermination()
+    return table.read(spark)
 
 
 def stream_pending_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:

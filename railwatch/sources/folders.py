@@ -66,8 +66,7 @@ def working_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` now, into the shared folder, and return them read back.
 
-    The result survives lost executors and is never computed twice. Its size is known, so Spark
-    broadcasts it to a join only while it is under the broadcast threshold and shuffles otherwise.
+    The result has no lineage, survives lost executors, and is not computed again however often it is read.
     """
     spark = rows.sparkSession
     path = working_folder(spark, purpose)

@@ -19,7 +19,7 @@ from railwatch.operators.metrics import with_window
 from railwatch.operators.volumes import TOTALS
 from railwatch.sources.tables import FolderTable
 from railwatch.sources.versioned import VersionedTable
-from railwatch.streaming.queries import Batch, Run, start_batches
+from railwatch.streaming.queries import Batch, Run, start_with_memory
 
 CLOSED_WINDOWS = schemas.extended(schemas.METRICS, payment_count=schemas.COUNT)
 OPEN_WINDOWS = schemas.extended(CLOSED_WINDOWS, newest_event=schemas.TIME)
@@ -73,10 +73,7 @@ def start_accounting(
         # The newest event's window is always open, so the open windows also tell the time.
         return time_literal(windows.agg(F.max("newest_event")).first()[0]) - delay
 
-    def account(batch: Batch) -> None:
-        if ledger.open.holds(batch.spark, batch.load):
-            return
-        carried = ledger.open.read(batch.spark)
+    def account(batch: Batch, carried: DataFrame) -> DataFrame:
         is_late = floor_time("event_time", size) + size <= watermark_of(carried)
         reason = F.when(F.col("event_time").isNull(), "no_time").when(is_late, "dropped_late")
         judged = batch.rows.withColumn("reason", reason)
@@ -87,16 +84,12 @@ def start_accounting(
             .groupBy(keys)
             .agg(*payment_totals(), F.count("*").alias("payment_count"), F.max("event_time").alias("newest_event"))
         )
-        windows = carried.unionByName(arrived).groupBy(keys).agg(*sums(*TOTALS), F.max("newest_event").alias("newest_event"))
-        windows.persist()
-        try:
-            is_closed = F.col("window_end") <= watermark_of(windows)
-            ledger.closed.append(windows.where(is_closed), batch.load)
-            # Written last: a batch that is repeated before this point starts from the same windows.
-            ledger.open.replace(windows.where(~is_closed), batch.load)
-        finally:
-            windows.unpersist()
+        merged = carried.unionByName(arrived).groupBy(keys)
+        windows = batch.cached(merged.agg(*sums(*TOTALS), F.max("newest_event").alias("newest_event")))
+        is_closed = F.col("window_end") <= watermark_of(windows)
+        ledger.closed.append(windows.where(is_closed), batch.load)
+        return windows.where(~is_closed)
 
     ledger.closed.create(payments.sparkSession)
     ledger.dropped.create(payments.sparkSession)
-    return start_batches(payments, account, run)
+    return start_with_memory(payments, ledger.open, account, run)

@@ -1,7 +1,9 @@
 """Starting queries whose micro-batches go to one or several outputs."""
 
+import math
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from contextlib import ExitStack
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,10 @@ from railwatch.functions.timestamps import MILLISECOND
 from railwatch.session import session_settings
 from railwatch.sources.folders import Folder
 from railwatch.sources.tables import Table
+from railwatch.sources.versioned import VersionedTable
+
+# A small batch is handled by few tasks, so that it does not leave one tiny file per state partition.
+_ROWS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -18,11 +24,17 @@ class Run:
     """Where a query saves its progress, and how often it looks for input.
 
     Without ``every`` the query works off the backlog and stops. Starting it again with the same
-    ``checkpoint`` resumes where it stopped or failed.
+    ``checkpoint`` resumes where it stopped or failed. ``settings`` are SQL settings for this query
+    alone; its first run fixes ``spark.sql.shuffle.partitions`` as the number of state partitions.
     """
 
     checkpoint: str
     every: timedelta | None = None
+    settings: Mapping[str, str] = field(default_factory=dict)
+
+    def with_defaults(self, settings: Mapping[str, str]) -> "Run":
+        """Return the same run with ``settings`` wherever it has none of its own."""
+        return replace(self, settings={**settings, **self.settings})
 
 
 @dataclass(frozen=True)
@@ -37,12 +49,18 @@ class Batch:
     size: int
     number: int
     load: str
+    _cleanup: ExitStack
 
     @property
     def spark(self) -> SparkSession:
         """The session that the rows belong to."""
         return self.rows.sparkSession
 
+    def cached(self, derived: DataFrame) -> DataFrame:
+        """Cache a further DataFrame until the batch is done."""
+        self._cleanup.callback(derived.unpersist)
+        return derived.persist()
+
 
 def start_batches(
     stream: DataFrame, handle: Callable[[Batch], None], run: Run, output_mode: str = "append"
@@ -56,25 +74,32 @@ def start_batches(
     def process(rows: DataFrame, number: int) -> None:
         spark = rows.sparkSession
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        rows.persist()
-        try:
-            if size := rows.count():
-                # Streams run without adaptive execution, but what follows is ordinary batch work.
-                with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
-                    handle(Batch(rows, size, number, f"{query_id}-{number}"))
-        finally:
-            rows.unpersist()
+        with ExitStack() as cleanup:
+            cleanup.callback(rows.unpersist)
+            if size := rows.persist().count():
+                # Stateful queries run without adaptive execution, but what follows is ordinary batch work.
+                cleanup.enter_context(session_settings(spark, {"spark.sql.adaptive.enabled": "true"}))
+                compact = rows.coalesce(math.ceil(size / _ROWS_PER_TASK))
+                handle(Batch(compact, size, number, f"{query_id}-{number}", cleanup))
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", run.checkpoint)
     if run.every is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{run.every // MILLISECOND} milliseconds")
-    # The last windows of a backlog close in a batch without input, so such batches must run.
-    with session_settings(stream.sparkSession, {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}):
+    with session_settings(stream.sparkSession, run.with_defaults(_base_settings(stream.sparkSession)).settings):
         return writer.foreachBatch(process).start()
 
 
+def _base_settings(spark: SparkSession) -> dict[str, str]:
+    # The last windows of a backlog close in a batch without input, so such batches must run.
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
+    # Every batch commits every state partition, and Spark's default of 200 is far too many for one machine.
+    if spark.sparkContext.master.startswith("local") and not spark.conf.get("spark.sql.shuffle.partitions", None):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
+
+
 def start_fan_out(stream: DataFrame, outputs: Mapping[str, Callable[[Batch], None]], run: Run) -> StreamingQuery:
     """Start a query that hands every micro-batch to each named output in turn.
 
@@ -99,6 +124,23 @@ def start_fan_out(stream: DataFrame, outputs: Mapping[str, Callable[[Batch], Non
     return start_batches(stream, deliver, run)
 
 
+def start_with_memory(
+    stream: DataFrame, memory: VersionedTable, step: Callable[[Batch, DataFrame], DataFrame], run: Run
+) -> StreamingQuery:
+    """Start a query that carries a table from each micro-batch to the next.
+
+    ``step`` gets the batch and the rows carried so far, writes its outputs under the batch's load
+    name, and returns the rows to carry on. Those are saved last, so a batch that is repeated after
+    a failure either starts from the same rows again or is known to be complete.
+    """
+
+    def advance(batch: Batch) -> None:
+        if not memory.holds(batch.spark, batch.load):
+            memory.replace(step(batch, memory.read(batch.spark)), batch.load)
+
+    return start_batches(stream, advance, run)
+
+
 def start_appending(stream: DataFrame, table: Table, run: Run) -> StreamingQuery:
     """Start a query that appends the stream's rows to ``table``, creating it if it is absent."""
     table.create(stream.sparkSession)

@@ -38,12 +38,16 @@ def replay_with_restarts(
 
 
 def replay_live(
-    parts: Iterable[DataFrame], deliver: Callable[[DataFrame], None], query: StreamingQuery
+    parts: Iterable[DataFrame],
+    deliver: Callable[[DataFrame], None],
+    query: StreamingQuery,
+    caught_up: Callable[[], None] = lambda: None,
 ) -> None:
-    """Deliver each part to a running query once it has caught up, and stop the query at the end."""
+    """Deliver each part to a running query and wait until it has caught up. Stops the query at the end."""
     try:
         for part in parts:
             deliver(part)
             query.processAllAvailable()
+            caught_up()
     finally:
         query.stop()

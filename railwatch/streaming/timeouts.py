@@ -18,7 +18,7 @@ from railwatch.functions.timestamps import MINUTE, time_literal, time_slot
 from railwatch.operators.metrics import timed
 from railwatch.sources.tables import Table
 from railwatch.sources.versioned import VersionedTable
-from railwatch.streaming.queries import Batch, Run, start_batches
+from railwatch.streaming.queries import Batch, Run, start_with_memory
 
 TIMEOUTS = schemas.columns(
     payment_id=schemas.TEXT, pending_time=schemas.TIME, deadline=schemas.TIME, bank_code=schemas.TEXT
@@ -58,31 +58,23 @@ def start_pending_timeouts(
     Resolved and reported waits are forgotten. A wait that arrives only after its reporting time is
     dropped as late, since the outcomes that might have resolved it are forgotten by then.
     """
-    memory = VersionedTable(f"{run.checkpoint}/recent_events", _EVENTS)
     is_wait, is_outcome = F.col("kind") == "wait", F.col("kind") == "outcome"
 
-    def check(batch: Batch) -> None:
-        if memory.holds(batch.spark, batch.load):
-            return
-        carried = memory.read(batch.spark)
+    def check(batch: Batch, carried: DataFrame) -> DataFrame:
         events = carried.unionByName(batch.rows)
         before, now = (time_literal(rows.agg(F.max("event_time")).first()[0]) for rows in (carried, events))
         due_at = F.col("event_time") + (timeout + delay)
 
         waits = events.where(is_wait & F.coalesce(due_at >= before, F.lit(True)))
-        unresolved = unresolved_waits(waits, events.where(is_outcome), timeout).persist()
-        try:
-            times = {"pending_time": F.col("event_time"), "deadline": F.col("event_time") + timeout}
-            table.append(unresolved.where(due_at < now).withColumns(times), batch.load)
-
-            recent = (
-                events.where(is_outcome & (due_at >= now))
-                .unionByName(unresolved.where(due_at >= now).withColumn("kind", F.lit("wait")))
-                .unionByName(batch.spark.range(1).select(now.alias("event_time")), allowMissingColumns=True)
-            )
-            memory.replace(recent.distinct(), batch.load)
-        finally:
-            unresolved.unpersist()
+        unresolved = batch.cached(unresolved_waits(waits, events.where(is_outcome), timeout))
+        times = {"pending_time": F.col("event_time"), "deadline": F.col("event_time") + timeout}
+        table.append(unresolved.where(due_at < now).withColumns(times), batch.load)
+        return (
+            events.where(is_outcome & (due_at >= now))
+            .distinct()
+            .unionByName(unresolved.where(due_at >= now).withColumn("kind", F.lit("wait")))
+            .unionByName(batch.spark.range(1).select(now.alias("event_time")), allowMissingColumns=True)
+        )
 
     kind = F.when(F.col("status") == PENDING, "wait").when(has_outcome(), "outcome")
     events = timed(payments).select(
@@ -92,4 +84,4 @@ def start_pending_timeouts(
         F.when(F.col("status") == PENDING, F.col("bank_code")).alias("bank_code"),
     )
     table.create(payments.sparkSession)
-    return start_batches(events, check, run)
+    return start_with_memory(events, VersionedTable(f"{run.checkpoint}/recent_events", _EVENTS), check, run)

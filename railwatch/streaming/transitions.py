@@ -12,7 +12,7 @@ from railwatch.functions.timestamps import day_of
 from railwatch.operators.ordered import with_preceding
 from railwatch.sources.tables import Table
 from railwatch.sources.versioned import VersionedTable
-from railwatch.streaming.queries import Batch, Run, start_batches
+from railwatch.streaming.queries import Batch, Run, start_with_memory
 
 TRANSITIONS = schemas.columns(
     bank_code=schemas.TEXT, window_end=schemas.TIME, transition=schemas.TEXT, failure_rate=schemas.NUMBER
@@ -29,12 +29,9 @@ def start_alert_transitions(
     beside the checkpoint and enters the next batch as one more window. Unlike a function with state
     per bank, that lets a long backlog of one bank spread over many tasks.
     """
-    states = VersionedTable(f"{run.checkpoint}/bank_states", BANK_STATES)
 
-    def detect(batch: Batch) -> None:
-        if states.holds(batch.spark, batch.load):
-            return
-        timeline = batch.rows.unionByName(states.read(batch.spark), allowMissingColumns=True)
+    def detect(batch: Batch, states: DataFrame) -> DataFrame:
+        timeline = batch.rows.unionByName(states, allowMissingColumns=True)
         compared = with_preceding(
             timeline,
             "previous",
@@ -49,10 +46,10 @@ def start_alert_transitions(
         table.append(changes.withColumn("transition", F.when(F.col("is_raised"), "raised").otherwise("cleared")), batch.load)
 
         latest = F.max("window_end").alias("window_end"), F.max_by("is_raised", "window_end").alias("is_raised")
-        states.replace(timeline.groupBy("bank_code").agg(*latest), batch.load)
+        return timeline.groupBy("bank_code").agg(*latest)
 
     table.create(closed_windows.sparkSession)
     rated = closed_windows.where(rated_count() > 0).select(
         "bank_code", "window_end", failure_rate().alias("failure_rate"), is_alerting(threshold).alias("is_raised")
     )
-    return start_batches(rated, detect, run)
+    return start_with_memory(rated, VersionedTable(f"{run.checkpoint}/bank_states", BANK_STATES), detect, run)

@@ -10,15 +10,20 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from railwatch import schemas
 from railwatch.defaults import ALERT_THRESHOLD, DELAY, WINDOW
 from railwatch.functions.outcomes import failure_rate, is_alerting, is_failure, outcome_counts, payment_totals, sums
 from railwatch.functions.timestamps import MINUTE, duration, from_instant, to_instant
+from railwatch.operators.joins import look_up
 from railwatch.operators.metrics import timed
 from railwatch.operators.payment_quality import COPY_KEY
+from railwatch.sources.tables import Table
+from railwatch.streaming.queries import Run, start_appending
 
 # State with one entry per payment belongs on disk rather than on the executors' heaps.
-LARGE_STATE_SETTINGS = {
+_LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -26,7 +31,15 @@ LARGE_STATE_SETTINGS = {
 }
 
 # Unlike other aggregates, sessions are merged before the shuffle only on request.
-SESSION_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_SESSION_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
+BURSTS = schemas.columns(
+    bank_code=schemas.TEXT,
+    first_failure=schemas.TIME,
+    last_failure=schemas.TIME,
+    failed_count=schemas.COUNT,
+    failed_amount=schemas.NUMBER,
+)
 
 
 def _watermarked(payments: DataFrame, delay: timedelta) -> DataFrame:
@@ -45,15 +58,17 @@ def closed_window_metrics(payments: DataFrame, size: timedelta = WINDOW, delay:
     return _with_bounds(groups.agg(*payment_totals()))
 
 
-def deduplicated_window_metrics(payments: DataFrame, size: timedelta = WINDOW, delay: timedelta = DELAY) -> DataFrame:
-    """Like :func:`closed_window_metrics`, but resent copies of a payment count once.
+def start_deduplicated_metrics(
+    payments: DataFrame, table: Table, run: Run, size: timedelta = WINDOW, delay: timedelta = DELAY
+) -> StreamingQuery:
+    """Append closed windows to ``table`` in which the resent copies of a payment count once.
 
     A payment is remembered exactly as long as its window is open. ``dropDuplicates`` would not do:
     it drops rows behind the watermark even then, and sends every copy through the shuffle.
-    Start the query under ``LARGE_STATE_SETTINGS``.
     """
     distinct = _watermarked(payments, delay).groupBy(F.window("instant", duration(size)), *COPY_KEY).count()
-    return _with_bounds(distinct.groupBy("bank_code", "window").agg(*payment_totals()))
+    metrics = _with_bounds(distinct.groupBy("bank_code", "window").agg(*payment_totals()))
+    return start_appending(metrics, table, run.with_defaults(_LARGE_STATE_SETTINGS))
 
 
 def sliding_failure_rate(
@@ -88,16 +103,18 @@ def bank_threshold_alerts(
     threshold get ``default_threshold``.
     """
     threshold = F.coalesce("alert_threshold", F.lit(default_threshold))
-    windows = closed_window_metrics(payments, size, delay).join(banks, "bank_code", "left")
+    windows = look_up(closed_window_metrics(payments, size, delay), banks, ["bank_code"], "left")
     return windows.where(is_alerting(threshold)).select(
         "bank_code", "bank_name", "window_end", failure_rate().alias("failure_rate"), threshold.alias("threshold")
     )
 
 
-def failure_bursts(payments: DataFrame, gap: timedelta = timedelta(seconds=30), delay: timedelta = DELAY) -> DataFrame:
-    """Stream each bank's bursts of failures that are at most ``gap`` apart.
+def start_failure_bursts(
+    payments: DataFrame, table: Table, run: Run, gap: timedelta = timedelta(seconds=30), delay: timedelta = DELAY
+) -> StreamingQuery:
+    """Append to ``table`` each bank's finished bursts of failures that are at most ``gap`` apart.
 
-    Only failures move the watermark. Start the query under ``SESSION_SETTINGS``.
+    Only failures move the watermark.
     """
     failures = _watermarked(payments.where(is_failure()), delay)
     bursts = failures.groupBy("bank_code", F.session_window("instant", duration(gap))).agg(
@@ -106,4 +123,4 @@ def failure_bursts(payments: DataFrame, gap: timedelta = timedelta(seconds=30),
         F.count("*").alias("failed_count"),
         F.sum("amount").alias("failed_amount"),
     )
-    return bursts.drop("session_window")
+    return start_appending(bursts.drop("session_window"), table, run.with_defaults(_SESSION_SETTINGS))

@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from railwatch import schemas
+from railwatch.operators import joins
 from railwatch.operators.amounts import exact_percentiles
 from railwatch.operators.components import connected_components
 from railwatch.operators.ordered import in_overlapping_blocks, with_preceding
 from railwatch.operators.ranges import count_and_min_in_ranges
 from railwatch.operators.resetting import resetting_sum
+from railwatch.session import session_settings
 from tests.compare import assert_rows
 from tests.made_up import MIDNIGHT, frame
 
@@ -49,7 +51,10 @@ def test_preceding_aggregates_cross_block_edges(spark, aggregate, plain, keyed,
 
 def test_only_rows_within_reach_of_a_block_are_copied(spark):
     places = table(spark, [(-1,), (0,), (2,), (3,), (7,)], place=schemas.COUNT)
-    copies = lambda reach: in_overlapping_blocks(places, "place", 10, reach).where("NOT is_own").drop("is_own")
+
+    def copies(reach):
+        return in_overlapping_blocks(places, "place", 10, reach).where("NOT is_own").drop("is_own")
+
     assert_rows(copies(3), [(0, -1), (2, -1)])
     assert_rows(copies(-3), [(-1, 0), (7, 1)])
     with pytest.raises(ValueError):
@@ -87,6 +92,32 @@ def test_ranges_of_any_length_find_their_points(spark):
     assert_rows(result, [(number, len(values), min(values)) for number, values in inside.items() if values])
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_a_look_up_joins_the_same_whether_or_not_its_table_is_broadcast(spark, monkeypatch, how, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    keys = [None] * 900 + [7] * 900 + [-7] * 900 + list(range(-100, 2000))
+    names = {key: f"name {key}" for key in [None, *range(3000)]}
+    expected = {
+        "inner": [(key, names[key]) for key in keys if key in names],
+        "left": [(key, names.get(key)) for key in keys],
+        "left_semi": [(key,) for key in keys if key in names],
+        "left_anti": [(key,) for key in keys if key not in names],
+    }
+    rows = table(spark, [(key,) for key in keys], key=schemas.COUNT)
+    assert_rows(joins.look_up(rows, table(spark, names.items(), key=schemas.COUNT, name=schemas.TEXT), ["key"], how), expected[how])
+
+
+def test_a_look_up_in_a_large_table_keeps_a_hot_key_out_of_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    rows = spark.range(0, 90_000, numPartitions=8).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key"))
+    no_help = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, no_help):
+        joined = joins.look_up(rows, spark.range(90_000).toDF("key"), ["key"])
+        per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 90_000 and max(per_task) < 15_000
+
+
 def test_components_follow_long_chains(spark):
     nodes = [f"n{number:03}" for number in range(60)]
     random.Random(4).shuffle(nodes)

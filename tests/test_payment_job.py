@@ -137,6 +137,29 @@ def test_a_folder_gets_no_copies_from_a_crash_right_after_its_own_write(site):
     assert_rows(site.totals(), [(at(0), 200.0), (at(10), 100.0), (at(20), 100.0)])
 
 
+def test_a_batch_whose_cache_is_lost_is_computed_again_for_the_later_outputs(site):
+    class LosesCache(FolderTable):
+        def append(self, rows, load=None):
+            super().append(rows, load)
+            rows.sparkSession.catalog.clearCache()
+
+    site.outputs = replace(site.outputs, metrics=LosesCache(site.outputs.metrics.path, schemas.METRICS))
+    site.send(*BACKLOG)
+    site.work_off()
+    site.send(payment(35))
+    site.work_off()
+    counts = rows_per_output(site.spark, site.outputs).drop("bank_code", "success_count", "failed_count")
+    assert_rows(counts, [(at(10), 1, 1, 1), (at(20), 1, 1, 0), (at(30), 1, 1, 0)])
+
+
+def test_a_run_applies_its_settings_without_leaving_them_in_the_session(site):
+    before = site.spark.conf.getAll
+    site.run = replace(site.run, settings={"spark.sql.shuffle.partitions": "3"})
+    site.send(*BACKLOG)
+    assert site.work_off().lastProgress.stateOperators[0].numShufflePartitions == 3
+    assert site.spark.conf.getAll == before
+
+
 def test_a_backlog_run_retries_a_failed_step_without_publishing_twice(site):
     attempts = []
 

@@ -8,13 +8,12 @@ from pyspark.errors import StreamingQueryException
 
 from railwatch import schemas
 from railwatch.plans import streams, streams_sql
-from railwatch.session import session_settings
 from railwatch.sources.dataset import Dataset
 from railwatch.sources.tables import FolderTable
 from railwatch.sources.versioned import VersionedTable
 from railwatch.streaming import upserts, windows
 from railwatch.streaming.accounting import Ledger, start_accounting
-from railwatch.streaming.queries import Run, start_appending
+from railwatch.streaming.queries import Run
 from railwatch.streaming.replay import deliveries
 from railwatch.streaming.timeouts import TIMEOUTS, start_pending_timeouts
 from railwatch.streaming.transitions import TRANSITIONS, start_alert_transitions
@@ -91,20 +90,18 @@ def test_live_metrics_lose_only_payments_whose_window_could_have_closed(spark, r
 
 def test_copies_count_once_across_a_restart_and_are_then_forgotten(spark, tmp_path):
     table = FolderTable(f"{tmp_path}/metrics", schemas.METRICS)
-    feed = Feed(spark, tmp_path, lambda rows, run: start_appending(windows.deduplicated_window_metrics(rows), table, run))
-    with session_settings(spark, windows.LARGE_STATE_SETTINGS):
-        feed(payment(1), payment(1), payment(14))
-        query = feed(payment(1), payment(1, payment_id="behind the watermark"), payment(25))
+    feed = Feed(spark, tmp_path, lambda rows, run: windows.start_deduplicated_metrics(rows, table, run))
+    feed(payment(1), payment(1), payment(14))
+    query = feed(payment(1), payment(1, payment_id="behind the watermark"), payment(25))
     assert_rows(table.read(spark).select("window_start", "success_count"), [(at(0), 2), (at(10), 1)])
     assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == 1
 
 
 def test_a_burst_bridges_exactly_thirty_seconds_and_a_restart(spark, tmp_path):
-    table = FolderTable(f"{tmp_path}/bursts", windows.failure_bursts(frame(spark, [], schemas.PAYMENTS)).schema)
-    feed = Feed(spark, tmp_path, lambda rows, run: start_appending(windows.failure_bursts(rows), table, run))
-    with session_settings(spark, windows.SESSION_SETTINGS):
-        feed(payment(0, "FAILED"), payment(30, "FAILED"), payment(1000))
-        feed(payment(60, "FAILED"), payment(90.001, "FAILED"), payment(125.001, "FAILED", bank_code=None))
+    table = FolderTable(f"{tmp_path}/bursts", windows.BURSTS)
+    feed = Feed(spark, tmp_path, lambda rows, run: windows.start_failure_bursts(rows, table, run))
+    feed(payment(0, "FAILED"), payment(30, "FAILED"), payment(1000))
+    feed(payment(60, "FAILED"), payment(90.001, "FAILED"), payment(125.001, "FAILED", bank_code=None))
     assert_rows(table.read(spark), [("A", at(0), at(60), 3, 300.0), ("A", at(90.001), at(90.001), 1, 100.0)])
 
 
