@@ -103,6 +103,7 @@ def _add_job_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--window", type=_seconds, default=WINDOW, metavar="SECONDS")
     parser.add_argument("--delay", type=_seconds, default=DELAY, metavar="SECONDS")
     parser.add_argument("--threshold", type=float, default=ALERT_THRESHOLD)
+    parser.add_argument("--max-lead", type=_seconds, metavar="SECONDS", help="ignore payments dated this far ahead")
 
 
 def topic_at(location: str, connections: dict) -> Topic:
@@ -135,7 +136,7 @@ def _outputs(args: argparse.Namespace) -> JobOutputs:
 
 
 def _settings(args: argparse.Namespace) -> JobSettings:
-    return JobSettings(args.window, args.delay, args.threshold)
+    return JobSettings(args.window, args.delay, args.threshold, args.max_lead)
 
 
 def _stream(args: argparse.Namespace) -> None:

@@ -5,7 +5,7 @@ from datetime import timedelta
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railwatch.defaults import ALERT_THRESHOLD, WINDOW
@@ -41,6 +41,12 @@ def _assembled(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(rows)
 
 
+def _f1_score(cutoff: float) -> Column:
+    """Aggregate scored cells into the F1 score of calling those above ``cutoff`` down."""
+    down, called = F.col("label"), (F.col("score") > cutoff).cast("int")
+    return 2 * F.sum(F.col("weight") * down * called) / F.sum(F.col("weight") * (down + called))
+
+
 @dataclass(frozen=True)
 class OutageClassifier:
     """A logistic regression, and the probability above which it calls a window down."""
@@ -57,9 +63,7 @@ class OutageClassifier:
         regression = fit_logistic(cells, _PRIOR_DEVIATION)
 
         scored = regression.transform(cells).select("label", "weight", positive_probability().alias("score"))
-        down = F.col("weight") * F.col("label")
-        calls = [(F.col("score") > cutoff).cast("int") for cutoff in _CUTOFFS]
-        f1_scores = scored.agg(F.array(*(2 * F.sum(down * call) / F.sum(F.col("weight") * call + down) for call in calls))).first()[0]
+        f1_scores = scored.agg(*map(_f1_score, _CUTOFFS)).first()
         return cls(regression, max(zip(f1_scores, _CUTOFFS, strict=True))[1])
 
     def predict(self, windows: DataFrame) -> DataFrame:

@@ -40,7 +40,8 @@ def cluster_bank_days(metrics: DataFrame, groups: int = 4, starts: int = 5, seed
     for attempt in range(starts):
         models.append(k_means.setSeed(seed + attempt).fit(points))
         summary = models[-1].summary
-        if summary.trainingCost <= _TIGHT_DISTANCE * count and sum(map(bool, summary.clusterSizes)) >= min(groups, distinct):
+        used = sum(size > 0 for size in summary.clusterSizes)
+        if used >= min(groups, distinct) and summary.trainingCost <= _TIGHT_DISTANCE * count:
             break
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(points).select(*days.columns, "cluster_no")

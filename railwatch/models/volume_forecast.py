@@ -74,11 +74,11 @@ def _fit_rhythm(cells: DataFrame) -> tuple[float, ...]:
         .where(F.col("volume") > 0)
     )
     terms = {f"term_{number}": term for number, term in enumerate(_terms())}
-    hours = hours.select((F.col("volume") / F.col("usual")).alias("label"), "usual", *(term.alias(name) for name, term in terms.items()))
-    hours = materialize(hours, "volume-hours")
+    hours = materialize(hours.withColumns({**terms, "label": F.col("volume") / F.col("usual")}), "volume-hours")
     observed = hours.count()
     if observed < 2:
         return (0.0,) * len(terms)
-    regression = GeneralizedLinearRegression(family="poisson", weightCol="usual", regParam=_RIDGE / observed**2, tol=1e-3)
+    penalty = _RIDGE / observed**2
+    regression = GeneralizedLinearRegression(family="poisson", weightCol="usual", regParam=penalty, tol=1e-3)
     model = regression.fit(VectorAssembler(inputCols=list(terms), outputCol="features").transform(hours))
     return tuple(model.coefficients.toArray().tolist())

@@ -1,6 +1,8 @@
 """How payment amounts are distributed."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,38 +47,50 @@ def exact_percentiles(
     holds each wanted rank. A second pass counts the values in just those buckets.
     """
     amounts = _with_finite_amount(payments).select(*keys, "amount", _bucket(F.col("amount")).alias("bucket"))
+    wanted = materialize(_buckets_with_ranks(amounts, percents, keys), "percentile-buckets")
+    values = look_up(amounts, wanted, [*keys, "bucket"]).groupBy(*wanted.columns, "amount").count()
+    # Even a bucket crowded with distinct doubles is split, by their nearest single-precision value.
+    ranked = with_preceding(
+        values,
+        "smaller",
+        F.sum,
+        F.col("count"),
+        keys=[*keys, "bucket"],
+        order=["amount"],
+        blocks=[F.col("amount").cast("float")],
+    )
+    at_or_below = F.coalesce("smaller", F.lit(0)) + F.col("count")
+    found = {
+        f"p{percent}": F.min(F.when(at_or_below >= _rank_in_bucket(percent), F.col("amount"))) for percent in percents
+    }
+    groups = ranked.groupBy(*keys, "amount_count", "min_amount", "max_amount")
+    result = groups.agg(*(value.alias(name) for name, value in found.items()))
+    return result.select(*keys, "amount_count", "min_amount", *found, "max_amount")
+
+
+def _rank_in_bucket(percent: int) -> Column:
+    """Give a percentile's rank counted from the bucket's first amount, in exact whole numbers."""
+    return floor_div(F.col("amount_count") * percent + 99, 100) - F.col("below")
+
+
+def _buckets_with_ranks(amounts: DataFrame, percents: Sequence[int], keys: Sequence[str]) -> DataFrame:
+    """Return the buckets that hold a wanted rank, with their group's size, extremes and amounts ``below``."""
     histogram = amounts.groupBy(*keys, "bucket").agg(
         F.count("*").alias("size"), F.min("amount").alias("low"), F.max("amount").alias("high")
     )
     group = Window.partitionBy(*keys)
-    summary = {
+    figures = {
         "amount_count": F.sum("size").over(group),
         "min_amount": F.min("low").over(group),
         "max_amount": F.max("high").over(group),
+        "below": F.sum("size").over(group.orderBy("bucket")) - F.col("size"),
     }
-    below = F.sum("size").over(group.orderBy("bucket")) - F.col("size")
-
-    def rank_in_bucket(percent: int) -> Column:
-        return floor_div(F.col("amount_count") * percent + 99, 100) - F.col("below")
-
-    holds_a_rank = F.array_max(F.array(*(rank_in_bucket(percent).between(1, F.col("size")) for percent in percents)))
-    wanted = histogram.withColumns({**summary, "below": below}).where(holds_a_rank)
-    wanted = materialize(wanted.select(*keys, "bucket", "below", *summary), "percentile-buckets")
-
-    bucket_keys = [*keys, "bucket"]
-    values = look_up(amounts, wanted, bucket_keys).groupBy(*wanted.columns, "amount").count()
-    # Even a bucket crowded with distinct doubles is split, by their nearest single-precision value.
-    ranked = with_preceding(
-        values, "smaller", F.sum, F.col("count"), keys=bucket_keys, order=["amount"], blocks=[F.col("amount").cast("float")]
-    )
-    at_or_below = F.coalesce("smaller", F.lit(0)) + F.col("count")
-    found = {f"p{percent}": F.min(F.when(at_or_below >= rank_in_bucket(percent), F.col("amount"))) for percent in percents}
-    result = ranked.groupBy(*keys, *summary).agg(*(value.alias(name) for name, value in found.items()))
-    return result.select(*keys, "amount_count", "min_amount", *found, "max_amount")
+    holds_a_rank = reduce(or_, (_rank_in_bucket(percent).between(1, F.col("size")) for percent in percents))
+    return histogram.withColumns(figures).where(holds_a_rank).select(*keys, "bucket", *figures)
 
 
 def band_failures(payments: DataFrame, band_starts: Sequence[int] = BAND_STARTS) -> DataFrame:
-    """Count payments and failures per type and amount band. Amounts below the first band or not finite share a null band."""
+    """Count payments and failures per type and amount band. Amounts outside all bands share a null band."""
     amount = F.col("amount")
     reached = (F.when(amount >= start, start) for start in sorted(band_starts, reverse=True))
     band = F.when(is_finite(amount), F.coalesce(*reached))
@@ -117,8 +131,6 @@ def frequent_amounts(payments: DataFrame, share: float = 0.002) -> DataFrame:
     candidates = F.call_function("approx_top_k", F.col("amount"), F.lit(round(2 / share)), F.lit(tracked))
     per_type = amounts.groupBy("payment_type").agg(F.count("*").alias("total_count"), candidates.alias("top"))
     total = per_type.agg(*sums("total_count")).scalar()
-    return (
-        per_type.select("payment_type", F.inline("top"))
-        .select("payment_type", F.col("item").alias("amount"), F.col("count").alias("estimated_count"), total.alias("total_count"))
-        .where(F.col("estimated_count") >= 0.75 * share * F.col("total_count"))
-    )
+    pairs = per_type.select("payment_type", F.inline("top").alias("amount", "estimated_count"))
+    pairs = pairs.withColumn("total_count", total)
+    return pairs.where(F.col("estimated_count") >= 0.75 * share * F.col("total_count"))

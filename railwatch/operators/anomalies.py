@@ -57,7 +57,13 @@ def failure_shifts(metrics: DataFrame, one_in: int = 20, min_excess: int = 10) -
 
     rise = F.when(is_clean, F.col("window_start"))
     dated = with_preceding(
-        turning_points, "last_rise", F.max, rise, keys=["bank_code"], order=["window_start"], blocks=[day_of("window_start")]
+        turning_points,
+        "last_rise",
+        F.max,
+        rise,
+        keys=["bank_code"],
+        order=["window_start"],
+        blocks=[day_of("window_start")],
     )
     return dated.where(score >= limit).select(
         "bank_code",

@@ -41,7 +41,8 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
 
 def _bytes_in_memory(table: DataFrame) -> int:
     """Measure the rows, because the size of compressed files says little about them."""
-    lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind in ("string", "binary"))
+    texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
+    lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)
     fixed = F.lit(8 * (len(table.columns) + 4))
     return table.agg(F.sum(sum(lengths, fixed))).first()[0] or 0
 

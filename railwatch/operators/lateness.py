@@ -15,8 +15,8 @@ from railwatch.functions.timestamps import (
     MILLISECOND,
     SECOND,
     day_of,
-    duration,
     floor_time,
+    from_epoch_micros,
     millis_between,
     time_slot,
 )
@@ -38,13 +38,24 @@ def late_payments(payments: DataFrame, size: timedelta = WINDOW, delay: timedelt
     same instant do not see each other. Only instants are put in order, never payments, and a coarse
     bound discards most punctual payments before they meet the exact one.
     """
+    closes_at = F.col("window_end") + delay
+    overdue = _overdue_instants(payments, size, delay)
+    period = time_slot("received_at", size).alias("period")
+    bounds = overdue.groupBy(period).agg(F.max("newest_seen").alias("newest_in_period"))
+    bounded = look_up(with_window(payments, size).select("*", period), bounds, ["period"])
+    suspects = bounded.where(closes_at <= F.col("newest_in_period"))
+    late = look_up(suspects, overdue, ["received_at"]).where(closes_at <= F.col("newest_seen"))
+    return late.select(
+        "payment_id", "bank_code", "amount", "status", "event_time", "received_at", "window_end", "newest_seen"
+    )
 
-    def is_closed(window_end: Column, newest: str) -> Column:
-        return window_end + delay <= F.col(newest)
 
-    instants = timed(payments).groupBy("received_at").agg(F.min("event_time").alias("oldest"), F.max("event_time").alias("newest"))
+def _overdue_instants(payments: DataFrame, size: timedelta, delay: timedelta) -> DataFrame:
+    """Find the arrival instants that bring a late payment, with the newest event time seen before each."""
+    extremes = F.min("event_time").alias("oldest"), F.max("event_time").alias("newest")
+    instants = materialize(timed(payments).groupBy("received_at").agg(*extremes), "arrival-instants")
     seen = with_preceding(
-        materialize(instants, "arrival-instants"),
+        instants,
         "newest_seen",
         F.max,
         F.col("newest"),
@@ -52,36 +63,27 @@ def late_payments(payments: DataFrame, size: timedelta = WINDOW, delay: timedelt
         order=["received_at"],
         blocks=[time_slot("received_at", HOUR), time_slot("received_at", SECOND)],
     )
-    overdue = seen.where(is_closed(floor_time("oldest", size) + size, "newest_seen")).select("received_at", "newest_seen")
-    overdue = materialize(overdue, "overdue-instants")
-
-    period = time_slot("received_at", size).alias("period")
-    bounds = overdue.groupBy(period).agg(F.max("newest_seen").alias("newest_in_period"))
-    bounded = look_up(with_window(payments, size).select("*", period), bounds, ["period"])
-    suspects = bounded.where(is_closed(F.col("window_end"), "newest_in_period"))
-    late = look_up(suspects, overdue, ["received_at"]).where(is_closed(F.col("window_end"), "newest_seen"))
-    return late.select("payment_id", "bank_code", "amount", "status", "event_time", "received_at", "window_end", "newest_seen")
+    overdue = seen.where(floor_time("oldest", size) + (size + delay) <= F.col("newest_seen"))
+    return materialize(overdue.select("received_at", "newest_seen"), "overdue-instants")
 
 
-def window_closing_times(payments: DataFrame, delays: Sequence[timedelta], size: timedelta = WINDOW) -> DataFrame:
+def window_closing_times(
+    payments: DataFrame, delays: Sequence[timedelta], size: timedelta = WINDOW, clock: Column | str = "event_time"
+) -> DataFrame:
     """Find when a record-at-a-time job would close each window: ``closed_<i>`` for the i-th delay.
 
-    A window closes on the first arrival whose event time is at least the delay past its end; null
-    means never. Judging lateness by this table, whose size depends on the period covered and not on
+    A window closes on the first arrival whose ``clock`` is at least the delay past its end; null
+    means never. Deciding lateness by this table, whose size depends on the period covered and not on
     the traffic, saves sorting all payments by arrival.
     """
-    tick = math.gcd(*(length // MICROSECOND for length in (size, *delays))) * MICROSECOND
-    first_arrivals = (
-        payments.groupBy(F.window("event_time", duration(tick)))
-        .agg(F.min("received_at").alias("received_at"))
-        .select(F.col("window.start").alias("instant"), "received_at")
-    )
-    first_arrivals = materialize(first_arrivals, "first-arrivals")
-    window_ends = first_arrivals.select((floor_time("instant", size) + size).alias("window_end")).distinct()
-    deadlines = F.array(*(F.col("window_end") + delay for delay in delays))
-    questions = window_ends.select("window_end", F.posexplode(deadlines).alias("delay_no", "instant"))
-
-    timeline = first_arrivals.unionByName(questions, allowMissingColumns=True)
+    tick = math.gcd(*(length // MICROSECOND for length in (size, *delays)))
+    groups = with_window(payments, size).groupBy(time_slot(clock, tick * MICROSECOND).alias("tick"), "window_end")
+    ticks = materialize(groups.agg(F.min("received_at").alias("received_at")), "first-arrivals")
+
+    arrivals = ticks.select(from_epoch_micros(F.col("tick") * tick).alias("instant"), "received_at")
+    deadlines = F.posexplode(F.array(*(F.col("window_end") + delay for delay in delays)))
+    questions = ticks.select("window_end").distinct().select("window_end", deadlines.alias("delay_no", "instant"))
+    timeline = arrivals.unionByName(questions, allowMissingColumns=True)
     answers = with_preceding(
         timeline.withColumn("is_arrival", F.col("window_end").isNull()),
         "closed_at",
@@ -128,6 +130,32 @@ def delay_sweep(
     )
 
 
+def fast_clock_impact(payments: DataFrame, size: timedelta = WINDOW, delay: timedelta = DELAY) -> DataFrame:
+    """Show per bank how far its clocks run ahead, and how many of its payments anyone's fast clock costs.
+
+    ``late_count`` counts the payments that a record-at-a-time job would drop. ``late_by_fast_clocks``
+    counts those of them that would have been in time had no event been dated after its arrival.
+    """
+    actual = window_closing_times(payments, [delay], size)
+    fair = window_closing_times(payments, [delay], size, clock=F.least("event_time", "received_at"))
+    closing = actual.toDF("window_end", "closed_at").join(fair.toDF("window_end", "fairly_closed_at"), "window_end")
+
+    lead = millis_between("received_at", "event_time")
+    is_late = F.col("received_at") > F.col("closed_at")
+    is_late_anyway = F.coalesce(F.col("received_at") > F.col("fairly_closed_at"), F.lit(False))
+    return (
+        look_up(with_window(payments, size), closing, ["window_end"])
+        .groupBy("bank_code")
+        .agg(
+            F.count("*").alias("payment_count"),
+            F.count_if(lead > 0).alias("ahead_count"),
+            F.greatest(F.max(lead), F.lit(0)).alias("max_lead_ms"),
+            F.count_if(is_late).alias("late_count"),
+            F.count_if(is_late & ~is_late_anyway).alias("late_by_fast_clocks"),
+        )
+    )
+
+
 def arrival_lag(payments: DataFrame, delay: timedelta = DELAY) -> DataFrame:
     """Summarise the milliseconds from event to arrival per bank and day of arrival.
 

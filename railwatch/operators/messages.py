@@ -1,5 +1,7 @@
 """Payments and alerts to and from their JSON messages. Works on tables and streams alike."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -44,9 +46,15 @@ def parse_payments(messages: DataFrame) -> DataFrame:
     return parsed.select(*messages.columns, *fields, "event_time", reason.alias("reason"))
 
 
-def decode_payments(messages: DataFrame) -> DataFrame:
-    """Turn readable messages into typed payments, each with its position in the log."""
+def decode_payments(messages: DataFrame, max_lead: timedelta | None = None) -> DataFrame:
+    """Turn readable messages into typed payments, each with its position in the log.
+
+    With ``max_lead``, payments dated more than that after the log took them are left out as well.
+    """
     readable = parse_payments(messages).where(F.col("event_time").isNotNull())
+    if max_lead is not None:
+        is_ahead = F.col("event_time") > F.col("appended_at") + max_lead
+        readable = readable.where(~F.coalesce(is_ahead, F.lit(False)))
     return readable.select("topic_partition", "log_offset", *schemas.DECODED_PAYMENT.names)
 
 

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from railwatch import schemas
 from railwatch.defaults import ALERT_THRESHOLD, WINDOW
-from railwatch.functions.outcomes import is_alerting
 from railwatch.functions.timestamps import floor_time, is_aligned, time_literal
 from railwatch.operators.history import compact_metrics, has_valid_counts, kept_windows, usable_rows
 from railwatch.operators.joins import join_null_safe, with_listed_flag
 from railwatch.operators.messages import decode_alerts
-from railwatch.operators.metrics import window_metrics
+from railwatch.operators.metrics import failure_alerts, window_metrics
 
 # Totals closer than this are the same amount of money.
 AMOUNT_TOLERANCE = 0.005
@@ -88,7 +87,7 @@ def reconcile_with_payments(metrics: DataFrame, payments: DataFrame) -> DataFram
 
 def delivery_audit(metrics: DataFrame, alert_messages: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Match the alerts that were due with those sent: ``delivered``, ``lost``, ``repeated`` or ``unfounded``."""
-    due = kept_windows(metrics).where(is_alerting(threshold)).select("bank_code", "window_end", F.lit(True).alias("due"))
+    due = failure_alerts(kept_windows(metrics), threshold).select("bank_code", "window_end", F.lit(True).alias("due"))
     sent = decode_alerts(alert_messages).select("bank_code", "window_end", F.lit(False).alias("due"))
     deliveries = F.count_if(~F.col("due"))
     verdict = (
@@ -99,3 +98,10 @@ def delivery_audit(metrics: DataFrame, alert_messages: DataFrame, threshold: flo
     )
     windows = due.unionByName(sent).groupBy("bank_code", "window_end")
     return windows.agg(deliveries.alias("deliveries"), verdict.alias("verdict"))
+
+
+def lost_alerts(metrics: DataFrame, alert_messages: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """Return the alerts that the stored metrics call for and that no message carries."""
+    keys = ["bank_code", "window_end"]
+    sent = decode_alerts(alert_messages).select(keys).distinct()
+    return join_null_safe(failure_alerts(kept_windows(metrics), threshold), sent, keys, "left_anti")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railwatch.defaults import WINDOW
@@ -73,6 +73,31 @@ def rule_backtest(
     )
 
 
+def outage_cost(metrics: DataFrame, outages: DataFrame) -> DataFrame:
+    """Estimate per bank the payments that failed because of recorded outages.
+
+    ``excess_failures`` is the failures in down windows beyond what the bank's rate in all its other
+    windows would have given. Banks that were never down have no row.
+    """
+
+    def while_down(value: Column, down: bool = True) -> Column:
+        return F.sum(F.when(F.col("down") == down, value))
+
+    failures = F.col("failed_count")
+    banks = (
+        with_down_flag(kept_windows(metrics), outages)
+        .groupBy("bank_code")
+        .agg(
+            F.count_if("down").alias("down_windows"),
+            while_down(rated_count()).alias("payment_count"),
+            while_down(failures).alias("failed_count"),
+            F.try_divide(while_down(failures, False), while_down(rated_count(), False)).alias("usual_rate"),
+        )
+    )
+    excess = failures - F.col("payment_count") * F.col("usual_rate")
+    return banks.where(F.col("down_windows") > 0).withColumn("excess_failures", excess)
+
+
 def detection_delays(outages: DataFrame, alert_messages: DataFrame) -> DataFrame:
     """Count the alerted windows that overlap each outage, and time the first alert from its start."""
     recorded = valid_outages(outages)

@@ -11,6 +11,7 @@ from railwatch.functions.outcomes import failure_rate, has_outcome, is_failure,
 from railwatch.functions.timestamps import day_of
 from railwatch.operators.joins import look_up, with_listed_flag
 from railwatch.operators.metrics import timed, with_window
+from railwatch.operators.volumes import totals_by
 from railwatch.sources.folders import materialize
 
 LOWER_CASE_UUID = r"\A[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}\z"
@@ -39,6 +40,17 @@ def check_payments(payments: DataFrame, banks: DataFrame) -> DataFrame:
     )
 
 
+def unlisted_codes(payments: DataFrame, banks: DataFrame) -> DataFrame:
+    """Total the payments of each code that is not in the register, which no real bank's metrics show.
+
+    ``likely_code`` is the listed code that differs from it only in case and padding, if there is one.
+    """
+    spelling = F.upper(F.trim("bank_code")).alias("spelling")
+    codes = with_listed_flag(totals_by(payments, "bank_code"), banks).where(~F.col("is_listed")).drop("is_listed")
+    spellings = banks.groupBy(spelling).agg(F.min("bank_code").alias("likely_code"))
+    return codes.select("*", spelling).join(spellings, "spelling", "left").select(*codes.columns, "likely_code")
+
+
 def column_profile(payments: DataFrame) -> DataFrame:
     """Count the nulls and the exact distinct values of each field, per day of arrival.
 

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railwatch import schemas
+from railwatch.defaults import FAILED, PENDING, SUCCESS
+from railwatch.functions.outcomes import has_outcome
+from railwatch.functions.timestamps import MINUTE, millis_between, time_slot
+from railwatch.operators.joins import look_up
 from railwatch.operators.metrics import timed
+from railwatch.operators.ordered import with_preceding
+from railwatch.sources.folders import materialize
 
 # Which event of a payment wins: the latest, with every other field as a tie-breaker so that the
 # choice never depends on the order of the input.
@@ -40,10 +46,47 @@ def merge_states(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """
     old = stored.select("payment_id", F.struct(*STATE_PRECEDENCE, "last_action").alias("old"))
     new = incoming.select("payment_id", F.struct(*STATE_PRECEDENCE).alias("new"))
+    is_later = F.col("new.event_time") > F.col("old.event_time")
     state = (
         F.when(F.col("old").isNull(), F.col("new").withField("last_action", F.lit("inserted")))
-        .when(F.col("new.event_time") > F.col("old.event_time"), F.col("new").withField("last_action", F.lit("updated")))
+        .when(is_later, F.col("new").withField("last_action", F.lit("updated")))
         .otherwise(F.col("old"))
     )
     merged = old.join(new, "payment_id", "full").select("payment_id", state.alias("state"))
     return merged.select("payment_id", "state.*").select(PAYMENT_STATES.names)
+
+
+def pending_resolutions(payments: DataFrame) -> DataFrame:
+    """Summarise per bank how its pending payments ended, and how long that took.
+
+    A wait is a distinct id and time with status PENDING, under the smallest bank code given for it.
+    It ends with the id's first outcome at or after that time; at equal times a failure comes first.
+    """
+    events = timed(payments).where(F.col("payment_id").isNotNull())
+    pending = events.where(F.col("status") == PENDING).groupBy("payment_id", "event_time")
+    waits = materialize(pending.agg(F.min("bank_code").alias("bank_code")), "waits")
+    outcomes = (
+        look_up(events.where(has_outcome()), waits.select("payment_id").distinct(), ["payment_id"], "left_semi")
+        .groupBy("payment_id", "event_time")
+        .agg(F.min("status").alias("status"))
+    )
+    timeline = waits.unionByName(outcomes, allowMissingColumns=True)
+    ended = with_preceding(
+        timeline.withColumn("is_outcome", F.col("status").isNotNull()),
+        "outcome",
+        F.min,
+        F.when(F.col("is_outcome"), F.struct("event_time", "status")),
+        keys=["payment_id"],
+        order=["event_time", "is_outcome"],
+        blocks=[time_slot("event_time", MINUTE)],
+        descending=True,
+    ).where(~F.col("is_outcome"))
+    waited = millis_between("event_time", "outcome.event_time")
+    return ended.groupBy("bank_code").agg(
+        F.count("*").alias("wait_count"),
+        F.count_if(F.col("outcome.status") == SUCCESS).alias("succeeded_count"),
+        F.count_if(F.col("outcome.status") == FAILED).alias("failed_count"),
+        F.count_if(F.col("outcome").isNull()).alias("unresolved_count"),
+        F.avg(waited).alias("mean_wait_ms"),
+        F.max(waited).alias("max_wait_ms"),
+    )

@@ -3,58 +3,64 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from railwatch.operators import anomalies, incidents, outages
-from railwatch.sources.dataset import Dataset
+from railwatch.sources.data_folder import DataFolder
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a bank's back-to-back alerting windows into episodes with their length and severity."""
-    return incidents.alert_episodes(Dataset(spark, data_dir).stored_metrics())
+    return incidents.alert_episodes(DataFolder(spark, data_dir).stored_metrics())
 
 
 def alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin the alert topic into notifications, with a quiet minute per bank after each."""
-    return incidents.notifications(Dataset(spark, data_dir).alert_messages())
+    return incidents.notifications(DataFolder(spark, data_dir).alert_messages())
 
 
 def network_wide_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot the windows in which many banks alert at once, which points to a shared cause."""
-    data = Dataset(spark, data_dir)
+    data = DataFolder(spark, data_dir)
     return incidents.network_wide_failures(data.stored_metrics(), data.banks())
 
 
 def alert_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the failed payments behind every alert."""
-    return incidents.alert_drilldown(Dataset(spark, data_dir).payments())
+    return incidents.alert_drilldown(DataFolder(spark, data_dir).payments())
 
 
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs of three or more failures in a row at a bank, regardless of window bounds."""
-    return incidents.failure_streaks(Dataset(spark, data_dir).payments())
+    return incidents.failure_streaks(DataFolder(spark, data_dir).payments())
 
 
 def alert_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score twelve combinations of threshold and minimum volume against the recorded outages."""
-    data = Dataset(spark, data_dir)
+    data = DataFolder(spark, data_dir)
     return outages.rule_backtest(data.stored_metrics(), data.outages())
 
 
 def outage_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each recorded outage whether an alert reached the topic, and how long that took."""
-    data = Dataset(spark, data_dir)
+    data = DataFolder(spark, data_dir)
     return outages.detection_delays(data.outages(), data.alert_messages())
 
 
+def outage_failure_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate per bank how many payments failed because of recorded outages, beyond its usual rate."""
+    data = DataFolder(spark, data_dir)
+    return outages.outage_cost(data.stored_metrics(), data.outages())
+
+
 def baseline_failure_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the windows that fail far more than their bank usually does, allowing for volume."""
-    return anomalies.baseline_anomalies(Dataset(spark, data_dir).stored_metrics())
+    return anomalies.baseline_anomalies(DataFolder(spark, data_dir).stored_metrics())
 
 
 def failure_shift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect sustained rises above the 5% allowance by accumulating each bank's excess failures."""
-    return anomalies.failure_shifts(Dataset(spark, data_dir).stored_metrics())
+    return anomalies.failure_shifts(DataFolder(spark, data_dir).stored_metrics())
 
 
 def co_failing_bank_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the banks that tend to fail at the same moments, which hints at shared infrastructure."""
-    data = Dataset(spark, data_dir)
+    data = DataFolder(spark, data_dir)
     return anomalies.co_failing_groups(data.stored_metrics(), data.banks())

@@ -10,7 +10,9 @@ alerting AS (
     SELECT *, window_start IS DISTINCT FROM lag(window_end) OVER (PARTITION BY bank_code ORDER BY window_start) AS opens
     FROM kept WHERE {ALERTS}
 ),
-numbered AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY bank_code ORDER BY window_start) AS episode FROM alerting)
+numbered AS (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY bank_code ORDER BY window_start) AS episode FROM alerting
+)
 SELECT bank_code, min(window_start) AS episode_start, max(window_end) AS episode_end, count(*) AS window_count,
        sum(numbered.failed_count)::BIGINT AS failed_count,
        max(numbered.failed_count / (numbered.failed_count + success_count)) AS peak_rate
@@ -82,14 +84,25 @@ _RULE_COUNTS = " UNION ALL ".join(
     for volume in (1, 10, 50)
 )
 
-ALERT_RULE_BACKTEST_SQL = f"""
-WITH {KEPT_WINDOWS}, {_VALID_OUTAGES},
+_LABELLED_WINDOWS = f"""{KEPT_WINDOWS}, {_VALID_OUTAGES},
 labelled AS (
-    SELECT *, success_count + failed_count AS rated,
-           EXISTS (SELECT 1 FROM outages
-                   WHERE outages.bank_code = kept.bank_code AND window_start < ended_at AND window_end > started_at) AS down
+    SELECT *, success_count + failed_count AS rated, EXISTS (
+        SELECT 1 FROM outages
+        WHERE outages.bank_code = kept.bank_code AND window_start < ended_at AND window_end > started_at) AS down
     FROM kept
-)
+)"""
+
+OUTAGE_FAILURE_COST_SQL = f"""
+WITH {_LABELLED_WINDOWS}
+SELECT *, failed_count - payment_count * usual_rate AS excess_failures FROM (
+    SELECT bank_code, count(*) FILTER (down) AS down_windows, (sum(rated) FILTER (down))::BIGINT AS payment_count,
+           (sum(labelled.failed_count) FILTER (down))::BIGINT AS failed_count,
+           sum(labelled.failed_count) FILTER (NOT down) / nullif(sum(rated) FILTER (NOT down), 0) AS usual_rate
+    FROM labelled GROUP BY bank_code HAVING down_windows > 0)
+"""
+
+ALERT_RULE_BACKTEST_SQL = f"""
+WITH {_LABELLED_WINDOWS}
 SELECT *, true_alerts / nullif(alert_count, 0) AS alert_precision, true_alerts / nullif(down_windows, 0) AS alert_recall
 FROM ({_RULE_COUNTS})
 """
@@ -99,7 +112,8 @@ WITH {SENT_ALERTS}, {_VALID_OUTAGES}
 SELECT outage_id, outages.bank_code, count(DISTINCT window_end) AS alert_windows, min(appended_at) AS first_alert_at,
        floor((epoch_us(first_alert_at) - epoch_us(started_at)) / 1000)::BIGINT AS delay_ms
 FROM outages LEFT JOIN sent_alerts
-  ON outages.bank_code = sent_alerts.bank_code AND window_end > started_at AND window_end - INTERVAL 10 SECOND < ended_at
+  ON outages.bank_code = sent_alerts.bank_code
+ AND window_end > started_at AND window_end - INTERVAL 10 SECOND < ended_at
 GROUP BY outage_id, outages.bank_code, started_at
 """
 
@@ -114,7 +128,8 @@ weighed AS (
 ),
 scored AS (
     SELECT * EXCLUDE (past_failed, past_rated), (past_failed + 1) / (past_rated + 2) AS baseline_rate,
-           (failed_count - payment_count * baseline_rate) / sqrt(payment_count * baseline_rate * (1 - baseline_rate)) AS z_score
+           (failed_count - payment_count * baseline_rate)
+               / sqrt(payment_count * baseline_rate * (1 - baseline_rate)) AS z_score
     FROM weighed WHERE past_rated > 0 AND payment_count > 0
 )
 SELECT * FROM scored WHERE z_score > 4

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railwatch import schemas
+from railwatch.functions.timestamps import MINUTE
 from railwatch.operators import messages, metrics
-from railwatch.sources.dataset import Dataset
+from railwatch.sources.data_folder import DataFolder
 from railwatch.sources.folders import working_folder
 from railwatch.sources.synthetic import generate_payments
 from railwatch.sources.tables import FolderTable
@@ -16,20 +17,30 @@ from railwatch.sources.topics import FolderTopic
 
 def decode_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw messages into typed payments, skipping unreadable messages and nulling unreadable amounts."""
-    return messages.decode_payments(Dataset(spark, data_dir).payment_messages())
+    return messages.decode_payments(DataFolder(spark, data_dir).payment_messages())
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the messages that the main job would skip silently, and list them with their reasons."""
     quarantine = FolderTable(working_folder(spark, "quarantine"), schemas.QUARANTINED_MESSAGES)
-    quarantine.append(messages.unreadable_messages(Dataset(spark, data_dir).payment_messages()))
+    quarantine.append(messages.unreadable_messages(DataFolder(spark, data_dir).payment_messages()))
     size = F.coalesce(F.length("msg_value"), F.lit(0)).cast("long")
     return quarantine.read(spark).select("topic_partition", "log_offset", "reason", size.alias("value_bytes"))
 
 
 def window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the amounts, successes and failures per bank and ten seconds, late payments included."""
-    return metrics.window_metrics(Dataset(spark, data_dir).payments())
+    return metrics.window_metrics(DataFolder(spark, data_dir).payments())
+
+
+def minute_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the amounts, successes and failures per bank and minute, to backfill a job with one-minute windows."""
+    return metrics.window_metrics(DataFolder(spark, data_dir).payments(), MINUTE)
+
+
+def failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the counts and failure rate of every bank and window, recomputed from the payments."""
+    return metrics.failure_report(window_metrics(spark, data_dir))
 
 
 def failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,32 +50,32 @@ def failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the failure report from the stored metrics, row for row."""
-    return metrics.failure_report(Dataset(spark, data_dir).stored_metrics())
+    return metrics.failure_report(DataFolder(spark, data_dir).stored_metrics())
 
 
 def metrics_view_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the metrics as the SQL view ``payment_aggregates``, and summarise what its readers see per bank."""
-    return metrics.reader_summary(metrics.register_metrics_view(Dataset(spark, data_dir).payments()))
+    return metrics.reader_summary(metrics.register_metrics_view(DataFolder(spark, data_dir).payments()))
 
 
 def metrics_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append newly computed windows to a table holding the stored ones, and read it all back."""
     table = FolderTable(working_folder(spark, "metrics"), schemas.METRICS)
     table.create(spark)
-    table.append(Dataset(spark, data_dir).stored_metrics(), "history")
+    table.append(DataFolder(spark, data_dir).stored_metrics(), "history")
     table.append(window_metrics(spark, data_dir), "new-windows")
     return table.read(spark)
 
 
 def stored_metrics_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of the stored metrics table. Fails if there is no such table."""
-    return metrics.row_count(Dataset(spark, data_dir).stored_metrics())
+    return metrics.row_count(DataFolder(spark, data_dir).stored_metrics())
 
 
 def publish_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the payments as JSON messages keyed by bank, and show the messages as read back."""
     topic = FolderTopic(working_folder(spark, "payment-topic"))
-    topic.publish(messages.encode_payments(Dataset(spark, data_dir).payments()))
+    topic.publish(messages.encode_payments(DataFolder(spark, data_dir).payments()))
     return messages.sent_payment_fields(topic.read(spark))
 
 
@@ -72,7 +83,8 @@ def synthetic_payments(
     spark: SparkSession, data_dir: str, seed: int = 42, start: datetime = datetime(2025, 3, 10), per_second: int = 100
 ) -> DataFrame:
     """Write a repeatable table of well-formed payments, as many as the real table has, for load tests."""
-    data = Dataset(spark, data_dir)
+    data = DataFolder(spark, data_dir)
     table = FolderTable(working_folder(spark, "synthetic-payments"), schemas.SENT_PAYMENT)
-    table.append(generate_payments(data.banks(), data.payments().count(), start=start, seed=seed, per_second=per_second))
+    rows = data.payments().count()
+    table.append(generate_payments(data.banks(), rows, start=start, seed=seed, per_second=per_second))
     return table.read(spark)

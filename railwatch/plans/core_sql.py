@@ -20,6 +20,12 @@ FROM parsed WHERE event_time IS NULL
 
 WINDOW_METRICS_SQL = metrics_of("payments")
 
+MINUTE_WINDOW_METRICS_SQL = metrics_of("payments", seconds=60)
+
+FAILURE_REPORT_SQL = f"""
+SELECT bank_code, window_end, success_count, failed_count, {RATE} AS failure_rate FROM ({WINDOW_METRICS_SQL})
+"""
+
 FAILURE_ALERTS_SQL = f"""
 SELECT bank_code, window_end, {RATE} AS failure_rate FROM ({WINDOW_METRICS_SQL}) WHERE {ALERTS}
 """

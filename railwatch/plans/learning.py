@@ -13,7 +13,7 @@ from railwatch.models.peer_groups import cluster_bank_days
 from railwatch.models.volume_forecast import VolumeForecast
 from railwatch.operators.history import kept_windows
 from railwatch.operators.outages import with_down_flag
-from railwatch.sources.dataset import Dataset
+from railwatch.sources.data_folder import DataFolder
 from railwatch.sources.folders import materialize
 
 
@@ -24,7 +24,7 @@ def _split(rows: DataFrame, time: str, cut: datetime) -> tuple[DataFrame, DataFr
 
 def failure_risk_model(spark: SparkSession, data_dir: str, train_before: datetime = datetime(2025, 3, 12)) -> DataFrame:
     """Learn how likely a payment is to fail, and score the later payments next to their real outcome."""
-    past, later = _split(decided_payments(Dataset(spark, data_dir).payments()), "event_time", train_before)
+    past, later = _split(decided_payments(DataFolder(spark, data_dir).payments()), "event_time", train_before)
     inputs = later.select("payment_id", "bank_code", "payment_type", "amount", "event_time", "failed")
     return FailureRiskModel.fit(past).predict(inputs)
 
@@ -33,7 +33,7 @@ def window_volume_forecast(
     spark: SparkSession, data_dir: str, train_before: datetime = datetime(2025, 2, 10)
 ) -> DataFrame:
     """Learn each bank's normal volume by time of day and week, and compare the later windows with it."""
-    past, later = _split(kept_windows(Dataset(spark, data_dir).stored_metrics()), "window_start", train_before)
+    past, later = _split(kept_windows(DataFolder(spark, data_dir).stored_metrics()), "window_start", train_before)
     actual = later.select("bank_code", "window_start", rated_count().alias("actual_volume"))
     return VolumeForecast.fit(past).predict(actual)
 
@@ -41,8 +41,8 @@ def window_volume_forecast(
 def outage_window_classifier(
     spark: SparkSession, data_dir: str, train_before: datetime = datetime(2025, 2, 10)
 ) -> DataFrame:
-    """Learn from recorded outages which windows show a real one, and judge the later windows."""
-    data = Dataset(spark, data_dir)
+    """Learn from recorded outages which windows show a real one, and classify the later windows."""
+    data = DataFolder(spark, data_dir)
     windows = with_outage_features(with_down_flag(kept_windows(data.stored_metrics()), data.outages()))
     past, later = _split(materialize(windows, "labelled-windows"), "window_start", train_before)
     return OutageClassifier.fit(past).predict(later).select("bank_code", "window_start", "down", "predicted_down")
@@ -50,4 +50,4 @@ def outage_window_classifier(
 
 def bank_day_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort each bank's days into four peer groups by traffic and failure rate."""
-    return cluster_bank_days(Dataset(spark, data_dir).stored_metrics())
+    return cluster_bank_days(DataFolder(spark, data_dir).stored_metrics())

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railwatch import schemas
+from railwatch.defaults import DELAY
 from railwatch.functions.timestamps import MINUTE
 from railwatch.operators.joins import join_null_safe
 from railwatch.operators.messages import decode_alerts
-from railwatch.sources.dataset import Dataset
+from railwatch.sources.data_folder import DataFolder
 from railwatch.sources.folders import working_folder
 from railwatch.sources.tables import FolderTable
 from railwatch.sources.topics import FolderTopic
@@ -34,7 +35,7 @@ def folder_outputs(folder: str) -> JobOutputs:
 
 def _work_off_topic(spark: SparkSession, data_dir: str, settings: JobSettings | None = None) -> JobOutputs:
     folder = working_folder(spark, "payment-job")
-    outputs, source = folder_outputs(folder), Dataset(spark, data_dir).payment_topic()
+    outputs, source = folder_outputs(folder), DataFolder(spark, data_dir).payment_topic()
     start_payment_job(spark, source, outputs, Run(f"{folder}/checkpoint"), settings).awaitTermination()
     return outputs
 
@@ -63,6 +64,11 @@ def stream_minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_null_safe(outputs.metrics.read(spark), sent, keys, "left").fillna({"alerted": False})
 
 
+def stream_guarded_metrics(spark: SparkSession, data_dir: str, max_lead: timedelta = DELAY) -> DataFrame:
+    """Run the main job so that senders whose clocks run ahead cannot close other banks' windows early."""
+    return _work_off_topic(spark, data_dir, JobSettings(max_lead=max_lead)).metrics.read(spark)
+
+
 def stream_restart_resume(
     spark: SparkSession, data_dir: str, stops: Sequence[datetime] = (datetime(2025, 3, 11),)
 ) -> DataFrame:
@@ -71,7 +77,8 @@ def stream_restart_resume(
     topic, run = FolderTopic(f"{folder}/topic"), Run(f"{folder}/checkpoint")
     table = FolderTable(f"{folder}/metrics", schemas.extended(schemas.METRICS, run_no=schemas.SMALL_COUNT))
     outputs = replace(folder_outputs(folder), metrics=table)
-    for run_no, messages in enumerate(deliveries(Dataset(spark, data_dir).payment_messages(), "appended_at", stops), 1):
+    parts = deliveries(DataFolder(spark, data_dir).payment_messages(), "appended_at", stops)
+    for run_no, messages in enumerate(parts, start=1):
         topic.publish(messages)
         start_payment_job(spark, topic, outputs, run, JobSettings(stamp={"run_no": run_no})).awaitTermination()
     return table.read(spark)
@@ -81,7 +88,7 @@ def stream_sink_failure_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash the main job between its outputs, restart it, and count each window's rows in all three."""
     folder = working_folder(spark, "recovery-drill")
     outputs = folder_outputs(folder)
-    crash_and_recover(spark, Dataset(spark, data_dir).payment_topic(), outputs, Run(f"{folder}/checkpoint"))
+    crash_and_recover(spark, DataFolder(spark, data_dir).payment_topic(), outputs, Run(f"{folder}/checkpoint"))
     return rows_per_output(spark, outputs)
 
 
@@ -89,13 +96,13 @@ def publish_process_check_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the payments, work off that backlog with the main job, and count what was stored."""
     folder = working_folder(spark, "backlog-run")
     topic, run = FolderTopic(f"{folder}/topic"), Run(f"{folder}/checkpoint")
-    return publish_process_check(Dataset(spark, data_dir).payments(), topic, folder_outputs(folder), run)
+    return publish_process_check(DataFolder(spark, data_dir).payments(), topic, folder_outputs(folder), run)
 
 
 def stream_progress_monitor(spark: SparkSession, data_dir: str, parts: int = 3) -> DataFrame:
     """Replay the topic into the running main job, and record its health after every micro-batch."""
     folder = working_folder(spark, "monitored-job")
-    log, topic = Dataset(spark, data_dir).payment_messages(), FolderTopic(f"{folder}/topic")
+    log, topic = DataFolder(spark, data_dir).payment_messages(), FolderTopic(f"{folder}/topic")
     health = FolderTable(f"{folder}/health", PROGRESS)
     replayed, expected_rows = deliveries(log, "appended_at", even_cuts(log, "appended_at", parts)), log.count()
     query = start_payment_job(spark, topic, folder_outputs(folder), Run(f"{folder}/checkpoint", every=timedelta(0)))

@@ -21,6 +21,12 @@ WITH {PARSED_MESSAGES}
 SELECT *, {ALERTS} AS alerted FROM ({closed_metrics_of("decoded", seconds=60)})
 """
 
+STREAM_GUARDED_METRICS_SQL = f"""
+WITH {PARSED_MESSAGES},
+plausible AS (SELECT * FROM decoded WHERE event_time <= appended_at + INTERVAL 5 SECOND)
+{closed_metrics_of("plausible")}
+"""
+
 STREAM_RESTART_RESUME_SQL = f"""
 WITH {PARSED_MESSAGES},
 first_run AS (SELECT * FROM decoded WHERE appended_at < '2025-03-11'),

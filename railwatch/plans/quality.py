@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from railwatch import schemas
 from railwatch.operators import lateness, metrics_quality, payment_quality, sampling, topic_quality
-from railwatch.sources.dataset import Dataset
+from railwatch.sources.data_folder import DataFolder
 from railwatch.sources.folders import working_folder
 from railwatch.sources.tables import FolderTable
 
 
 def validate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the payments into a clean table and a quarantine by their value domains, and return the quarantine."""
-    data, folder = Dataset(spark, data_dir), working_folder(spark, "validation")
+    data, folder = DataFolder(spark, data_dir), working_folder(spark, "validation")
     checked = payment_quality.check_payments(data.payments(), data.banks())
     quarantine = FolderTable(f"{folder}/quarantine", checked.schema)
     FolderTable(f"{folder}/clean", schemas.PAYMENTS).append(checked.where(F.col("failed_fields") == ""))
@@ -20,71 +20,82 @@ def validate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read(spark)
 
 
+def unlisted_bank_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the payments booked under unknown or misspelt bank codes, with the bank that was probably meant."""
+    data = DataFolder(spark, data_dir)
+    return payment_quality.unlisted_codes(data.payments(), data.banks())
+
+
 def payment_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the payment feed per day: nulls and distinct values of each field."""
-    return payment_quality.column_profile(Dataset(spark, data_dir).payments())
+    return payment_quality.column_profile(DataFolder(spark, data_dir).payments())
 
 
 def payment_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the payment ids whose events contradict each other in bank, amount or outcome."""
-    return payment_quality.id_conflicts(Dataset(spark, data_dir).payments())
+    return payment_quality.id_conflicts(DataFolder(spark, data_dir).payments())
 
 
 def duplicate_impact_on_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where resent payments distort failure rates, and which alerts they cause or hide."""
-    return payment_quality.duplicate_impact(Dataset(spark, data_dir).payments())
+    return payment_quality.duplicate_impact(DataFolder(spark, data_dir).payments())
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw twenty successful and twenty failed payments from every bank, repeatably."""
-    data = Dataset(spark, data_dir)
+    data = DataFolder(spark, data_dir)
     return sampling.audit_sample(data.payments(), data.banks())
 
 
 def late_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the payments that a five-second watermark would drop if it moved with every arrival."""
-    return lateness.late_payments(Dataset(spark, data_dir).payments())
+    return lateness.late_payments(DataFolder(spark, data_dir).payments())
 
 
 def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many payments and windows each candidate watermark delay would lose or distort."""
-    return lateness.delay_sweep(Dataset(spark, data_dir).payments())
+    return lateness.delay_sweep(DataFolder(spark, data_dir).payments())
+
+
+def fast_clock_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whose clocks run ahead, and whose payments are dropped because that pushes the watermark."""
+    return lateness.fast_clock_impact(DataFolder(spark, data_dir).payments())
 
 
 def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate percentiles of the time from event to arrival, per bank and day."""
-    return lateness.arrival_lag(Dataset(spark, data_dir).payments())
+    return lateness.arrival_lag(DataFolder(spark, data_dir).payments())
 
 
 def message_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect schema drift: which fields and JSON types the raw messages carry each day."""
-    return topic_quality.field_drift(Dataset(spark, data_dir).payment_messages())
+    return topic_quality.field_drift(DataFolder(spark, data_dir).payment_messages())
 
 
 def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each partition of the payment topic for load, skipped offsets and wrong keys."""
-    return topic_quality.partition_health(Dataset(spark, data_dir).payment_messages())
+    return topic_quality.partition_health(DataFolder(spark, data_dir).payment_messages())
 
 
 def topic_table_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the raw topic with the typed table, payment by payment."""
-    data = Dataset(spark, data_dir)
+    data = DataFolder(spark, data_dir)
     return topic_quality.reconcile_with_table(data.payment_messages(), data.payments())
 
 
 def stored_metrics_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the stored metrics for nulls, odd windows, bad counts and replayed rows."""
-    data = Dataset(spark, data_dir)
+    data = DataFolder(spark, data_dir)
     return metrics_quality.integrity_checks(data.stored_metrics(), data.banks())
 
 
 def metrics_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the stored metrics with metrics recomputed from the payments."""
-    data = Dataset(spark, data_dir)
+    data = DataFolder(spark, data_dir)
     return metrics_quality.reconcile_with_payments(data.stored_metrics(), data.payments())
 
 
 def alert_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the alert topic against the stored metrics: which alerts were lost, repeated or unfounded."""
-    data = Dataset(spark, data_dir)
+    data = DataFolder(spark, data_dir)
     return metrics_quality.delivery_audit(data.stored_metrics(), data.alert_messages())

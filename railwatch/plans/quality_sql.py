@@ -6,6 +6,7 @@ from railwatch.plans.common_sql import (
     PARSED_MESSAGES,
     RATE,
     SENT_ALERTS,
+    TOTALS,
     metrics_of,
     windowed,
     with_body,
@@ -13,7 +14,7 @@ from railwatch.plans.common_sql import (
 
 VALIDATE_PAYMENTS_SQL = """
 SELECT *, concat_ws(',',
-    if(regexp_full_match(payment_id, '[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}'), NULL, 'payment_id'),
+    if(regexp_full_match(payment_id, '[0-9a-f]{8}-([0-9a-f]{4}-){3}[0-9a-f]{12}'), NULL, 'payment_id'),
     if(bank_code IN (SELECT bank_code FROM banks), NULL, 'bank_code'),
     if(amount BETWEEN 100 AND 50000, NULL, 'amount'),
     if(payment_type IN ('NEFT', 'IMPS', 'RTGS'), NULL, 'payment_type'),
@@ -23,6 +24,13 @@ SELECT *, concat_ws(',',
 FROM payments WHERE failed_fields <> ''
 """
 
+UNLISTED_BANK_CODES_SQL = f"""
+SELECT *, (SELECT min(banks.bank_code) FROM banks
+           WHERE upper(trim(banks.bank_code, ' ')) = upper(trim(codes.bank_code, ' '))) AS likely_code
+FROM (SELECT bank_code, count(*) AS payment_count, {TOTALS} FROM payments GROUP BY bank_code) codes
+WHERE NOT EXISTS (SELECT 1 FROM banks WHERE banks.bank_code = codes.bank_code)
+"""
+
 PAYMENT_COLUMN_PROFILE_SQL = " UNION ALL ".join(
     f"""
     SELECT received_at::DATE AS received_date, '{name}' AS column_name, count(*) AS row_count,
@@ -51,7 +59,9 @@ counted AS (
 rated AS (SELECT *, {RATE} AS rate, {ALERTS} AS alerts FROM counted)
 SELECT raw.bank_code, raw.window_start, raw.row_count - clean.row_count AS surplus_rows,
        raw.rate AS raw_rate, clean.rate AS clean_rate,
-       CASE WHEN raw.alerts = clean.alerts THEN 'none' WHEN raw.alerts THEN 'false_alert' ELSE 'hidden_alert' END AS effect
+       CASE WHEN raw.alerts = clean.alerts THEN 'none'
+            WHEN raw.alerts THEN 'false_alert'
+            ELSE 'hidden_alert' END AS effect
 FROM rated raw JOIN rated clean
   ON raw.bank_code IS NOT DISTINCT FROM clean.bank_code AND raw.window_start = clean.window_start
 WHERE raw.version = 'raw' AND clean.version = 'clean' AND raw.row_count > clean.row_count
@@ -79,6 +89,20 @@ WATERMARK_DELAY_SWEEP_SQL = f"WITH {_WITH_NEWEST_SEEN}" + " UNION ALL ".join(
     for seconds in (0, 1, 5, 10, 30, 60, 300)
 )
 
+FAST_CLOCK_IMPACT_SQL = f"""
+WITH seen AS (
+    SELECT *, floor((epoch_us(event_time) - epoch_us(received_at)) / 1000)::BIGINT AS lead,
+           window_end + INTERVAL 5 SECOND <= max(event_time) OVER earlier AS is_late,
+           window_end + INTERVAL 5 SECOND <= max(least(event_time, received_at)) OVER earlier AS is_late_anyway
+    FROM ({windowed("payments")})
+    WINDOW earlier AS (ORDER BY received_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+)
+SELECT bank_code, count(*) AS payment_count, count(*) FILTER (lead > 0) AS ahead_count,
+       greatest(max(lead), 0) AS max_lead_ms, count(*) FILTER (is_late) AS late_count,
+       count(*) FILTER (is_late AND NOT is_late_anyway) AS late_by_fast_clocks
+FROM seen GROUP BY bank_code
+"""
+
 MESSAGE_FIELD_DRIFT_SQL = f"""
 SELECT appended_at::DATE AS appended_date, field.key AS field_name,
        CASE WHEN field.type = 'VARCHAR' THEN 'string'
@@ -157,7 +181,8 @@ SELECT *,
        CASE WHEN stored_success IS NULL THEN 'missing'
             WHEN fresh_success IS NULL THEN 'orphan'
             WHEN stored_success <> fresh_success OR stored_failed <> fresh_failed THEN 'counts_differ'
-            WHEN stored_amount IS NOT DISTINCT FROM fresh_amount OR abs(stored_amount - fresh_amount) <= 0.005 THEN 'equal'
+            WHEN stored_amount IS NOT DISTINCT FROM fresh_amount THEN 'equal'
+            WHEN abs(stored_amount - fresh_amount) <= 0.005 THEN 'equal'
             ELSE 'amount_differs' END AS verdict
 FROM compared
 WHERE window_start BETWEEN (SELECT min(window_start) FROM fresh) AND (SELECT max(window_start) FROM kept)

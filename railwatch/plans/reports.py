@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railwatch.operators import amounts, bank_health, history, volumes
-from railwatch.sources.dataset import Dataset
+from railwatch.operators import amounts, bank_health, history, payment_states, volumes
+from railwatch.sources.data_folder import DataFolder
 from railwatch.sources.exports import CsvExport
 from railwatch.sources.folders import working_folder
 from railwatch.sources.tables import FolderTable
@@ -11,12 +11,12 @@ from railwatch.sources.tables import FolderTable
 
 def metrics_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the stored windows up to minutes, hours and days, without counting replays twice."""
-    return history.roll_up(Dataset(spark, data_dir).stored_metrics())
+    return history.roll_up(DataFolder(spark, data_dir).stored_metrics())
 
 
 def daily_bank_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each bank's attempted, settled and failed volume as CSV, a folder per date, and read it back."""
-    data = Dataset(spark, data_dir)
+    data = DataFolder(spark, data_dir)
     export = CsvExport(working_folder(spark, "daily-report"), volumes.DAILY_REPORT, partition="event_date")
     export.write(volumes.daily_report(data.payments(), data.banks()))
     return export.read(spark)
@@ -24,57 +24,62 @@ def daily_bank_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_type_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show volume and failure rate by bank and payment type, with subtotals and a grand total."""
-    return volumes.type_subtotals(Dataset(spark, data_dir).payments())
+    return volumes.type_subtotals(DataFolder(spark, data_dir).payments())
 
 
 def approx_distinct_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small sketch of the ids per bank and day, and estimate distinct payments from the sketches alone."""
     sketches = FolderTable(working_folder(spark, "id-sketches"), volumes.ID_SKETCHES)
-    sketches.append(volumes.id_sketches(Dataset(spark, data_dir).payments()))
+    sketches.append(volumes.id_sketches(DataFolder(spark, data_dir).payments()))
     return volumes.distinct_estimates(sketches.read(spark))
 
 
 def peak_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each bank's busiest second per day, wherever it falls."""
-    return volumes.peak_throughput(Dataset(spark, data_dir).payments())
+    return volumes.peak_throughput(DataFolder(spark, data_dir).payments())
 
 
 def bank_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each listed bank's latest stored window, how stale it is, and when the bank last alerted."""
-    data = Dataset(spark, data_dir)
+    data = DataFolder(spark, data_dir)
     return bank_health.status_board(data.stored_metrics(), data.banks())
 
 
 def rolling_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth each bank's window rates over the trailing two minutes."""
-    return bank_health.rolling_failure_rate(Dataset(spark, data_dir).stored_metrics())
+    return bank_health.rolling_failure_rate(DataFolder(spark, data_dir).stored_metrics())
 
 
 def bank_silent_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches in which a bank sent nothing, and tell them from downtime of the job."""
-    return bank_health.silent_spans(Dataset(spark, data_dir).stored_metrics())
+    return bank_health.silent_spans(DataFolder(spark, data_dir).stored_metrics())
 
 
 def bank_daily_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the banks each day, with their share of healthy windows and the day before's rate."""
-    return bank_health.daily_availability(Dataset(spark, data_dir).stored_metrics())
+    return bank_health.daily_availability(DataFolder(spark, data_dir).stored_metrics())
 
 
 def amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the exact median and tail amounts per bank and payment type."""
-    return amounts.exact_percentiles(Dataset(spark, data_dir).payments())
+    return amounts.exact_percentiles(DataFolder(spark, data_dir).payments())
 
 
 def amount_band_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per payment type whether larger payments fail more often."""
-    return amounts.band_failures(Dataset(spark, data_dir).payments())
+    return amounts.band_failures(DataFolder(spark, data_dir).payments())
 
 
 def largest_failed_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the five largest failed payments of each bank and day."""
-    return amounts.largest_failures(Dataset(spark, data_dir).payments())
+    return amounts.largest_failures(DataFolder(spark, data_dir).payments())
 
 
 def frequent_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the exact amounts that recur most within a payment type, such as tariffs or stuck retries."""
-    return amounts.frequent_amounts(Dataset(spark, data_dir).payments())
+    return amounts.frequent_amounts(DataFolder(spark, data_dir).payments())
+
+
+def pending_resolution_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per bank how pending payments ended and how long they waited, to choose a timeout by."""
+    return payment_states.pending_resolutions(DataFolder(spark, data_dir).payments())

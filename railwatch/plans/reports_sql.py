@@ -19,7 +19,9 @@ WITH active AS (
     FROM payments LEFT JOIN banks ON payments.bank_code = banks.bank_code
     WHERE event_time IS NOT NULL GROUP BY ALL
 ),
-listed AS (SELECT bank_code, bank_name, unnest((SELECT list(DISTINCT event_date) FROM active)) AS event_date FROM banks),
+listed AS (
+    SELECT bank_code, bank_name, unnest((SELECT list(DISTINCT event_date) FROM active)) AS event_date FROM banks
+),
 lines AS (SELECT * FROM listed FULL JOIN active USING (event_date, bank_code))
 SELECT event_date, bank_code, bank_name, coalesce(payments, 0) AS payment_count,
        coalesce(attempted, 0) AS attempted_amount, coalesce(settled, 0) AS settled_amount,
@@ -72,7 +74,8 @@ SELECT *, rolling_failed / nullif(rolling_failed + rolling_success, 0) AS rollin
 
 BANK_SILENT_SPANS_SQL = f"""
 WITH seen AS (
-    SELECT DISTINCT bank_code, window_start, window_end FROM payment_metrics WHERE bank_code IS NOT NULL AND {IS_REGULAR}
+    SELECT DISTINCT bank_code, window_start, window_end
+    FROM payment_metrics WHERE bank_code IS NOT NULL AND {IS_REGULAR}
 ),
 gaps AS (
     SELECT bank_code, lag(window_end) OVER (PARTITION BY bank_code ORDER BY window_start) AS silent_from,
@@ -80,7 +83,8 @@ gaps AS (
     FROM seen QUALIFY silent_until >= silent_from + INTERVAL 30 SECOND
 ),
 starts AS (SELECT DISTINCT window_start FROM seen)
-SELECT *, (SELECT count(*) FROM starts WHERE window_start >= silent_from AND window_start < silent_until) AS active_windows
+SELECT *, (SELECT count(*) FROM starts
+           WHERE window_start >= silent_from AND window_start < silent_until) AS active_windows
 FROM gaps
 """
 
@@ -136,3 +140,21 @@ FROM (SELECT DISTINCT event_time::DATE AS event_date, bank_code, payment_id, amo
       FROM payments WHERE status = 'FAILED' AND event_time IS NOT NULL AND isfinite(amount))
 QUALIFY place <= 5
 """
+
+PENDING_RESOLUTION_TIMES_SQL = """
+WITH waits AS (
+    SELECT payment_id, event_time AS since, min(bank_code) AS bank_code
+    FROM payments WHERE status = 'PENDING' AND payment_id IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL
+),
+ended AS (
+    SELECT waits.bank_code, first(status ORDER BY event_time, status) AS outcome,
+           (epoch_us(min(event_time)) - epoch_us(since)) // 1000 AS waited
+    FROM waits LEFT JOIN (SELECT * FROM payments WHERE status IN ('SUCCESS', 'FAILED')) outcomes
+      ON outcomes.payment_id = waits.payment_id AND event_time >= since
+    GROUP BY waits.payment_id, since, waits.bank_code
+)
+SELECT bank_code, count(*) AS wait_count, count(*) FILTER (outcome = 'SUCCESS') AS succeeded_count,
+       count(*) FILTER (outcome = 'FAILED') AS failed_count, count(*) FILTER (outcome IS NULL) AS unresolved_count,
+       avg(waited) AS mean_wait_ms, max(waited) AS max_wait_ms
+FROM ended GROUP BY bank_code
+"""

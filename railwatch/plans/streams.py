@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from railwatch import schemas
-from railwatch.sources.dataset import Dataset
+from railwatch.sources.data_folder import DataFolder
 from railwatch.sources.folders import working_folder
 from railwatch.sources.tables import FolderTable
 from railwatch.sources.versioned import VersionedTable
@@ -42,14 +42,16 @@ def _replay(parts: Sequence[DataFrame], folder: str, start: Callable[[DataFrame,
     replay_with_restarts(parts, inbox.append, lambda: start(inbox.stream(spark), run))
 
 
-def _payment_deliveries(spark: SparkSession, data_dir: str, stops: Sequence[datetime], *columns: str) -> list[DataFrame]:
-    return [part.select(*columns) for part in deliveries(Dataset(spark, data_dir).payments(), "received_at", stops)]
+def _payment_deliveries(
+    spark: SparkSession, data_dir: str, stops: Sequence[datetime], *columns: str
+) -> list[DataFrame]:
+    return [part.select(*columns) for part in deliveries(DataFolder(spark, data_dir).payments(), "received_at", stops)]
 
 
 def stream_continuous_metrics(spark: SparkSession, data_dir: str, parts: int = 4) -> DataFrame:
     """Feed payments to a running job in arrival order: they count while their window is open and are dropped after."""
     folder = working_folder(spark, "continuous-metrics")
-    cuts = even_cuts(Dataset(spark, data_dir).payments(), "received_at", parts)
+    cuts = even_cuts(DataFolder(spark, data_dir).payments(), "received_at", parts)
     inbox = FolderTable(f"{folder}/inbox", schemas.subset(schemas.PAYMENTS, *_METRICS_INPUT))
     table = FolderTable(f"{folder}/metrics", schemas.METRICS)
     run = Run(f"{folder}/checkpoint", every=timedelta(0))
@@ -72,7 +74,7 @@ def stream_land_payments(spark: SparkSession, data_dir: str, stops: Sequence[dat
     folder = working_folder(spark, "landing")
     table = upserts.landing_table(f"{folder}/payments")
     quarantine = FolderTable(f"{folder}/quarantine", schemas.QUARANTINED_MESSAGES)
-    parts = deliveries(Dataset(spark, data_dir).payment_messages(), "appended_at", stops)
+    parts = deliveries(DataFolder(spark, data_dir).payment_messages(), "appended_at", stops)
     _replay(parts, folder, lambda messages, run: upserts.start_landing(messages, table, quarantine, run))
     days = table.read(spark).groupBy("event_date", "bank_code")
     return days.agg(F.count("*").alias("payment_count"), F.sum("amount").alias("total_amount"))
@@ -80,7 +82,7 @@ def stream_land_payments(spark: SparkSession, data_dir: str, stops: Sequence[dat
 
 def stream_sliding_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream each bank's failure rate over the last minute, every ten seconds."""
-    return _work_off(windows.sliding_failure_rate(Dataset(spark, data_dir).payment_stream()), "sliding-rate")
+    return _work_off(windows.sliding_failure_rate(DataFolder(spark, data_dir).payment_stream()), "sliding-rate")
 
 
 def stream_dedup_metrics(spark: SparkSession, data_dir: str, stops: Sequence[datetime] = ONE_STOP) -> DataFrame:
@@ -103,7 +105,7 @@ def stream_running_totals(spark: SparkSession, data_dir: str, stops: Sequence[da
 
 def stream_bank_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream alerts by each bank's own threshold, with the bank's name."""
-    data = Dataset(spark, data_dir)
+    data = DataFolder(spark, data_dir)
     return _work_off(windows.bank_threshold_alerts(data.payment_stream(), data.banks()), "bank-alerts")
 
 
@@ -112,7 +114,7 @@ def stream_alert_transitions(spark: SparkSession, data_dir: str, stops: Sequence
     folder = working_folder(spark, "alert-transitions")
     table = FolderTable(f"{folder}/transitions", TRANSITIONS)
     parts = _payment_deliveries(spark, data_dir, stops, *_METRICS_INPUT)
-    _replay(parts, folder, lambda payments, run: start_alert_transitions(windows.closed_window_metrics(payments), table, run))
+    _replay(parts, folder, lambda payments, run: start_alert_transitions(payments, table, run))
     return table.read(spark)
 
 
@@ -120,7 +122,7 @@ def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream each bank's bursts of failures, bounded by thirty quiet seconds rather than by fixed windows."""
     folder = working_folder(spark, "failure-bursts")
     table = FolderTable(f"{folder}/bursts", windows.BURSTS)
-    payments = Dataset(spark, data_dir).payment_stream()
+    payments = DataFolder(spark, data_dir).payment_stream()
     windows.start_failure_bursts(payments, table, Run(f"{folder}/checkpoint")).awaitTermination()
     return table.read(spark)
 
@@ -129,7 +131,7 @@ def stream_pending_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the pending payments that get no outcome within a minute."""
     folder = working_folder(spark, "pending-timeouts")
     table = FolderTable(f"{folder}/timeouts", TIMEOUTS)
-    payments = Dataset(spark, data_dir).payment_stream()
+    payments = DataFolder(spark, data_dir).payment_stream()
     start_pending_timeouts(payments, table, Run(f"{folder}/checkpoint")).awaitTermination()
     return table.read(spark)
 
@@ -140,6 +142,6 @@ def stream_alert_inbox(
     """Consume the alert topic into a table that holds each alert once, however often it is sent."""
     folder = working_folder(spark, "alert-inbox")
     table = upserts.alert_inbox_table(f"{folder}/alerts")
-    parts = deliveries(Dataset(spark, data_dir).alert_messages(), "appended_at", stops)
+    parts = deliveries(DataFolder(spark, data_dir).alert_messages(), "appended_at", stops)
     _replay(parts, folder, lambda messages, run: upserts.start_alert_inbox(messages, table, run))
     return table.read(spark).select(*schemas.ALERTS.names, "first_seen", "deliveries")

@@ -9,11 +9,13 @@ from pyspark.sql.types import DateType
 from railwatch import schemas
 from railwatch.functions.timestamps import month_of
 from railwatch.operators import history, payment_states, volumes
-from railwatch.operators.messages import decode_payments
+from railwatch.operators.messages import decode_alerts, decode_payments, encode_alerts
 from railwatch.operators.metrics import window_metrics
-from railwatch.sources.dataset import Dataset
+from railwatch.operators.metrics_quality import lost_alerts
+from railwatch.sources.data_folder import DataFolder
 from railwatch.sources.folders import working_folder
 from railwatch.sources.tables import FolderTable
+from railwatch.sources.topics import FolderTopic, Topic
 from railwatch.sources.versioned import VersionedTable
 from railwatch.streaming.replay import deliveries
 
@@ -29,7 +31,7 @@ def _stored(rows: DataFrame, path: str) -> DataFrame:
 
 def dedupe_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the event log to the current state of each payment."""
-    return payment_states.latest_events(Dataset(spark, data_dir).payments())
+    return payment_states.latest_events(DataFolder(spark, data_dir).payments())
 
 
 def merge_messages(table: VersionedTable, messages: DataFrame) -> None:
@@ -39,7 +41,7 @@ def merge_messages(table: VersionedTable, messages: DataFrame) -> None:
 
 def payments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a table of payment states from the typed payments, and merge the raw topic into it."""
-    data = Dataset(spark, data_dir)
+    data = DataFolder(spark, data_dir)
     table = VersionedTable(working_folder(spark, "payment-states"), payment_states.PAYMENT_STATES)
     table.replace(payment_states.current_states(data.payments()).withColumn("last_action", F.lit("kept")))
     merge_messages(table, data.payment_messages())
@@ -48,28 +50,29 @@ def payments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the metrics without the copies that replays and cut-short runs left, setting unusable rows aside."""
-    metrics, folder = Dataset(spark, data_dir).stored_metrics(), working_folder(spark, "compaction")
+    metrics, folder = DataFolder(spark, data_dir).stored_metrics(), working_folder(spark, "compaction")
     FolderTable(f"{folder}/rejected", schemas.METRICS).append(history.unusable_rows(metrics))
     return _stored(history.compact_metrics(metrics), f"{folder}/metrics")
 
 
 def backfill_metrics(table: VersionedTable, payments: DataFrame) -> None:
-    """Recompute the windows of ``payments`` and let them replace their rows in ``table``, rewriting only their months."""
+    """Recompute the windows of ``payments`` and replace their rows in ``table``, rewriting only their months."""
     table.merge(window_metrics(payments).withColumn("window_month", month_of("window_start")), history.replace_windows)
 
 
 def metrics_backfill_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute windows from all payments, late ones included, and replace their stored rows."""
-    data = Dataset(spark, data_dir)
+    data = DataFolder(spark, data_dir)
     table = VersionedTable(working_folder(spark, "backfill"), BACKFILLED_METRICS, partition="window_month")
-    table.replace(data.stored_metrics().withColumns({"origin": F.lit("stored"), "window_month": month_of("window_start")}))
+    stored = data.stored_metrics().withColumns({"origin": F.lit("stored"), "window_month": month_of("window_start")})
+    table.replace(stored)
     backfill_metrics(table, data.payments())
     return table.read(spark).drop("window_month")
 
 
 def metrics_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the metrics with a week at full detail and older windows folded into hours."""
-    return _stored(history.thin_out(Dataset(spark, data_dir).stored_metrics()), working_folder(spark, "retention"))
+    return _stored(history.thin_out(DataFolder(spark, data_dir).stored_metrics()), working_folder(spark, "retention"))
 
 
 def refresh_daily_totals(table: VersionedTable, payments: DataFrame, load: str) -> None:
@@ -79,8 +82,22 @@ def refresh_daily_totals(table: VersionedTable, payments: DataFrame, load: str)
 
 def daily_totals_refresh(spark: SparkSession, data_dir: str, cut: datetime = datetime(2025, 3, 12)) -> DataFrame:
     """Build daily totals from the payments received before ``cut``, then refresh them with the rest."""
-    first_load, second_load = deliveries(Dataset(spark, data_dir).payments(), "received_at", [cut])
+    first_load, second_load = deliveries(DataFolder(spark, data_dir).payments(), "received_at", [cut])
     table = VersionedTable(working_folder(spark, "daily-totals"), volumes.DAILY_TOTALS, partition="event_date")
     table.replace(volumes.daily_totals(first_load).withColumn("refreshed", F.lit(False)))
     refresh_daily_totals(table, second_load, f"from-{cut:%Y%m%dT%H%M%S}")
     return table.read(spark)
+
+
+def publish_lost_alerts(metrics: DataFrame, already_sent: DataFrame, topic: Topic) -> None:
+    """Publish the alerts that are due but neither among ``already_sent`` nor on ``topic``, so repeating is safe."""
+    topic.create(metrics.sparkSession)
+    known = already_sent.unionByName(topic.read(metrics.sparkSession))
+    topic.publish(encode_alerts(lost_alerts(metrics, known)))
+
+
+def resend_lost_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the alerts that the stored metrics call for but the alert topic never got, and read them back."""
+    data, topic = DataFolder(spark, data_dir), FolderTopic(working_folder(spark, "resent-alerts"))
+    publish_lost_alerts(data.stored_metrics(), data.alert_messages(), topic)
+    return decode_alerts(topic.read(spark)).select(schemas.ALERTS.names)

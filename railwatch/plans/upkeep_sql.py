@@ -1,6 +1,15 @@
 """The exact results of the jobs in ``upkeep``, in DuckDB's SQL."""
 
-from railwatch.plans.common_sql import KEPT_WINDOWS, PARSED_MESSAGES, SUMMED_FIGURES, TOTALS, metrics_of
+from railwatch.plans.common_sql import (
+    ALERTS,
+    KEPT_WINDOWS,
+    PARSED_MESSAGES,
+    RATE,
+    SENT_ALERTS,
+    SUMMED_FIGURES,
+    TOTALS,
+    metrics_of,
+)
 
 DEDUPE_PAYMENTS_SQL = """
 SELECT *, count(*) OVER (PARTITION BY payment_id) AS row_count
@@ -58,3 +67,11 @@ FROM (
     SELECT event_time::DATE AS event_date, bank_code, count(*) AS payment_count, {TOTALS}
     FROM payments WHERE event_time IS NOT NULL GROUP BY ALL)
 """
+
+RESEND_LOST_ALERTS_SQL = f"""
+WITH {KEPT_WINDOWS}, {SENT_ALERTS}
+SELECT bank_code, window_end, {RATE} AS failure_rate FROM kept
+WHERE {ALERTS} AND NOT EXISTS (
+    SELECT 1 FROM sent_alerts sent
+    WHERE sent.bank_code IS NOT DISTINCT FROM kept.bank_code AND sent.window_end = kept.window_end)
+"""

@@ -11,7 +11,7 @@ from railwatch.sources.topics import FolderTopic
 
 
 @dataclass(frozen=True)
-class Dataset:
+class DataFolder:
     """A folder that holds one Parquet file or folder, ``<name>.parquet``, per table."""
 
     spark: SparkSession

@@ -5,6 +5,7 @@ import re
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 from itertools import pairwise
 from typing import Protocol
 
@@ -115,13 +116,16 @@ class JdbcTable:
         time = f'"{self.split_by}"'
         extremes = f"(SELECT MIN({time}) AS lo, MAX({time}) AS hi FROM {self.name}) extremes"
         low, high = spark.read.jdbc(self.url, extremes, properties=properties).first()
-        # Spark's own range splitting does not take zoneless timestamps.
-        cuts = sorted({low + (high - low) * part / self.connections for part in range(1, self.connections)} if low else ())
-        before = [f"{time} < {{ts '{cut.isoformat(sep=' ')}'}}" for cut in cuts]
-        ranges = [f"NOT ({lower}) AND {upper}" for lower, upper in pairwise(["1 = 0", *before, f"{time} IS NOT NULL"])]
-        rows = spark.read.jdbc(self.url, self.name, predicates=[*ranges, f"{time} IS NULL"], properties=properties)
-        return conform(rows, self.schema)
+        predicates = _time_ranges(time, low, high, self.connections)
+        return conform(spark.read.jdbc(self.url, self.name, predicates=predicates, properties=properties), self.schema)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         properties = {"batchsize": "10000", "numPartitions": str(self.connections), **self.options}
         rows.write.jdbc(self.url, self.name, mode, properties)
+
+
+def _time_ranges(column: str, low: datetime | None, high: datetime | None, parts: int) -> list[str]:
+    """Return SQL conditions that every row meets exactly one of. Spark cannot split on zoneless times itself."""
+    cuts = [] if low is None else [low + (high - low) * part / parts for part in range(1, parts)]
+    before = ["1 = 0", *(f"{column} < {{ts '{cut}'}}" for cut in cuts), f"{column} IS NOT NULL"]
+    return [*(f"NOT ({lower}) AND {upper}" for lower, upper in pairwise(before)), f"{column} IS NULL"]

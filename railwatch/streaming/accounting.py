@@ -76,11 +76,11 @@ def start_accounting(
     def account(batch: Batch, carried: DataFrame) -> DataFrame:
         is_late = floor_time("event_time", size) + size <= watermark_of(carried)
         reason = F.when(F.col("event_time").isNull(), "no_time").when(is_late, "dropped_late")
-        judged = batch.rows.withColumn("reason", reason)
-        ledger.dropped.append(judged.where(F.col("reason").isNotNull()), batch.load)
+        sorted_out = batch.rows.withColumn("reason", reason)
+        ledger.dropped.append(sorted_out.where(F.col("reason").isNotNull()), batch.load)
 
         arrived = (
-            with_window(judged.where(F.col("reason").isNull()), size)
+            with_window(sorted_out.where(F.col("reason").isNull()), size)
             .groupBy(keys)
             .agg(*payment_totals(), F.count("*").alias("payment_count"), F.max("event_time").alias("newest_event"))
         )

@@ -49,9 +49,8 @@ class ProgressMonitor:
         """Store the batches that finished since the last call. Spark remembers the latest hundred."""
         reports = [json.loads(progress.json) for progress in self._query.recentProgress]
         # A query also reports while it is idle; only real batches have run their output step.
-        finished = [
-            report for report in reports if "addBatch" in report["durationMs"] and report["batchId"] > self._last_recorded
-        ]
+        batches = (report for report in reports if "addBatch" in report["durationMs"])
+        finished = [report for report in batches if report["batchId"] > self._last_recorded]
         if not finished:
             return
         lines = []

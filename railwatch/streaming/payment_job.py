@@ -25,6 +25,10 @@ logger = logging.getLogger(__name__)
 class JobSettings:
     """How the job windows and alerts. ``window`` must not change between runs on one checkpoint.
 
+    One payment dated far in the future moves the watermark of all banks and makes their real
+    payments late. ``max_lead`` guards against that by ignoring payments dated more than that after
+    the log took them.
+
     ``logged_rows`` is how many report rows of a batch go to the log, the worst first; a report
     table gets them all. ``stamp`` gives constant values for extra columns of the metrics table.
     """
@@ -32,6 +36,7 @@ class JobSettings:
     window: timedelta = WINDOW
     delay: timedelta = DELAY
     threshold: float = ALERT_THRESHOLD
+    max_lead: timedelta | None = None
     logged_rows: int = 200
     stamp: Mapping[str, object] = field(default_factory=dict)
 
@@ -82,8 +87,8 @@ def start_payment_job(
             writers[name] = write
     writers["log"] = lambda batch: log_report(batch, settings.logged_rows)
 
-    metrics = closed_window_metrics(decode_payments(source.stream(spark)), settings.window, settings.delay)
-    return start_fan_out(metrics, writers, run)
+    payments = decode_payments(source.stream(spark), settings.max_lead)
+    return start_fan_out(closed_window_metrics(payments, settings.window, settings.delay), writers, run)
 
 
 def log_report(batch: Batch, limit: int) -> None:

@@ -1,18 +1,21 @@
 """Alerting on changes of a bank's state instead of on every bad window."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType
 
 from railwatch import schemas
-from railwatch.defaults import ALERT_THRESHOLD
+from railwatch.defaults import ALERT_THRESHOLD, DELAY, WINDOW
 from railwatch.functions.outcomes import failure_rate, is_alerting, rated_count
 from railwatch.functions.timestamps import day_of
 from railwatch.operators.ordered import with_preceding
 from railwatch.sources.tables import Table
 from railwatch.sources.versioned import VersionedTable
 from railwatch.streaming.queries import Batch, Run, start_with_memory
+from railwatch.streaming.windows import closed_window_metrics
 
 TRANSITIONS = schemas.columns(
     bank_code=schemas.TEXT, window_end=schemas.TIME, transition=schemas.TEXT, failure_rate=schemas.NUMBER
@@ -21,9 +24,14 @@ BANK_STATES = schemas.columns(bank_code=schemas.TEXT, window_end=schemas.TIME, i
 
 
 def start_alert_transitions(
-    closed_windows: DataFrame, table: Table, run: Run, threshold: float = ALERT_THRESHOLD
+    payments: DataFrame,
+    table: Table,
+    run: Run,
+    size: timedelta = WINDOW,
+    delay: timedelta = DELAY,
+    threshold: float = ALERT_THRESHOLD,
 ) -> StreamingQuery:
-    """Append a ``raised`` or ``cleared`` row to ``table`` whenever a bank's rate crosses ``threshold``.
+    """Append a ``raised`` or ``cleared`` row to ``table`` whenever a closed window crosses ``threshold``.
 
     Banks start clear, and windows without a rate change nothing. Each bank's latest state is saved
     beside the checkpoint and enters the next batch as one more window. Unlike a function with state
@@ -43,13 +51,15 @@ def start_alert_transitions(
         )
         is_new = F.col("failure_rate").isNotNull()
         changes = compared.where(is_new & (F.col("is_raised") != F.coalesce("previous.is_raised", F.lit(False))))
-        table.append(changes.withColumn("transition", F.when(F.col("is_raised"), "raised").otherwise("cleared")), batch.load)
+        transition = F.when(F.col("is_raised"), "raised").otherwise("cleared")
+        table.append(changes.withColumn("transition", transition), batch.load)
 
         latest = F.max("window_end").alias("window_end"), F.max_by("is_raised", "window_end").alias("is_raised")
         return timeline.groupBy("bank_code").agg(*latest)
 
-    table.create(closed_windows.sparkSession)
-    rated = closed_windows.where(rated_count() > 0).select(
+    table.create(payments.sparkSession)
+    windows = closed_window_metrics(payments, size, delay)
+    rated = windows.where(rated_count() > 0).select(
         "bank_code", "window_end", failure_rate().alias("failure_rate"), is_alerting(threshold).alias("is_raised")
     )
     return start_with_memory(rated, VersionedTable(f"{run.checkpoint}/bank_states", BANK_STATES), detect, run)

@@ -84,8 +84,8 @@ def sliding_failure_rate(
     """
     if length % slide:
         raise ValueError("the window length must be a multiple of the slide")
-    steps = _watermarked(payments, delay).groupBy("bank_code", F.window("instant", duration(slide))).agg(*outcome_counts())
-    windows = steps.groupBy("bank_code", F.window("window", duration(length), duration(slide)))
+    steps = _watermarked(payments, delay).groupBy("bank_code", F.window("instant", duration(slide)))
+    windows = steps.agg(*outcome_counts()).groupBy("bank_code", F.window("window", duration(length), duration(slide)))
     counts = _with_bounds(windows.agg(*sums("success_count", "failed_count")))
     return counts.withColumns({"failure_rate": failure_rate(), "alerting": is_alerting(threshold)})
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from railwatch.session import local_session
-from tests.made_up import awkward_tables, write_dataset
+from tests.made_up import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -42,9 +42,9 @@ def sample_dir(data_root):
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
-    return write_dataset(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=7))
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=7))
 
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
-    return write_dataset(tmp_path_factory.mktemp("empty"))
+    return write_tables(tmp_path_factory.mktemp("empty"))

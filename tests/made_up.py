@@ -38,7 +38,7 @@ def frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType) -> D
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
-def write_dataset(folder: Path, **tables: Iterable[Mapping]) -> str:
+def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write a data folder. Tables that are not given are empty."""
     folder.mkdir(exist_ok=True)
     for name, schema in TABLE_SCHEMAS.items():
@@ -57,7 +57,8 @@ def payment(seconds: float | None, status: str | None = "SUCCESS", **fields: obj
 def window(start: datetime, success: int | None, failed: int | None, bank: str | None = "A", **fields: object) -> dict:
     """Return a stored ten-second window, with ``fields`` overridden."""
     bounds = {"window_start": start, "window_end": start + timedelta(seconds=10)}
-    return {"bank_code": bank, **bounds, "total_amount": 1.0, "success_count": success, "failed_count": failed, **fields}
+    figures = {"total_amount": 1.0, "success_count": success, "failed_count": failed}
+    return {"bank_code": bank, **bounds, **figures, **fields}
 
 
 def payment_body(row: Mapping) -> dict:
@@ -70,7 +71,11 @@ def payment_body(row: Mapping) -> dict:
 
 def payment_message(row: Mapping) -> dict:
     """Return a payment as a message without a position."""
-    return {"msg_key": row["bank_code"] and row["bank_code"].encode(), "msg_value": json.dumps(payment_body(row)).encode()}
+    return {"msg_key": _key(row["bank_code"]), "msg_value": json.dumps(payment_body(row)).encode()}
+
+
+def _key(bank: str | None) -> bytes | None:
+    return None if bank is None else bank.encode()
 
 
 # Codes that differ only in case or padding, and two whose order differs between UTF-16 and code points.
@@ -139,8 +144,8 @@ def _awkward_payments(rng: random.Random, count: int) -> list[dict]:
             rows.append({**row, "received_at": row["received_at"] + timedelta(seconds=rng.choice([0, 2, 90, 86_400]))})
         if row["status"] == "PENDING" and row["event_time"] and rng.random() < 0.7:
             answered = row["event_time"] + timedelta(seconds=rng.choice([-0.001, 0, 30, 60, 60.001]))
-            outcome = rng.choice(["SUCCESS", "FAILED"])
-            rows.append({**row, "status": outcome, "bank_code": _any_bank(rng), "event_time": answered, "received_at": answered})
+            outcome = {"status": rng.choice(["SUCCESS", "FAILED"]), "bank_code": _any_bank(rng)}
+            rows.append({**row, **outcome, "event_time": answered, "received_at": answered})
     rng.shuffle(rows)
     return rows
 
@@ -173,7 +178,7 @@ def _awkward_messages(rng: random.Random, payments: list[dict]) -> list[dict]:
         if rng.random() < 0.08:
             value = rng.choice([*_BROKEN, value[:-1], value + b" x", value + value, b"[" + value + b"]"])
         key = row["bank_code"] if rng.random() < 0.9 else _any_bank(rng)
-        messages.append({"appended_at": row["received_at"], "msg_key": None if key is None else key.encode(), "msg_value": value})
+        messages.append({"appended_at": row["received_at"], "msg_key": _key(key), "msg_value": value})
     return _in_log(rng, messages)
 
 
@@ -189,7 +194,8 @@ def _awkward_metrics(rng: random.Random) -> list[dict]:
                 if bank != "HOT" and bank not in troubled and rng.random() < 0.45:
                     continue
                 failed = rng.randint(8, 30) if bank in troubled else rng.choice([0, 1, 1, 2, 2])
-                row = window(start, rng.choice([0, 19, 19, 20, 38]), failed, bank, total_amount=rng.choice([None, 5.0, 7.25]))
+                success = rng.choice([0, 19, 19, 20, 38])
+                row = window(start, success, failed, bank, total_amount=rng.choice([None, 5.0, 7.25]))
                 rows.append(row)
                 if rng.random() < 0.2:
                     smaller = rng.choice([{}, {"success_count": 0}, {"failed_count": 0}, {"total_amount": None}])
@@ -197,7 +203,8 @@ def _awkward_metrics(rng: random.Random) -> list[dict]:
                 if rng.random() < 0.05:
                     shifted = {name: row[name] + timedelta(microseconds=1) for name in ("window_start", "window_end")}
                     minute = {"window_end": start + timedelta(minutes=1)}
-                    edit = rng.choice([shifted, minute, {"failed_count": -1}, {rng.choice(schemas.METRICS.names): None}])
+                    blanked = {rng.choice(schemas.METRICS.names): None}
+                    edit = rng.choice([shifted, minute, {"failed_count": -1}, blanked])
                     rows.append({**row, "success_count": 999, **edit})
     return rows + [window(MIDNIGHT, 19, 1, "HOT")] * 800
 
@@ -209,10 +216,12 @@ def _awkward_alerts(rng: random.Random, metrics: list[dict]) -> list[dict]:
             continue
         end = row["window_end"] + timedelta(seconds=rng.choice([0] * 8 + [1, 7]))
         text = rng.choice([f"{end:%Y-%m-%d %H:%M:%S}"] * 20 + [end.isoformat(), "2025-02-29 00:00:00", None])
-        body = {"bank_code": row["bank_code"], "window_end": text, "failure_rate": rng.choice([0.5, 0.25, 1, None, "0.5"])}
+        rate = rng.choice([0.5, 0.25, 1, None, "0.5"])
+        body = {"bank_code": row["bank_code"], "window_end": text, "failure_rate": rate}
         value = rng.choice(_BROKEN) if rng.random() < 0.03 else json.dumps(body).encode()
         for _ in range(rng.choice([1, 1, 2])):
-            messages.append({"appended_at": end + timedelta(seconds=rng.choice([5, 5, 6.0005, -20, 5e6])), "msg_value": value})
+            lag = timedelta(seconds=rng.choice([5, 5, 6.0005, -20, 5e6]))
+            messages.append({"appended_at": end + lag, "msg_value": value})
     return _in_log(rng, messages)
 
 

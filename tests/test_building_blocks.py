@@ -30,7 +30,8 @@ def table(spark, rows, **types):
 )
 def test_preceding_aggregates_cross_block_edges(spark, aggregate, plain, keyed, descending):
     rng = random.Random(1)
-    rows = [(rng.choice(KEYS), place, rng.choice([None, rng.randint(-99, 99)])) for place in rng.sample(range(-900, 900), 300)]
+    places = rng.sample(range(-900, 900), 300)
+    rows = [(rng.choice(KEYS), place, rng.choice([None, rng.randint(-99, 99)])) for place in places]
     result = with_preceding(
         table(spark, rows, key=schemas.TEXT, place=schemas.COUNT, value=schemas.COUNT),
         "before",
@@ -43,7 +44,8 @@ def test_preceding_aggregates_cross_block_edges(spark, aggregate, plain, keyed,
     )
 
     def before(key, place):
-        values = [v for k, p, v in rows if v is not None and (k == key or not keyed) and (p > place if descending else p < place)]
+        earlier = [row for row in rows if (row[1] > place if descending else row[1] < place)]
+        values = [value for other, _, value in earlier if value is not None and (other == key or not keyed)]
         return plain(values) if values else None
 
     assert_rows(result, [(*row, before(*row[:2])) for row in rows])
@@ -64,7 +66,8 @@ def test_only_rows_within_reach_of_a_block_are_copied(spark):
 @pytest.mark.parametrize("steps", [[1, 2, 3], [-3, -1, 0, 2, 4], [-(2**40), 5, 7, 2**40]])
 def test_a_resetting_sum_carries_over_days_and_gaps(spark, steps):
     rng, limit = random.Random(2), 25
-    rows = [(rng.choice(KEYS), MIDNIGHT + timedelta(hours=hour), rng.choice(steps)) for hour in sorted(rng.sample(range(900), 500))]
+    hours = sorted(rng.sample(range(900), 500))
+    rows = [(rng.choice(KEYS), MIDNIGHT + timedelta(hours=hour), rng.choice(steps)) for hour in hours]
     expected, totals = [], {}
     for key, time, step in rows:
         expected.append((key, time, step, totals.get(key, 0)))
@@ -105,12 +108,13 @@ def test_a_look_up_joins_the_same_whether_or_not_its_table_is_broadcast(spark, m
         "left_anti": [(key,) for key in keys if key not in names],
     }
     rows = table(spark, [(key,) for key in keys], key=schemas.COUNT)
-    assert_rows(joins.look_up(rows, table(spark, names.items(), key=schemas.COUNT, name=schemas.TEXT), ["key"], how), expected[how])
+    named = table(spark, names.items(), key=schemas.COUNT, name=schemas.TEXT)
+    assert_rows(joins.look_up(rows, named, ["key"], how), expected[how])
 
 
 def test_a_look_up_in_a_large_table_keeps_a_hot_key_out_of_the_shuffle(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    rows = spark.range(0, 90_000, numPartitions=8).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key"))
+    rows = spark.range(0, 90_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) AS key")
     no_help = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     with session_settings(spark, no_help):
         joined = joins.look_up(rows, spark.range(90_000).toDF("key"), ["key"])

@@ -36,7 +36,8 @@ def test_ready_made_jobs_are_listed_and_run_by_name(spark, awkward_dir, tmp_path
 def test_locations_name_a_folder_or_a_kafka_topic():
     # The brokers are made up.
     options = {"kafka": {"minPartitions": "64"}}
-    assert topic_at("kafka://a.invalid:1,b.invalid:1/raw", options) == KafkaTopic("a.invalid:1,b.invalid:1", "raw", options["kafka"])
+    servers = "a.invalid:9092,b.invalid:9092"
+    assert topic_at(f"kafka://{servers}/raw", options) == KafkaTopic(servers, "raw", options["kafka"])
     assert topic_at("hdfs:///topics/raw", options) == FolderTopic("hdfs:///topics/raw")
     with pytest.raises(ValueError):
         topic_at("kafka://a.invalid:1", {})

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from railwatch import schemas
 from railwatch.operators import amounts, sampling, volumes
 from railwatch.plans import core, quality, reports
-from railwatch.sources.dataset import Dataset
+from railwatch.sources.data_folder import DataFolder
 from railwatch.sources.synthetic import generate_payments
 from tests.compare import assert_rows
-from tests.made_up import MIDNIGHT, frame, payment
+from tests.made_up import MIDNIGHT, at, frame, payment
 
 
 @pytest.fixture(params=["awkward_dir", "sample_dir"])
@@ -26,7 +26,7 @@ def data_dir(request):
 
 @pytest.fixture
 def payments(spark, data_dir):
-    return Dataset(spark, data_dir).payments().collect()
+    return DataFolder(spark, data_dir).payments().collect()
 
 
 def bank_register(spark, *codes):
@@ -61,7 +61,8 @@ def test_lag_percentiles_are_lags_near_their_rank(spark, data_dir, payments):
     lags = defaultdict(list)
     for row in payments:
         if row.event_time:
-            lags[row.received_at.date(), row.bank_code].append((row.received_at - row.event_time) // timedelta(milliseconds=1))
+            lag = (row.received_at - row.event_time) // timedelta(milliseconds=1)
+            lags[row.received_at.date(), row.bank_code].append(lag)
     found = quality.approx_arrival_lag(spark, data_dir).collect()
     exact = [(*key, len(values), sum(lag > 5000 for lag in values), max(values)) for key, values in lags.items()]
     assert_rows([row[:5] for row in found], exact)
@@ -98,7 +99,7 @@ def test_frequent_amounts_stand_out_of_more_values_than_the_sketch_tracks(spark)
 
 
 def test_an_audit_sample_takes_twenty_from_every_stratum(spark, data_dir, payments):
-    listed = {row.bank_code for row in Dataset(spark, data_dir).banks().collect()}
+    listed = {row.bank_code for row in DataFolder(spark, data_dir).banks().collect()}
     strata = defaultdict(set)
     for row in payments:
         if row.payment_id is not None and row.bank_code in listed and row.status in ("SUCCESS", "FAILED"):
@@ -107,7 +108,8 @@ def test_an_audit_sample_takes_twenty_from_every_stratum(spark, data_dir, paymen
     assert len(set(drawn)) == len(drawn)
     assert Counter(row[:2] for row in drawn) == {key: min(20, len(ids)) for key, ids in strata.items()}
     assert all(row.payment_id in strata[row[:2]] and row.population == len(strata[row[:2]]) for row in drawn)
-    places = [(sorted(strata[row[:2]]).index(row.payment_id) + 0.5) / row.population for row in drawn if row.population > 20]
+    chosen = [row for row in drawn if row.population > 20]
+    places = [(sorted(strata[row[:2]]).index(row.payment_id) + 0.5) / row.population for row in chosen]
     assert abs(sum(places) / len(places) - 0.5) <= 1.5 / math.sqrt(len(places))
 
 
@@ -122,8 +124,8 @@ def test_an_audit_sample_depends_on_the_seed_but_not_on_order_or_repeats(spark):
 
 def test_synthetic_payments_are_well_formed_and_evenly_drawn(spark, data_dir, payments):
     rows = core.synthetic_payments(spark, data_dir).orderBy("event_time").collect()
-    total, codes = len(payments), [row.bank_code for row in Dataset(spark, data_dir).banks().collect()]
-    assert [row.event_time for row in rows] == [MIDNIGHT + timedelta(milliseconds=10 * number) for number in range(total)]
+    total, codes = len(payments), [row.bank_code for row in DataFolder(spark, data_dir).banks().collect()]
+    assert [row.event_time for row in rows] == [at(number / 100) for number in range(total)]
     assert len({row.payment_id for row in rows}) == total
     uuid4 = re.compile(r"[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}")
     assert all(uuid4.fullmatch(row.payment_id) and row.amount == round(row.amount, 2) for row in rows)
@@ -138,7 +140,8 @@ def test_synthetic_payments_are_well_formed_and_evenly_drawn(spark, data_dir, pa
     for values, shares in draws:
         counts = Counter(values)
         assert set(counts) == set(shares)
-        assert all(abs(counts[value] - total * share) <= 5 * math.sqrt(total * share) + 3 for value, share in shares.items())
+        for value, share in shares.items():
+            assert abs(counts[value] - total * share) <= 5 * math.sqrt(total * share) + 3
 
 
 def test_generated_rows_depend_only_on_the_seed_and_their_number(spark):

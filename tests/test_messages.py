@@ -16,7 +16,7 @@ from railwatch.operators.messages import (
     unreadable_messages,
 )
 from railwatch.plans.core import publish_payments
-from railwatch.sources.dataset import Dataset
+from railwatch.sources.data_folder import DataFolder
 from tests.compare import assert_rows
 from tests.made_up import at, frame, payment, payment_body
 
@@ -113,7 +113,7 @@ def test_a_payment_message_is_keyed_by_bank_and_spells_out_nulls(spark):
 @pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir"])
 def test_published_payments_read_back_unchanged(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    sent = [payment_body(row.asDict()) for row in Dataset(spark, data_dir).payments().collect()]
+    sent = [payment_body(row.asDict()) for row in DataFolder(spark, data_dir).payments().collect()]
     published = publish_payments(spark, data_dir).collect()
     assert_rows([row[2:] for row in published], [body.values() for body in sent])
     for row in published:

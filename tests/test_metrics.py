@@ -10,7 +10,7 @@ from railwatch import schemas
 from railwatch.operators.history import compact_metrics, unusable_rows
 from railwatch.operators.metrics import failure_alerts, failure_report, register_metrics_view, window_metrics
 from railwatch.plans.core import stored_metrics_load_check
-from railwatch.sources.dataset import Dataset
+from railwatch.sources.data_folder import DataFolder
 from tests.compare import assert_rows
 from tests.made_up import at, frame, payment, window
 
@@ -74,7 +74,7 @@ def test_the_load_check_fails_without_a_table(spark, tmp_path):
 
 
 def test_compaction_accounts_for_every_row_and_is_stable(spark, awkward_dir):
-    metrics = Dataset(spark, awkward_dir).stored_metrics()
+    metrics = DataFolder(spark, awkward_dir).stored_metrics()
     compacted = compact_metrics(metrics).collect()
     assert sum(row.copies for row in compacted) + unusable_rows(metrics).count() == metrics.count()
     assert_rows(compact_metrics(compact_metrics(metrics)).drop("copies"), [row[:-1] for row in compacted])

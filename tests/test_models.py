@@ -11,9 +11,9 @@ import pytest
 
 from railwatch.operators.history import kept_windows
 from railwatch.plans import learning
-from railwatch.sources.dataset import Dataset
+from railwatch.sources.data_folder import DataFolder
 from tests.compare import assert_rows
-from tests.made_up import MIDNIGHT, payment, window, write_dataset
+from tests.made_up import MIDNIGHT, payment, window, write_tables
 
 PAYMENTS_CUT = datetime(2025, 3, 12)
 WINDOWS_CUT = datetime(2025, 2, 10)
@@ -33,26 +33,34 @@ def f1_score(pairs):
     return 2 * sum(down and called for down, called in pairs) / sum(down + called for down, called in pairs)
 
 
-@pytest.mark.parametrize(("folder", "limit"), [("sf0.1", 0.99), ("sf0.001", 1.15), ("awkward_dir", 1.15)], indirect=["folder"])
+@pytest.mark.parametrize(
+    ("folder", "limit"), [("sf0.1", 0.99), ("sf0.001", 1.15), ("awkward_dir", 1.15)], indirect=["folder"]
+)
 def test_risk_beats_a_constant_rate(spark, folder, limit):
-    rows = Dataset(spark, folder).payments().where("status IN ('SUCCESS', 'FAILED') AND event_time IS NOT NULL").collect()
+    payments = DataFolder(spark, folder).payments()
+    rows = payments.where("status IN ('SUCCESS', 'FAILED') AND event_time IS NOT NULL").collect()
     past = [row.status == "FAILED" for row in rows if row.event_time < PAYMENTS_CUT]
     constant = (sum(past) + 1) / (len(past) + 2)
     scored = learning.failure_risk_model(spark, folder).collect()
     assert len(scored) == len(rows) - len(past)
     assert all(0 < row.risk < 1 for row in scored)
-    assert log_loss((row.failed, row.risk) for row in scored) <= limit * log_loss((row.failed, constant) for row in scored)
+    baseline = log_loss((row.failed, constant) for row in scored)
+    assert log_loss((row.failed, row.risk) for row in scored) <= limit * baseline
 
 
 def test_risk_is_learnt_from_the_past_alone_and_covers_unseen_values(spark, tmp_path):
     rng = random.Random(8)
     rates = {"shaky": 0.4, "solid": 0.02}
-    past = [payment(0, "FAILED" if rng.random() < rate else "SUCCESS", bank_code=bank) for bank, rate in rates.items() for _ in range(500)]
+    past = [
+        payment(0, "FAILED" if rng.random() < rate else "SUCCESS", bank_code=bank)
+        for bank, rate in rates.items()
+        for _ in range(500)
+    ]
 
     def risks(status, history):
         later = [payment(2 * 86_400, status, bank_code=bank) for bank in (*rates, "new")]
         later.append(payment(2 * 86_400, status, bank_code=None, payment_type=None, amount=math.nan))
-        data_dir = write_dataset(tmp_path / f"{status}-{len(history)}", payments=history + later)
+        data_dir = write_tables(tmp_path / f"{status}-{len(history)}", payments=history + later)
         return {row.bank_code: row.risk for row in learning.failure_risk_model(spark, data_dir).collect()}
 
     learnt = risks("SUCCESS", past)
@@ -65,7 +73,7 @@ def test_risk_is_learnt_from_the_past_alone_and_covers_unseen_values(spark, tmp_
     ("folder", "limit"), [("sf0.1", 0.75), ("sf0.01", 1.5), ("sf0.001", 1.5), ("awkward_dir", 1.5)], indirect=["folder"]
 )
 def test_the_forecast_beats_each_banks_mean(spark, folder, limit):
-    windows = kept_windows(Dataset(spark, folder).stored_metrics()).collect()
+    windows = kept_windows(DataFolder(spark, folder).stored_metrics()).collect()
     past = defaultdict(list)
     for row in windows:
         if row.window_start < WINDOWS_CUT:
@@ -81,21 +89,23 @@ def test_the_forecast_beats_each_banks_mean(spark, folder, limit):
 
 def test_the_forecast_finds_a_rhythm_and_covers_unseen_banks(spark, tmp_path):
     def volume(start, level):
-        return round(level * math.exp(0.6 * math.sin((start.hour + 0.5) * math.pi / 12)) * (0.5 if start.weekday() > 4 else 1))
+        of_the_day = math.exp(0.6 * math.sin((start.hour + 0.5) * math.pi / 12))
+        return round(level * of_the_day * (0.5 if start.weekday() > 4 else 1))
 
     starts = [WINDOWS_CUT + timedelta(hours=hours) for hours in range(-14 * 24, 7 * 24, 5)]
-    metrics = [window(start, volume(start, level), 0, bank) for start in starts for bank, level in (("A", 900), (None, 100))]
+    levels = {"A": 900, None: 100}
+    metrics = [window(start, volume(start, level), 0, bank) for start in starts for bank, level in levels.items()]
     metrics.append(window(starts[-1], volume(starts[-1], 500), 0, "new"))
-    rows = learning.window_volume_forecast(spark, write_dataset(tmp_path / "full", payment_metrics=metrics)).collect()
+    rows = learning.window_volume_forecast(spark, write_tables(tmp_path / "full", payment_metrics=metrics)).collect()
     assert all(row.expected_volume == pytest.approx(row.actual_volume, rel=0.1) for row in rows)
 
-    untrained = learning.window_volume_forecast(spark, write_dataset(tmp_path / "bare", payment_metrics=metrics[-1:]))
+    untrained = learning.window_volume_forecast(spark, write_tables(tmp_path / "bare", payment_metrics=metrics[-1:]))
     assert untrained.first().expected_volume == 0
 
 
 @pytest.mark.parametrize("folder", ["sf0.1", "sf0.01"], indirect=True)
 def test_the_outage_classifier_beats_the_flat_threshold(spark, folder):
-    windows = kept_windows(Dataset(spark, folder).stored_metrics()).collect()
+    windows = kept_windows(DataFolder(spark, folder).stored_metrics()).collect()
     alerts = {row[:2]: 19 * row.failed_count > row.success_count for row in windows if row.window_start >= WINDOWS_CUT}
     rows = learning.outage_window_classifier(spark, folder).collect()
     assert len(rows) == len(alerts)
@@ -110,16 +120,18 @@ def test_the_outage_classifier_sees_neither_later_metrics_nor_later_outages(spar
         {"outage_id": number, "bank_code": "A", "started_at": start, "ended_at": start + timedelta(seconds=100)}
         for number, start in enumerate(starts[::50])
     ]
-    metrics = [window(start, 20, rng.randint(10, 30) if step % 50 < 10 else rng.randint(0, 3)) for step, start in enumerate(starts)]
+    failures = [rng.randint(10, 30) if step % 50 < 10 else rng.randint(0, 3) for step in range(len(starts))]
+    metrics = [window(start, 20, failed) for start, failed in zip(starts, failures, strict=True)]
     metrics += [window(starts[-1], 0, 0, None)]
 
-    full = learning.outage_window_classifier(spark, write_dataset(tmp_path / "full", payment_metrics=metrics, bank_outages=outages))
+    everything = write_tables(tmp_path / "full", payment_metrics=metrics, bank_outages=outages)
+    full = learning.outage_window_classifier(spark, everything)
     assert f1_score(full.select("down", "predicted_down").collect()) > 0.9
-    known = write_dataset(tmp_path / "known", payment_metrics=metrics[:705], bank_outages=outages[:12])
+    known = write_tables(tmp_path / "known", payment_metrics=metrics[:705], bank_outages=outages[:12])
     expected = [(row.window_start, row.predicted_down) for row in full.collect() if row.window_start < starts[705]]
     assert_rows(learning.outage_window_classifier(spark, known).select("window_start", "predicted_down"), expected)
 
-    unlabelled = learning.outage_window_classifier(spark, write_dataset(tmp_path / "bare", payment_metrics=metrics))
+    unlabelled = learning.outage_window_classifier(spark, write_tables(tmp_path / "bare", payment_metrics=metrics))
     assert {row.predicted_down for row in unlabelled.collect()} == {False}
 
 
@@ -140,6 +152,6 @@ def test_peer_groups_are_tight_and_settled(spark, folder):
 @pytest.mark.parametrize("volumes", [[10], [10, 10, 20], [1000, 1001, 1002, 9]])
 def test_few_distinct_days_each_get_their_own_group(spark, tmp_path, volumes):
     metrics = [window(MIDNIGHT, volume, 0, str(bank)) for bank, volume in enumerate(volumes)] + [window(MIDNIGHT, 0, 0)]
-    rows = learning.bank_day_clusters(spark, write_dataset(tmp_path, payment_metrics=metrics)).collect()
+    rows = learning.bank_day_clusters(spark, write_tables(tmp_path, payment_metrics=metrics)).collect()
     assert sorted(row.mean_volume for row in rows) == sorted(volumes)
     assert len({row.cluster_no for row in rows}) == len(set(volumes))

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from railwatch import schemas
 from railwatch.plans.main_job import folder_outputs, stream_failure_alerts, stream_progress_monitor
 from railwatch.plans.main_job_sql import STREAM_FAILURE_REPORT_SQL
-from railwatch.sources.dataset import Dataset
+from railwatch.sources.data_folder import DataFolder
 from railwatch.sources.tables import FolderTable, JdbcTable
 from railwatch.sources.topics import FolderTopic
 from railwatch.streaming.backlog_run import publish_process_check, with_retries
@@ -97,6 +97,16 @@ def test_window_delay_and_threshold_are_settings(site):
     assert json.loads(alert.msg_value) == {"bank_code": "A", "window_end": "2025-03-10 00:01:00", "failure_rate": 1.0}
 
 
+@pytest.mark.parametrize(("max_lead", "totals"), [(None, [100.0]), (timedelta(hours=1), [200.0])])
+def test_a_payment_from_the_future_makes_others_late_unless_guarded_against(site, max_lead, totals):
+    from_the_future = {**payment_message(payment(10**8)), "appended_at": at(1)}
+    site.topic.publish(frame(site.spark, [payment_message(payment(1)), from_the_future], schemas.MESSAGES))
+    site.work_off(JobSettings(max_lead=max_lead))
+    site.send(payment(2), payment(15))
+    site.work_off(JobSettings(max_lead=max_lead))
+    assert [row.total_amount for row in site.totals().collect()] == totals
+
+
 @pytest.mark.parametrize("settings", [{"window": timedelta(seconds=1.5)}, {"delay": timedelta(seconds=-1)}])
 def test_unusable_settings_are_refused(settings):
     with pytest.raises(ValueError):
@@ -195,7 +205,7 @@ def test_alert_messages_are_the_report_rows_above_five_percent(spark, request, f
 
 def test_the_monitor_follows_the_backlog_down_to_zero(spark, awkward_dir):
     health = stream_progress_monitor(spark, awkward_dir).orderBy("batch_id").collect()
-    unread = Dataset(spark, awkward_dir).payment_messages().count()
+    unread = DataFolder(spark, awkward_dir).payment_messages().count()
     assert [row.batch_id for row in health] == list(range(len(health)))
     for row in health:
         unread -= row.input_rows

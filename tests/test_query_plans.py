@@ -7,7 +7,7 @@ import pytest
 from railwatch.plans import core, quality, reports
 from railwatch.plans.catalog import all_jobs
 
-BATCH_JOBS = {name: job for name, job in all_jobs().items() if job.__module__.split(".")[-1] not in ("main_job", "streams")}
+BATCH_JOBS = {name: job for name, job in all_jobs().items() if not job.__module__.endswith(("main_job", "streams"))}
 
 
 @pytest.fixture

@@ -12,11 +12,11 @@ from railwatch import schemas
 from railwatch.functions.timestamps import month_of
 from railwatch.operators import payment_states, volumes
 from railwatch.plans import quality, upkeep
-from railwatch.sources.dataset import Dataset
+from railwatch.sources.data_folder import DataFolder
 from railwatch.sources.exports import CsvExport
 from railwatch.sources.folders import materialize, working_folder
 from railwatch.sources.tables import FolderTable, JdbcTable
-from railwatch.sources.topics import KafkaTopic, from_kafka_records, to_kafka_records
+from railwatch.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
 from railwatch.sources.versioned import VersionedTable
 from tests.compare import assert_rows
 from tests.made_up import at, frame, payment, payment_message, window
@@ -37,7 +37,8 @@ def files_under(folder) -> set[Path]:
 def metrics_table(request, tmp_path):
     if request.param == "folder":
         return FolderTable(f"{tmp_path}/metrics", schemas.METRICS)
-    return JdbcTable(f"jdbc:derby:memory:{tmp_path.name};create=true", "payment_metrics", schemas.METRICS, connections=3)
+    url = f"jdbc:derby:memory:{tmp_path.name};create=true"
+    return JdbcTable(url, "payment_metrics", schemas.METRICS, connections=3)
 
 
 def test_a_table_is_created_once_and_then_only_grows(spark, metrics_table):
@@ -96,7 +97,8 @@ def test_kafka_is_read_from_the_start_and_written_to_all_replicas():
 
 def test_kafka_records_map_to_messages_and_back(spark):
     records = spark.sql(
-        "SELECT X'41' AS key, X'7B7D' AS value, 2 AS partition, 7L AS offset, TIMESTAMP '2025-03-10 00:00:01Z' AS timestamp"
+        "SELECT X'41' AS key, X'7B7D' AS value, 2 AS partition, 7L AS offset,"
+        " TIMESTAMP '2025-03-10 00:00:01Z' AS timestamp"
     )
     messages = from_kafka_records(records)
     assert messages.dtypes == frame(spark, [], schemas.MESSAGES).dtypes
@@ -105,7 +107,8 @@ def test_kafka_records_map_to_messages_and_back(spark):
 
 
 def test_exporting_again_replaces_only_the_exported_dates(spark, tmp_path):
-    export = CsvExport(str(tmp_path), schemas.subset(volumes.DAILY_REPORT, "event_date", "bank_name", "bank_code"), "event_date")
+    columns = schemas.subset(volumes.DAILY_REPORT, "event_date", "bank_name", "bank_code")
+    export = CsvExport(str(tmp_path), columns, "event_date")
     names = ['a "b", c', "", None, " é ", "one\ntwo", "one\r\ntwo", "#", "\\", "null"]
     first, second = date(2025, 3, 10), date(2025, 3, 11)
     export.write(frame(spark, [{"event_date": day, "bank_name": "old"} for day in (first, second)], export.schema))
@@ -128,7 +131,8 @@ def test_a_refresh_rewrites_only_touched_dates_and_only_once(spark, tmp_path):
     for _ in range(2):
         upkeep.refresh_daily_totals(table, frame(spark, [payment(2)], schemas.PAYMENTS), "second")
     assert before <= files_under(tmp_path)
-    assert {path.parent.name for path in files_under(tmp_path) - before if path.suffix == ".parquet"} == {"event_date=2025-03-10"}
+    written = {path.parent.name for path in files_under(tmp_path) - before if path.suffix == ".parquet"}
+    assert written == {"event_date=2025-03-10"}
     assert_rows(
         table.read(spark).select(F.day("event_date"), "bank_code", "payment_count", "refreshed"),
         [(9, "A", 1, False), (10, "A", 2, True), (10, "B", 1, True)],
@@ -140,7 +144,8 @@ def test_a_backfill_can_be_interrupted_and_repeated(spark, tmp_path):
     stored = frame(spark, ODD_WINDOWS, schemas.METRICS)
     table.replace(stored.withColumns({"origin": F.lit("stored"), "window_month": month_of("window_start")}))
     with pytest.raises(PySparkException, match="made-up failure"):
-        table.merge(table.read(spark), lambda old, new: old.withColumn("origin", F.raise_error("made-up failure").cast("string")))
+        failure = F.raise_error("made-up failure").cast("string")
+        table.merge(table.read(spark), lambda old, new: old.withColumn("origin", failure))
     assert_rows(table.read(spark).select(schemas.METRICS.names), stored.collect())
 
     for _ in range(2):
@@ -164,10 +169,18 @@ def test_merging_the_same_messages_again_changes_nothing(spark, tmp_path):
         )
 
 
+def test_lost_alerts_are_sent_only_once(spark, tmp_path):
+    metrics = frame(spark, [window(at(0), 1, 1, None), window(at(0), 1, 1, None), window(at(0), 1, 0)], schemas.METRICS)
+    topic = FolderTopic(f"{tmp_path}/alerts")
+    for _ in range(2):
+        upkeep.publish_lost_alerts(metrics, frame(spark, [], schemas.MESSAGES), topic)
+    assert topic.read(spark).count() == 1
+
+
 def test_clean_and_quarantined_payments_together_are_the_input(spark, awkward_dir):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     earlier = set(shared.glob("validation-*/clean"))
     quarantined = quality.validate_payments(spark, awkward_dir).drop("failed_fields")
     (clean,) = set(shared.glob("validation-*/clean")) - earlier
     both = FolderTable(str(clean), schemas.PAYMENTS).read(spark).unionByName(quarantined)
-    assert_rows(both, Dataset(spark, awkward_dir).payments().collect())
+    assert_rows(both, DataFolder(spark, awkward_dir).payments().collect())

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from railwatch import schemas
 from railwatch.plans import streams, streams_sql
-from railwatch.sources.dataset import Dataset
+from railwatch.sources.data_folder import DataFolder
 from railwatch.sources.tables import FolderTable
 from railwatch.sources.versioned import VersionedTable
 from railwatch.streaming import upserts, windows
@@ -58,7 +58,8 @@ def crash_once(request, monkeypatch):
 
 
 def test_deliveries_split_a_log_without_loss(spark):
-    log = frame(spark, [payment(0, received_at=time) for time in (None, at(0), at(9.999), at(10), at(20))], schemas.PAYMENTS)
+    arrivals = (None, at(0), at(9.999), at(10), at(20))
+    log = frame(spark, [payment(0, received_at=time) for time in arrivals], schemas.PAYMENTS)
     assert [part.count() for part in deliveries(log, "received_at", [at(10), at(20)])] == [3, 1, 1]
     assert [part.count() for part in deliveries(log, "received_at", [])] == [5]
 
@@ -66,7 +67,7 @@ def test_deliveries_split_a_log_without_loss(spark):
 @pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir"])
 def test_live_metrics_lose_only_payments_whose_window_could_have_closed(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    rows = [row for row in Dataset(spark, data_dir).payments().collect() if row.event_time]
+    rows = [row for row in DataFolder(spark, data_dir).payments().collect() if row.event_time]
     rows.sort(key=lambda row: row.event_time, reverse=True)
     watermark = rows[0].event_time - timedelta(seconds=5)
     rows.sort(key=lambda row: row.received_at)
@@ -130,11 +131,12 @@ def test_waits_are_resolved_in_any_order_and_reported_once(spark, tmp_path, cras
 
 def test_alert_state_survives_restarts_and_crashes(spark, tmp_path, crash_once):
     table = FolderTable(f"{tmp_path}/transitions", TRANSITIONS)
-    feed = Feed(spark, tmp_path, lambda rows, run: start_alert_transitions(windows.closed_window_metrics(rows), table, run))
+    feed = Feed(spark, tmp_path, lambda rows, run: start_alert_transitions(rows, table, run))
     feed(payment(1), payment(11, "FAILED"), payment(25, "PENDING"))
     crash_once(feed, payment(31, "FAILED"), payment(41), payment(55, "FAILED"))
     feed(payment(65))
-    assert_rows(table.read(spark), [("A", at(20), "raised", 1.0), ("A", at(50), "cleared", 0.0), ("A", at(60), "raised", 1.0)])
+    changes = [("A", at(20), "raised", 1.0), ("A", at(50), "cleared", 0.0), ("A", at(60), "raised", 1.0)]
+    assert_rows(table.read(spark), changes)
 
 
 def test_the_ledger_balances_after_a_crash_and_keeps_dropped_payments(spark, tmp_path, crash_once):
@@ -143,7 +145,8 @@ def test_the_ledger_balances_after_a_crash_and_keeps_dropped_payments(spark, tmp
     feed(payment(1), payment(15))
     crash_once(feed, payment(2, payment_id="late"), payment(10), payment(None, payment_id="untimed"), payment(25))
     assert_rows(ledger.balance(spark), [("A", 3, 1, 1, 1)])
-    assert_rows(ledger.dropped.read(spark).select("payment_id", "reason"), [("late", "dropped_late"), ("untimed", "no_time")])
+    dropped = ledger.dropped.read(spark).select("payment_id", "reason")
+    assert_rows(dropped, [("late", "dropped_late"), ("untimed", "no_time")])
 
 
 def test_running_totals_count_a_repeated_batch_once(spark, tmp_path, crash_once):
@@ -169,12 +172,15 @@ def test_the_inbox_counts_a_repeated_batch_once(spark, tmp_path, crash_once):
 def test_landing_partitions_by_date_and_quarantines_the_rest_unchanged(spark, tmp_path):
     table = upserts.landing_table(f"{tmp_path}/payments")
     quarantine = FolderTable(f"{tmp_path}/quarantine", schemas.QUARANTINED_MESSAGES)
-    feed = Feed(spark, tmp_path, lambda rows, run: upserts.start_landing(rows, table, quarantine, run), schemas.MESSAGES)
+    feed = Feed(
+        spark, tmp_path, lambda rows, run: upserts.start_landing(rows, table, quarantine, run), schemas.MESSAGES
+    )
     # The second message is corrupted on purpose.
     feed({**payment_message(payment(-1)), "log_offset": 1}, {"log_offset": 2, "msg_key": b"k", "msg_value": b"\xff{"})
     feed({**payment_message(payment(0)), "log_offset": 3})
     assert_rows(table.read(spark).select("log_offset", "event_time"), [(1, at(-1)), (3, at(0))])
-    assert sorted(path.name for path in tmp_path.glob("payments/*/event_date=*")) == ["event_date=2025-03-09", "event_date=2025-03-10"]
+    folders = sorted(path.name for path in tmp_path.glob("payments/*/event_date=*"))
+    assert folders == ["event_date=2025-03-09", "event_date=2025-03-10"]
     assert_rows(quarantine.read(spark), [(None, 2, None, b"k", b"\xff{", "not_json_object")])
 
 
