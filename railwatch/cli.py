@@ -4,21 +4,24 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from railwatch import schemas
 from railwatch.defaults import ALERT_THRESHOLD, DELAY, WINDOW
 from railwatch.operators.messages import encode_payments
+from railwatch.operators.metrics import in_period, window_metrics
 from railwatch.plans.catalog import all_jobs
 from railwatch.session import cluster_session, local_session
 from railwatch.sources.synthetic import generate_payments
 from railwatch.sources.tables import FolderTable, JdbcTable, Table
 from railwatch.sources.topics import FolderTopic, KafkaTopic, Topic
 from railwatch.streaming.backlog_run import publish_process_check
+from railwatch.streaming.live import LIVE_STREAMS
 from railwatch.streaming.monitoring import PROGRESS, ProgressMonitor
 from railwatch.streaming.payment_job import JobOutputs, JobSettings, start_payment_job
 from railwatch.streaming.queries import Run
@@ -44,7 +47,7 @@ def build_parser() -> argparse.ArgumentParser:
         type=lambda path: json.loads(Path(path).read_text(encoding="utf-8")),
         default={},
         metavar="FILE",
-        help='JSON file with connector options, such as credentials, under "jdbc" and "kafka"',
+        help='JSON file with connector options, such as credentials, under "jdbc", "kafka" and "folder"',
     )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -55,8 +58,21 @@ def build_parser() -> argparse.ArgumentParser:
 
     stream = command(_stream)
     _add_job_options(stream)
-    stream.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep running, looking for input this often")
-    stream.add_argument("--health", metavar="FOLDER", help="record the job's progress in this table")
+    _add_live_options(stream)
+
+    watch = command(_watch)
+    watch.add_argument("name", choices=LIVE_STREAMS, metavar="NAME", help=f"one of {', '.join(LIVE_STREAMS)}")
+    watch.add_argument("--topic", required=True)
+    watch.add_argument("--output", required=True, metavar="FOLDER")
+    watch.add_argument("--checkpoint", required=True, metavar="FOLDER")
+    _add_live_options(watch)
+
+    backfill = command(_backfill)
+    backfill.add_argument("--payments", required=True, metavar="FOLDER")
+    backfill.add_argument("--since", required=True, type=_utc_time, help="start of the first window")
+    backfill.add_argument("--until", required=True, type=_utc_time, help="end of the last window")
+    backfill.add_argument("--window", type=_seconds, default=WINDOW, metavar="SECONDS")
+    _add_metrics_options(backfill)
 
     run = command(_run)
     run.add_argument("--payments", required=True, metavar="FOLDER")
@@ -72,7 +88,7 @@ def build_parser() -> argparse.ArgumentParser:
     generate.add_argument("--output", required=True, metavar="FOLDER")
     generate.add_argument("--rows", required=True, type=int)
     generate.add_argument("--banks", required=True, nargs="+", metavar="CODE")
-    generate.add_argument("--start", required=True, type=datetime.fromisoformat, help="first event time, in UTC")
+    generate.add_argument("--start", required=True, type=_utc_time, help="first event time")
     generate.add_argument("--per-second", type=int, default=100)
     generate.add_argument("--seed", type=int, default=42)
 
@@ -89,6 +105,17 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def _utc_time(text: str) -> datetime:
+    """Read an ISO-8601 date or time. Without a zone it is in UTC."""
+    time = datetime.fromisoformat(text)
+    return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+
+
+def _add_live_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep running, looking for input this often")
+    parser.add_argument("--health", metavar="FOLDER", help="record the job's progress in this table")
+
+
 def _add_metrics_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--metrics", required=True, metavar="TABLE")
     parser.add_argument("--table-name", default="payment_metrics", help="name of the metrics table in a database")
@@ -109,7 +136,7 @@ def _add_job_options(parser: argparse.ArgumentParser) -> None:
 def topic_at(location: str, connections: dict) -> Topic:
     """Return the topic that a command-line location names."""
     if not location.startswith(_KAFKA_SCHEME):
-        return FolderTopic(location)
+        return FolderTopic(location, connections.get("folder", {}))
     servers, _, name = location.removeprefix(_KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"expected {_KAFKA_SCHEME}servers/name, got {location}")
@@ -139,16 +166,34 @@ def _settings(args: argparse.Namespace) -> JobSettings:
     return JobSettings(args.window, args.delay, args.threshold, args.max_lead)
 
 
-def _stream(args: argparse.Namespace) -> None:
-    """Stream raw payments into metrics, a failure report and alerts."""
-    spark, source = _session(args), topic_at(args.topic, args.connections)
-    query = start_payment_job(spark, source, _outputs(args), Run(args.checkpoint, args.every), _settings(args))
+def _follow(spark: SparkSession, query: StreamingQuery, args: argparse.Namespace) -> None:
     if args.health:
         ProgressMonitor(spark, query, FolderTable(args.health, PROGRESS)).follow(_HEALTH_INTERVAL)
     else:
         query.awaitTermination()
 
 
+def _stream(args: argparse.Namespace) -> None:
+    """Stream raw payments into metrics, a failure report and alerts."""
+    spark, source = _session(args), topic_at(args.topic, args.connections)
+    query = start_payment_job(spark, source, _outputs(args), Run(args.checkpoint, args.every), _settings(args))
+    _follow(spark, query, args)
+
+
+def _watch(args: argparse.Namespace) -> None:
+    """Run one of the further streams from a topic into a folder."""
+    spark = _session(args)
+    messages = topic_at(args.topic, args.connections).stream(spark)
+    _follow(spark, LIVE_STREAMS[args.name](messages, args.output, Run(args.checkpoint, args.every)), args)
+
+
+def _backfill(args: argparse.Namespace) -> None:
+    """Append the metrics of a past period, recomputed from a table of payments with the late ones included."""
+    payments, table = in_period(_payments(args), args.since, args.until, args.window), _metrics_table(args)
+    table.create(payments.sparkSession)
+    table.append(window_metrics(payments, args.window))
+
+
 def _run(args: argparse.Namespace) -> None:
     """Publish payments, work off the backlog, and print what was stored."""
     topic = topic_at(args.topic, args.connections)

@@ -12,6 +12,7 @@ from railwatch.functions.timestamps import day_of, floor_div
 from railwatch.operators.joins import look_up
 from railwatch.operators.metrics import timed
 from railwatch.operators.ordered import with_preceding
+from railwatch.operators.sketches import heaviest_values
 from railwatch.sources.folders import materialize
 
 BAND_STARTS = (0, 1_000, 5_000, 10_000, 25_000, 50_000)
@@ -126,11 +127,9 @@ def frequent_amounts(payments: DataFrame, share: float = 0.002) -> DataFrame:
     less than a quarter of that share, so cutting at three quarters of it keeps every frequent pair
     and none below half of it.
     """
-    tracked = round(_SKETCH_ERROR_FACTOR * 4 / share)
-    amounts = _with_finite_amount(payments)
-    candidates = F.call_function("approx_top_k", F.col("amount"), F.lit(round(2 / share)), F.lit(tracked))
-    per_type = amounts.groupBy("payment_type").agg(F.count("*").alias("total_count"), candidates.alias("top"))
-    total = per_type.agg(*sums("total_count")).scalar()
-    pairs = per_type.select("payment_type", F.inline("top").alias("amount", "estimated_count"))
-    pairs = pairs.withColumn("total_count", total)
+    sizes = {"places": round(2 / share), "tracked": round(_SKETCH_ERROR_FACTOR * 4 / share)}
+    per_type = heaviest_values(_with_finite_amount(payments), ["payment_type"], "amount", **sizes)
+    per_type = materialize(per_type, "frequent-amounts")
+    pairs = per_type.select("payment_type", F.inline("heaviest").alias("amount", "estimated_count"))
+    pairs = pairs.withColumn("total_count", per_type.agg(*sums("row_count")).scalar())
     return pairs.where(F.col("estimated_count") >= 0.75 * share * F.col("total_count"))

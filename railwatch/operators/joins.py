@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railwatch.operators.sketches import heaviest_values
+
 # The most that a join broadcasts, measured as uncompressed rows.
 BROADCAST_BYTES = 64 * 2**20
 
@@ -48,10 +50,11 @@ def _bytes_in_memory(table: DataFrame) -> int:
 
 
 def _hot_fingerprints(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Find the hashes of the hot keys with a sketch, in one pass and without a shuffle."""
-    top = F.call_function("approx_top_k", F.xxhash64(F.struct(*keys)), F.lit(_HOT_ONE_IN), F.lit(10 * _HOT_ONE_IN))
-    total, heaviest = rows.agg(F.count("*"), top).first()
-    return [fingerprint for fingerprint, count in heaviest or [] if count * _HOT_ONE_IN >= total]
+    """Find the hashes of the hot keys in one pass, which shuffles only sketches."""
+    hashes = rows.select(F.lit(True).alias("everything"), F.xxhash64(F.struct(*keys)).alias("fingerprint"))
+    summary = heaviest_values(hashes, ["everything"], "fingerprint", places=_HOT_ONE_IN, tracked=10 * _HOT_ONE_IN)
+    hot = summary.select("row_count", F.inline("heaviest")).where(F.col("count") * _HOT_ONE_IN >= F.col("row_count"))
+    return [row.item for row in hot.collect()]
 
 
 def only_listed(rows: DataFrame, banks: DataFrame) -> DataFrame:

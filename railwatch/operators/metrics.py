@@ -1,6 +1,6 @@
 """The core aggregate, totals per bank and window, and the report and alerts derived from it."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from railwatch import schemas
 from railwatch.defaults import ALERT_THRESHOLD, WINDOW
 from railwatch.functions.outcomes import failure_rate, is_alerting, payment_totals
-from railwatch.functions.timestamps import duration
+from railwatch.functions.timestamps import EPOCH, duration, time_literal
 
 METRICS_VIEW = "payment_aggregates"
 
@@ -28,6 +28,12 @@ def with_window(payments: DataFrame, size: timedelta = WINDOW) -> DataFrame:
     return windowed.withColumns(bounds).drop("window")
 
 
+def in_period(payments: DataFrame, since: datetime, until: datetime, size: timedelta = WINDOW) -> DataFrame:
+    """Keep the payments of the windows that start from ``since`` up to ``until``, so that no window is cut."""
+    first, after_last = (time_literal(time + (EPOCH - time) % size) for time in (since, until))
+    return payments.where((F.col("event_time") >= first) & (F.col("event_time") < after_last))
+
+
 def window_metrics(payments: DataFrame, size: timedelta = WINDOW) -> DataFrame:
     """Total the amounts, successes and failures of each bank and window that has payments.
 

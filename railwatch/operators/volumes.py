@@ -13,6 +13,7 @@ from railwatch.functions.timestamps import MICROSECOND, SECOND, day_of, epoch_mi
 from railwatch.operators.joins import with_listed_flag
 from railwatch.operators.metrics import timed
 from railwatch.operators.ordered import in_overlapping_blocks
+from railwatch.operators.sketches import distinct_sketches
 
 TOTALS = ("payment_count", "total_amount", "success_count", "failed_count")
 
@@ -115,16 +116,9 @@ def type_subtotals(payments: DataFrame) -> DataFrame:
 
 
 def id_sketches(payments: DataFrame) -> DataFrame:
-    """Summarise the payment ids of each bank and day in a theta sketch.
-
-    Unlike a HyperLogLog estimate, a theta sketch depends only on the set of ids, not on their order
-    or repeats. Ids are hashed first because the sketch would ignore empty text.
-    """
-    identified = timed(payments).where(F.col("payment_id").isNotNull())
-    return identified.groupBy("bank_code", day_of("event_time").alias("event_date")).agg(
-        F.count("*").alias("row_count"),
-        F.theta_sketch_agg(F.xxhash64("payment_id"), _SKETCH_BITS).alias("sketch"),
-    )
+    """Summarise the payment ids of each bank and day in a theta sketch."""
+    identified = timed(payments).where(F.col("payment_id").isNotNull()).withColumn("event_date", day_of("event_time"))
+    return distinct_sketches(identified, ["bank_code", "event_date"], "payment_id", _SKETCH_BITS)
 
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from railwatch.operators import messages, metrics
 from railwatch.sources.data_folder import DataFolder
 from railwatch.sources.folders import working_folder
 from railwatch.sources.synthetic import generate_payments
-from railwatch.sources.tables import FolderTable
-from railwatch.sources.topics import FolderTopic
+from railwatch.sources.tables import FolderTable, Table
+from railwatch.sources.topics import FolderTopic, Topic
 
 
 def decode_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +58,12 @@ def metrics_view_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.reader_summary(metrics.register_metrics_view(DataFolder(spark, data_dir).payments()))
 
 
-def metrics_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def metrics_table_append(spark: SparkSession, data_dir: str, table: Table | None = None) -> DataFrame:
     """Append newly computed windows to a table holding the stored ones, and read it all back."""
-    table = FolderTable(working_folder(spark, "metrics"), schemas.METRICS)
+    table = table or FolderTable(working_folder(spark, "metrics"), schemas.METRICS)
     table.create(spark)
-    table.append(DataFolder(spark, data_dir).stored_metrics(), "history")
-    table.append(window_metrics(spark, data_dir), "new-windows")
+    table.append(DataFolder(spark, data_dir).stored_metrics())
+    table.append(window_metrics(spark, data_dir))
     return table.read(spark)
 
 
@@ -72,19 +72,24 @@ def stored_metrics_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.row_count(DataFolder(spark, data_dir).stored_metrics())
 
 
-def publish_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_payments(spark: SparkSession, data_dir: str, topic: Topic | None = None) -> DataFrame:
     """Publish the payments as JSON messages keyed by bank, and show the messages as read back."""
-    topic = FolderTopic(working_folder(spark, "payment-topic"))
+    topic = topic or FolderTopic(working_folder(spark, "payment-topic"))
     topic.publish(messages.encode_payments(DataFolder(spark, data_dir).payments()))
     return messages.sent_payment_fields(topic.read(spark))
 
 
 def synthetic_payments(
-    spark: SparkSession, data_dir: str, seed: int = 42, start: datetime = datetime(2025, 3, 10), per_second: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    rows: int | None = None,
+    seed: int = 42,
+    start: datetime = datetime(2025, 3, 10),
+    per_second: int = 100,
 ) -> DataFrame:
-    """Write a repeatable table of well-formed payments, as many as the real table has, for load tests."""
+    """Write a repeatable table of well-formed payments for load tests, by default as many as the real table has."""
     data = DataFolder(spark, data_dir)
     table = FolderTable(working_folder(spark, "synthetic-payments"), schemas.SENT_PAYMENT)
-    rows = data.payments().count()
+    rows = data.payments().count() if rows is None else rows
     table.append(generate_payments(data.banks(), rows, start=start, seed=seed, per_second=per_second))
     return table.read(spark)

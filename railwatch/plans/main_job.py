@@ -15,7 +15,7 @@ from railwatch.operators.messages import decode_alerts
 from railwatch.sources.data_folder import DataFolder
 from railwatch.sources.folders import working_folder
 from railwatch.sources.tables import FolderTable
-from railwatch.sources.topics import FolderTopic
+from railwatch.sources.topics import FolderTopic, Topic
 from railwatch.streaming.backlog_run import publish_process_check
 from railwatch.streaming.monitoring import PROGRESS, ProgressMonitor
 from railwatch.streaming.payment_job import JobOutputs, JobSettings, start_payment_job
@@ -33,27 +33,41 @@ def folder_outputs(folder: str) -> JobOutputs:
     )
 
 
-def _work_off_topic(spark: SparkSession, data_dir: str, settings: JobSettings | None = None) -> JobOutputs:
-    folder = working_folder(spark, "payment-job")
+def _work_off_topic(
+    spark: SparkSession,
+    data_dir: str,
+    settings: JobSettings | None = None,
+    folder: str | None = None,
+    alerts: Topic | None = None,
+) -> JobOutputs:
+    folder = folder or working_folder(spark, "payment-job")
     outputs, source = folder_outputs(folder), DataFolder(spark, data_dir).payment_topic()
+    outputs = replace(outputs, alerts=alerts or outputs.alerts)
     start_payment_job(spark, source, outputs, Run(f"{folder}/checkpoint"), settings).awaitTermination()
     return outputs
 
 
-def payment_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the raw topic into metrics, a failure report and alerts, and read the metrics back."""
-    return _work_off_topic(spark, data_dir).metrics.read(spark)
+def payment_stream_job(
+    spark: SparkSession, data_dir: str, settings: JobSettings | None = None, folder: str | None = None
+) -> DataFrame:
+    """Stream the raw topic into metrics, a failure report and alerts, and read the metrics back.
+
+    The outputs and the checkpoint go under ``folder``. Naming the same one again resumes the job.
+    """
+    return _work_off_topic(spark, data_dir, settings, folder).metrics.read(spark)
 
 
-def stream_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_failure_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run the main job and read its report back: counts and failure rate of every closed window."""
-    return _work_off_topic(spark, data_dir).report.read(spark)
+    return _work_off_topic(spark, data_dir, folder=folder).report.read(spark)
 
 
-def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_failure_alerts(
+    spark: SparkSession, data_dir: str, folder: str | None = None, alerts: Topic | None = None
+) -> DataFrame:
     """Run the main job and read its alert messages back, with the fields they carry."""
-    alerts = decode_alerts(_work_off_topic(spark, data_dir).alerts.read(spark))
-    return alerts.select(*schemas.ALERTS.names, F.col("msg_value").cast("string"))
+    sent = decode_alerts(_work_off_topic(spark, data_dir, folder=folder, alerts=alerts).alerts.read(spark))
+    return sent.select(*schemas.ALERTS.names, F.col("msg_value").cast("string"))
 
 
 def stream_minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,10 +14,10 @@ def metrics_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.roll_up(DataFolder(spark, data_dir).stored_metrics())
 
 
-def daily_bank_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_bank_report_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export each bank's attempted, settled and failed volume as CSV, a folder per date, and read it back."""
     data = DataFolder(spark, data_dir)
-    export = CsvExport(working_folder(spark, "daily-report"), volumes.DAILY_REPORT, partition="event_date")
+    export = CsvExport(folder or working_folder(spark, "daily-report"), volumes.DAILY_REPORT, partition="event_date")
     export.write(volumes.daily_report(data.payments(), data.banks()))
     return export.read(spark)
 

@@ -12,7 +12,7 @@ from railwatch.sources.data_folder import DataFolder
 from railwatch.sources.folders import working_folder
 from railwatch.sources.tables import FolderTable
 from railwatch.sources.versioned import VersionedTable
-from railwatch.streaming import upserts, windows
+from railwatch.streaming import live, upserts, windows
 from railwatch.streaming.accounting import Ledger, start_accounting
 from railwatch.streaming.queries import Run, start_appending
 from railwatch.streaming.replay import deliveries, even_cuts, replay_live, replay_with_restarts
@@ -25,6 +25,9 @@ TWO_STOPS = (datetime(2025, 3, 11), datetime(2025, 3, 12))
 # Jobs that need few columns replay only those.
 _METRICS_INPUT = ("bank_code", "amount", "status", "event_time")
 
+# A micro-batch is cached while it is written, so jobs that keep every row take a backlog in portions.
+_BATCH_BYTES_PER_CORE = 256 * 2**20
+
 
 def _work_off(stream: DataFrame, purpose: str) -> DataFrame:
     """Run ``stream`` over its backlog into a new table, and read that back."""
@@ -35,11 +38,17 @@ def _work_off(stream: DataFrame, purpose: str) -> DataFrame:
     return table.read(spark)
 
 
-def _replay(parts: Sequence[DataFrame], folder: str, start: Callable[[DataFrame, Run], StreamingQuery]) -> None:
-    """Deliver the parts one by one, running the job that ``start`` makes to the end of each."""
+def _replay(
+    parts: Sequence[DataFrame], folder: str, start: Callable[[DataFrame, Run], StreamingQuery], whole: bool = True
+) -> None:
+    """Deliver the parts one by one, running the job that ``start`` makes to the end of each.
+
+    A part is read as one ``whole`` micro-batch where a watermark could otherwise drop some of it.
+    """
     inbox = FolderTable(f"{folder}/inbox", parts[0].schema)
     spark, run = parts[0].sparkSession, Run(f"{folder}/checkpoint")
-    replay_with_restarts(parts, inbox.append, lambda: start(inbox.stream(spark), run))
+    limit = {} if whole else {"maxBytesPerTrigger": str(_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)}
+    replay_with_restarts(parts, inbox.append, lambda: start(inbox.stream(spark, limit), run))
 
 
 def _payment_deliveries(
@@ -72,11 +81,9 @@ def stream_late_accounting(spark: SparkSession, data_dir: str, stops: Sequence[d
 def stream_land_payments(spark: SparkSession, data_dir: str, stops: Sequence[datetime] = ONE_STOP) -> DataFrame:
     """Land the raw topic as a typed table partitioned by date, exactly once, and total what it holds."""
     folder = working_folder(spark, "landing")
-    table = upserts.landing_table(f"{folder}/payments")
-    quarantine = FolderTable(f"{folder}/quarantine", schemas.QUARANTINED_MESSAGES)
     parts = deliveries(DataFolder(spark, data_dir).payment_messages(), "appended_at", stops)
-    _replay(parts, folder, lambda messages, run: upserts.start_landing(messages, table, quarantine, run))
-    days = table.read(spark).groupBy("event_date", "bank_code")
+    _replay(parts, folder, lambda messages, run: live.landing(messages, folder, run), whole=False)
+    days = upserts.landing_table(f"{folder}/payments").read(spark).groupBy("event_date", "bank_code")
     return days.agg(F.count("*").alias("payment_count"), F.sum("amount").alias("total_amount"))
 
 
@@ -143,5 +150,5 @@ def stream_alert_inbox(
     folder = working_folder(spark, "alert-inbox")
     table = upserts.alert_inbox_table(f"{folder}/alerts")
     parts = deliveries(DataFolder(spark, data_dir).alert_messages(), "appended_at", stops)
-    _replay(parts, folder, lambda messages, run: upserts.start_alert_inbox(messages, table, run))
+    _replay(parts, folder, lambda messages, run: upserts.start_alert_inbox(messages, table, run), whole=False)
     return table.read(spark).select(*schemas.ALERTS.names, "first_seen", "deliveries")

@@ -1,10 +1,12 @@
 """CSV exports for spreadsheets and other readers outside Spark."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from railwatch.sources.folders import Folder
 from railwatch.sources.tables import conform
 
 # Quotes are doubled, as spreadsheets expect, and white space around values is kept.
@@ -29,10 +31,20 @@ class CsvExport:
             raise ValueError("an export needs two columns besides its partition, or a null would be an empty line")
 
     def write(self, rows: DataFrame) -> None:
-        """Export ``rows``. Partitions among them get new files; all others stay as they are."""
+        """Export ``rows``. Partitions among them get new files; all others stay as they are.
+
+        Nothing changes until all files are written. The folders they replace are kept under
+        ``_replaced``, which Spark's readers skip, so an earlier export can be restored.
+        """
+        folder, export = Folder(rows.sparkSession, self.path), uuid.uuid4().hex
+        staging, replaced = folder / f"_staging-{export}", folder / "_replaced" / export
         writer = conform(rows, self.schema).hint("rebalance", self.partition).write
-        writer.options(partitionOverwriteMode="dynamic", **_DIALECT)
-        writer.partitionBy(self.partition).csv(self.path, mode="overwrite")
+        writer.options(**_DIALECT).partitionBy(self.partition).csv(staging.path)
+        for name in staging.find(f"{self.partition}=*"):
+            if (folder / name).exists():
+                replaced.create()
+                (folder / name).rename(replaced / name)
+            (staging / name).rename(folder / name)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Read the files back. An empty field is null, and a quoted empty field is empty text."""

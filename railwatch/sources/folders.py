@@ -35,12 +35,16 @@ class Folder:
         if not self.exists() and not self._files.mkdirs(self._hadoop_path):
             raise OSError(f"cannot create {self.path}")
 
-    def names(self, prefix: str = "") -> list[str]:
-        """List the entries that start with ``prefix``; a missing folder has none."""
-        if not self.exists():
+    def find(self, pattern: str = "*") -> list[str]:
+        """List what the glob ``pattern`` matches below the folder, as sorted relative paths."""
+        matches = self._files.globStatus((self / pattern)._hadoop_path)
+        if not matches:
             return []
-        entries = (status.getPath().getName() for status in self._files.listStatus(self._hadoop_path))
-        return sorted(name for name in entries if name.startswith(prefix))
+        # Joined in the JVM, since a long-running job leaves too many entries to fetch one by one.
+        jvm = self.spark._jvm
+        paths = jvm.scala.Predef.genericWrapArray(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches)).mkString("\n")
+        depth = pattern.count("/") + 1
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths.split("\n"))
 
     def rename(self, target: "Folder") -> None:
         """Give the folder a new path, which must be free."""

@@ -1,5 +1,6 @@
 """Parquet tables whose rows can be replaced, for upserts and for state between batches."""
 
+import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -11,6 +12,7 @@ from railwatch.sources.folders import Folder, write_once
 from railwatch.sources.tables import checked_load_name, conform, empty_frame
 
 _VERSION = "version="
+_DIGITS = 10
 
 
 @dataclass(frozen=True)
@@ -29,7 +31,7 @@ class VersionedTable:
 
     def holds(self, spark: SparkSession, load: str) -> bool:
         """Tell whether the named load has been applied."""
-        return any(version.split("_", 1)[1] == load for version in self._versions(spark))
+        return bool(Folder(spark, self.path).find(f"{_VERSION}{'?' * _DIGITS}_{checked_load_name(load)}"))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Read the current rows. A table without versions is empty."""
@@ -41,22 +43,19 @@ class VersionedTable:
 
     def current_folders(self, spark: SparkSession) -> list[str]:
         """List the folders that make up the table now. The files of all others are history."""
-        versions = [f"{self.path}/{version}" for version in self._versions(spark)]
         if self.partition is None:
-            return versions[-1:]
-        newest = {
-            name: f"{version}/{name}"
-            for version in versions
-            for name in Folder(spark, version).names(f"{self.partition}=")
-        }
-        return list(newest.values())
+            current = self._versions(spark)[-1:]
+        else:
+            oldest_first = Folder(spark, self.path).find(f"{_VERSION}*/{self.partition}=*")
+            current = {posixpath.basename(folder): folder for folder in oldest_first}.values()
+        return [f"{self.path}/{folder}" for folder in current]
 
     def replace(self, rows: DataFrame, load: str | None = None) -> None:
         """Replace the partitions that occur in ``rows``, or all rows if there is no partitioning."""
         spark, load = rows.sparkSession, checked_load_name(load)
         if self.holds(spark, load):
             return
-        target = f"{self.path}/{_VERSION}{len(self._versions(spark)):010d}_{load}"
+        target = f"{self.path}/{_VERSION}{len(self._versions(spark)):0{_DIGITS}d}_{load}"
         rows = conform(rows, self.schema)
         if self.partition is None:
             write_once(rows, target)
@@ -88,4 +87,4 @@ class VersionedTable:
             changes.unpersist()
 
     def _versions(self, spark: SparkSession) -> list[str]:
-        return Folder(spark, self.path).names(_VERSION)
+        return Folder(spark, self.path).find(f"{_VERSION}*")

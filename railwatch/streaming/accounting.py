@@ -4,12 +4,13 @@ Spark's own windows drop late rows without a trace. This job therefore keeps its
 table, so that the same decision that leaves a payment out also sends it to the side output.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from railwatch import schemas
 from railwatch.defaults import DELAY, WINDOW
@@ -23,14 +24,17 @@ from railwatch.streaming.queries import Batch, Run, start_with_memory
 
 CLOSED_WINDOWS = schemas.extended(schemas.METRICS, payment_count=schemas.COUNT)
 OPEN_WINDOWS = schemas.extended(CLOSED_WINDOWS, newest_event=schemas.TIME)
-DROPPED_PAYMENTS = schemas.extended(schemas.PAYMENTS, reason=schemas.TEXT)
 
 
 @dataclass(frozen=True)
 class Ledger:
-    """The three tables under ``path`` that together hold every payment the job has read."""
+    """The three tables under ``path`` that together hold every payment the job has read.
+
+    ``payments`` is the columns that are kept of a dropped payment.
+    """
 
     path: str
+    payments: StructType = field(default_factory=lambda: schemas.PAYMENTS)
 
     @property
     def closed(self) -> FolderTable:
@@ -45,7 +49,7 @@ class Ledger:
     @property
     def dropped(self) -> FolderTable:
         """Payments that were left out, with the reason: ``dropped_late`` or ``no_time``."""
-        return FolderTable(f"{self.path}/dropped", DROPPED_PAYMENTS)
+        return FolderTable(f"{self.path}/dropped", schemas.extended(self.payments, reason=schemas.TEXT))
 
     def balance(self, spark: SparkSession) -> DataFrame:
         """Count each bank's payments by where they went."""

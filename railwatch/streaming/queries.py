@@ -110,7 +110,7 @@ def start_fan_out(stream: DataFrame, outputs: Mapping[str, Callable[[Batch], Non
 
     def deliver(batch: Batch) -> None:
         receipts = Folder(batch.spark, run.checkpoint) / "receipts"
-        signed = dict(receipt.split("=") for receipt in receipts.names())
+        signed = dict(receipt.split("=") for receipt in receipts.find())
         for name, write in outputs.items():
             if signed.get(name) == batch.load:
                 continue

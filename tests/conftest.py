@@ -1,10 +1,12 @@
 """One Spark session for all tests, and the data folders they run on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from railwatch.plans.catalog import all_jobs
 from railwatch.session import local_session
 from tests.made_up import awkward_tables, write_tables
 
@@ -19,7 +21,8 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
         },
@@ -48,3 +51,28 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def started_jobs(request, spark, empty_dir):
+    """Start the jobs of a module's selected tests, several at a time, since one small job leaves most cores idle."""
+    jobs = all_jobs()
+
+    def run(name, data_dir):
+        result = jobs[name](spark.newSession(), data_dir)
+        result.collect()
+        return result
+
+    # A process's first stream sets up the calls from the JVM into Python, which two threads must not do at once.
+    run("payment_stream_job", empty_dir)
+    tests = [test for test in request.session.items if test.module is request.module and "result" in test.fixturenames]
+    cases = dict.fromkeys((test.callspec.params["name"], test.callspec.params["folder"]) for test in tests)
+    pool = ThreadPoolExecutor(4)
+    yield {(name, folder): pool.submit(run, name, request.getfixturevalue(folder)) for name, folder in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(started_jobs, name, folder):
+    """The result of the job ``name`` over the data of the fixture ``folder``; both are parameters of the test."""
+    return started_jobs[name, folder].result()

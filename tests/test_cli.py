@@ -4,14 +4,31 @@ import json
 
 import pytest
 
+from railwatch import schemas
 from railwatch.cli import main, topic_at
 from railwatch.plans.catalog import all_jobs
+from railwatch.sources.tables import FolderTable
 from railwatch.sources.topics import FolderTopic, KafkaTopic
+from railwatch.streaming.upserts import alert_inbox_table
+from tests.compare import assert_rows
+from tests.made_up import at, frame, payment, payment_message
+
+# A resent failure, a wait that nothing answers, and a much later failure that closes their windows.
+TRAFFIC = [
+    payment(1, "FAILED", payment_id="resent"),
+    payment(1, "FAILED", payment_id="resent"),
+    payment(2, "PENDING", payment_id="waiting"),
+    payment(100, "FAILED", payment_id="later"),
+]
+
+
+def options(folder, *names):
+    return [f"--{name}={folder}/{name}" for name in names]
 
 
 def test_generate_run_publish_stream_and_check(spark, tmp_path, capsys):
-    payments, topic, metrics = (f"--{name}={tmp_path}/{name}" for name in ("payments", "topic", "metrics"))
-    job = [topic, metrics, f"--alerts={tmp_path}/alerts", f"--checkpoint={tmp_path}/checkpoint"]
+    payments, topic, metrics = options(tmp_path, "payments", "topic", "metrics")
+    job = [topic, metrics, *options(tmp_path, "alerts", "checkpoint")]
 
     main(["generate", f"--output={tmp_path}/payments", "--rows=6000", "--start=2025-03-10", "--banks", "A", "B"])
     main(["run", payments, *job])
@@ -26,6 +43,42 @@ def test_generate_run_publish_stream_and_check(spark, tmp_path, capsys):
     assert sum(row.input_rows for row in spark.read.parquet(f"{tmp_path}/health").collect()) == 1
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "columns", "expected"),
+    [
+        ("landing", "payments", ["status"], [(row["status"],) for row in TRAFFIC]),
+        ("late_accounting", "closed", ["window_end", "payment_count"], [(at(10), 3)]),
+        ("deduplicated_metrics", "", ["window_end", "failed_count"], [(at(10), 1)]),
+        ("sliding_failure_rate", "", ["window_end"], [(at(seconds),) for seconds in range(10, 61, 10)]),
+        ("running_totals", "", ["payment_count", "last_event_time"], [(4, at(100))]),
+        ("alert_transitions", "", ["window_end", "transition"], [(at(10), "raised")]),
+        ("failure_bursts", "", ["first_failure", "failed_count"], [(at(1), 2)]),
+        ("pending_timeouts", "", ["payment_id", "deadline"], [("waiting", at(62))]),
+    ],
+)
+def test_further_streams_run_from_a_payment_topic(spark, tmp_path, name, table, columns, expected):
+    FolderTopic(f"{tmp_path}/topic").publish(frame(spark, map(payment_message, TRAFFIC), schemas.MESSAGES))
+    main(["watch", name, *options(tmp_path, "topic", "output", "checkpoint")])
+    assert_rows(spark.read.parquet(f"{tmp_path}/output/{table}").select(columns), expected)
+
+
+def test_the_inbox_runs_from_the_alert_topic_of_the_main_job(spark, tmp_path):
+    FolderTopic(f"{tmp_path}/topic").publish(frame(spark, map(payment_message, TRAFFIC), schemas.MESSAGES))
+    main(["stream", *options(tmp_path, "topic", "metrics", "alerts", "checkpoint")])
+    main(["watch", "alert_inbox", f"--topic={tmp_path}/alerts", *options(tmp_path / "inbox", "output", "checkpoint")])
+    inbox = alert_inbox_table(f"{tmp_path}/inbox/output").read(spark)
+    assert_rows(inbox.select("window_end", "deliveries"), [(at(10), 1)])
+
+
+def test_a_backfill_takes_whole_windows_of_its_period(spark, tmp_path):
+    payments = [payment(seconds) for seconds in (9.999, 10, 19, 20, 29.999, 30, None)]
+    FolderTable(f"{tmp_path}/payments", schemas.PAYMENTS).append(frame(spark, payments, schemas.PAYMENTS))
+    period = ["--since=2025-03-10T05:30:01+05:30", "--until=2025-03-10T00:00:21"]
+    main(["backfill", *period, *options(tmp_path, "payments", "metrics")])
+    stored = FolderTable(f"{tmp_path}/metrics", schemas.METRICS).read(spark)
+    assert_rows(stored.select("window_start", "success_count"), [(at(10), 2), (at(20), 2)])
+
+
 def test_ready_made_jobs_are_listed_and_run_by_name(spark, awkward_dir, tmp_path, capsys):
     main(["jobs"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())
@@ -35,9 +88,9 @@ def test_ready_made_jobs_are_listed_and_run_by_name(spark, awkward_dir, tmp_path
 
 def test_locations_name_a_folder_or_a_kafka_topic():
     # The brokers are made up.
-    options = {"kafka": {"minPartitions": "64"}}
+    connections = {"kafka": {"minPartitions": "64"}, "folder": {"maxBytesPerTrigger": "1g"}}
     servers = "a.invalid:9092,b.invalid:9092"
-    assert topic_at(f"kafka://{servers}/raw", options) == KafkaTopic(servers, "raw", options["kafka"])
-    assert topic_at("hdfs:///topics/raw", options) == FolderTopic("hdfs:///topics/raw")
+    assert topic_at(f"kafka://{servers}/raw", connections) == KafkaTopic(servers, "raw", connections["kafka"])
+    assert topic_at("hdfs:///topics/raw", connections) == FolderTopic("hdfs:///topics/raw", connections["folder"])
     with pytest.raises(ValueError):
         topic_at("kafka://a.invalid:1", {})

@@ -40,20 +40,18 @@ def test_jobs_without_sql_are_the_ones_tested_by_their_properties():
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_awkward_data(spark, awkward_dir, name):
-    assert assert_matches_sql(JOBS[name](spark, awkward_dir), STATED[name], awkward_dir) > 0
+@pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir"])
+def test_results_are_as_stated(request, result, name, folder):
+    assert assert_matches_sql(result, STATED[name], request.getfixturevalue(folder)) > 0
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_sample_data(spark, sample_dir, name):
-    assert assert_matches_sql(JOBS[name](spark, sample_dir), STATED[name], sample_dir) > 0
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), STATED[name], empty_dir)
+@pytest.mark.parametrize("folder", ["empty_dir"])
+def test_results_for_empty_tables_are_as_stated(result, name, empty_dir):
+    assert_matches_sql(result, STATED[name], empty_dir)
 
 
 @pytest.mark.parametrize("name", [name for name in OPEN_ENDED if name != "stream_progress_monitor"])
-def test_open_ended_jobs_give_nothing_for_empty_tables(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("folder", ["empty_dir"])
+def test_open_ended_jobs_give_nothing_for_empty_tables(result):
+    assert result.collect() == []

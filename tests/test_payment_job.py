@@ -9,8 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from railwatch import schemas
-from railwatch.plans.main_job import folder_outputs, stream_failure_alerts, stream_progress_monitor
-from railwatch.plans.main_job_sql import STREAM_FAILURE_REPORT_SQL
+from railwatch.plans.main_job import folder_outputs, payment_stream_job, stream_failure_alerts, stream_progress_monitor
+from railwatch.plans.main_job_sql import PAYMENT_STREAM_JOB_SQL, STREAM_FAILURE_REPORT_SQL
 from railwatch.sources.data_folder import DataFolder
 from railwatch.sources.tables import FolderTable, JdbcTable
 from railwatch.sources.topics import FolderTopic
@@ -203,6 +203,13 @@ def test_alert_messages_are_the_report_rows_above_five_percent(spark, request, f
         assert json.loads(text) == {"bank_code": bank, "window_end": str(end), "failure_rate": rate}
 
 
+def test_the_ready_made_job_resumes_in_a_folder_of_the_callers_choice(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        stored = payment_stream_job(spark, awkward_dir, folder=str(tmp_path))
+        assert_matches_sql(stored, PAYMENT_STREAM_JOB_SQL, awkward_dir)
+    assert len(list(tmp_path.glob("metrics/load=*"))) == 1
+
+
 def test_the_monitor_follows_the_backlog_down_to_zero(spark, awkward_dir):
     health = stream_progress_monitor(spark, awkward_dir).orderBy("batch_id").collect()
     unread = DataFolder(spark, awkward_dir).payment_messages().count()

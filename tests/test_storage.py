@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from railwatch import schemas
 from railwatch.functions.timestamps import month_of
 from railwatch.operators import payment_states, volumes
-from railwatch.plans import quality, upkeep
+from railwatch.plans import core, quality, upkeep
+from railwatch.plans.core_sql import METRICS_TABLE_APPEND_SQL
 from railwatch.sources.data_folder import DataFolder
 from railwatch.sources.exports import CsvExport
-from railwatch.sources.folders import materialize, working_folder
+from railwatch.sources.folders import Folder, materialize, working_folder
 from railwatch.sources.tables import FolderTable, JdbcTable
 from railwatch.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
 from railwatch.sources.versioned import VersionedTable
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 from tests.made_up import at, frame, payment, payment_message, window
 
 ODD_WINDOWS = [
@@ -52,6 +53,11 @@ def test_a_table_is_created_once_and_then_only_grows(spark, metrics_table):
     assert_rows(metrics_table.read(spark), rows.collect() * 2)
 
 
+def test_new_windows_are_appended_to_the_stored_ones_in_any_kind_of_table(spark, data_root, metrics_table):
+    data_dir = str(data_root / "sf0.001")
+    assert_matches_sql(core.metrics_table_append(spark, data_dir, metrics_table), METRICS_TABLE_APPEND_SQL, data_dir)
+
+
 def test_rows_that_lack_a_column_are_refused(spark, metrics_table):
     with pytest.raises(AnalysisException, match="total_amount"):
         metrics_table.append(frame(spark, ODD_WINDOWS, schemas.METRICS).drop("total_amount"))
@@ -67,6 +73,21 @@ def test_a_failed_load_is_invisible_and_a_repeated_one_is_stored_once(spark, tmp
     assert table.read(spark).count() == spark.read.parquet(table.path).count() == len(ODD_WINDOWS)
 
 
+def test_folders_are_found_by_pattern(spark, tmp_path):
+    for name in ("b=2/day=ö 1", "b=1/day=2", "b=1/other", "c"):
+        (tmp_path / name).mkdir(parents=True)
+    folder = Folder(spark, str(tmp_path))
+    assert folder.find() == ["b=1", "b=2", "c"]
+    assert folder.find("b=*/day=*") == ["b=1/day=2", "b=2/day=ö 1"]
+    assert folder.find("absent") == (folder / "absent").find() == []
+
+
+def test_a_versioned_table_knows_a_load_only_by_its_whole_name(spark, tmp_path):
+    table = VersionedTable(str(tmp_path), schemas.METRICS)
+    table.replace(frame(spark, ODD_WINDOWS, schemas.METRICS), "day_1")
+    assert [table.holds(spark, load) for load in ("day_1", "day", "1", "day_10")] == [True, False, False, False]
+
+
 def test_a_load_name_cannot_leave_the_table(spark, tmp_path):
     with pytest.raises(ValueError, match="load name"):
         FolderTable(str(tmp_path), schemas.METRICS).append(frame(spark, [], schemas.METRICS), "x/../../y")
@@ -115,7 +136,17 @@ def test_exporting_again_replaces_only_the_exported_dates(spark, tmp_path):
     export.write(frame(spark, [{"event_date": second, "bank_name": name} for name in names], export.schema))
     assert_rows(export.read(spark), [(first, "old", None), *((second, name, None) for name in names)])
     (file,) = tmp_path.glob("event_date=2025-03-10/*.csv")
-    assert file.read_text().splitlines() == ["bank_name,bank_code", "old,"]
+    (replaced,) = tmp_path.glob("_replaced/*/event_date=2025-03-11/*.csv")
+    assert file.read_text().splitlines() == replaced.read_text().splitlines() == ["bank_name,bank_code", "old,"]
+
+
+def test_a_failed_export_leaves_the_earlier_one_in_place(spark, tmp_path):
+    export = CsvExport(str(tmp_path), volumes.DAILY_REPORT, "event_date")
+    lines = frame(spark, [{"event_date": date(2025, 3, 10), "payment_count": 1}], export.schema)
+    export.write(lines)
+    with pytest.raises(PySparkException, match="made-up failure"):
+        export.write(lines.withColumn("bank_name", F.raise_error("made-up failure").cast("string")))
+    assert_rows(export.read(spark), lines.collect())
 
 
 def test_an_export_that_could_lose_null_rows_is_refused():

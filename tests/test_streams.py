@@ -10,6 +10,7 @@ from railwatch import schemas
 from railwatch.plans import streams, streams_sql
 from railwatch.sources.data_folder import DataFolder
 from railwatch.sources.tables import FolderTable
+from railwatch.sources.topics import FolderTopic
 from railwatch.sources.versioned import VersionedTable
 from railwatch.streaming import upserts, windows
 from railwatch.streaming.accounting import Ledger, start_accounting
@@ -188,3 +189,13 @@ def test_landing_partitions_by_date_and_quarantines_the_rest_unchanged(spark, tm
 def test_where_the_job_stops_makes_no_difference(spark, awkward_dir, name):
     result = getattr(streams, name)(spark, awkward_dir, stops=[at(-86_400 * 30), at(3), at(86_405)])
     assert_matches_sql(result, getattr(streams_sql, f"{name.upper()}_SQL"), awkward_dir)
+
+
+def test_a_backlog_lands_whole_when_it_is_taken_in_portions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "_BATCH_BYTES_PER_CORE", 1)
+    monkeypatch.setattr(streams, "working_folder", lambda spark, purpose: f"{tmp_path}/{purpose}")
+    topic = FolderTopic(f"{tmp_path}/data/payment_messages.parquet")
+    for seconds in (1, 2, 3):
+        topic.publish(frame(spark, [payment_message(payment(seconds))], schemas.MESSAGES).coalesce(1))
+    assert_rows(streams.stream_land_payments(spark, f"{tmp_path}/data", stops=[]), [(MIDNIGHT.date(), "A", 3, 300.0)])
+    assert len(list(tmp_path.glob("landing/payments/load=*"))) == 3
