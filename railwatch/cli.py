@@ -14,9 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 from railwatch import schemas
 from railwatch.defaults import ALERT_THRESHOLD, DELAY, WINDOW
 from railwatch.operators.messages import encode_payments
-from railwatch.operators.metrics import in_period, window_metrics
+from railwatch.operators.metrics import in_period, register_metrics_view, window_metrics
 from railwatch.plans.catalog import all_jobs
 from railwatch.session import cluster_session, local_session
+from railwatch.sources.data_folder import DataFolder
 from railwatch.sources.synthetic import generate_payments
 from railwatch.sources.tables import FolderTable, JdbcTable, Table
 from railwatch.sources.topics import FolderTopic, KafkaTopic, Topic
@@ -94,8 +95,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     job = command(_job)
     job.add_argument("name", choices=all_jobs(), metavar="NAME")
-    job.add_argument("--data", required=True, metavar="FOLDER", help="folder with one <table>.parquet per table")
-    job.add_argument("--output", metavar="FOLDER", help="write the result to this new folder rather than show its top")
+    _add_query_options(job)
+
+    sql = command(_sql)
+    sql.add_argument("query", metavar="SELECT")
+    _add_query_options(sql)
 
     command(_jobs)
     return parser
@@ -111,6 +115,11 @@ def _utc_time(text: str) -> datetime:
     return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
 
 
+def _add_query_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--data", required=True, metavar="FOLDER", help="folder with one <table>.parquet per table")
+    parser.add_argument("--output", metavar="FOLDER", help="write the result to this new folder, not show its top")
+
+
 def _add_live_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep running, looking for input this often")
     parser.add_argument("--health", metavar="FOLDER", help="record the job's progress in this table")
@@ -173,6 +182,13 @@ def _follow(spark: SparkSession, query: StreamingQuery, args: argparse.Namespace
         query.awaitTermination()
 
 
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
 def _stream(args: argparse.Namespace) -> None:
     """Stream raw payments into metrics, a failure report and alerts."""
     spark, source = _session(args), topic_at(args.topic, args.connections)
@@ -220,11 +236,16 @@ def _generate(args: argparse.Namespace) -> None:
 
 def _job(args: argparse.Namespace) -> None:
     """Run one of the ready-made jobs over a data folder."""
-    result = all_jobs()[args.name](_session(args), args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    _deliver(all_jobs()[args.name](_session(args), args.data), args)
+
+
+def _sql(args: argparse.Namespace) -> None:
+    """Query a data folder's tables and the views payment_aggregates, failure_report and failure_alerts."""
+    spark = _session(args)
+    DataFolder(spark, args.data).register_views()
+    if spark.catalog.tableExists("payments"):
+        register_metrics_view(spark.table("payments"))
+    _deliver(spark.sql(args.query), args)
 
 
 def _jobs(args: argparse.Namespace) -> None:

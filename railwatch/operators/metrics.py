@@ -11,6 +11,8 @@ from railwatch.functions.outcomes import failure_rate, is_alerting, payment_tota
 from railwatch.functions.timestamps import EPOCH, duration, time_literal
 
 METRICS_VIEW = "payment_aggregates"
+REPORT_VIEW = "failure_report"
+ALERTS_VIEW = "failure_alerts"
 
 
 def timed(payments: DataFrame) -> DataFrame:
@@ -55,9 +57,15 @@ def failure_alerts(metrics: DataFrame, threshold: float = ALERT_THRESHOLD) -> Da
 
 
 def register_metrics_view(payments: DataFrame, size: timedelta = WINDOW) -> DataFrame:
-    """Let SQL users query the window metrics as ``payment_aggregates``, and return that view."""
+    """Let SQL users query the window metrics as ``payment_aggregates``, and return that view.
+
+    The views ``failure_report`` and ``failure_alerts`` are derived from it.
+    """
     window_metrics(payments, size).createOrReplaceTempView(METRICS_VIEW)
-    return payments.sparkSession.table(METRICS_VIEW)
+    view = payments.sparkSession.table(METRICS_VIEW)
+    failure_report(view).createOrReplaceTempView(REPORT_VIEW)
+    failure_alerts(view).createOrReplaceTempView(ALERTS_VIEW)
+    return view
 
 
 def reader_summary(metrics: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:

@@ -5,11 +5,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# On a local disk this manager commits by a plain rename; the default one starts a process per file.
-_LOCAL_CHECKPOINT_MANAGER = (
-    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-)
-
 
 def cluster_session() -> SparkSession:
     """Return the session that ``spark-submit`` configured."""
@@ -21,7 +16,6 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     options = {
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.session.timeZone": "UTC",
-        "spark.sql.streaming.checkpointFileManagerClass": _LOCAL_CHECKPOINT_MANAGER,
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         **(settings or {}),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from railwatch import schemas
+from railwatch.sources.folders import Folder
 from railwatch.sources.tables import FolderTable
 from railwatch.sources.topics import FolderTopic
 
@@ -49,6 +50,20 @@ class DataFolder:
         """The register of known banks, one row per code."""
         return self._table("banks", schemas.BANKS).read(self.spark)
 
+    def register_views(self) -> None:
+        """Let SQL users query the tables that the folder holds, under their names."""
+        readers = {
+            "payments": self.payments,
+            "payment_messages": self.payment_messages,
+            "alert_messages": self.alert_messages,
+            "payment_metrics": self.stored_metrics,
+            "bank_outages": self.outages,
+            "banks": self.banks,
+        }
+        for name, read in readers.items():
+            if Folder(self.spark, self._path(name)).exists():
+                read().createOrReplaceTempView(name)
+
     def _path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 

@@ -1,7 +1,7 @@
 """Folders on the cluster's shared file system: working space and all-or-nothing writes.
 
-Nothing here deletes. A write becomes visible by one rename, so the file system must rename
-folders atomically, which streaming checkpoints require anyway.
+A write becomes visible by one rename, so the file system must rename folders atomically, which
+streaming checkpoints require anyway.
 """
 
 import posixpath
@@ -26,6 +26,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def is_on_disk(self) -> bool:
+        """Tell whether the path is on a disk or mount of the machine, as opposed to a store such as HDFS."""
+        return self._files.getUri().getScheme() == "file"
+
     def exists(self) -> bool:
         """Tell whether anything is stored under the path."""
         return self._files.exists(self._hadoop_path)
@@ -52,6 +56,14 @@ class Folder:
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
 
+class WrittenFolder(Folder):
+    """A folder that :func:`write_once` made in this run. No other kind can be removed."""
+
+    def remove(self) -> None:
+        """Delete the folder with its files."""
+        self._files.delete(self._hadoop_path, True)
+
+
 def working_folder(spark: SparkSession, purpose: str) -> str:
     """Return a fresh path inside the shared folder that ``spark.checkpoint.dir`` names.
 
@@ -78,16 +90,17 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def write_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``rows`` as a new Parquet folder, or do nothing if that folder exists.
+def write_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> WrittenFolder | None:
+    """Write ``rows`` as a new Parquet folder and return it, or do nothing if that folder exists.
 
     Readers see all of the rows or none. An interrupted attempt leaves only a ``_staging`` folder,
     which Spark's readers skip.
     """
     target = Folder(rows.sparkSession, path)
     if target.exists():
-        return
+        return None
     staging_name = f"_staging-{uuid.uuid4().hex}"
     staging = Folder(rows.sparkSession, posixpath.join(posixpath.dirname(target.path), staging_name))
     rows.write.partitionBy(*partition_by).parquet(staging.path)
     staging.rename(target)
+    return WrittenFolder(rows.sparkSession, target.path)

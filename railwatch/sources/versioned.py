@@ -1,19 +1,23 @@
 """Parquet tables whose rows can be replaced, for upserts and for state between batches."""
 
 import posixpath
+from collections import deque
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from railwatch.sources.folders import Folder, write_once
+from railwatch.sources.folders import Folder, WrittenFolder, write_once
 from railwatch.sources.tables import checked_load_name, conform, empty_frame
 
 _VERSION = "version="
 _DIGITS = 10
 
+# Enough history for a slow reader to finish while a stream replaces the table every few seconds.
+RECENT_VERSIONS = 100
+
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -23,11 +27,20 @@ class VersionedTable:
     each partition from the newest version that has it. Stored files are never touched, so an
     interrupted change loses nothing, and a load that is already stored is not applied again.
     One job at a time may write a table.
+
+    A table without partitions can set ``keep``. Of the versions written through this object only that
+    many stay, and the loads of older ones are forgotten. Versions from earlier runs are never removed.
     """
 
     path: str
     schema: StructType
     partition: str | None = None
+    keep: int | None = None
+    _written: deque[WrittenFolder] = field(default_factory=deque, init=False, repr=False, compare=False)
+
+    def __post_init__(self) -> None:
+        if self.keep is not None and (self.keep < 1 or self.partition is not None):
+            raise ValueError("keep must be at least 1, and needs a table whose newest version holds all its rows")
 
     def holds(self, spark: SparkSession, load: str) -> bool:
         """Tell whether the named load has been applied."""
@@ -55,13 +68,17 @@ class VersionedTable:
         spark, load = rows.sparkSession, checked_load_name(load)
         if self.holds(spark, load):
             return
-        target = f"{self.path}/{_VERSION}{len(self._versions(spark)):0{_DIGITS}d}_{load}"
+        target = f"{self.path}/{_VERSION}{self._next_number(spark):0{_DIGITS}d}_{load}"
         rows = conform(rows, self.schema)
         if self.partition is None:
-            write_once(rows, target)
+            written = write_once(rows, target)
         else:
             # Rebalancing gathers small partitions into few files and splits large ones over tasks.
-            write_once(rows.hint("rebalance", self.partition), target, [self.partition])
+            written = write_once(rows.hint("rebalance", self.partition), target, [self.partition])
+        if written is not None and self.keep is not None:
+            self._written.append(written)
+            if len(self._written) > self.keep:
+                self._written.popleft().remove()
 
     def merge(
         self,
@@ -88,3 +105,7 @@ class VersionedTable:
 
     def _versions(self, spark: SparkSession) -> list[str]:
         return Folder(spark, self.path).find(f"{_VERSION}*")
+
+    def _next_number(self, spark: SparkSession) -> int:
+        versions = self._versions(spark)
+        return int(versions[-1].removeprefix(_VERSION)[:_DIGITS]) + 1 if versions else 0

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from railwatch import schemas
 from railwatch.operators.messages import decode_payments
 from railwatch.sources.tables import FolderTable
-from railwatch.sources.versioned import VersionedTable
+from railwatch.sources.versioned import RECENT_VERSIONS, VersionedTable
 from railwatch.streaming import upserts, windows
 from railwatch.streaming.accounting import Ledger, start_accounting
 from railwatch.streaming.queries import Run, start_appending
@@ -41,7 +41,8 @@ def sliding_failure_rate(messages: DataFrame, folder: str, run: Run) -> Streamin
 
 def running_totals(messages: DataFrame, folder: str, run: Run) -> StreamingQuery:
     """All-time totals per bank and payment type, as a versioned table."""
-    return upserts.start_running_totals(decode_payments(messages), VersionedTable(folder, upserts.RUNNING_TOTALS), run)
+    table = VersionedTable(folder, upserts.RUNNING_TOTALS, keep=RECENT_VERSIONS)
+    return upserts.start_running_totals(decode_payments(messages), table, run)
 
 
 def alert_transitions(messages: DataFrame, folder: str, run: Run) -> StreamingQuery:

@@ -13,11 +13,14 @@ from railwatch.functions.timestamps import MILLISECOND
 from railwatch.session import session_settings
 from railwatch.sources.folders import Folder
 from railwatch.sources.tables import Table
-from railwatch.sources.versioned import VersionedTable
+from railwatch.sources.versioned import RECENT_VERSIONS, VersionedTable
 
 # A small batch is handled by few tasks, so that it does not leave one tiny file per state partition.
 _ROWS_PER_TASK = 100_000
 
+# On a disk this manager commits by a plain rename; the default one starts several processes per file.
+_DISK_CHECKPOINT_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -87,17 +90,21 @@ def start_batches(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{run.every // MILLISECOND} milliseconds")
-    with session_settings(stream.sparkSession, run.with_defaults(_base_settings(stream.sparkSession)).settings):
+    settings = run.with_defaults(_base_settings(stream.sparkSession, run.checkpoint)).settings
+    with session_settings(stream.sparkSession, settings):
         return writer.foreachBatch(process).start()
 
 
-def _base_settings(spark: SparkSession) -> dict[str, str]:
-    # The last windows of a backlog close in a batch without input, so such batches must run.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
+def _base_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    preferred = {}
     # Every batch commits every state partition, and Spark's default of 200 is far too many for one machine.
-    if spark.sparkContext.master.startswith("local") and not spark.conf.get("spark.sql.shuffle.partitions", None):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return settings
+    if spark.sparkContext.master.startswith("local"):
+        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    if Folder(spark, checkpoint).is_on_disk():
+        preferred["spark.sql.streaming.checkpointFileManagerClass"] = _DISK_CHECKPOINT_MANAGER
+    unset = {name: value for name, value in preferred.items() if not spark.conf.get(name, None)}
+    # The last windows of a backlog close in a batch without input, so such batches must run.
+    return {**unset, "spark.sql.streaming.noDataMicroBatches.enabled": "true"}
 
 
 def start_fan_out(stream: DataFrame, outputs: Mapping[str, Callable[[Batch], None]], run: Run) -> StreamingQuery:
@@ -131,8 +138,10 @@ def start_with_memory(
 
     ``step`` gets the batch and the rows carried so far, writes its outputs under the batch's load
     name, and returns the rows to carry on. Those are saved last, so a batch that is repeated after
-    a failure either starts from the same rows again or is known to be complete.
+    a failure either starts from the same rows again or is known to be complete. Only the recent
+    versions of the table are kept.
     """
+    memory = replace(memory, keep=memory.keep or RECENT_VERSIONS)
 
     def advance(batch: Batch) -> None:
         if not memory.holds(batch.spark, batch.load):

@@ -86,6 +86,15 @@ def test_ready_made_jobs_are_listed_and_run_by_name(spark, awkward_dir, tmp_path
     assert spark.read.parquet(f"{tmp_path}/result").count() == 9
 
 
+def test_sql_sees_the_tables_that_are_there_and_the_views_over_them(spark, tmp_path):
+    payments = frame(spark, [*TRAFFIC, payment(200)], schemas.PAYMENTS)
+    FolderTable(f"{tmp_path}/data/payments.parquet", schemas.PAYMENTS).append(payments)
+    names = ("payments", "payment_aggregates", "failure_report", "failure_alerts")
+    counts = ", ".join(f"(SELECT count(*) FROM {name}) AS {name}" for name in names)
+    main(["sql", f"SELECT {counts}", *options(tmp_path, "data", "output")])
+    assert_rows(spark.read.parquet(f"{tmp_path}/output"), [(5, 3, 3, 2)])
+
+
 def test_locations_name_a_folder_or_a_kafka_topic():
     # The brokers are made up.
     connections = {"kafka": {"minPartitions": "64"}, "folder": {"maxBytesPerTrigger": "1g"}}

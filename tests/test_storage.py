@@ -88,6 +88,25 @@ def test_a_versioned_table_knows_a_load_only_by_its_whole_name(spark, tmp_path):
     assert [table.holds(spark, load) for load in ("day_1", "day", "1", "day_10")] == [True, False, False, False]
 
 
+def test_a_run_removes_only_old_versions_that_it_wrote_itself(spark, tmp_path):
+    def store(table, number):
+        table.replace(frame(spark, [window(at(0), number, 0)], schemas.METRICS), f"load{number}")
+
+    earlier_run, this_run = (VersionedTable(str(tmp_path), schemas.METRICS, keep=2) for _ in range(2))
+    store(earlier_run, 0)
+    for number in (0, 1, 2, 3, 4, 4):
+        store(this_run, number)
+    kept = [f"version={number:010d}_load{number}" for number in (0, 3, 4)]
+    assert sorted(path.name for path in tmp_path.iterdir()) == kept
+    assert this_run.read(spark).first().success_count == 4
+
+
+@pytest.mark.parametrize("settings", [{"keep": 0}, {"keep": 5, "partition": "bank_code"}])
+def test_versions_that_could_hold_current_rows_are_never_removed(settings):
+    with pytest.raises(ValueError, match="keep"):
+        VersionedTable("unused", schemas.METRICS, **settings)
+
+
 def test_a_load_name_cannot_leave_the_table(spark, tmp_path):
     with pytest.raises(ValueError, match="load name"):
         FolderTable(str(tmp_path), schemas.METRICS).append(frame(spark, [], schemas.METRICS), "x/../../y")

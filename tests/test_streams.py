@@ -12,10 +12,10 @@ from railwatch.sources.data_folder import DataFolder
 from railwatch.sources.tables import FolderTable
 from railwatch.sources.topics import FolderTopic
 from railwatch.sources.versioned import VersionedTable
-from railwatch.streaming import upserts, windows
+from railwatch.streaming import queries, upserts, windows
 from railwatch.streaming.accounting import Ledger, start_accounting
 from railwatch.streaming.queries import Run
-from railwatch.streaming.replay import deliveries
+from railwatch.streaming.replay import deliveries, replay_live
 from railwatch.streaming.timeouts import TIMEOUTS, start_pending_timeouts
 from railwatch.streaming.transitions import TRANSITIONS, start_alert_transitions
 from tests.compare import assert_matches_sql, assert_rows
@@ -140,6 +140,15 @@ def test_alert_state_survives_restarts_and_crashes(spark, tmp_path, crash_once):
     assert_rows(table.read(spark), changes)
 
 
+def test_a_running_job_keeps_only_the_recent_versions_of_what_it_carries(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "RECENT_VERSIONS", 1)
+    inbox, ledger = FolderTable(f"{tmp_path}/inbox", schemas.PAYMENTS), Ledger(f"{tmp_path}/ledger")
+    query = start_accounting(inbox.stream(spark), ledger, Run(f"{tmp_path}/checkpoint", every=timedelta(0)))
+    replay_live([frame(spark, [payment(seconds)], inbox.schema) for seconds in (1, 15, 2)], inbox.append, query)
+    assert_rows(ledger.balance(spark), [("A", 1, 1, 1, 0)])
+    assert len(list(tmp_path.glob("ledger/open/version=*"))) == 1
+
+
 def test_the_ledger_balances_after_a_crash_and_keeps_dropped_payments(spark, tmp_path, crash_once):
     ledger = Ledger(f"{tmp_path}/ledger")
     feed = Feed(spark, tmp_path, lambda rows, run: start_accounting(rows, ledger, run))
