@@ -15,6 +15,9 @@ from railwatch.functions.timestamps import parse_iso_time, parse_plain_time
 PAYMENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 ALERT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# Why a message is no payment. The first reason that applies is given.
+REASONS = ("empty", "not_json_object", "no_event_time", "bad_event_time")
+
 
 def as_written(schema: StructType) -> StructType:
     """Return the schema of a message's JSON object, in which times are text."""
@@ -36,12 +39,13 @@ def parse_payments(messages: DataFrame) -> DataFrame:
     parsed = messages.withColumn("body", evaluated_once(body)).withColumn(
         "event_time", evaluated_once(parse_iso_time(F.col("body.event_time")))
     )
-    reason = (
-        F.when(F.coalesce(F.length("msg_value"), F.lit(0)) == 0, "empty")
-        .when(F.col("body").isNull(), "not_json_object")
-        .when(F.col("body.event_time").isNull(), "no_event_time")
-        .when(F.col("event_time").isNull(), "bad_event_time")
+    faults = (
+        F.coalesce(F.length("msg_value"), F.lit(0)) == 0,
+        F.col("body").isNull(),
+        F.col("body.event_time").isNull(),
+        F.col("event_time").isNull(),
     )
+    reason = F.coalesce(*(F.when(fault, name) for fault, name in zip(faults, REASONS, strict=True)))
     fields = [f"body.{name}" for name in schemas.DECODED_PAYMENT.names if name != "event_time"]
     return parsed.select(*messages.columns, *fields, "event_time", reason.alias("reason"))
 

@@ -1,11 +1,13 @@
 """Checks on what the streaming job stored and sent."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railwatch import schemas
 from railwatch.defaults import ALERT_THRESHOLD, WINDOW
-from railwatch.functions.timestamps import floor_time, is_aligned, time_literal
+from railwatch.functions.timestamps import MILLISECOND, day_of, floor_time, is_aligned, millis_between, time_literal
 from railwatch.operators.history import compact_metrics, has_valid_counts, kept_windows, usable_rows
 from railwatch.operators.joins import join_null_safe, with_listed_flag
 from railwatch.operators.messages import decode_alerts
@@ -100,6 +102,23 @@ def delivery_audit(metrics: DataFrame, alert_messages: DataFrame, threshold: flo
     return windows.agg(deliveries.alias("deliveries"), verdict.alias("verdict"))
 
 
+def delivery_latency(alert_messages: DataFrame, target: timedelta = timedelta(seconds=15)) -> DataFrame:
+    """Summarise per day the milliseconds from a window's end to its first alert. Resent alerts count once.
+
+    ``timely_count`` counts the alerts that came within ``target``. ``early_count`` counts those that
+    came before their window had ended, which shows that a sender's clock runs ahead.
+    """
+    first = decode_alerts(alert_messages).groupBy("bank_code", "window_end").agg(F.min("appended_at").alias("sent_at"))
+    lag = millis_between("window_end", "sent_at")
+    return first.groupBy(day_of("window_end").alias("window_date")).agg(
+        F.count("*").alias("alert_count"),
+        F.count_if(lag < 0).alias("early_count"),
+        F.count_if(lag.between(0, target // MILLISECOND)).alias("timely_count"),
+        F.avg(lag).alias("mean_ms"),
+        F.max(lag).alias("max_ms"),
+    )
+
+
 def lost_alerts(metrics: DataFrame, alert_messages: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Return the alerts that the stored metrics call for and that no message carries."""
     keys = ["bank_code", "window_end"]

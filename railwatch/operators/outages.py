@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railwatch.defaults import WINDOW
 from railwatch.functions.outcomes import rated_count
 from railwatch.functions.timestamps import MICROSECOND, SECOND, day_of, floor_time, millis_between, time_slot
 from railwatch.operators.history import kept_windows
+from railwatch.operators.joins import only_listed
 from railwatch.operators.messages import decode_alerts
 from railwatch.operators.ordered import with_preceding
 from railwatch.operators.ranges import count_and_min_in_ranges
@@ -73,6 +74,33 @@ def rule_backtest(
     )
 
 
+def threshold_advice(metrics: DataFrame, outages: DataFrame, banks: DataFrame, one_in: int = 100) -> DataFrame:
+    """Find each listed bank's lowest threshold, in whole percent, at which few of its healthy windows alert.
+
+    Few means at most one in ``one_in``. ``false_alerts`` and ``caught_windows`` count the healthy and
+    the down windows that would have alerted. Banks without a healthy window that has a rate get no row.
+    Windows are first counted by the lowest threshold that silences them, which leaves 101 rows per bank.
+    """
+    rated = only_listed(kept_windows(metrics), banks).where(rated_count() > 0)
+    silenced_at = F.call_function("div", F.col("failed_count") * 100 + rated_count() - 1, rated_count())
+    levels = (
+        with_down_flag(rated, outages)
+        .groupBy("bank_code", silenced_at.cast("int").alias("threshold_pct"))
+        .agg(F.count_if(~F.col("down")).alias("healthy"), F.count_if("down").alias("down"))
+    )
+    bank = Window.partitionBy("bank_code")
+    this_and_higher = bank.orderBy(F.desc("threshold_pct"))
+    figures = {
+        "healthy_windows": F.sum("healthy").over(bank),
+        "false_alerts": F.sum("healthy").over(this_and_higher) - F.col("healthy"),
+        "down_windows": F.sum("down").over(bank),
+        "caught_windows": F.sum("down").over(this_and_higher) - F.col("down"),
+    }
+    is_quiet = (F.col("healthy_windows") > 0) & (F.col("false_alerts") * one_in <= F.col("healthy_windows"))
+    lowest = F.min(F.struct("threshold_pct", *figures)).alias("lowest")
+    return levels.withColumns(figures).where(is_quiet).groupBy("bank_code").agg(lowest).select("bank_code", "lowest.*")
+
+
 def outage_cost(metrics: DataFrame, outages: DataFrame) -> DataFrame:
     """Estimate per bank the payments that failed because of recorded outages.
 

@@ -8,7 +8,7 @@ from railwatch import schemas
 from railwatch.functions.json_values import json_type, parse_object
 from railwatch.functions.outcomes import sums
 from railwatch.functions.timestamps import day_of
-from railwatch.operators.messages import decode_payments
+from railwatch.operators.messages import REASONS, decode_payments, parse_payments
 from railwatch.operators.ordered import with_preceding
 
 # Offsets are gathered into 64-bit words, and words into blocks of 2**16.
@@ -27,6 +27,21 @@ def field_drift(messages: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_by_sender(messages: DataFrame) -> DataFrame:
+    """Count each sender's unreadable messages per day and reason, on the days that have any.
+
+    A broken value names no bank, so the ``sender`` is the message's key; it is null if that is not text.
+    """
+    sender = F.try_validate_utf8(F.col("msg_key").cast("string")).alias("sender")
+    days = parse_payments(messages).groupBy(day_of("appended_at").alias("appended_date"), sender)
+    counts = days.agg(
+        F.count("*").alias("message_count"),
+        *(F.count_if(F.col("reason") == reason).alias(reason) for reason in REASONS),
+        (F.count("reason") / F.count("*")).alias("unreadable_share"),
+    )
+    return counts.where(F.col("unreadable_share") > 0)
+
+
 def partition_health(messages: DataFrame) -> DataFrame:
     """Report each partition's load, its skipped offsets, and messages with no key or another bank's.
 

@@ -38,6 +38,12 @@ def alert_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return outages.rule_backtest(data.stored_metrics(), data.outages())
 
 
+def bank_threshold_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest each bank's own threshold: the lowest at which at most 1% of its healthy windows would alert."""
+    data = DataFolder(spark, data_dir)
+    return outages.threshold_advice(data.stored_metrics(), data.outages(), data.banks())
+
+
 def outage_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each recorded outage whether an alert reached the topic, and how long that took."""
     data = DataFolder(spark, data_dir)

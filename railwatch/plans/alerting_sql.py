@@ -107,6 +107,21 @@ SELECT *, true_alerts / nullif(alert_count, 0) AS alert_precision, true_alerts /
 FROM ({_RULE_COUNTS})
 """
 
+BANK_THRESHOLD_ADVICE_SQL = f"""
+WITH {_LABELLED_WINDOWS},
+tried AS (
+    SELECT bank_code, pct::INTEGER AS threshold_pct,
+           count(*) FILTER (NOT down) AS healthy_windows,
+           count(*) FILTER (NOT down AND 100 * failed_count > pct * rated) AS false_alerts,
+           count(*) FILTER (down) AS down_windows,
+           count(*) FILTER (down AND 100 * failed_count > pct * rated) AS caught_windows
+    FROM (SELECT *, unnest(range(101)) AS pct FROM labelled)
+    WHERE rated > 0 AND bank_code IN (SELECT bank_code FROM banks) GROUP BY ALL
+)
+SELECT * FROM tried WHERE healthy_windows > 0 AND 100 * false_alerts <= healthy_windows
+QUALIFY row_number() OVER (PARTITION BY bank_code ORDER BY threshold_pct) = 1
+"""
+
 OUTAGE_DETECTION_DELAY_SQL = f"""
 WITH {SENT_ALERTS}, {_VALID_OUTAGES}
 SELECT outage_id, outages.bank_code, count(DISTINCT window_end) AS alert_windows, min(appended_at) AS first_alert_at,

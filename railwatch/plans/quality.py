@@ -72,6 +72,11 @@ def message_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_quality.field_drift(DataFolder(spark, data_dir).payment_messages())
 
 
+def unreadable_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per day which senders' messages the main job skips, and why, so that the right bank is asked."""
+    return topic_quality.unreadable_by_sender(DataFolder(spark, data_dir).payment_messages())
+
+
 def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each partition of the payment topic for load, skipped offsets and wrong keys."""
     return topic_quality.partition_health(DataFolder(spark, data_dir).payment_messages())
@@ -99,3 +104,8 @@ def alert_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the alert topic against the stored metrics: which alerts were lost, repeated or unfounded."""
     data = DataFolder(spark, data_dir)
     return metrics_quality.delivery_audit(data.stored_metrics(), data.alert_messages())
+
+
+def alert_delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per day how long after its window's end each alert first reached the topic."""
+    return metrics_quality.delivery_latency(DataFolder(spark, data_dir).alert_messages())

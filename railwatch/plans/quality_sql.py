@@ -200,3 +200,25 @@ SELECT coalesce(due.bank_code, sent.bank_code) AS bank_code, coalesce(due.window
             ELSE 'repeated' END AS verdict
 FROM due FULL JOIN sent ON due.bank_code IS NOT DISTINCT FROM sent.bank_code AND due.window_end = sent.window_end
 """
+
+ALERT_DELIVERY_LATENCY_SQL = f"""
+WITH {SENT_ALERTS},
+lags AS (
+    SELECT window_end, floor((epoch_us(appended_at) - epoch_us(window_end)) / 1000)::BIGINT AS lag_ms
+    FROM sent_alerts QUALIFY row_number() OVER (PARTITION BY bank_code, window_end ORDER BY appended_at) = 1
+)
+SELECT window_end::DATE AS window_date, count(*) AS alert_count, count(*) FILTER (lag_ms < 0) AS early_count,
+       count(*) FILTER (lag_ms BETWEEN 0 AND 15000) AS timely_count, avg(lag_ms) AS mean_ms, max(lag_ms) AS max_ms
+FROM lags GROUP BY ALL
+"""
+
+UNREADABLE_BY_SENDER_SQL = f"""
+WITH {PARSED_MESSAGES}
+SELECT appended_at::DATE AS appended_date, try(decode(msg_key)) AS sender, count(*) AS message_count,
+       count(*) FILTER (msg_value IS NULL OR octet_length(msg_value) = 0) AS "empty",
+       count(*) FILTER (octet_length(msg_value) > 0 AND body IS NULL) AS not_json_object,
+       count(*) FILTER (body IS NOT NULL AND time_text IS NULL) AS no_event_time,
+       count(*) FILTER (time_text IS NOT NULL AND event_time IS NULL) AS bad_event_time,
+       count(*) FILTER (event_time IS NULL) / count(*) AS unreadable_share
+FROM parsed GROUP BY appended_date, sender HAVING unreadable_share > 0
+"""

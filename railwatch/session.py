@@ -14,6 +14,8 @@ def cluster_session() -> SparkSession:
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session for one machine, with one shuffle partition per core and no web page."""
     options = {
+        # Recording where in Python each column was built costs a tenth of a small job's time.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
