@@ -77,9 +77,14 @@ def time_slot(time: Column | str, size: timedelta) -> Column:
     return floor_div(epoch_micros(time), size // MICROSECOND)
 
 
+def slot_start(slot: Column, size: timedelta) -> Column:
+    """Return the start of the period that :func:`time_slot` gave this number."""
+    return from_epoch_micros(slot * (size // MICROSECOND))
+
+
 def floor_time(time: Column | str, size: timedelta) -> Column:
     """Return the start of the epoch-aligned period of length ``size`` that holds ``time``."""
-    return from_epoch_micros(time_slot(time, size) * (size // MICROSECOND))
+    return slot_start(time_slot(time, size), size)
 
 
 def is_aligned(time: Column | str, size: timedelta) -> Column:

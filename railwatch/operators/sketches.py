@@ -6,9 +6,8 @@ in one place would itself be a large job, so they are first merged within lanes,
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.group import GroupedData
 
 from railwatch.functions.outcomes import sums
 

@@ -8,14 +8,23 @@ overload the task that holds its state.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from railwatch import schemas
 from railwatch.defaults import ALERT_THRESHOLD, DELAY, WINDOW
 from railwatch.functions.outcomes import failure_rate, is_alerting, is_failure, outcome_counts, payment_totals, sums
-from railwatch.functions.timestamps import MINUTE, duration, from_instant, to_instant
+from railwatch.functions.timestamps import (
+    EPOCH,
+    MINUTE,
+    duration,
+    from_instant,
+    slot_start,
+    time_literal,
+    time_slot,
+    to_instant,
+)
 from railwatch.operators.joins import look_up
 from railwatch.operators.metrics import timed
 from railwatch.operators.payment_quality import COPY_KEY
@@ -42,20 +51,29 @@ BURSTS = schemas.columns(
 )
 
 
-def _watermarked(payments: DataFrame, delay: timedelta) -> DataFrame:
-    return timed(payments).withColumn("instant", to_instant("event_time")).withWatermark("instant", duration(delay))
+def _watermarked(payments: DataFrame, delay: timedelta, clock: Column | str = "event_time") -> DataFrame:
+    return timed(payments).withColumn("instant", to_instant(clock)).withWatermark("instant", duration(delay))
+
+
+def _by_window(payments: DataFrame, size: timedelta, delay: timedelta, *keys: str) -> GroupedData:
+    """Group by ``keys`` and tumbling window: ``slot`` numbers the window, and ``window`` tells when it closes.
+
+    Spark's watermark starts at 1970, so older payments would be late even in the first batch. They
+    wait in the first window of 1970 instead, kept apart by their slots.
+    """
+    marked = _watermarked(payments, delay, clock=F.greatest("event_time", time_literal(EPOCH)))
+    return marked.groupBy(F.window("instant", duration(size)), time_slot("event_time", size).alias("slot"), *keys)
 
 
-def _with_bounds(groups: DataFrame) -> DataFrame:
-    figures = [name for name in groups.columns if name not in ("bank_code", "window")]
-    bounds = from_instant("window.start").alias("window_start"), from_instant("window.end").alias("window_end")
-    return groups.select("bank_code", *bounds, *figures)
+def _metrics_of(windows: GroupedData, size: timedelta) -> DataFrame:
+    start = slot_start(F.col("slot"), size)
+    totals = windows.agg(*payment_totals()).withColumns({"window_start": start, "window_end": start + size})
+    return totals.select(schemas.METRICS.names)
 
 
 def closed_window_metrics(payments: DataFrame, size: timedelta = WINDOW, delay: timedelta = DELAY) -> DataFrame:
     """Stream the metrics of each bank and window as it closes."""
-    groups = _watermarked(payments, delay).groupBy("bank_code", F.window("instant", duration(size)))
-    return _with_bounds(groups.agg(*payment_totals()))
+    return _metrics_of(_by_window(payments, size, delay, "bank_code"), size)
 
 
 def start_deduplicated_metrics(
@@ -66,8 +84,8 @@ def start_deduplicated_metrics(
     A payment is remembered exactly as long as its window is open. ``dropDuplicates`` would not do:
     it drops rows behind the watermark even then, and sends every copy through the shuffle.
     """
-    distinct = _watermarked(payments, delay).groupBy(F.window("instant", duration(size)), *COPY_KEY).count()
-    metrics = _with_bounds(distinct.groupBy("bank_code", "window").agg(*payment_totals()))
+    distinct = _by_window(payments, size, delay, *COPY_KEY).count()
+    metrics = _metrics_of(distinct.groupBy("window", "slot", "bank_code"), size)
     return start_appending(metrics, table, run.with_defaults(_LARGE_STATE_SETTINGS))
 
 
@@ -86,8 +104,15 @@ def sliding_failure_rate(
         raise ValueError("the window length must be a multiple of the slide")
     steps = _watermarked(payments, delay).groupBy("bank_code", F.window("instant", duration(slide)))
     windows = steps.agg(*outcome_counts()).groupBy("bank_code", F.window("window", duration(length), duration(slide)))
-    counts = _with_bounds(windows.agg(*sums("success_count", "failed_count")))
-    return counts.withColumns({"failure_rate": failure_rate(), "alerting": is_alerting(threshold)})
+    return windows.agg(*sums("success_count", "failed_count")).select(
+        "bank_code",
+        from_instant("window.start").alias("window_start"),
+        from_instant("window.end").alias("window_end"),
+        "success_count",
+        "failed_count",
+        failure_rate().alias("failure_rate"),
+        is_alerting(threshold).alias("alerting"),
+    )
 
 
 def bank_threshold_alerts(

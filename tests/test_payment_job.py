@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from railwatch import schemas
+from railwatch.functions.timestamps import EPOCH
 from railwatch.plans.main_job import folder_outputs, payment_stream_job, stream_failure_alerts, stream_progress_monitor
 from railwatch.plans.main_job_sql import PAYMENT_STREAM_JOB_SQL, STREAM_FAILURE_REPORT_SQL
 from railwatch.sources.data_folder import DataFolder
@@ -72,6 +73,15 @@ def test_a_window_takes_old_payments_until_the_watermark_reaches_its_end(site):
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+def test_payments_from_before_1970_count_until_their_window_closes(site):
+    old = [EPOCH + timedelta(seconds=seconds) for seconds in (-19_800, -0.001, -10, 0)]
+    site.send(*(payment(0, event_time=time) for time in old), payment(1))
+    site.work_off()
+    site.send(payment(0, event_time=old[0]))
+    site.work_off()
+    assert_rows(site.totals(), [(old[0], 100.0), (old[2], 200.0), (EPOCH, 100.0)])
+
+
 def test_a_restart_without_new_messages_stores_nothing(site, tmp_path):
     site.send(*BACKLOG)
     site.work_off()
