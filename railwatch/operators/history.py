@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from railwatch import schemas
 from railwatch.defaults import WINDOW
 from railwatch.functions.outcomes import failure_rate, rated_count, sums
-from railwatch.functions.timestamps import DAY, HOUR, MINUTE, day_of, floor_time, is_aligned
+from railwatch.functions.timestamps import DAY, HOUR, MINUTE, day_of, floor_time, is_aligned, time_literal
 from railwatch.operators.joins import join_null_safe, look_up
 
 FIGURES = ("total_amount", "success_count", "failed_count")
@@ -93,8 +93,8 @@ def thin_out(metrics: DataFrame, detail_days: int = 7) -> DataFrame:
     Full detail reaches ``detail_days`` back from the date of the newest usable window, so the
     result does not depend on when the job runs.
     """
-    cutoff = usable_rows(metrics).agg(F.date_sub(day_of(F.max("window_start")), detail_days)).first()[0]
-    is_recent = F.col("window_start") >= F.lit(cutoff).cast("timestamp_ntz")
+    newest = usable_rows(metrics).agg(F.max("window_start")).first()[0]
+    is_recent = F.col("window_start") >= floor_time(time_literal(newest), DAY) - detail_days * DAY
     recent = compact_metrics(metrics.where(is_recent)).select(*schemas.METRICS.names, F.lit("10s").alias("grain"))
     hours = (
         compact_metrics(metrics.where(~is_recent))

@@ -5,7 +5,7 @@ from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -95,14 +95,17 @@ class VersionedTable:
             return
         changes.persist()
         try:
-            touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
-            is_touched = F.col(self.partition).isin([value for value in touched if value is not None])
-            if None in touched:
-                is_touched |= F.col(self.partition).isNull()
-            self.replace(combine(self.read(spark).where(is_touched), changes), load)
+            self.replace(combine(self.read(spark).where(self._is_touched_by(changes)), changes), load)
         finally:
             changes.unpersist()
 
+    def _is_touched_by(self, changes: DataFrame) -> Column:
+        """Select the partitions of ``changes``. They are compared as text, since not every date survives Python."""
+        name = F.col(self.partition).cast("string")
+        touched = [row[0] for row in changes.select(name).distinct().collect()]
+        is_named = name.isin([text for text in touched if text is not None])
+        return is_named | name.isNull() if None in touched else is_named
+
     def _versions(self, spark: SparkSession) -> list[str]:
         return Folder(spark, self.path).find(f"{_VERSION}*")
 

@@ -189,6 +189,17 @@ def test_a_refresh_rewrites_only_touched_dates_and_only_once(spark, tmp_path):
     )
 
 
+def test_a_merge_reads_only_the_touched_partitions_even_if_they_are_null_or_ancient(spark, tmp_path):
+    table = VersionedTable(str(tmp_path), volumes.DAILY_TOTALS, partition="event_date")
+    days = [date(2025, 3, 10), date(2, 1, 1), date(1582, 10, 10), None]
+    rows = [{"event_date": day, "payment_count": 1} for day in days]
+    table.replace(frame(spark, rows, table.schema))
+    next(tmp_path.glob("*/event_date=2025-03-10/*.parquet")).write_text("corrupted on purpose, and never read")
+    table.merge(frame(spark, rows[1:], table.schema), lambda old, new: old.unionByName(new))
+    merged = table.read(spark).where("event_date IS DISTINCT FROM DATE '2025-03-10'")
+    assert_rows(merged.groupBy("event_date").count(), [(day, 2) for day in days[1:]])
+
+
 def test_a_backfill_can_be_interrupted_and_repeated(spark, tmp_path):
     table = VersionedTable(str(tmp_path), upkeep.BACKFILLED_METRICS, partition="window_month")
     stored = frame(spark, ODD_WINDOWS, schemas.METRICS)
