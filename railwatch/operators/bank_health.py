@@ -25,6 +25,7 @@ def status_board(metrics: DataFrame, banks: DataFrame, threshold: float = ALERT_
         )
         .select("bank_code", "latest.*", "last_alert_end")
     )
+    latest = materialize(latest, "latest-windows")
     newest_end = latest.agg(F.max("window_end")).scalar()
     age = floor_div(micros_between("window_end", newest_end), SECOND // MICROSECOND)
     return banks.join(latest, "bank_code", "left").select(

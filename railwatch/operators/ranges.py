@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railwatch.operators.joins import look_up
+from railwatch.sources.folders import materialize
+
 # Cells of level n span 64**n positions. One cell above the top level outlasts 100,000 years of seconds.
 _LEVEL_BITS = 6
 _LEVELS = 7
@@ -17,6 +20,7 @@ def count_and_min_in_ranges(ranges: DataFrame, points: DataFrame, *, range_id: s
     Points are summed up into nested cells, 64 to a parent. A range is then the union of the cells
     that fit into it while their parent does not, and those lie under the parents of its two ends.
     So however long or crowded a range is, it meets at most 128 cells per level, by an equality join.
+    Many ranges may end in the same cell, which the look-up treats as a hot key.
     """
     level = F.explode(F.array(*map(F.lit, range(_LEVELS)))).alias("level")
     shift = F.col("level") * _LEVEL_BITS
@@ -34,7 +38,7 @@ def count_and_min_in_ranges(ranges: DataFrame, points: DataFrame, *, range_id: s
         .where(_shifted_right(F.col("high") - F.col("low") + 1, shift) > 0)
         .withColumn("parent", F.explode(F.array_distinct(end_parents)))
     )
-    pieces = probes.join(cells, [key, "level", "parent"]).where(
+    pieces = look_up(probes, materialize(cells, "range-cells"), [key, "level", "parent"]).where(
         _fits(F.col("cell"), shift) & ~_fits(F.col("parent"), parent_shift)
     )
     return pieces.groupBy(range_id).agg(

@@ -7,7 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from railwatch import schemas
+from railwatch.operators import joins
 from railwatch.plans import streams, streams_sql
+from railwatch.session import session_settings
 from railwatch.sources.data_folder import DataFolder
 from railwatch.sources.tables import FolderTable
 from railwatch.sources.topics import FolderTopic
@@ -107,6 +109,13 @@ def test_a_burst_bridges_exactly_thirty_seconds_and_a_restart(spark, tmp_path):
     assert_rows(table.read(spark), [("A", at(0), at(60), 3, 300.0), ("A", at(90.001), at(90.001), 1, 100.0)])
 
 
+def test_banks_have_their_own_thresholds_when_the_register_is_too_large_to_broadcast(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        alerts = streams.stream_bank_threshold_alerts(spark, awkward_dir)
+    assert_matches_sql(alerts, streams_sql.STREAM_BANK_THRESHOLD_ALERTS_SQL, awkward_dir)
+
+
 def test_waits_are_resolved_in_any_order_and_reported_once(spark, tmp_path, crash_once):
     table = FolderTable(f"{tmp_path}/timeouts", TIMEOUTS)
     feed = Feed(spark, tmp_path, lambda rows, run: start_pending_timeouts(rows, table, run))
