@@ -79,6 +79,9 @@ def threshold_advice(metrics: DataFrame, outages: DataFrame, banks: DataFrame, o
 
     Few means at most one in ``one_in``. ``false_alerts`` and ``caught_windows`` count the healthy and
     the down windows that would have alerted. Banks without a healthy window that has a rate get no row.
+    A threshold of 100 means that none will do on its own: the bank's windows are so thin that lone
+    failures fill them, and it needs a minimum volume, which :func:`rule_backtest` helps to choose.
+
     Windows are first counted by the lowest threshold that silences them, which leaves 101 rows per bank.
     """
     rated = only_listed(kept_windows(metrics), banks).where(rated_count() > 0)

@@ -73,6 +73,21 @@ def test_a_window_takes_old_payments_until_the_watermark_reaches_its_end(site):
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+def test_a_payment_in_the_batch_that_closes_its_window_still_counts(site):
+    # One file per batch. Amounts are powers of two again.
+    site.topic = replace(site.topic, stream_options={"maxFilesPerTrigger": "1"})
+    for batch in ([(1, 1.0), (14.999, 2.0)], [(2, 4.0)], [(15, 8.0)], [(3, 16.0)], [(4, 32.0)], [(25, 64.0)]):
+        messages = [payment_message(payment(seconds, amount=amount)) for seconds, amount in batch]
+        site.topic.publish(frame(site.spark, messages, schemas.MESSAGES).coalesce(1))
+    query = site.work_off()
+    assert_rows(site.totals(), [(at(0), 21.0), (at(10), 10.0)])
+    assert sum(progress.stateOperators[0].numRowsDroppedByWatermark for progress in query.recentProgress) == 1
+
+    site.send(payment(35, amount=128.0))
+    site.work_off()
+    assert_rows(site.totals(), [(at(0), 21.0), (at(10), 10.0), (at(20), 64.0)])
+
+
 def test_payments_from_before_1970_count_until_their_window_closes(site):
     old = [EPOCH + timedelta(seconds=seconds) for seconds in (-19_800, -0.001, -10, 0)]
     site.send(*(payment(0, event_time=time) for time in old), payment(1))
