@@ -2,14 +2,15 @@
 
 import numpy as np
 
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Odd, and 2 ** 64 over the golden ratio: the high bits of a product with it make a good hash.
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values evenly. Different values stay different."""
-    values = values * _MULTIPLIER
+    values = values * MULTIPLIER
     values ^= values >> np.uint64(32)
-    values *= _MULTIPLIER
+    values *= MULTIPLIER
     values ^= values >> np.uint64(29)
     return values
 

@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from railwatch.llm import decontamination, jaccard_join, line_templates, mixing, quality, substrings
+from railwatch.llm import (
+    decontamination,
+    jaccard_join,
+    licence_notices,
+    licences,
+    line_templates,
+    mixing,
+    neighbours,
+    quality,
+    substrings,
+)
 from railwatch.llm.staging import broadcast_if_small
 from railwatch.llm.subwords import SubwordModel
 from railwatch.llm.tables import read_table
@@ -78,6 +88,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source")
 
 
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licence families whose notices each document carries, with the paragraphs that say so."""
+    model = licences.train_licence_model(licences.notice_examples(spark), licence_notices.notice_templates())
+    return licences.scan_licences(read_table(spark, data_dir, "documents"), model).select("doc_id", "licences", "findings")
+
+
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every string of 100 bytes that also starts earlier in the corpus, and report what each document keeps."""
     cleaned = substrings.remove_repeats(read_table(spark, data_dir, "documents"))
@@ -95,3 +111,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the documents whose five-word shingles have a Jaccard similarity of 0.8 or more, and class them."""
     classes = jaccard_join.near_duplicate_classes(read_table(spark, data_dir, "documents"))
     return classes.select("doc_id", "class_id", "n_links")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the 20 with the largest inner product for every twentieth of them."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return neighbours.search(neighbours.build_index(embeddings), embeddings.where(F.col("vec_id") % 20 == 0), k=20)

@@ -4,13 +4,14 @@ A text is a bag of features: its words, its pairs of neighbouring words and its
 of a fixed number of vectors. The text's vector is their mean, and a softmax layer turns it into class probabilities.
 """
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from railwatch.llm.byte_arrays import eight_byte_windows, run_hashes, scramble
+from railwatch.llm.byte_arrays import MULTIPLIER, eight_byte_windows, run_hashes
 
 # A long text is read in parts of about this many bytes, cut between words, which bounds a task's memory.
 _PART_BYTES = 2**20
@@ -22,12 +23,15 @@ _REPEATED_WORD = np.uint64(1)
 
 @dataclass(frozen=True)
 class SubwordSettings:
-    """The size of the model and the course of its training. N-gram lengths count UTF-8 bytes, 8 at most."""
+    """The size of the model and the course of its training.
+
+    N-gram lengths count UTF-8 bytes, 8 at most. Training makes whole passes until it has taken ``steps`` examples.
+    """
 
     bucket_bits: int = 18
     dimensions: int = 8
-    ngram_lengths: tuple[int, ...] = (2, 3, 4)
-    epochs: int = 12
+    ngram_lengths: tuple[int, ...] = (2, 4)
+    steps: int = 12_000
     learning_rate: float = 1.0
     seed: int = 0
 
@@ -44,10 +48,12 @@ def feature_buckets(text: bytes, settings: SubwordSettings) -> Iterator[np.ndarr
         pairs = np.where(chain[1:] == chain[:-1], _REPEATED_WORD, chain[:-1] * np.uint64(31) + chain[1:])
         windows = eight_byte_windows(part)
         ngrams = [
-            windows[: max(0, len(part) - length + 1)] << np.uint64(64 - 8 * length) for length in settings.ngram_lengths
+            windows[: max(0, len(part) - length + 1)] & np.uint64(256**length - 1) for length in settings.ngram_lengths
         ]
-        hashes = scramble(np.concatenate([words, pairs, *ngrams]))
-        yield (hashes >> np.uint64(64 - settings.bucket_bits)).astype(np.intp)
+        hashes = np.concatenate([words, pairs, *ngrams])
+        hashes *= MULTIPLIER
+        hashes >>= np.uint64(64 - settings.bucket_bits)
+        yield hashes.view(np.int64)
         if end == len(text):
             return
         start, last_word = end, chain[-1:]
@@ -85,8 +91,11 @@ def train(texts: Sequence[bytes], classes: Sequence[int], n_classes: int, settin
     embeddings = np.zeros((2**settings.bucket_bits, settings.dimensions), np.float32)
     output = random.normal(0, 1, (settings.dimensions, n_classes)).astype(np.float32)
     bias = np.zeros(n_classes, np.float32)
+    # Seen as one item each, vectors are written back several times faster than row by row.
+    whole_vectors = embeddings.view(f"V{embeddings[0].nbytes}")
     bags = [_bag(text, settings) for text in texts]
-    order = [example for _ in range(settings.epochs) for example in random.permutation(len(bags))]
+    epochs = math.ceil(settings.steps / len(bags)) if bags else 0
+    order = [example for _ in range(epochs) for example in random.permutation(len(bags))]
     for step, example in enumerate(order):
         rate = np.float32(settings.learning_rate * (1 - step / len(order)))
         buckets, shares = bags[example]
@@ -96,7 +105,8 @@ def train(texts: Sequence[bytes], classes: Sequence[int], n_classes: int, settin
         error[classes[example]] -= 1
         # A mean of many vectors hardly moves when each takes a plain step, so the step is scaled to move it by one.
         steps = shares / (shares @ shares)
-        embeddings[buckets] = vectors - np.outer(steps, (rate / settings.dimensions) * (output @ error))
+        vectors -= steps[:, None] @ ((rate / settings.dimensions) * (output @ error))[None, :]
+        whole_vectors.put(buckets, vectors.view(whole_vectors.dtype))
         output -= (0.01 * rate) * np.outer(mean, error)
         bias -= (0.01 * rate) * error
     return SubwordModel(settings, embeddings, output, bias)
