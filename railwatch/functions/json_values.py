@@ -1,13 +1,17 @@
 """Strict reading and writing of the JSON objects that messages carry."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, LongType, MapType, StructField, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A field name that no sender can know.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
 
 def parse_object(value: Column, shape: StructType | MapType) -> Column:
     """Parse bytes that hold exactly one UTF-8 JSON object; anything else gives null.
@@ -16,11 +20,18 @@ def parse_object(value: Column, shape: StructType | MapType) -> Column:
 
     On its own, ``from_json`` ignores whatever follows the first value and returns the same empty
     struct for ``{}`` as for junk. Parsing the text as the first of two array elements fixes both:
-    only a well-formed value lets the parser reach the second element.
+    only a well-formed value lets the parser reach the second element. That element is sealed, so a
+    message that closes the array itself cannot supply one in its place.
     """
-    text = value.cast("string")
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), ArrayType(shape), _STRICT)
-    only_value = F.transform(F.array(pair), lambda both: F.when(F.size(both) == 2, both[0]))[0]
+    text, is_struct = value.cast("string"), isinstance(shape, StructType)
+    sealed = StructType([*shape.fields, StructField(_SEAL, LongType())]) if is_struct else shape
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":1}}]')), ArrayType(sealed), _STRICT)
+
+    def first_if_sealed(both: Column) -> Column:
+        is_sealed = (F.size(both) == 2) & F.get(both, 1)[_SEAL].isNotNull()
+        return F.when(is_sealed, both[0].dropFields(_SEAL) if is_struct else both[0])
+
+    only_value = F.transform(F.array(pair), first_if_sealed)[0]
     return F.when(F.is_valid_utf8(text), only_value)
 
 

@@ -127,3 +127,10 @@ def test_alerts_survive_the_round_trip(spark):
     assert messages.columns == ["msg_value"]
     assert messages.first()[0] == b'{"bank_code":null,"window_end":"2025-03-10 00:00:10","failure_rate":0.5}'
     assert_rows(decode_alerts(messages).drop("msg_value"), [(None, at(10), 0.5)])
+
+
+@pytest.mark.parametrize("ending", [",{}] junk", ",{}]", ',{"seal":1}]', ",{}", "] junk", ',{"a":[', ',{"a":"'])
+def test_a_message_cannot_close_the_parsers_array_itself(spark, ending):
+    # Deliberately corrupted: a valid object with text after it.
+    forged = frame(spark, [{"msg_value": ('{"event_time":"2025-03-10T08:00:00"}' + ending).encode()}], schemas.MESSAGES)
+    assert [row.reason for row in parse_payments(forged).collect()] == ["not_json_object"]
