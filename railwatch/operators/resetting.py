@@ -1,83 +1,75 @@
-"""A running sum that starts again from zero, computed a day at a time in parallel."""
+"""A running sum that starts again from zero, computed an hour at a time in parallel."""
 
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railwatch.functions.timestamps import day_of
+from railwatch.functions.timestamps import HOUR, month_of, time_slot
 from railwatch.sources.folders import materialize
 
+Move = Callable[[Column, Column], Column]
 
-def resetting_sum(
-    rows: DataFrame, *, keys: Sequence[str], time: str, step: Column, limit: int
-) -> DataFrame:
+
+def resetting_sum(rows: DataFrame, *, keys: Sequence[str], time: str, step: Column, limit: int) -> DataFrame:
     """Add up ``step`` per key in time order, returning to 0 below 0 and at or above ``limit``.
 
     Returns the keys, ``time``, ``step`` and ``entered_with``, the sum just before the row. Rows must
     be unique by keys and time.
 
     Each step depends on the one before, so no built-in aggregate can express this. But the sum has
-    only ``limit`` possible values. Every day is first reduced to a table of where each of them would
-    end up; following those tables gives the true value at each midnight; then the days are replayed
-    independently. A task holds one key's day, or one table per day of a key.
+    only ``limit`` possible values. Every hour is first reduced to a table of where each of them would
+    end up, and the hours' tables are composed into months. Following those gives the true value at the
+    start of each month, then of each hour, and the hours are replayed independently. A row holds one
+    key's hour, the tables of one of its months, or one table per month.
     """
-    exits, midnight_sums, replay = _day_functions(limit)
-    entries = F.sort_array(F.collect_list(F.struct(F.col(time), step.cast("long").alias("step"))))
-    # As one struct, null keys match each other in the join below.
-    days = rows.groupBy(F.struct(*keys).alias("key"), day_of(time).alias("day")).agg(entries.alias("rows"))
-    days = materialize(days, "daily-steps")
-
-    tables = days.select("key", F.struct("day", exits("rows.step").alias("exits")).alias("table"))
-    chains = tables.groupBy("key").agg(F.sort_array(F.collect_list("table")).alias("tables"))
-    starts = chains.select(
-        "key", F.col("tables.day").alias("day"), midnight_sums("tables.exits").alias("start")
-    ).select("key", F.inline(F.arrays_zip("day", "start")))
-
-    replayed = days.join(starts, ["key", "day"]).select(
-        "key",
-        F.col(f"rows.{time}").alias(time),
-        F.col("rows.step").alias("step"),
-        replay("rows.step", "start").alias("entered_with"),
-    )
-    return replayed.select("key.*", F.inline(F.arrays_zip(time, "step", "entered_with")))
-
 
-def _day_functions(limit: int):
-    """Build the three array functions. They are closures, so executors need not import this package."""
+    def add(total: Column, change: Column) -> Column:
+        return F.when((total + change).between(1, limit - 1), total + change).otherwise(0).cast("long")
+
+    def in_order(place: str, value: Column) -> Column:
+        return F.sort_array(F.collect_list(F.struct(place, value.alias("value")))).alias("parts")
+
+    def with_starts(rows: DataFrame, place: str, start: Column, move: Move) -> DataFrame:
+        starts = _running(F.col("parts.value"), start, move).alias("start")
+        return rows.select("key", F.inline(F.arrays_zip(F.col(f"parts.{place}").alias(place), starts)))
+
+    # As one struct, null keys match each other in the joins below.
+    placed = rows.groupBy(F.struct(*keys).alias("key"), month_of(time).alias("month"), time_slot(time, HOUR).alias("hour"))
+    hours = materialize(placed.agg(in_order(time, step.cast("long"))), "hourly-steps")
+    months = hours.groupBy("key", "month").agg(in_order("hour", _exits(F.col("parts.value"), add, limit)))
+    months = materialize(months, "monthly-tables")
+    whole = months.groupBy("key").agg(in_order("month", _exits(F.col("parts.value"), _follow, limit)))
+
+    months = months.join(with_starts(whole, "month", F.lit(0).cast("long"), _follow), ["key", "month"])
+    hours = hours.join(with_starts(months, "hour", F.col("start"), _follow), ["key", "hour"])
+    replayed = F.arrays_zip(
+        F.col(f"parts.{time}").alias(time),
+        F.col("parts.value").alias("step"),
+        _running(F.col("parts.value"), F.col("start"), add).alias("entered_with"),
+    )
+    return hours.select("key.*", F.inline(replayed))
 
-    def sums_from(start: int, steps: np.ndarray) -> list[int]:
-        def add(total: int, step: int) -> int:
-            return total + step if 0 < total + step < limit else 0
 
-        return list(accumulate(steps.tolist(), add, initial=int(start)))
+def _exits(moves: Column, move: Move, limit: int) -> Column:
+    """Where ``moves`` take each sum from 0 to ``limit`` - 1. Once all have met, the table shrinks to one entry."""
 
-    def exit_table(steps: np.ndarray) -> np.ndarray:
-        totals = np.arange(limit)
-        for done, step in enumerate(steps):
-            if totals.min() == totals.max():
-                return np.full(limit, sums_from(totals[0], steps[done:])[-1])
-            totals += step
-            totals[(totals < 0) | (totals >= limit)] = 0
-        return totals
+    def advance(totals: Column, each: Column) -> Column:
+        met = F.when(F.array_min(totals) == F.array_max(totals), F.slice(totals, 1, 1)).otherwise(totals)
+        return F.transform(met, lambda total: move(total, each))
 
-    def follow(tables: np.ndarray) -> list[int]:
-        return list(accumulate(tables[:-1], lambda total, table: int(table[total]), initial=0))
+    return F.aggregate(moves, F.sequence(F.lit(0).cast("long"), F.lit(limit - 1).cast("long")), advance)
 
-    @F.pandas_udf("array<bigint>")
-    def exits(steps: pd.Series) -> pd.Series:
-        return pd.Series([exit_table(day) for day in steps], dtype=object)
 
-    @F.pandas_udf("array<bigint>")
-    def midnight_sums(tables: pd.Series) -> pd.Series:
-        return pd.Series([follow(chain) for chain in tables], dtype=object)
+def _follow(total: Column, exits: Column) -> Column:
+    return F.coalesce(F.get(exits, total.cast("int")), exits[0])
 
-    @F.pandas_udf("array<bigint>")
-    def replay(steps: pd.Series, starts: pd.Series) -> pd.Series:
-        days = zip(starts, steps, strict=True)
-        return pd.Series([sums_from(start, day)[:-1] for start, day in days], dtype=object)
 
-    return exits, midnight_sums, replay
+def _running(moves: Column, start: Column, move: Move) -> Column:
+    """The sum before each of ``moves``."""
+    totals = F.aggregate(
+        moves,
+        F.array(start).cast("array<long>"),
+        lambda so_far, each: F.array_append(so_far, move(F.element_at(so_far, -1), each)),
+    )
+    return F.slice(totals, 1, F.size(moves))
