@@ -1,18 +1,16 @@
 """Alternatives to a flat threshold: unusual windows, sustained shifts and banks that fail together."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railwatch.functions.outcomes import rated_count, sums
-from railwatch.functions.timestamps import day_of
+from railwatch.defaults import WINDOW
+from railwatch.functions.outcomes import rated_count
+from railwatch.functions.timestamps import day_of, time_slot
 from railwatch.operators.components import connected_components
 from railwatch.operators.history import bank_days, kept_windows
 from railwatch.operators.joins import join_null_safe, only_listed
 from railwatch.operators.ordered import with_preceding
+from railwatch.operators.overlaps import similar_sets
 from railwatch.operators.resetting import resetting_sum
 from railwatch.sources.folders import materialize
 
@@ -82,47 +80,15 @@ def co_failing_groups(metrics: DataFrame, banks: DataFrame, min_shared: int = 3,
     """
     failures = F.col("failed_count")
     severe = only_listed(kept_windows(metrics), banks).where((failures >= 3) & (failures * 5 > rated_count()))
-    shared = materialize(_shared_moments(severe), "shared-moments")
-
-    own = shared.where(F.col("node") == F.col("neighbour"))
-    pairs = (
-        shared.where(F.col("node") != F.col("neighbour"))
-        .join(own.select("node", F.col("moments").alias("node_moments")), "node")
-        .join(own.select("neighbour", F.col("moments").alias("neighbour_moments")), "neighbour")
+    twins, links = similar_sets(
+        severe.select(F.col("bank_code").alias("owner"), time_slot("window_start", WINDOW).alias("member")), min_shared, one_in
     )
-    both = F.col("moments")
-    either = F.col("node_moments") + F.col("neighbour_moments") - both
-    links = pairs.where((both >= min_shared) & (both * one_in >= either)).select("node", "neighbour")
-    links = materialize(links, "bank-links")
-
-    linked = connected_components(links).join(links.groupBy("node").count(), "node")
-    members = banks.join(linked.withColumnRenamed("node", "bank_code"), "bank_code", "left").select(
+    partners = links.groupBy("node").agg(F.sum("neighbour_twins").alias("partners"))
+    linked = twins.join(connected_components(links.select("node", "neighbour")).join(partners, "node"), "node", "left")
+    members = banks.join(linked.withColumnRenamed("owner", "bank_code"), "bank_code", "left").select(
         "bank_code",
-        F.coalesce("component", "bank_code").alias("group_code"),
-        F.coalesce("count", F.lit(0)).alias("link_count"),
+        F.coalesce("component", "node", "bank_code").alias("group_code"),
+        (F.coalesce("partners", F.lit(0)) + F.coalesce(F.col("twins") - 1, F.lit(0))).alias("link_count"),
     )
     size = F.count("*").over(Window.partitionBy("group_code"))
     return members.select("bank_code", "group_code", size.alias("group_size"), "link_count")
-
-
-def _shared_moments(windows: DataFrame) -> DataFrame:
-    """Count the window starts that each two banks, ``node`` and ``neighbour``, have in common.
-
-    A self-join would emit every pair of banks at every moment. Instead each batch of moments becomes
-    a 0/1 matrix, moments by banks, whose product with itself holds all of the batch's counts. Its
-    width is bounded by the register of banks.
-    """
-
-    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            present = batch["codes"].reset_index(drop=True).explode()
-            column, codes = pd.factorize(present)
-            matrix = np.zeros((len(batch), len(codes)))
-            matrix[present.index, column] = 1
-            counts = (matrix.T @ matrix).astype(np.int64)
-            left, right = counts.nonzero()
-            yield pd.DataFrame({"node": codes[left], "neighbour": codes[right], "moments": counts[left, right]})
-
-    moments = windows.groupBy("window_start").agg(F.collect_list("bank_code").alias("codes")).select("codes")
-    partial = moments.mapInPandas(multiply, "node string, neighbour string, moments bigint")
-    return partial.groupBy("node", "neighbour").agg(*sums("moments"))

@@ -44,6 +44,6 @@ def test_tasks_keep_only_their_best_rows_before_ranking(spark, awkward_dir, plan
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
 @pytest.mark.parametrize("folder", ["awkward_dir"])
-def test_no_result_needs_a_cross_join_or_python_row_by_row(result, plan_of):
+def test_no_result_needs_a_cross_join_or_python(result, plan_of):
     used = set(operators(plan_of(result)))
-    assert not used & {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
+    assert not used & {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "MapInPandas"}
