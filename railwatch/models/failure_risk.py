@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railwatch.defaults import MAX_AMOUNT, MIN_AMOUNT
@@ -17,8 +17,6 @@ from railwatch.sources.folders import materialize
 _FEATURES = ["bank_code", "payment_type", "size", "size_is_usual", "quarter_of_day"]
 _HASHED_FEATURES = 2**15
 _PRIOR_DEVIATION = 0.4
-# A bank or type with fewer payments says next to nothing, but would slow the optimizer down a lot.
-_MIN_PAYMENTS = 50
 
 
 def decided_payments(payments: DataFrame) -> DataFrame:
@@ -55,11 +53,7 @@ class FailureRiskModel:
         """Learn from the output of :func:`decided_payments`."""
         groups = _with_features(payments).groupBy(*_FEATURES, F.col("failed").cast("double").alias("label"))
         cells = groups.agg(F.count("*").alias("weight"))
-        common = {
-            name: F.when(F.sum("weight").over(Window.partitionBy(name)) >= _MIN_PAYMENTS, F.col(name))
-            for name in ("bank_code", "payment_type")
-        }
-        cells = with_both_labels(cells.withColumns(common)).orderBy(*_FEATURES, "label", "weight")
+        cells = with_both_labels(cells).orderBy(*_FEATURES, "label", "weight")
         return cls(fit_logistic(_hashed(materialize(cells, "risk-cells")), _PRIOR_DEVIATION))
 
     def predict(self, payments: DataFrame) -> DataFrame:

@@ -111,7 +111,7 @@ def failure_streaks(payments: DataFrame, min_length: int = 3) -> DataFrame:
         .agg(F.count("*").alias("failures"))
     )
     successes = events.where(is_success()).select("bank_code", "event_time").distinct()
-    timeline = failures.unionByName(successes.withColumn("failures", F.lit(0)))
+    timeline = materialize(failures.unionByName(successes.withColumn("failures", F.lit(0))), "outcome-timeline")
     followed = with_preceding(
         timeline,
         "recovered_at",

@@ -41,7 +41,7 @@ def late_payments(payments: DataFrame, size: timedelta = WINDOW, delay: timedelt
     closes_at = F.col("window_end") + delay
     overdue = _overdue_instants(payments, size, delay)
     period = time_slot("received_at", size).alias("period")
-    bounds = overdue.groupBy(period).agg(F.max("newest_seen").alias("newest_in_period"))
+    bounds = materialize(overdue.groupBy(period).agg(F.max("newest_seen").alias("newest_in_period")), "period-bounds")
     bounded = look_up(with_window(payments, size).select("*", period), bounds, ["period"])
     suspects = bounded.where(closes_at <= F.col("newest_in_period"))
     late = look_up(suspects, overdue, ["received_at"]).where(closes_at <= F.col("newest_seen"))
