@@ -19,7 +19,7 @@ from railwatch.plans.catalog import all_jobs
 from railwatch.session import cluster_session, local_session
 from railwatch.sources.data_folder import DataFolder
 from railwatch.sources.synthetic import generate_payments
-from railwatch.sources.tables import FolderTable, JdbcTable, Table
+from railwatch.sources.tables import DatedTable, FolderTable, JdbcTable, Table
 from railwatch.sources.topics import FolderTopic, KafkaTopic, Topic
 from railwatch.streaming.backlog_run import publish_process_check
 from railwatch.streaming.live import LIVE_STREAMS
@@ -135,6 +135,7 @@ def _add_job_options(parser: argparse.ArgumentParser) -> None:
     _add_metrics_options(parser)
     parser.add_argument("--alerts", required=True, metavar="TOPIC")
     parser.add_argument("--report", metavar="FOLDER", help="store the failure report as well as logging it")
+    parser.add_argument("--log", metavar="FOLDER", help="where the report is logged; by default in the checkpoint")
     parser.add_argument("--checkpoint", required=True, metavar="FOLDER")
     parser.add_argument("--window", type=_seconds, default=WINDOW, metavar="SECONDS")
     parser.add_argument("--delay", type=_seconds, default=DELAY, metavar="SECONDS")
@@ -155,7 +156,7 @@ def topic_at(location: str, connections: dict) -> Topic:
 def _metrics_table(args: argparse.Namespace) -> Table:
     if args.metrics.startswith("jdbc:"):
         return JdbcTable(args.metrics, args.table_name, schemas.METRICS, args.connections.get("jdbc", {}))
-    return FolderTable(args.metrics, schemas.METRICS)
+    return DatedTable(args.metrics, schemas.METRICS)
 
 
 def _session(args: argparse.Namespace) -> SparkSession:
@@ -167,8 +168,8 @@ def _payments(args: argparse.Namespace) -> DataFrame:
 
 
 def _outputs(args: argparse.Namespace) -> JobOutputs:
-    report = FolderTable(args.report, schemas.FAILURE_REPORT) if args.report else None
-    return JobOutputs(_metrics_table(args), report, topic_at(args.alerts, args.connections))
+    report = DatedTable(args.report, schemas.FAILURE_REPORT) if args.report else None
+    return JobOutputs(_metrics_table(args), report, topic_at(args.alerts, args.connections), args.log)
 
 
 def _settings(args: argparse.Namespace) -> JobSettings:
@@ -177,7 +178,8 @@ def _settings(args: argparse.Namespace) -> JobSettings:
 
 def _follow(spark: SparkSession, query: StreamingQuery, args: argparse.Namespace) -> None:
     if args.health:
-        ProgressMonitor(spark, query, FolderTable(args.health, PROGRESS)).follow(_HEALTH_INTERVAL)
+        with ProgressMonitor(spark, query, FolderTable(args.health, PROGRESS)) as monitor:
+            monitor.follow(_HEALTH_INTERVAL)
     else:
         query.awaitTermination()
 

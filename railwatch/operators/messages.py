@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -57,11 +57,19 @@ def decode_payments(messages: DataFrame, max_lead: timedelta | None = None) -> D
     """
     readable = parse_payments(messages).where(F.col("event_time").isNotNull())
     if max_lead is not None:
-        is_ahead = F.col("event_time") > F.col("appended_at") + max_lead
-        readable = readable.where(~F.coalesce(is_ahead, F.lit(False)))
+        readable = readable.where(~_is_ahead(max_lead))
     return readable.select("topic_partition", "log_offset", *schemas.DECODED_PAYMENT.names)
 
 
+def _is_ahead(max_lead: timedelta) -> Column:
+    return F.coalesce(F.col("event_time") > F.col("appended_at") + max_lead, F.lit(False))
+
+
+def payments_ahead(messages: DataFrame, max_lead: timedelta) -> DataFrame:
+    """Return the payments that :func:`decode_payments` leaves out for ``max_lead``, and when the log took them."""
+    return parse_payments(messages).where(_is_ahead(max_lead)).select(schemas.LOGGED_PAYMENT.names)
+
+
 def unreadable_messages(messages: DataFrame) -> DataFrame:
     """Return the messages that :func:`decode_payments` skips, unchanged, with the reason."""
     unreadable = parse_payments(messages).where(F.col("event_time").isNull())

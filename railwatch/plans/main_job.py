@@ -14,22 +14,23 @@ from railwatch.operators.joins import join_null_safe
 from railwatch.operators.messages import decode_alerts
 from railwatch.sources.data_folder import DataFolder
 from railwatch.sources.folders import working_folder
-from railwatch.sources.tables import FolderTable
+from railwatch.sources.tables import DatedTable, FolderTable
 from railwatch.sources.topics import FolderTopic, Topic
 from railwatch.streaming.backlog_run import publish_process_check
 from railwatch.streaming.monitoring import PROGRESS, ProgressMonitor
-from railwatch.streaming.payment_job import JobOutputs, JobSettings, start_payment_job
+from railwatch.streaming.payment_job import JobOutputs, JobSettings, start_payment_job, start_recording_ignored
 from railwatch.streaming.queries import Run
 from railwatch.streaming.recovery_drill import crash_and_recover, rows_per_output
 from railwatch.streaming.replay import deliveries, even_cuts, replay_live
 
 
 def folder_outputs(folder: str) -> JobOutputs:
-    """Return the job's three outputs as subfolders of ``folder``."""
+    """Return the job's outputs as subfolders of ``folder``."""
     return JobOutputs(
-        metrics=FolderTable(f"{folder}/metrics", schemas.METRICS),
-        report=FolderTable(f"{folder}/report", schemas.FAILURE_REPORT),
+        metrics=DatedTable(f"{folder}/metrics", schemas.METRICS),
+        report=DatedTable(f"{folder}/report", schemas.FAILURE_REPORT),
         alerts=FolderTopic(f"{folder}/alerts"),
+        log=f"{folder}/report-log",
     )
 
 
@@ -78,9 +79,18 @@ def stream_minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_null_safe(outputs.metrics.read(spark), sent, keys, "left").fillna({"alerted": False})
 
 
-def stream_guarded_metrics(spark: SparkSession, data_dir: str, max_lead: timedelta = DELAY) -> DataFrame:
-    """Run the main job so that senders whose clocks run ahead cannot close other banks' windows early."""
-    return _work_off_topic(spark, data_dir, JobSettings(max_lead=max_lead)).metrics.read(spark)
+def stream_guarded_metrics(
+    spark: SparkSession, data_dir: str, max_lead: timedelta = DELAY, folder: str | None = None
+) -> DataFrame:
+    """Run the main job so that senders whose clocks run ahead cannot close other banks' windows early.
+
+    The payments that it ignores are kept in the table ``ignored`` under ``folder``.
+    """
+    folder = folder or working_folder(spark, "guarded-job")
+    metrics = _work_off_topic(spark, data_dir, JobSettings(max_lead=max_lead), folder).metrics
+    source, ignored = DataFolder(spark, data_dir).payment_topic(), FolderTable(f"{folder}/ignored", schemas.LOGGED_PAYMENT)
+    start_recording_ignored(spark, source, ignored, Run(f"{folder}/ignored-checkpoint"), max_lead).awaitTermination()
+    return metrics.read(spark)
 
 
 def stream_restart_resume(
@@ -89,7 +99,7 @@ def stream_restart_resume(
     """Stop the main job at each of ``stops`` and resume it, recording which run stored each window."""
     folder = working_folder(spark, "restart")
     topic, run = FolderTopic(f"{folder}/topic"), Run(f"{folder}/checkpoint")
-    table = FolderTable(f"{folder}/metrics", schemas.extended(schemas.METRICS, run_no=schemas.SMALL_COUNT))
+    table = DatedTable(f"{folder}/metrics", schemas.extended(schemas.METRICS, run_no=schemas.SMALL_COUNT))
     outputs = replace(folder_outputs(folder), metrics=table)
     parts = deliveries(DataFolder(spark, data_dir).payment_messages(), "appended_at", stops)
     for run_no, messages in enumerate(parts, start=1):
@@ -120,5 +130,6 @@ def stream_progress_monitor(spark: SparkSession, data_dir: str, parts: int = 3)
     health = FolderTable(f"{folder}/health", PROGRESS)
     replayed, expected_rows = deliveries(log, "appended_at", even_cuts(log, "appended_at", parts)), log.count()
     query = start_payment_job(spark, topic, folder_outputs(folder), Run(f"{folder}/checkpoint", every=timedelta(0)))
-    replay_live(replayed, topic.publish, query, ProgressMonitor(spark, query, health, expected_rows).record)
+    with ProgressMonitor(spark, query, health, expected_rows) as monitor:
+        replay_live(replayed, topic.publish, query, monitor.record)
     return health.read(spark)

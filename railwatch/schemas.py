@@ -61,6 +61,8 @@ MESSAGES = columns(
     topic_partition=COUNT, log_offset=COUNT, appended_at=TIME, msg_key=BYTES, msg_value=BYTES
 )
 
+LOGGED_PAYMENT = extended(DECODED_PAYMENT, topic_partition=COUNT, log_offset=COUNT, appended_at=TIME)
+
 QUARANTINED_MESSAGES = extended(MESSAGES, reason=TEXT)
 
 METRICS = columns(

@@ -90,8 +90,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def write_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> WrittenFolder | None:
-    """Write ``rows`` as a new Parquet folder and return it, or do nothing if that folder exists.
+def write_once(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
+) -> WrittenFolder | None:
+    """Write ``rows`` as a new folder and return it, or do nothing if that folder exists.
 
     Readers see all of the rows or none. An interrupted attempt leaves only a ``_staging`` folder,
     which Spark's readers skip.
@@ -101,6 +103,6 @@ def write_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
         return None
     staging_name = f"_staging-{uuid.uuid4().hex}"
     staging = Folder(rows.sparkSession, posixpath.join(posixpath.dirname(target.path), staging_name))
-    rows.write.partitionBy(*partition_by).parquet(staging.path)
+    rows.write.partitionBy(*partition_by).format(file_format).save(staging.path)
     staging.rename(target)
     return WrittenFolder(rows.sparkSession, target.path)

@@ -4,15 +4,16 @@ import posixpath
 import re
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass, field
-from datetime import datetime
+from dataclasses import dataclass, field, replace
+from datetime import date, datetime
 from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
+from railwatch.functions.timestamps import day_of
 from railwatch.sources.folders import Folder, write_once
 
 LOAD_NAME = re.compile(r"[A-Za-z0-9_.-]+")
@@ -76,6 +77,10 @@ class FolderTable:
         reader = spark.read.schema(self.schema).option("recursiveFileLookup", not self.partition_by)
         return reader.parquet(self.path).select(self.schema.names)
 
+    def read_load(self, spark: SparkSession, load: str) -> DataFrame:
+        """Read the rows of one stored load."""
+        return replace(self, path=f"{self.path}/load={checked_load_name(load)}").read(spark)
+
     def stream(self, spark: SparkSession, options: Mapping[str, str] | None = None) -> DataFrame:
         """Stream the rows of an unpartitioned table, from its oldest file on."""
         if self.partition_by:
@@ -86,6 +91,50 @@ class FolderTable:
         return reader.parquet(posixpath.join(parent, f"{{{name}}}"))
 
 
+def append_by_day(rows: DataFrame, path: str, load: str | None, file_format: str = "parquet") -> None:
+    """Store ``rows`` under ``day=<their day>/load=<load>``, leaving alone the days that hold that load already.
+
+    Each day's part appears by one rename, and repeating an interrupted call adds just the missing ones.
+    """
+    table, name = Folder(rows.sparkSession, path), f"load={checked_load_name(load)}"
+    staged = write_once(rows, f"{table.path}/_staged-{uuid.uuid4().hex}", ["day"], file_format)
+    for day in staged.find("day=*"):
+        if not (target := table / f"{day}/{name}").exists():
+            (table / day).create()
+            (staged / day).rename(target)
+    staged.remove()
+
+
+@dataclass(frozen=True)
+class DatedTable:
+    """Parquet files under ``path``, in a folder per day of the timestamp column ``dated_by``.
+
+    A stream adds its loads below the current day, so the top folder grows by one entry a day, and a
+    past day can be read, rewritten or expired by itself. Retried loads are stored exactly once.
+    """
+
+    path: str
+    schema: StructType
+    dated_by: str = "window_end"
+
+    def create(self, spark: SparkSession) -> None:
+        """Create the folder if it is absent."""
+        Folder(spark, self.path).create()
+
+    def append(self, rows: DataFrame, load: str | None = None) -> None:
+        """Add ``rows`` as one load."""
+        append_by_day(conform(rows, self.schema).withColumn("day", day_of(self.dated_by)), self.path, load)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Read all days."""
+        return FolderTable(self.path, self.schema).read(spark)
+
+    def read_days(self, spark: SparkSession, first: date, last: date) -> DataFrame:
+        """Read the days from ``first`` to ``last``, both included, opening no other day's files."""
+        rows = spark.read.schema(StructType([*self.schema, StructField("day", DateType())])).parquet(self.path)
+        return rows.where(F.col("day").between(first.isoformat(), last.isoformat())).select(self.schema.names)
+
+
 @dataclass(frozen=True)
 class JdbcTable:
     """A database table. ``options`` carries the credentials and any other JDBC setting.

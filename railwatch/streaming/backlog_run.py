@@ -32,7 +32,9 @@ def publish_process_check(
     """Run the three steps in order, retrying each once, and return one row of counts read from the outputs.
 
     A retried publish keeps its load name and a retried job resumes from its checkpoint, so neither
-    leaves copies in a folder.
+    leaves copies in a folder. Kafka cannot recognise a load: a publish that fails half-way is sent again
+    whole, and since repeated payments count, those copies inflate the metrics. Where that matters, read
+    the topic with the ``deduplicated_metrics`` stream.
     """
     if outputs.metrics is None or outputs.alerts is None:
         raise ValueError("the check needs a metrics table and an alert topic")

@@ -1,17 +1,19 @@
 """Recording a running query's health in a table, for dashboards."""
 
 import json
+import threading
 from collections.abc import Mapping
 from datetime import datetime, timedelta
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from railwatch import schemas
-from railwatch.functions.timestamps import EPOCH
 from railwatch.sources.tables import Table
+from railwatch.streaming.clock import reported_watermark
 
 # ``late_groups_dropped`` counts what Spark drops: each task's subtotals per bank and window.
 PROGRESS = schemas.columns(
@@ -29,9 +31,51 @@ PROGRESS = schemas.columns(
     saved_offsets=schemas.TEXT,
 )
 
+# How long to wait for a report that Spark has made but not yet handed to its listeners.
+_DELIVERY_SECONDS = 60
+
+
+class _Reports(StreamingQueryListener):
+    """Gathers the report of every batch of one run. The query itself remembers only the latest hundred."""
+
+    def __init__(self, run_id: str):
+        self._run_id = run_id
+        self._waiting: dict[int, dict] = {}
+        self._taken = -1
+        self._arrival = threading.Condition()
+
+    def add(self, report: dict) -> None:
+        """Keep a report, unless it is another run's or was taken already."""
+        if report["runId"] == self._run_id and _is_batch(report):
+            with self._arrival:
+                if report["batchId"] > self._taken:
+                    self._waiting[report["batchId"]] = report
+                    self._arrival.notify_all()
+
+    def take(self, through: int) -> list[dict]:
+        """Wait for the report of batch ``through``, and hand over all that have come, oldest first."""
+        with self._arrival:
+            self._arrival.wait_for(lambda: max(self._waiting, default=self._taken) >= through, _DELIVERY_SECONDS)
+            self._taken = max(self._waiting, default=self._taken)
+            return [self._waiting.pop(number) for number in sorted(self._waiting)]
+
+    def onQueryProgress(self, event) -> None:
+        self.add(json.loads(event.progress.json))
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+
+def _is_batch(report: Mapping) -> bool:
+    """A query also reports while it is idle; only real batches have run their output step."""
+    return "addBatch" in report["durationMs"]
+
 
 class ProgressMonitor:
-    """Appends one row per finished micro-batch of ``query`` to ``table``.
+    """Appends one row per finished micro-batch of ``query`` to ``table``. It listens inside a ``with`` block.
 
     Kafka tells how far behind the query is. A folder does not, so there the backlog is known only
     if ``expected_rows``, the number of rows this run has to read, is given.
@@ -42,15 +86,27 @@ class ProgressMonitor:
         self._query = query
         self._table = table
         self._unread = expected_rows
-        self._last_recorded = -1
-        table.create(spark)
+        self._reports = _Reports(str(query.runId))
+
+    def __enter__(self) -> Self:
+        self._table.create(self._spark)
+        self._spark.streams.addListener(self._reports)
+        for report in self._recent_batches():
+            self._reports.add(report)
+        return self
+
+    def __exit__(self, *_) -> None:
+        try:
+            self.record()
+        finally:
+            self._spark.streams.removeListener(self._reports)
+
+    def _recent_batches(self) -> list[dict]:
+        return list(filter(_is_batch, (json.loads(progress.json) for progress in self._query.recentProgress)))
 
     def record(self) -> None:
-        """Store the batches that finished since the last call. Spark remembers the latest hundred."""
-        reports = [json.loads(progress.json) for progress in self._query.recentProgress]
-        # A query also reports while it is idle; only real batches have run their output step.
-        batches = (report for report in reports if "addBatch" in report["durationMs"])
-        finished = [report for report in batches if report["batchId"] > self._last_recorded]
+        """Store the batches that finished since the last call, however many."""
+        finished = self._reports.take(max((report["batchId"] for report in self._recent_batches()), default=-1))
         if not finished:
             return
         lines = []
@@ -60,32 +116,27 @@ class ProgressMonitor:
                 self._unread -= line["input_rows"]
                 line["backlog_rows"] = self._unread
             lines.append(line)
-        self._last_recorded = finished[-1]["batchId"]
         rows = self._spark.createDataFrame(pa.Table.from_pylist(lines, to_arrow_schema(PROGRESS)), PROGRESS)
-        self._table.append(rows.coalesce(1), f"{self._query.id}-{self._last_recorded}")
+        self._table.append(rows.coalesce(1), f"{self._query.id}-{finished[-1]['batchId']}")
 
     def follow(self, every: timedelta) -> None:
         """Record at intervals until the query ends, and raise its failure if it fails."""
-        try:
-            while not self._query.awaitTermination(every.total_seconds()):
-                self.record()
-        finally:
+        while not self._query.awaitTermination(every.total_seconds()):
             self.record()
 
 
 def progress_line(report: Mapping) -> dict[str, object]:
     """Flatten one of Spark's progress reports into a row of ``PROGRESS``."""
     sources, states = report["sources"], report["stateOperators"]
-    watermark = _parse_time(report.get("eventTime", {}).get("watermark"))
     return {
         "batch_id": report["batchId"],
-        "started_at": _parse_time(report["timestamp"]),
+        "started_at": datetime.fromisoformat(report["timestamp"]).replace(tzinfo=None),
         "duration_ms": report["durationMs"]["triggerExecution"],
         "input_rows": report["numInputRows"],
         "input_rows_per_second": report.get("inputRowsPerSecond"),
         "processed_rows_per_second": report.get("processedRowsPerSecond"),
         "backlog_rows": _offsets_behind(sources),
-        "watermark": None if watermark == EPOCH else watermark,
+        "watermark": reported_watermark(report.get("eventTime", {}).get("watermark")),
         "late_groups_dropped": sum(state["numRowsDroppedByWatermark"] for state in states),
         "state_rows": sum(state["numRowsTotal"] for state in states),
         "state_bytes": sum(state["memoryUsedBytes"] for state in states),
@@ -93,10 +144,6 @@ def progress_line(report: Mapping) -> dict[str, object]:
     }
 
 
-def _parse_time(text: str | None) -> datetime | None:
-    return datetime.fromisoformat(text).replace(tzinfo=None) if text else None
-
-
 def _offsets_behind(sources: list[Mapping]) -> int | None:
     """Sum how far each Kafka partition's latest offset is ahead of the one that was read."""
     if not all(source["description"].startswith("Kafka") and source.get("latestOffset") for source in sources):

@@ -1,6 +1,6 @@
 """The main job: raw payment messages in; metrics, a failure report and alerts out."""
 
-import logging
+import sys
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -10,16 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from railwatch.defaults import ALERT_THRESHOLD, DELAY, WINDOW
-from railwatch.functions.timestamps import SECOND
-from railwatch.operators.messages import decode_payments, encode_alerts
+from railwatch.functions.timestamps import SECOND, day_of
+from railwatch.operators.messages import decode_payments, encode_alerts, payments_ahead
 from railwatch.operators.metrics import failure_alerts, failure_report
-from railwatch.sources.tables import Table
+from railwatch.sources.tables import Table, append_by_day
 from railwatch.sources.topics import Topic
-from railwatch.streaming.queries import Batch, Run, start_fan_out
+from railwatch.streaming.queries import Batch, Run, start_appending, start_fan_out
 from railwatch.streaming.windows import closed_window_metrics
 
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class JobSettings:
@@ -27,17 +25,15 @@ class JobSettings:
 
     One payment dated far in the future moves the watermark of all banks and makes their real
     payments late. ``max_lead`` guards against that by ignoring payments dated more than that after
-    the log took them.
+    the log took them, of which :func:`start_recording_ignored` keeps a record.
 
-    ``logged_rows`` is how many report rows of a batch go to the log, the worst first; a report
-    table gets them all. ``stamp`` gives constant values for extra columns of the metrics table.
+    ``stamp`` gives constant values for extra columns of the metrics table.
     """
 
     window: timedelta = WINDOW
     delay: timedelta = DELAY
     threshold: float = ALERT_THRESHOLD
     max_lead: timedelta | None = None
-    logged_rows: int = 200
     stamp: Mapping[str, object] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
@@ -49,11 +45,15 @@ class JobSettings:
 
 @dataclass(frozen=True)
 class JobOutputs:
-    """Where closed windows go. Any of the three may be left out."""
+    """Where closed windows go. Any of the first three may be left out.
+
+    The report is always logged as text, into the folder ``log`` or else ``report-log`` in the checkpoint.
+    """
 
     metrics: Table | None = None
     report: Table | None = None
     alerts: Topic | None = None
+    log: str | None = None
 
 
 def start_payment_job(
@@ -85,17 +85,28 @@ def start_payment_job(
         if output is not None:
             output.create(spark)
             writers[name] = write
-    writers["log"] = lambda batch: log_report(batch, settings.logged_rows)
+    writers["log"] = lambda batch: log_report(batch, outputs.log or f"{run.checkpoint}/report-log")
 
     payments = decode_payments(source.stream(spark), settings.max_lead)
     return start_fan_out(closed_window_metrics(payments, settings.window, settings.delay), writers, run)
 
 
-def log_report(batch: Batch, limit: int) -> None:
-    """Log the report rows of a batch of closed windows, up to ``limit`` of them, the worst first."""
-    if not logger.isEnabledFor(logging.INFO):
-        return
-    rows = failure_report(batch.rows).orderBy(F.desc_nulls_last("failure_rate"), "window_end", "bank_code").take(limit)
-    logger.info("batch %d closed %d windows, showing %d", batch.number, batch.size, len(rows))
-    for row in rows:
-        logger.info("bank=%r window_end=%s success=%d failed=%d failure_rate=%s", *row)
+def log_report(batch: Batch, folder: str) -> None:
+    """Log a line for every closed window, and print on the console where they went.
+
+    The executors write the lines, by day of the window's end, so a backlog never passes through the driver.
+    """
+    report = failure_report(batch.rows)
+    line = F.to_json(F.struct(*report.columns), {"ignoreNullFields": "false"})
+    append_by_day(report.select(line.alias("line"), day_of("window_end").alias("day")), folder, batch.load, "text")
+    print(f"failure report: batch {batch.number} closed {batch.size} windows, logged in {folder}", file=sys.stderr)
+
+
+def start_recording_ignored(
+    spark: SparkSession, source: Topic, table: Table, run: Run, max_lead: timedelta
+) -> StreamingQuery:
+    """Append to ``table`` the payments that a job with this ``max_lead`` ignores, with their positions in the log.
+
+    It is a query of its own, with its own checkpoint, because the job's batches hold only closed windows.
+    """
+    return start_appending(payments_ahead(source.stream(spark), max_lead), table, run)

@@ -15,20 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 from railwatch import schemas
 from railwatch.defaults import ALERT_THRESHOLD, DELAY, WINDOW
 from railwatch.functions.outcomes import failure_rate, is_alerting, is_failure, outcome_counts, payment_totals, sums
-from railwatch.functions.timestamps import (
-    EPOCH,
-    MINUTE,
-    duration,
-    from_instant,
-    slot_start,
-    time_literal,
-    time_slot,
-    to_instant,
-)
+from railwatch.functions.timestamps import MINUTE, duration
 from railwatch.operators.joins import look_up
-from railwatch.operators.metrics import timed
 from railwatch.operators.payment_quality import COPY_KEY
 from railwatch.sources.tables import Table
+from railwatch.streaming.clock import CLOCK, clock_window, event_time_of, watermarked
 from railwatch.streaming.queries import Run, start_appending
 
 # State with one entry per payment belongs on disk rather than on the executors' heaps.
@@ -51,29 +42,21 @@ BURSTS = schemas.columns(
 )
 
 
-def _watermarked(payments: DataFrame, delay: timedelta, clock: Column | str = "event_time") -> DataFrame:
-    return timed(payments).withColumn("instant", to_instant(clock)).withWatermark("instant", duration(delay))
-
-
 def _by_window(payments: DataFrame, size: timedelta, delay: timedelta, *keys: str) -> GroupedData:
-    """Group by ``keys`` and tumbling window: ``slot`` numbers the window, and ``window`` tells when it closes.
+    return watermarked(payments, delay).groupBy(clock_window(CLOCK, size), *keys)
 
-    Spark's watermark starts at 1970, so older payments would be late even in the first batch. They
-    wait in the first window of 1970 instead, kept apart by their slots.
-    """
-    marked = _watermarked(payments, delay, clock=F.greatest("event_time", time_literal(EPOCH)))
-    return marked.groupBy(F.window("instant", duration(size)), time_slot("event_time", size).alias("slot"), *keys)
+
+def _bounds() -> dict[str, Column]:
+    return {"window_start": event_time_of("window.start"), "window_end": event_time_of("window.end")}
 
 
-def _metrics_of(windows: GroupedData, size: timedelta) -> DataFrame:
-    start = slot_start(F.col("slot"), size)
-    totals = windows.agg(*payment_totals()).withColumns({"window_start": start, "window_end": start + size})
-    return totals.select(schemas.METRICS.names)
+def _metrics_of(windows: GroupedData) -> DataFrame:
+    return windows.agg(*payment_totals()).withColumns(_bounds()).select(schemas.METRICS.names)
 
 
 def closed_window_metrics(payments: DataFrame, size: timedelta = WINDOW, delay: timedelta = DELAY) -> DataFrame:
     """Stream the metrics of each bank and window as it closes."""
-    return _metrics_of(_by_window(payments, size, delay, "bank_code"), size)
+    return _metrics_of(_by_window(payments, size, delay, "bank_code"))
 
 
 def start_deduplicated_metrics(
@@ -85,7 +68,7 @@ def start_deduplicated_metrics(
     it drops rows behind the watermark even then, and sends every copy through the shuffle.
     """
     distinct = _by_window(payments, size, delay, *COPY_KEY).count()
-    metrics = _metrics_of(distinct.groupBy("window", "slot", "bank_code"), size)
+    metrics = _metrics_of(distinct.groupBy("window", "bank_code"))
     return start_appending(metrics, table, run.with_defaults(_LARGE_STATE_SETTINGS))
 
 
@@ -102,12 +85,12 @@ def sliding_failure_rate(
     """
     if length % slide:
         raise ValueError("the window length must be a multiple of the slide")
-    steps = _watermarked(payments, delay).groupBy("bank_code", F.window("instant", duration(slide)))
-    windows = steps.agg(*outcome_counts()).groupBy("bank_code", F.window("window", duration(length), duration(slide)))
-    return windows.agg(*sums("success_count", "failed_count")).select(
+    steps = _by_window(payments, slide, delay, "bank_code").agg(*outcome_counts())
+    windows = steps.groupBy("bank_code", clock_window("window", length, slide)).agg(*sums("success_count", "failed_count"))
+    return windows.withColumns(_bounds()).select(
         "bank_code",
-        from_instant("window.start").alias("window_start"),
-        from_instant("window.end").alias("window_end"),
+        "window_start",
+        "window_end",
         "success_count",
         "failed_count",
         failure_rate().alias("failure_rate"),
@@ -141,8 +124,8 @@ def start_failure_bursts(
 
     Only failures move the watermark.
     """
-    failures = _watermarked(payments.where(is_failure()), delay)
-    bursts = failures.groupBy("bank_code", F.session_window("instant", duration(gap))).agg(
+    failures = watermarked(payments.where(is_failure()), delay)
+    bursts = failures.groupBy("bank_code", F.session_window(CLOCK, duration(gap))).agg(
         F.min("event_time").alias("first_failure"),
         F.max("event_time").alias("last_failure"),
         F.count("*").alias("failed_count"),

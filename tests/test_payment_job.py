@@ -1,9 +1,9 @@
 """The main streaming job: watermark, restarts, recovery and its three outputs."""
 
 import json
-import logging
 from dataclasses import dataclass, replace
-from datetime import timedelta
+from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,14 +12,16 @@ from railwatch import schemas
 from railwatch.functions.timestamps import EPOCH
 from railwatch.plans.main_job import folder_outputs, payment_stream_job, stream_failure_alerts, stream_progress_monitor
 from railwatch.plans.main_job_sql import PAYMENT_STREAM_JOB_SQL, STREAM_FAILURE_REPORT_SQL
+from railwatch.session import session_settings
 from railwatch.sources.data_folder import DataFolder
 from railwatch.sources.tables import FolderTable, JdbcTable
 from railwatch.sources.topics import FolderTopic
 from railwatch.streaming.backlog_run import publish_process_check, with_retries
-from railwatch.streaming.monitoring import progress_line
-from railwatch.streaming.payment_job import JobOutputs, JobSettings, start_payment_job
+from railwatch.streaming.monitoring import PROGRESS, ProgressMonitor, progress_line
+from railwatch.streaming.payment_job import JobOutputs, JobSettings, start_payment_job, start_recording_ignored
 from railwatch.streaming.queries import Run
 from railwatch.streaming.recovery_drill import crash_and_recover, rows_per_output
+from railwatch.streaming.replay import replay_live
 from tests.compare import assert_matches_sql, assert_rows
 from tests.made_up import at, frame, payment, payment_message
 
@@ -97,12 +99,49 @@ def test_payments_from_before_1970_count_until_their_window_closes(site):
     assert_rows(site.totals(), [(old[0], 100.0), (old[2], 200.0), (EPOCH, 100.0)])
 
 
+@pytest.mark.parametrize("start", [datetime(1, 1, 1), datetime(1969, 6, 1)])
+def test_input_wholly_before_1970_closes_windows_across_a_restart(site, start):
+    def after(*seconds):
+        return [payment(0, event_time=start + timedelta(seconds=second)) for second in seconds]
+
+    site.send(*after(1, 15))
+    site.work_off()
+    assert_rows(site.totals(), [(start, 100.0)])
+    site.send(*after(2, 16, 25))
+    site.work_off()
+    assert_rows(site.totals(), [(start, 100.0), (start + timedelta(seconds=10), 200.0)])
+
+
+def test_windows_of_any_length_are_aligned_to_the_epoch(site):
+    site.send(*(payment(0, event_time=EPOCH + timedelta(seconds=seconds)) for seconds in (-1, 0, 12, 13, 99)))
+    site.work_off(JobSettings(window=timedelta(seconds=13)))
+    starts = [EPOCH + timedelta(seconds=seconds) for seconds in (-13, 0, 13)]
+    assert_rows(site.totals(), zip(starts, (100.0, 200.0, 100.0), strict=True))
+
+
+def test_payments_ignored_for_their_lead_are_recorded(site):
+    messages = [{**payment_message(payment(lead)), "appended_at": at(0), "log_offset": n} for n, lead in enumerate((5, 5.001))]
+    site.topic.publish(frame(site.spark, messages, schemas.MESSAGES))
+    ignored = FolderTable(f"{site.folder}/ignored", schemas.LOGGED_PAYMENT)
+    start_recording_ignored(site.spark, site.topic, ignored, site.run, timedelta(seconds=5)).awaitTermination()
+    assert_rows(ignored.read(site.spark).select("log_offset", "event_time", "appended_at"), [(1, at(5.001), at(0))])
+
+
+def test_a_filter_on_the_day_opens_only_that_days_metrics(site):
+    site.send(payment(1), payment(86_401), payment(2 * 86_400))
+    site.work_off()
+    second_day = site.outputs.metrics.read_days(site.spark, date(2025, 3, 11), date(2025, 3, 11))
+    for file in Path(site.folder).glob("metrics/day=2025-03-10/*/*.parquet"):
+        file.write_bytes(b"deliberately corrupted for the test")
+    assert [row.window_start for row in second_day.collect()] == [at(86_400)]
+
+
 def test_a_restart_without_new_messages_stores_nothing(site, tmp_path):
     site.send(*BACKLOG)
     site.work_off()
-    stored = sorted(tmp_path.glob("*/load=*"))
+    stored = sorted(tmp_path.glob("**/load=*"))
     site.work_off()
-    assert sorted(tmp_path.glob("*/load=*")) == stored
+    assert sorted(tmp_path.glob("**/load=*")) == stored
 
 
 def test_a_new_checkpoint_appends_to_the_same_table(site):
@@ -138,15 +177,17 @@ def test_unusable_settings_are_refused(settings):
         JobSettings(**settings)
 
 
-def test_the_report_is_logged_worst_first(site, caplog):
-    site.send(*BACKLOG)
-    with caplog.at_level(logging.INFO, logger="railwatch"):
-        site.work_off()
-    assert caplog.messages == [
-        "batch 1 closed 2 windows, showing 2",
-        "bank='A' window_end=2025-03-10 00:00:10 success=1 failed=1 failure_rate=0.5",
-        "bank='A' window_end=2025-03-10 00:00:20 success=1 failed=0 failure_rate=0.0",
-    ]
+def test_every_closed_window_is_logged_once_by_default(site, capsys):
+    site.outputs = JobOutputs()
+    site.send(payment(1, "FAILED"), *(payment(10 * number) for number in range(451)))
+    site.work_off()
+    site.send(payment(4515))
+    site.work_off()
+    files = Path(site.run.checkpoint).glob("report-log/*/*/*.txt")
+    lines = sorted((json.loads(line) for file in files for line in file.read_text().splitlines()), key=lambda line: line["window_end"])
+    assert [datetime.fromisoformat(line["window_end"]) for line in lines] == [at(10 * number) for number in range(1, 452)]
+    assert [lines[0][name] for name in ("bank_code", "success_count", "failed_count", "failure_rate")] == ["A", 1, 1, 0.5]
+    assert "batch 1 closed 449 windows" in capsys.readouterr().err
 
 
 def test_a_database_gets_no_copies_from_a_crash_between_outputs(site):
@@ -249,6 +290,19 @@ def test_the_monitor_follows_the_backlog_down_to_zero(spark, awkward_dir):
     assert sum(row.late_groups_dropped for row in health) > 0
 
 
+def test_the_monitor_records_more_batches_than_the_query_remembers(site):
+    run = Run(site.run.checkpoint, timedelta(0), {"spark.sql.streaming.numRecentProgressUpdates": "2"})
+    health = FolderTable(f"{site.folder}/health", PROGRESS)
+    parts = [frame(site.spark, [payment_message(payment(20 * number))], schemas.MESSAGES) for number in range(4)]
+    with session_settings(site.spark, run.settings):
+        query = start_payment_job(site.spark, site.topic, JobOutputs(), run)
+        with ProgressMonitor(site.spark, query, health, expected_rows=4):
+            replay_live(parts, site.topic.publish, query)
+    rows = health.read(site.spark).orderBy("batch_id").collect()
+    assert [row.batch_id for row in rows] == list(range(len(rows))) and len(rows) >= 4 > len(query.recentProgress)
+    assert rows[-1].backlog_rows == 0 and rows[-1].watermark in (at(35), at(55))
+
+
 def test_the_monitor_reads_a_kafka_backlog_from_the_offsets():
     # A made-up progress report, in the shape that the Kafka source gives.
     source = {
