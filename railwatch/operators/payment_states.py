@@ -35,25 +35,19 @@ def latest_events(payments: DataFrame) -> DataFrame:
 
 
 def current_states(payments: DataFrame) -> DataFrame:
-    """Reduce payments that have an id and a time to one row per id, ready for :func:`merge_states`."""
+    """Reduce payments that have an id and a time to one row per id, ready for :func:`state_changes`."""
     return _greatest_per_id(timed(payments), STATE_PRECEDENCE).select(schemas.DECODED_PAYMENT.names)
 
 
-def merge_states(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Insert new ids, and replace a stored row only by a strictly later one.
+def state_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Return the incoming rows that take effect: those of new ids, and those strictly later than the stored one.
 
-    ``last_action`` records what last happened to each row, so merging twice changes nothing.
+    ``last_action`` says which of the two. Rows that are stored already are no change, so merging twice adds nothing.
     """
-    old = stored.select("payment_id", F.struct(*STATE_PRECEDENCE, "last_action").alias("old"))
-    new = incoming.select("payment_id", F.struct(*STATE_PRECEDENCE).alias("new"))
-    is_later = F.col("new.event_time") > F.col("old.event_time")
-    state = (
-        F.when(F.col("old").isNull(), F.col("new").withField("last_action", F.lit("inserted")))
-        .when(is_later, F.col("new").withField("last_action", F.lit("updated")))
-        .otherwise(F.col("old"))
-    )
-    merged = old.join(new, "payment_id", "full").select("payment_id", state.alias("state"))
-    return merged.select("payment_id", "state.*").select(PAYMENT_STATES.names)
+    known = stored.select("payment_id", F.col("event_time").alias("stored_time"))
+    action = F.when(F.col("stored_time").isNull(), "inserted").when(F.col("event_time") > F.col("stored_time"), "updated")
+    changes = incoming.join(known, "payment_id", "left").withColumn("last_action", action)
+    return changes.where(F.col("last_action").isNotNull()).select(PAYMENT_STATES.names)
 
 
 def pending_resolutions(payments: DataFrame) -> DataFrame:

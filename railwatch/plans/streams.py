@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from railwatch import schemas
+from railwatch.functions.timestamps import time_literal
 from railwatch.sources.data_folder import DataFolder
 from railwatch.sources.folders import working_folder
-from railwatch.sources.tables import FolderTable
+from railwatch.sources.tables import DatedTable, FolderTable
+from railwatch.sources.topics import FolderTopic
 from railwatch.sources.versioned import VersionedTable
 from railwatch.streaming import live, upserts, windows
 from railwatch.streaming.accounting import Ledger, start_accounting
+from railwatch.streaming.catch_up import start_catching_up
+from railwatch.streaming.corrections import Revisions, start_corrections
 from railwatch.streaming.queries import Run, start_appending
 from railwatch.streaming.replay import deliveries, even_cuts, replay_live, replay_with_restarts
 from railwatch.streaming.timeouts import TIMEOUTS, start_pending_timeouts
@@ -78,6 +82,31 @@ def stream_late_accounting(spark: SparkSession, data_dir: str, stops: Sequence[d
     return ledger.balance(spark)
 
 
+def stream_late_corrections(spark: SparkSession, data_dir: str, stops: Sequence[datetime] = TWO_STOPS) -> DataFrame:
+    """Let late payments correct stored windows, and list every revision with the alert it raises or withdraws."""
+    folder = working_folder(spark, "late-corrections")
+    tables, alerts = Revisions(folder), FolderTopic(f"{folder}/alerts")
+    parts = _payment_deliveries(spark, data_dir, stops, *_METRICS_INPUT)
+    _replay(parts, folder, lambda payments, run: start_corrections(payments, tables, alerts, run))
+    return tables.change_log.read(spark)
+
+
+def stream_partition_catch_up(
+    spark: SparkSession, data_dir: str, even_stop: datetime = TWO_STOPS[1], odd_stop: datetime = TWO_STOPS[0]
+) -> DataFrame:
+    """Work off a topic whose odd partitions lag behind the even ones, without dropping their payments as late."""
+    folder = working_folder(spark, "catch-up")
+    topic, run = FolderTopic(f"{folder}/topic"), Run(f"{folder}/checkpoint")
+    table = DatedTable(f"{folder}/metrics", schemas.extended(schemas.METRICS, delivery_no=schemas.SMALL_COUNT))
+    log = DataFolder(spark, data_dir).payment_messages()
+    stop = F.when(F.col("topic_partition") % 2 == 0, time_literal(even_stop)).otherwise(time_literal(odd_stop))
+    is_early = F.col("appended_at") < stop
+    for delivery_no, messages in enumerate((log.where(is_early), log.where(~is_early)), start=1):
+        topic.publish(messages)
+        start_catching_up(topic.stream(spark), table, run, stamp={"delivery_no": delivery_no}).awaitTermination()
+    return table.read(spark)
+
+
 def stream_land_payments(spark: SparkSession, data_dir: str, stops: Sequence[datetime] = ONE_STOP) -> DataFrame:
     """Land the raw topic as a typed table partitioned by date, exactly once, and total what it holds."""
     folder = working_folder(spark, "landing")

@@ -119,3 +119,42 @@ SELECT bank_code, window_end, failure_rate, appended_at AS first_seen,
 FROM sent_alerts
 QUALIFY row_number() OVER (PARTITION BY bank_code, window_end ORDER BY appended_at, topic_partition, log_offset) = 1
 """
+
+STREAM_LATE_CORRECTIONS_SQL = f"""
+WITH arrivals AS (
+    SELECT *, 1 + (received_at >= '2025-03-11')::INTEGER + (received_at >= '2025-03-12')::INTEGER AS delivery
+    FROM ({windowed("payments")})
+),
+marks AS (
+    SELECT step, max(event_time) - INTERVAL 5 SECOND AS mark,
+           max(event_time) FILTER (delivery < step) - INTERVAL 5 SECOND AS mark_before
+    FROM arrivals JOIN range(1, 4) steps(step) ON delivery <= step GROUP BY step
+),
+published AS (
+    SELECT bank_code, window_start, window_end, step, {TOTALS}
+    FROM arrivals JOIN marks ON delivery <= step AND window_end <= mark
+    GROUP BY bank_code, window_start, window_end, step, mark_before
+    HAVING max(delivery) = step OR window_end > mark_before
+)
+SELECT bank_code, window_start, window_end, (row_number() OVER history)::INTEGER AS revision,
+       total_amount, success_count, failed_count,
+       CASE {ALERTS}::INTEGER - lag({ALERTS}::INTEGER, 1, 0) OVER history
+            WHEN 1 THEN 'raise' WHEN -1 THEN 'withdraw' ELSE 'none' END AS alert_action
+FROM published WINDOW history AS (PARTITION BY bank_code, window_start ORDER BY step)"""
+
+STREAM_PARTITION_CATCH_UP_SQL = f"""
+WITH {PARSED_MESSAGES},
+arrivals AS (
+    SELECT *, appended_at < CASE WHEN topic_partition % 2 = 0 THEN DATE '2025-03-12' ELSE DATE '2025-03-11' END AS is_early
+    FROM ({windowed("decoded")})
+),
+marks AS (
+    SELECT min(early) - INTERVAL 5 SECOND AS first_mark, min(overall) - INTERVAL 5 SECOND AS second_mark
+    FROM (SELECT max(event_time) FILTER (is_early) AS early, max(event_time) AS overall
+          FROM arrivals GROUP BY topic_partition)
+)
+SELECT bank_code, window_start, window_end, {TOTALS},
+       CASE WHEN window_end <= first_mark THEN 1 ELSE 2 END AS delivery_no
+FROM arrivals, marks
+WHERE CASE WHEN window_end <= first_mark THEN is_early ELSE window_end <= second_mark END
+GROUP BY ALL"""

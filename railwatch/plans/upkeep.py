@@ -8,12 +8,13 @@ from pyspark.sql.types import DateType
 
 from railwatch import schemas
 from railwatch.functions.timestamps import month_of
-from railwatch.operators import history, payment_states, volumes
+from railwatch.operators import history, payment_states, settlement, volumes
 from railwatch.operators.messages import decode_alerts, decode_payments, encode_alerts
 from railwatch.operators.metrics import window_metrics
 from railwatch.operators.metrics_quality import lost_alerts
 from railwatch.sources.data_folder import DataFolder
-from railwatch.sources.folders import working_folder
+from railwatch.sources.folders import materialize, working_folder
+from railwatch.sources.keyed import KeyedTable
 from railwatch.sources.tables import FolderTable
 from railwatch.sources.topics import FolderTopic, Topic
 from railwatch.sources.versioned import VersionedTable
@@ -34,16 +35,17 @@ def dedupe_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return payment_states.latest_events(DataFolder(spark, data_dir).payments())
 
 
-def merge_messages(table: VersionedTable, messages: DataFrame) -> None:
-    """Merge the payments in raw ``messages`` into a table of payment states."""
-    table.merge(payment_states.current_states(decode_payments(messages)), payment_states.merge_states)
+def merge_messages(table: KeyedTable, messages: DataFrame) -> None:
+    """Merge the payments in raw ``messages`` into a table of payment states, writing only the rows that change."""
+    incoming = materialize(payment_states.current_states(decode_payments(messages)), "incoming-states")
+    table.upsert(payment_states.state_changes(table.rows_for(incoming), incoming))
 
 
 def payments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a table of payment states from the typed payments, and merge the raw topic into it."""
     data = DataFolder(spark, data_dir)
-    table = VersionedTable(working_folder(spark, "payment-states"), payment_states.PAYMENT_STATES)
-    table.replace(payment_states.current_states(data.payments()).withColumn("last_action", F.lit("kept")))
+    table = KeyedTable(working_folder(spark, "payment-states"), payment_states.PAYMENT_STATES, "payment_id")
+    table.upsert(payment_states.current_states(data.payments()).withColumn("last_action", F.lit("kept")))
     merge_messages(table, data.payment_messages())
     return table.read(spark)
 
@@ -89,6 +91,32 @@ def daily_totals_refresh(spark: SparkSession, data_dir: str, cut: datetime = dat
     return table.read(spark)
 
 
+def close_books(messages: DataFrame, banks: DataFrame, folder: str) -> FolderTable:
+    """Book ``messages`` into a ``ledger`` and a ``quarantine`` under ``folder``, and publish their ``statement`` there.
+
+    It is published only if those two, as written, hold every message exactly once. Each table is written once, so
+    running again with the same folder finishes an interrupted close and changes nothing in a finished one.
+    """
+    spark, load = messages.sparkSession, "close"
+    ledger, quarantine = FolderTable(f"{folder}/ledger", settlement.LEDGER), FolderTable(f"{folder}/quarantine", settlement.QUARANTINE)
+    screened = materialize(settlement.screen_messages(messages, banks), "screened-messages")
+    quarantine.append(screened.where(F.col("reason").isNotNull()), load)
+    ledger.append(settlement.mark_current(screened.where(F.col("reason").isNull())), load)
+
+    books = ledger.read(spark), quarantine.read(spark)
+    if unaccounted := settlement.unaccounted_positions(messages, *books).take(3):
+        raise ValueError(f"the books in {folder} do not hold every message exactly once, for example {unaccounted}")
+    statement = FolderTable(f"{folder}/statement", settlement.STATEMENT)
+    statement.append(settlement.daily_statement(*books), load)
+    return statement
+
+
+def daily_settlement_close(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Close the books: from raw messages to a checked statement per bank and day, in which each payment counts once."""
+    data = DataFolder(spark, data_dir)
+    return close_books(data.payment_messages(), data.banks(), folder or working_folder(spark, "settlement")).read(spark)
+
+
 def publish_lost_alerts(metrics: DataFrame, already_sent: DataFrame, topic: Topic) -> None:
     """Publish the alerts that are due but neither among ``already_sent`` nor on ``topic``, so repeating is safe."""
     topic.create(metrics.sparkSession)

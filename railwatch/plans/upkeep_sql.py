@@ -75,3 +75,25 @@ WHERE {ALERTS} AND NOT EXISTS (
     SELECT 1 FROM sent_alerts sent
     WHERE sent.bank_code IS NOT DISTINCT FROM kept.bank_code AND sent.window_end = kept.window_end)
 """
+
+DAILY_SETTLEMENT_CLOSE_SQL = f"""
+WITH {PARSED_MESSAGES},
+screened AS (
+    SELECT *, coalesce(payment_id <> '' AND bank_code IN (SELECT bank_code FROM banks)
+                       AND amount BETWEEN 100 AND 50000, false) AS accepted
+    FROM decoded
+),
+ranked AS (
+    SELECT *, accepted AND row_number() OVER (
+        PARTITION BY accepted, payment_id
+        ORDER BY event_time DESC, appended_at DESC, topic_partition DESC, log_offset DESC) = 1 AS is_current
+    FROM screened
+)
+SELECT event_time::DATE AS event_date, bank_code,
+       count(*) FILTER (is_current AND status = 'SUCCESS') AS settled_count,
+       coalesce(sum(amount) FILTER (is_current AND status = 'SUCCESS'), 0) AS settled_amount,
+       count(*) FILTER (is_current AND status = 'FAILED') AS failed_count,
+       count(*) FILTER (is_current AND coalesce(status, '') NOT IN ('SUCCESS', 'FAILED')) AS unresolved_count,
+       count(*) FILTER (accepted AND NOT is_current) AS superseded_count,
+       count(*) FILTER (NOT accepted) AS rejected_count
+FROM ranked GROUP BY ALL"""

@@ -1,7 +1,6 @@
 """Parquet tables whose rows can be replaced, for upserts and for state between batches."""
 
 import posixpath
-from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -28,19 +27,20 @@ class VersionedTable:
     interrupted change loses nothing, and a load that is already stored is not applied again.
     One job at a time may write a table.
 
-    A table without partitions can set ``keep``. Of the versions written through this object only that
-    many stay, and the loads of older ones are forgotten. Versions from earlier runs are never removed.
+    With ``keep``, a version written through this object is removed, and its load forgotten, once it is not among
+    the newest ``keep`` and none of its rows are current. Versions from earlier runs are never removed; see
+    :meth:`superseded_folders`.
     """
 
     path: str
     schema: StructType
     partition: str | None = None
     keep: int | None = None
-    _written: deque[WrittenFolder] = field(default_factory=deque, init=False, repr=False, compare=False)
+    _written: list[WrittenFolder] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def __post_init__(self) -> None:
-        if self.keep is not None and (self.keep < 1 or self.partition is not None):
-            raise ValueError("keep must be at least 1, and needs a table whose newest version holds all its rows")
+        if self.keep is not None and self.keep < 1:
+            raise ValueError("keep must be at least 1")
 
     def holds(self, spark: SparkSession, load: str) -> bool:
         """Tell whether the named load has been applied."""
@@ -63,6 +63,12 @@ class VersionedTable:
             current = {posixpath.basename(folder): folder for folder in oldest_first}.values()
         return [f"{self.path}/{folder}" for folder in current]
 
+    def superseded_folders(self, spark: SparkSession) -> list[str]:
+        """List the versions that hold no current rows and are not among the newest ``keep``, so may be expired."""
+        versions = [f"{self.path.rstrip('/')}/{name}" for name in self._versions(spark)]
+        current = {folder.removeprefix(f"{self.path}/").split("/")[0] for folder in self.current_folders(spark)}
+        return [path for path in versions[: -(self.keep or 1)] if posixpath.basename(path) not in current]
+
     def replace(self, rows: DataFrame, load: str | None = None) -> None:
         """Replace the partitions that occur in ``rows``, or all rows if there is no partitioning."""
         spark, load = rows.sparkSession, checked_load_name(load)
@@ -78,7 +84,7 @@ class VersionedTable:
         if written is not None and self.keep is not None:
             self._written.append(written)
             if len(self._written) > self.keep:
-                self._written.popleft().remove()
+                self._retire(spark)
 
     def merge(
         self,
@@ -95,11 +101,17 @@ class VersionedTable:
             return
         changes.persist()
         try:
-            self.replace(combine(self.read(spark).where(self._is_touched_by(changes)), changes), load)
+            self.replace(combine(self.read(spark).where(self.is_touched_by(changes)), changes), load)
         finally:
             changes.unpersist()
 
-    def _is_touched_by(self, changes: DataFrame) -> Column:
+    def _retire(self, spark: SparkSession) -> None:
+        superseded = set(self.superseded_folders(spark))
+        for version in [version for version in self._written if version.path in superseded]:
+            version.remove()
+            self._written.remove(version)
+
+    def is_touched_by(self, changes: DataFrame) -> Column:
         """Select the partitions of ``changes``. They are compared as text, since not every date survives Python."""
         name = F.col(self.partition).cast("string")
         touched = [row[0] for row in changes.select(name).distinct().collect()]

@@ -7,10 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from railwatch import schemas
 from railwatch.operators.messages import decode_payments
-from railwatch.sources.tables import FolderTable
+from railwatch.sources.tables import DatedTable, FolderTable
+from railwatch.sources.topics import FolderTopic
 from railwatch.sources.versioned import RECENT_VERSIONS, VersionedTable
 from railwatch.streaming import upserts, windows
 from railwatch.streaming.accounting import Ledger, start_accounting
+from railwatch.streaming.catch_up import start_catching_up
+from railwatch.streaming.corrections import Revisions, start_corrections
 from railwatch.streaming.queries import Run, start_appending
 from railwatch.streaming.timeouts import TIMEOUTS, start_pending_timeouts
 from railwatch.streaming.transitions import TRANSITIONS, start_alert_transitions
@@ -28,6 +31,16 @@ def late_accounting(messages: DataFrame, folder: str, run: Run) -> StreamingQuer
     return start_accounting(payments, Ledger(folder, payments.schema), run)
 
 
+def late_corrections(messages: DataFrame, folder: str, run: Run) -> StreamingQuery:
+    """Windows that late payments correct under ``metrics``, their ``changes``, and raised or withdrawn ``alerts``."""
+    return start_corrections(decode_payments(messages), Revisions(folder), FolderTopic(f"{folder}/alerts"), run)
+
+
+def partition_catch_up(messages: DataFrame, folder: str, run: Run) -> StreamingQuery:
+    """Window metrics that wait for the slowest partition, for working off a backlog."""
+    return start_catching_up(messages, DatedTable(folder, schemas.METRICS), run)
+
+
 def deduplicated_metrics(messages: DataFrame, folder: str, run: Run) -> StreamingQuery:
     """Window metrics in which resent copies count once."""
     return windows.start_deduplicated_metrics(decode_payments(messages), FolderTable(folder, schemas.METRICS), run)
@@ -70,6 +83,8 @@ LIVE_STREAMS: dict[str, Callable[[DataFrame, str, Run], StreamingQuery]] = {
     for start in (
         landing,
         late_accounting,
+        late_corrections,
+        partition_catch_up,
         deduplicated_metrics,
         sliding_failure_rate,
         running_totals,

@@ -11,7 +11,7 @@ from railwatch.functions.timestamps import day_of, month_of
 from railwatch.operators.joins import join_null_safe
 from railwatch.operators.messages import decode_alerts, parse_payments
 from railwatch.sources.tables import FolderTable, Table
-from railwatch.sources.versioned import VersionedTable
+from railwatch.sources.versioned import RECENT_VERSIONS, VersionedTable
 from railwatch.streaming.queries import Batch, Run, start_batches, start_fan_out
 
 LANDED_PAYMENTS = schemas.extended(
@@ -44,9 +44,9 @@ def landing_table(path: str) -> FolderTable:
     return FolderTable(path, LANDED_PAYMENTS, partition_by=("event_date",))
 
 
-def alert_inbox_table(path: str) -> VersionedTable:
+def alert_inbox_table(path: str, keep: int = RECENT_VERSIONS) -> VersionedTable:
     """Return the table of distinct alerts, partitioned by month so that a batch rewrites little of it."""
-    return VersionedTable(path, ALERT_INBOX, partition="window_month")
+    return VersionedTable(path, ALERT_INBOX, partition="window_month", keep=keep)
 
 
 def start_landing(messages: DataFrame, payments: Table, quarantine: Table, run: Run) -> StreamingQuery:

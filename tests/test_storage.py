@@ -16,6 +16,7 @@ from railwatch.plans.core_sql import METRICS_TABLE_APPEND_SQL
 from railwatch.sources.data_folder import DataFolder
 from railwatch.sources.exports import CsvExport
 from railwatch.sources.folders import Folder, materialize, working_folder
+from railwatch.sources.keyed import KeyedTable
 from railwatch.sources.tables import FolderTable, JdbcTable
 from railwatch.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
 from railwatch.sources.versioned import VersionedTable
@@ -101,7 +102,7 @@ def test_a_run_removes_only_old_versions_that_it_wrote_itself(spark, tmp_path):
     assert this_run.read(spark).first().success_count == 4
 
 
-@pytest.mark.parametrize("settings", [{"keep": 0}, {"keep": 5, "partition": "bank_code"}])
+@pytest.mark.parametrize("settings", [{"keep": 0}, {"keep": -1, "partition": "bank_code"}])
 def test_versions_that_could_hold_current_rows_are_never_removed(settings):
     with pytest.raises(ValueError, match="keep"):
         VersionedTable("unused", schemas.METRICS, **settings)
@@ -218,9 +219,9 @@ def test_a_backfill_can_be_interrupted_and_repeated(spark, tmp_path):
 
 
 def test_merging_the_same_messages_again_changes_nothing(spark, tmp_path):
-    table = VersionedTable(str(tmp_path), payment_states.PAYMENT_STATES)
+    table = KeyedTable(str(tmp_path), payment_states.PAYMENT_STATES, "payment_id")
     start = [{**payment(5, "PENDING", payment_id=name), "last_action": "kept"} for name in ("tied", "overtaken")]
-    table.replace(frame(spark, start, table.schema))
+    table.upsert(frame(spark, start, table.schema))
     arrivals = [payment(5, payment_id="tied"), payment(6, payment_id="overtaken"), payment(1, payment_id="new")]
     for _ in range(2):
         upkeep.merge_messages(table, frame(spark, map(payment_message, arrivals), schemas.MESSAGES))
@@ -230,6 +231,52 @@ def test_merging_the_same_messages_again_changes_nothing(spark, tmp_path):
         )
 
 
+def test_a_small_merge_writes_only_what_changes_and_deltas_are_folded(spark, tmp_path):
+    table = KeyedTable(str(tmp_path), payment_states.PAYMENT_STATES, "payment_id", max_deltas=2)
+    table.upsert(frame(spark, [{**payment(0, payment_id=f"p{n}"), "last_action": "kept"} for n in range(2000)], table.schema))
+
+    def merge(seconds):
+        arrivals = [payment(seconds, payment_id="p1"), payment(0, payment_id="p2"), payment(0, payment_id=f"new{seconds}")]
+        upkeep.merge_messages(table, frame(spark, map(payment_message, arrivals), schemas.MESSAGES))
+        return {folder.name.lstrip("0"): spark.read.parquet(str(folder)).count() for folder in tmp_path.iterdir()}
+
+    assert merge(1) == merge(1) == {"-base": 2000, "1-delta": 2}
+    assert merge(2) == {"-base": 2000, "1-delta": 2, "2-delta": 2}
+    assert_rows(table.read(spark).where("payment_id = 'p1'").select("event_time", "last_action"), [(at(2), "updated")])
+    assert merge(3)["4-base"] == 2003
+    assert [merge(seconds) for seconds in (4, 5, 6)][-1].keys() == {"4-base", "5-delta", "6-delta", "7-delta", "8-base"}
+    assert table.read(spark).count() == 2006
+
+
+def test_a_version_is_retired_only_when_none_of_its_partitions_is_current(spark, tmp_path):
+    table = VersionedTable(str(tmp_path), schemas.METRICS, partition="bank_code", keep=2)
+    for number, banks in enumerate(["AB", "A", "A", "A", "A"]):
+        table.replace(frame(spark, [window(at(0), number, 0, bank) for bank in banks], schemas.METRICS), f"load{number}")
+    assert sorted(path.name[-5:] for path in tmp_path.iterdir()) == ["load0", "load3", "load4"]
+    assert_rows(table.read(spark).select("bank_code", "success_count"), [("A", 4), ("B", 0)])
+
+    restarted = VersionedTable(str(tmp_path), schemas.METRICS, partition="bank_code", keep=1)
+    restarted.replace(frame(spark, [window(at(0), 5, 0, bank) for bank in "AB"], schemas.METRICS), "load5")
+    assert [path[-5:] for path in restarted.superseded_folders(spark)] == ["load0", "load3", "load4"]
+
+
+def test_the_books_are_closed_once_and_only_if_they_hold_every_message(spark, tmp_path):
+    sent = [payment(1, "PENDING"), payment(86_400), payment(2, None, payment_id="q"), payment(3, amount=99.99), payment(None)]
+    messages = [{**payment_message(row), "topic_partition": 0, "log_offset": n} for n, row in enumerate(sent)]
+    log, banks = frame(spark, messages, schemas.MESSAGES), frame(spark, [{"bank_code": "A"}], schemas.BANKS)
+    days = [(at(0).date(), "A", 0, 0.0, 0, 1, 1, 1), (at(86_400).date(), "A", 1, 100.0, 0, 0, 0, 0)]
+    assert_rows(upkeep.close_books(log, banks, f"{tmp_path}/books").read(spark), days)
+    files = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
+    assert_rows(upkeep.close_books(log, banks, f"{tmp_path}/books").read(spark), days)
+    assert files == {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
+    reasons = spark.read.parquet(f"{tmp_path}/books/quarantine").select("log_offset", "reason")
+    assert_rows(reasons, [(3, "amount_out_of_range"), (4, "no_event_time")])
+
+    with pytest.raises(ValueError, match="exactly once"):
+        upkeep.close_books(log.union(log.limit(1)), banks, f"{tmp_path}/doubled")
+    assert not (tmp_path / "doubled/statement").exists()
+
+
 def test_lost_alerts_are_sent_only_once(spark, tmp_path):
     metrics = frame(spark, [window(at(0), 1, 1, None), window(at(0), 1, 1, None), window(at(0), 1, 0)], schemas.METRICS)
     topic = FolderTopic(f"{tmp_path}/alerts")

@@ -1,5 +1,6 @@
 """The further streaming jobs across several deliveries, restarts and crashes."""
 
+import json
 from collections import Counter
 from datetime import timedelta
 
@@ -16,12 +17,14 @@ from railwatch.sources.topics import FolderTopic
 from railwatch.sources.versioned import VersionedTable
 from railwatch.streaming import queries, upserts, windows
 from railwatch.streaming.accounting import Ledger, start_accounting
+from railwatch.streaming.catch_up import start_catching_up
+from railwatch.streaming.corrections import Revisions, start_corrections
 from railwatch.streaming.queries import Run
 from railwatch.streaming.replay import deliveries, replay_live
 from railwatch.streaming.timeouts import TIMEOUTS, start_pending_timeouts
 from railwatch.streaming.transitions import TRANSITIONS, start_alert_transitions
 from tests.compare import assert_matches_sql, assert_rows
-from tests.made_up import MIDNIGHT, at, frame, payment, payment_message
+from tests.made_up import MIDNIGHT, at, frame, payment, payment_message, write_tables
 
 
 class Feed:
@@ -168,6 +171,49 @@ def test_the_ledger_balances_after_a_crash_and_keeps_dropped_payments(spark, tmp
     assert_rows(dropped, [("late", "dropped_late"), ("untimed", "no_time")])
 
 
+def test_failures_before_1970_make_bursts_and_sliding_windows(spark, tmp_path):
+    old = MIDNIGHT.replace(year=1969)
+    data_dir = write_tables(tmp_path, payments=[payment(0, "FAILED", event_time=old), payment(0, "FAILED"), payment(3600, "FAILED")])
+    assert_rows(streams.stream_failure_bursts(spark, data_dir).select("first_failure"), [(old,), (MIDNIGHT,)])
+    starts = [(time - timedelta(seconds=10 * back),) for time in (old, MIDNIGHT) for back in range(6)]
+    assert_rows(streams.stream_sliding_failure_rate(spark, data_dir).select("window_start"), starts)
+
+
+def test_late_payments_revise_windows_once_despite_a_crash(spark, tmp_path, crash_once):
+    tables, alerts = Revisions(f"{tmp_path}/out"), FolderTopic(f"{tmp_path}/alerts")
+    feed = Feed(spark, tmp_path, lambda rows, run: start_corrections(rows, tables, alerts, run))
+    feed(payment(1, "FAILED"), payment(2, bank_code=None, amount=None), payment(15))
+    crash_once(feed, *[payment(3)] * 19, payment(4, "FAILED", bank_code=None), payment(None))
+    first = [("A", 1, 100.0, 0, 1, "raise"), (None, 1, None, 1, 0, "none")]
+    second = [("A", 2, 2000.0, 19, 1, "withdraw"), (None, 2, 100.0, 1, 1, "raise")]
+    assert_rows(tables.change_log.read(spark).drop("window_start", "window_end"), first + second)
+    assert_rows(tables.metrics.read(spark).select("bank_code", "revision", "total_amount"), [row[:3] for row in second])
+    sent = [json.loads(row.msg_value) for row in alerts.read(spark).collect()]
+    assert_rows([(m["bank_code"], m["revision"], m["alert_action"]) for m in sent], [("A", 1, "raise"), ("A", 2, "withdraw"), (None, 2, "raise")])
+
+
+def test_windows_wait_for_the_slowest_partition_and_stay_closed(spark, tmp_path, crash_once):
+    def message(partition, seconds):
+        return {**payment_message(payment(seconds)), "topic_partition": partition}
+
+    table = FolderTable(f"{tmp_path}/metrics", schemas.METRICS)
+    feed = Feed(spark, tmp_path, lambda rows, run: start_catching_up(rows, table, run), schemas.MESSAGES)
+    feed(message(0, 1), message(0, 11), message(0, 900), message(1, 15))
+    crash_once(feed, message(1, 12), message(1, 25), message(2, 2))
+    assert_rows(table.read(spark).select("window_start", "success_count"), [(at(0), 1)])
+    feed(message(2, 3), message(2, 25))
+    assert_rows(table.read(spark).select("window_start", "success_count"), [(at(0), 1), (at(10), 3)])
+
+
+def test_a_long_running_inbox_keeps_a_bounded_number_of_versions(spark, tmp_path):
+    alert = b'{"bank_code": "A", "window_end": "2025-%02d-10 00:00:00"}'
+    inbox, table = FolderTable(f"{tmp_path}/inbox", schemas.MESSAGES), upserts.alert_inbox_table(f"{tmp_path}/alerts", keep=2)
+    query = upserts.start_alert_inbox(inbox.stream(spark), table, Run(f"{tmp_path}/checkpoint", every=timedelta(0)))
+    replay_live([frame(spark, [{"msg_value": alert % month}], inbox.schema) for month in (1, 2, 2, 2, 2, 2)], inbox.append, query)
+    assert len(list(tmp_path.glob("alerts/version=*"))) == 3
+    assert_rows(table.read(spark).select("deliveries"), [(1,), (5,)])
+
+
 def test_running_totals_count_a_repeated_batch_once(spark, tmp_path, crash_once):
     table = VersionedTable(f"{tmp_path}/totals", upserts.RUNNING_TOTALS)
     feed = Feed(spark, tmp_path, lambda rows, run: upserts.start_running_totals(rows, table, run))
