@@ -117,12 +117,13 @@ def _segments(turn: Column, template: ChatTemplate) -> Column:
 def format_chats(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` into a row per ``conv_id`` and ``part``.
 
-    ``segments`` lists the part's ``text`` and ``loss`` flags in order, and ``formatted`` is their texts joined. Joining a
-    conversation's parts in order gives the whole; most have one. ``status`` is the whole conversation's: ``complete``,
-    ``unfinished`` if it stops in a state that does not accept, or ``misordered``. Every turn is formatted regardless.
+    ``segments`` lists the part's ``text`` and ``loss`` flags in order, and ``formatted`` is their texts joined. Joining
+    a conversation's parts in order gives the whole; most have one. ``status`` is the whole conversation's:
+    ``complete``, ``unfinished`` if it stops in a state that does not accept, or ``misordered``. Every turn is formatted
+    regardless.
 
-    A null text or role is empty, and null ids are one conversation. Turns without a number come last. Ties in the number
-    are ordered by role and text, and repeated rows are repeated turns. Other columns are ignored.
+    A null text or role is empty, and null ids are one conversation. Turns without a number come last. Ties in the
+    number are ordered by role and text, and repeated rows are repeated turns. Other columns are ignored.
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     rows = conversations.select(
@@ -149,7 +150,8 @@ def _statuses(rows: DataFrame, template: ChatTemplate) -> DataFrame:
     chain = F.sort_array(F.collect_list(F.struct("part", "exits")))
     whole = summaries.groupBy("conv_id").agg(chain.alias("chain"))
     final = F.aggregate("chain", F.lit(0), lambda state, part: part["exits"][state])
-    names = ["complete" if name in template.accepting else "misordered" if name == REJECTED else "unfinished" for name in states]
+    verdicts = dict.fromkeys(template.accepting, "complete") | {REJECTED: "misordered"}
+    names = [verdicts.get(state, "unfinished") for state in states]
     judged = whole.select("conv_id", F.lit(names)[final].alias("status"), F.col("chain.part").alias("parts"))
     return judged.select("conv_id", "status", F.explode("parts").alias("part"))
 

@@ -77,7 +77,11 @@ def _rank_terms(index: DataFrame, phrases: DataFrame, scratch: Scratch) -> DataF
     vocabulary = broadcast_if_small(terms.select("term").where(F.col("term") != END_OF_DOCUMENT).distinct())
     frequencies = index.join(vocabulary, "term", "left_semi").groupBy("term").count()
     entry = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "offset", "term")
-    ranked = terms.join(frequencies, "term", "left").groupBy("phrase").agg(F.sort_array(F.collect_list(entry)).alias("by"))
+    ranked = (
+        terms.join(frequencies, "term", "left")
+        .groupBy("phrase")
+        .agg(F.sort_array(F.collect_list(entry)).alias("by"))
+    )
     lead = F.col("by")[0]
     second = F.coalesce(F.get("by", 1), lead)
     return ranked.where(lead["count"] > 0).select(

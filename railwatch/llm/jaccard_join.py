@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from railwatch.llm import minhash
@@ -69,7 +69,9 @@ def near_duplicate_classes(
         )
 
 
-def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings(), block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def similar_pairs(
+    docs: DataFrame, settings: JoinSettings = JoinSettings(), block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Return the links between representatives: ``doc_id``, a greater ``other_id``, and their exact ``similarity``.
 
     A group of n near copies has n squared links, so prefer :func:`near_duplicate_classes` on a raw corpus. Odd rows are
@@ -94,7 +96,9 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     return without_documents(docs, near_duplicate_classes(docs, settings).where(F.col("doc_id") != F.col("class_id")))
 
 
-def _tiles(docs: DataFrame, settings: JoinSettings, block_bytes: int, scratch: Scratch):
+def _tiles(
+    docs: DataFrame, settings: JoinSettings, block_bytes: int, scratch: Scratch
+) -> tuple[DataFrame, GroupedData]:
     """Return every document with its ``representative`` and their number of ``copies``, and the grouped tiles."""
     texts = one_row_per_id(docs.select("doc_id", "text")).select(
         F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("data")
@@ -127,7 +131,9 @@ def _signature_batches(batches: Iterator[pa.RecordBatch], settings: JoinSettings
 
     for batch in filter(len, batches):
         fingerprints, weights, signatures = zip(*(describe(value.as_py()) for value in batch["data"]), strict=True)
-        columns = [pa.array(fingerprints, pa.binary()), pa.array(weights, pa.int64()), pa.array(signatures, pa.binary())]
+        columns = [
+            pa.array(fingerprints, pa.binary()), pa.array(weights, pa.int64()), pa.array(signatures, pa.binary())
+        ]
         yield pa.record_batch([batch["doc_id"], *columns], names=["doc_id", "fingerprint", "weight", "signature"])
 
 
@@ -151,9 +157,10 @@ def _place_in_tiles(signed: DataFrame, settings: JoinSettings, block_bytes: int,
     blocks = followers.join(broadcast_if_small(scratch.store(followings)), "leader").select("doc_id", block)
     placed = entries.select("doc_id", "bucket").join(broadcast_if_small(scratch.store(blocks)), "doc_id")
 
-    bucket_blocks = placed.select("bucket", "block").distinct().groupBy("bucket").agg(F.collect_list("block").alias("in"))
-    partners = F.array_distinct(F.flatten(F.collect_list("in"))).alias("partner_blocks")
-    return placed.join(broadcast_if_small(scratch.store(bucket_blocks)), "bucket").groupBy("doc_id", "block").agg(partners)
+    meetings = placed.select("bucket", "block").distinct()
+    meetings = scratch.store(meetings.groupBy("bucket").agg(F.collect_list("block").alias("blocks")))
+    partners = F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("partner_blocks")
+    return placed.join(broadcast_if_small(meetings), "bucket").groupBy("doc_id", "block").agg(partners)
 
 
 def _compare(tile: pa.Table, settings: JoinSettings, schedule: list[tuple[slice, int]]):

@@ -18,13 +18,17 @@ NAMES = {
     "apache": ("the Apache License, Version 2.0", "the Apache License", "Apache 2.0", "the Apache Software License"),
     "mit": ("the MIT License", "the MIT licence", "the Expat License"),
     "bsd": ("the BSD License", "the BSD 3-Clause License", "the BSD 2-Clause License", "a BSD-style license"),
-    "gpl": ("the GNU General Public License", "the GNU General Public License, version 3", "the GNU GPL", "GPLv2", "GPLv3"),
+    "gpl": (
+        "the GNU General Public License", "the GNU General Public License, version 3", "the GNU GPL", "GPLv2", "GPLv3"
+    ),
     "lgpl": ("the GNU Lesser General Public License", "the GNU Library General Public License", "the LGPL"),
     "agpl": ("the GNU Affero General Public License", "the AGPL"),
     "mpl": ("the Mozilla Public License", "the Mozilla Public License, v. 2.0", "MPL 2.0"),
     "cc-by": ("CC BY 4.0", "CC BY 3.0", "a Creative Commons Attribution 4.0 International License"),
     "cc-by-sa": ("CC BY-SA 4.0", "CC BY-SA 3.0", "a Creative Commons Attribution-ShareAlike License"),
-    "cc-by-nc": ("CC BY-NC 4.0", "CC BY-NC-SA 4.0", "CC BY-NC-ND 4.0", "a Creative Commons Attribution-NonCommercial License"),
+    "cc-by-nc": (
+        "CC BY-NC 4.0", "CC BY-NC-SA 4.0", "CC BY-NC-ND 4.0", "a Creative Commons Attribution-NonCommercial License"
+    ),
     "cc-by-nd": ("CC BY-ND 4.0", "CC BY-ND 3.0", "a Creative Commons Attribution-NoDerivatives License"),
     "public-domain": ("CC0 1.0", "CC0", "the Unlicense"),
 }
@@ -49,7 +53,9 @@ SENTENCES = {
         "This is free and unencumbered software released into the public domain",
         "This work is dedicated to the public domain",
     ),
-    "proprietary": ("All rights reserved", "Proprietary and confidential", "Unauthorized copying is strictly prohibited"),
+    "proprietary": (
+        "All rights reserved", "Proprietary and confidential", "Unauthorized copying is strictly prohibited"
+    ),
 }
 
 # Names of licences outside the families, which must come out as unknown.
@@ -87,7 +93,8 @@ MENTIONS = (
 
 # Words too common to mark a notice, so that n-grams of nothing else are not features.
 COMMON_WORDS = frozenset(
-    "a all an and any are as at be by for from her if in into is it its me not of on or she the this to was with".split()
+    """a all an and any are as at be by for from her if in into is it its me not of on or she the this to
+    was with""".split()
 )
 
 

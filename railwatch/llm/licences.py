@@ -22,6 +22,7 @@ from railwatch.llm.staging import Scratch, literal_table
 # A paragraph ends at a blank line, or at a line break after a sentence. Other line breaks only wrap it.
 _PARAGRAPH_END = r"\n(?:[ \t\r]*\n|(?<=[.!?]\n)|(?<=[.!?]\r\n))"
 
+_WORDINGS = "family: string, text: string"
 _TEMPERATURES = (0.4, 0.55, 0.7, 0.85, 1.0, 1.25, 1.6, 2.0)
 
 
@@ -52,7 +53,7 @@ def notice_examples(spark: SparkSession, per_family: int = 240, seed: int = 0) -
                 del kept[chance.randrange(2)]
             around = chance.sample(licence_notices.MENTIONS, chance.choice((0, 0, 1, 2)))
             rows.append({"family": family, "text": ". ".join([*around[:1], " ".join(kept), *around[1:]])})
-    return literal_table(spark, rows, "family: string, text: string")
+    return literal_table(spark, rows, _WORDINGS)
 
 
 def train_licence_model(
@@ -68,20 +69,25 @@ def train_licence_model(
     are pairs of a family and a wording. Examples with a null are ignored; some must be of the family ``unknown``.
     """
     spark = examples.sparkSession
+    sample = examples.select("family", "text").dropna().orderBy(F.xxhash64("text"), "family").limit(max_examples)
+    telling = F.filter(
+        _ngrams(words(F.col("text"))),
+        lambda ngram: ~F.forall(F.split(ngram, " "), lambda word: word.isin(*COMMON_WORDS)),
+    )
+    is_held_out = F.pmod(F.hash("text"), F.lit(5)) == 0
     with Scratch(spark, "licence-model") as scratch:
-        sample = examples.select("family", "text").dropna().orderBy(F.xxhash64("text"), "family").limit(max_examples)
-        held_out = F.pmod(F.hash("text"), F.lit(5)) == 0
-        sample = scratch.store(sample.select("family", _ngrams(words(F.col("text"))).alias("features"), held_out.alias("out")))
-        families = [UNKNOWN, *sorted({row.family for row in sample.select("family").distinct().collect()} - {UNKNOWN})]
+        sample = scratch.store(sample.select("family", telling.alias("features"), is_held_out.alias("held_out")))
+        named = {row.family for row in sample.select("family").distinct().collect()}
+        families = [UNKNOWN, *sorted(named - {UNKNOWN})]
         sample = sample.withColumn("label", F.array_position(F.lit(families), F.col("family")).cast("int") - 1)
-        telling = F.filter("features", lambda ngram: ~F.forall(F.split(ngram, " "), lambda word: word.isin(*COMMON_WORDS)))
-        linear = fit_logistic(sample.where(~F.col("out")).withColumn("features", telling), penalty=3e-4, l1_share=0.5)
+        linear = fit_logistic(sample.where(~F.col("held_out")), penalty=3e-4, l1_share=0.5)
         model = LicenceModel(families, linear, _template_pairs(spark, templates))
-        return _calibrated(model, scratch.store(sample.where("out").select("label", _logits(F.col("features"), model).alias("logits"))), false_alarm_rate)
+        scored = sample.where("held_out").select("label", _logits(F.col("features"), model).alias("logits"))
+        return _calibrated(model, scratch.store(scored), false_alarm_rate)
 
 
 def _template_pairs(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> dict[str, list[list[str]]]:
-    table = literal_table(spark, [{"family": family, "text": text} for family, text in templates], "family: string, text: string")
+    table = literal_table(spark, [{"family": family, "text": text} for family, text in templates], _WORDINGS)
     pairs = defaultdict(list)
     for family, found in table.select("family", F.array_distinct(word_ngrams(words(F.col("text")), 2))).collect():
         pairs[family].append(found)
@@ -116,10 +122,14 @@ def _logits(ngrams: Column, model: LicenceModel) -> Column:
 
 
 def _softmax(logits: Column, temperature: Column | float) -> Column:
-    def normalised(raised: Column) -> Column:
-        return let(F.aggregate(raised, F.lit(0.0), lambda a, b: a + b), lambda total: F.transform(raised, lambda x: x / total))
+    def raised(held: Column) -> Column:
+        return F.transform(held, lambda logit: F.exp((logit - F.array_max(held)) / temperature))
+
+    def normalised(odds: Column) -> Column:
+        total = F.aggregate(odds, F.lit(0.0), lambda so_far, each: so_far + each)
+        return let(total, lambda held: F.transform(odds, lambda each: each / held))
 
-    return let(logits, lambda held: let(F.transform(held, lambda x: F.exp((x - F.array_max(held)) / temperature)), normalised))
+    return let(let(logits, raised), normalised)
 
 
 def _finding(terms: Column, number: Column, model: LicenceModel, min_similarity: float) -> Column:

@@ -32,5 +32,7 @@ def fit_logistic(examples: DataFrame, penalty: float, l1_share: float = 0.0, ite
     )
     fitted = regression.fit(vectorizer.transform(examples))
     columns = fitted.coefficientMatrix.toArray().T.round(4)
-    weights = {name: column.tolist() for name, column in zip(vectorizer.vocabulary, columns, strict=True) if column.any()}
+    weights = {
+        name: column.tolist() for name, column in zip(vectorizer.vocabulary, columns, strict=True) if column.any()
+    }
     return LinearModel(fitted.interceptVector.toArray().round(4).tolist(), weights)

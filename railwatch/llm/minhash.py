@@ -29,7 +29,8 @@ class JoinSettings:
     Two documents are linked if the Jaccard similarity of their sets of ``shingle_words`` consecutive words is at least
     ``threshold``. They become candidates by agreeing on all ``band_size`` values of one of ``bands`` bands; with the
     defaults a pair exactly at the threshold fails to with probability 3e-6, and one at 0.85 with 7e-9. Candidates are
-    compared ``step`` values at a time, and dropped once the chance that they reach the threshold is below ``tolerance``.
+    compared ``step`` values at a time, and dropped once the chance that they reach the threshold is below
+    ``tolerance``.
     """
 
     threshold: float = 0.8

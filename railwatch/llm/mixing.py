@@ -151,12 +151,16 @@ def _children(seed: int) -> Column:
         )
 
     def child(first_shard: Column, width: Column, own: Column, starts: Column) -> Column:
-        return F.struct(first_shard.alias("shard"), width.alias("n_shards"), own.alias("counts"), starts.alias("firsts"))
+        return F.struct(
+            first_shard.alias("shard"), width.alias("n_shards"), own.alias("counts"), starts.alias("firsts")
+        )
 
     def both(left: Column) -> Column:
         right, right_firsts = F.zip_with(counts, left, lambda a, b: a - b), F.zip_with(firsts, left, lambda a, b: a + b)
         return F.array(
-            child(shard, left_shards, left, firsts), child(shard + left_shards, n_shards - left_shards, right, right_firsts)
+            child(shard, left_shards, left, firsts), child(
+                shard + left_shards, n_shards - left_shards, right, right_firsts
+            )
         )
 
     total = F.aggregate(counts, F.lit(0).cast("long"), lambda sum_so_far, count: sum_so_far + count)
@@ -212,7 +216,9 @@ def _draw_blocks(shares: DataFrame, layout: MixLayout) -> DataFrame:
     key = F.xxhash64(F.lit(layout.seed), "source_no", "epoch")
     block = F.when(turn < full_blocks, permuted(turn, full_blocks, key)).otherwise(turn)
     words_before = F.col("epoch") * F.col("source_size") + turn * layout.block_words
-    shuffled = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(layout.seed), "source_no", "draw"), "source_no", "draw")
+    shuffled = Window.partitionBy("shard").orderBy(
+        F.xxhash64(F.lit(layout.seed), "source_no", "draw"), "source_no", "draw"
+    )
     return draws.select(
         "shard",
         (F.row_number().over(shuffled) - 1).alias("slot"),

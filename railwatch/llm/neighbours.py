@@ -98,11 +98,11 @@ def search(
     settings: GraphSettings = GraphSettings(),
     block_queries: int = BLOCK_QUERIES,
 ) -> DataFrame:
-    """Find each query's ``k`` nearest vectors other than that of its own id: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Find each query's ``k`` nearest vectors of other ids: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Ranks count from 1, ties go to the smaller id, and ``score`` is the inner product of the original vectors in double
-    precision. ``queries`` has ``vec_id`` and ``embedding``, and only its :func:`usable_vectors` are asked. A query meets
-    only vectors of its own length, and gets them all if they are fewer than ``k``. An empty table gives no rows.
+    precision. ``queries`` has ``vec_id`` and ``embedding``, and only its :func:`usable_vectors` are asked. A query
+    meets only vectors of its own length, and gets them all if they are fewer than ``k``. An empty table gives no rows.
     """
     return _nearest(index, queries, k, block_queries, partial(_walk_graph, settings=settings))
 
@@ -144,7 +144,8 @@ def _nearest(index: DataFrame, queries: DataFrame, k: int, block_queries: int, p
             nodes = nodes.sort_by("node")
             vectors, wanted = _matrix(nodes["vector"]), _matrix(block["vector"])
             ids = [node[: k + 1] for node in nodes["vec_ids"].to_pylist()]
-            for query_id, query, beam in zip(query_ids, wanted, propose(vectors, _matrix(nodes["edges"]), wanted, k + 1)):
+            beams = propose(vectors, _matrix(nodes["edges"]), wanted, k + 1)
+            for query_id, query, beam in zip(query_ids, wanted, beams, strict=True):
                 beam = beam[beam != NO_NODE]
                 scores = (vectors[beam] * query).sum(axis=1)
                 near = np.flatnonzero(scores >= np.sort(scores)[-(k + 1) :][0])

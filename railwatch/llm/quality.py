@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railwatch.llm import subwords
-from railwatch.llm.staging import one_row_per_id
+from railwatch.llm.staging import literal_table, one_row_per_id
 from railwatch.llm.subwords import SubwordModel, SubwordSettings
 
 
@@ -30,12 +30,14 @@ def train_quality_model(
     no example at all, the model scores every text 0.5.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    texts = one_row_per_id(docs.select("doc_id", "text")).withColumn("text", F.coalesce("text", F.lit("")).cast("binary"))
+    texts = one_row_per_id(docs.select("doc_id", "text"))
+    texts = texts.withColumn("text", F.coalesce("text", F.lit("")).cast("binary"))
     sized = texts.select("doc_id", F.length("text").alias("n_bytes")).where(F.col("n_bytes") <= max_bytes // 16)
     drawn = sized.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").take(max_examples)
     totals = accumulate(row.n_bytes for row in drawn)
     quality = {row.doc_id: int(row.quality) for row, total in zip(drawn, totals, strict=True) if total <= max_bytes}
-    sample = sorted(texts.where(F.col("doc_id").isin(list(quality))).collect(), key=lambda row: row.doc_id)
+    ids = literal_table(docs.sparkSession, [{"doc_id": doc_id} for doc_id in quality], "doc_id: long")
+    sample = sorted(texts.join(F.broadcast(ids), "doc_id", "left_semi").collect(), key=lambda row: row.doc_id)
     return subwords.train([bytes(row.text) for row in sample], [quality[row.doc_id] for row in sample], 2, settings)
 
 

@@ -85,13 +85,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     targets = weighted_targets(sizes)
     taken = mixing.plan_mix(sizes, targets).groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
     report = join_null_safe(sizes, broadcast_if_small(targets), ["source"]).join(taken, "doc_id", "left")
-    return report.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source")
+    return report.select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source"
+    )
 
 
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the licence families whose notices each document carries, with the paragraphs that say so."""
     model = licences.train_licence_model(licences.notice_examples(spark), licence_notices.notice_templates())
-    return licences.scan_licences(read_table(spark, data_dir, "documents"), model).select("doc_id", "licences", "findings")
+    return licences.scan_licences(read_table(spark, data_dir, "documents"), model).select(
+        "doc_id", "licences", "findings"
+    )
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,20 +4,25 @@ _WORDS = r"""regexp_extract_all(
     translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
     '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
 
+_PHRASES = "list_transform(range(len(words) - width + 1), i -> array_to_string(words[i + 1:i + width], ' '))"
+
 BENCHMARK_CONTAMINATION_SQL = f"""
 WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 items AS (SELECT item_id, {_WORDS} AS words, least(len(words), 10) AS width FROM benchmark),
 windows AS (
     SELECT DISTINCT item_id, width,
-           unnest(list_transform(range(len(words) - width + 1), i -> array_to_string(words[i + 1:i + width], ' '))) AS phrase
+           unnest({_PHRASES}) AS phrase
     FROM items WHERE width > 0
 ),
 places AS (
     SELECT doc_id, width, unnest(range(len(words) - width + 1)) AS start,
-           unnest(list_transform(range(len(words) - width + 1), i -> array_to_string(words[i + 1:i + width], ' '))) AS phrase
+           unnest({_PHRASES}) AS phrase
     FROM docs, (SELECT DISTINCT width FROM windows)
 ),
-hit AS (SELECT doc_id, item_id, unnest(range(start, start + width)) AS place FROM places JOIN windows USING (phrase, width))
+hit AS (
+    SELECT doc_id, item_id, unnest(range(start, start + width)) AS place
+    FROM places JOIN windows USING (phrase, width)
+)
 SELECT doc_id, any_value(n_words) AS n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
        sha256(coalesce(string_agg(DISTINCT item_id::VARCHAR, ',' ORDER BY item_id::VARCHAR), '')) AS items_sha256,
        n_hit > 0 AS contaminated

@@ -19,7 +19,7 @@ _NGRAM_LENGTHS = (3, 4, 5)
 
 @dataclass(frozen=True)
 class Rule:
-    """The ``verdict``, allow or block, on a lower-case ``host`` and its subdomains, for paths that start with ``path``."""
+    """The ``verdict``, allow or block, on a lower-case ``host`` and its subdomains, for paths under ``path``."""
 
     verdict: str
     host: str

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 DOCUMENT = "doc_id long, text string"
 
 _LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-_VOCABULARY = [first + second + third for first in "bdfgklmnprstvé" for second in "aeiou" for third in ("", "n", "rt", "ß")]
+_VOCABULARY = [
+    first + second + third for first in "bdfgklmnprstvé" for second in "aeiou" for third in ("", "n", "rt", "ß")
+]
 _WEIGHTS = list(accumulate(1 / (rank + 3) for rank in range(len(_VOCABULARY))))
 
 

@@ -11,14 +11,19 @@ from tests.llm.made_up import table, with_clashing_columns
 
 TURN = "conv_id long, turn long, role string, text string"
 BRACKETED = ChatTemplate(
-    segments=(Segment("[TURN]"), Segment(ROLE), Segment(": "), Segment(TEXT, ("assistant",)), Segment("[END]", ("assistant",))),
+    segments=(
+        Segment("[TURN]"), Segment(ROLE), Segment(": "), Segment(TEXT, ("assistant",)), Segment("[END]", ("assistant",))
+    ),
     controls=("[TURN]", "[END]"),
 )
 
 
 def formatted(spark, rows, template=ChatTemplate()):
     parts = chat.format_chats(with_clashing_columns(table(spark, rows, TURN), "part", "segments", "status"), template)
-    read_back = {"turns": chat.parse_turns(F.col("formatted"), template), "masked": chat.text_under_loss(F.col("segments"), template)}
+    read_back = {
+        "turns": chat.parse_turns(F.col("formatted"), template),
+        "masked": chat.text_under_loss(F.col("segments"), template),
+    }
     return parts.withColumns(read_back).orderBy("conv_id", "part").collect()
 
 
@@ -50,7 +55,9 @@ def test_the_machine_judges_whole_conversations_across_parts(spark):
         6: (["user", "assistant"] * 128 + ["assistant", "user", "assistant"], "misordered"),
     }
     rows = [(conv_id, turn, role, "x") for conv_id, (roles, _) in orders.items() for turn, role in enumerate(roles)]
-    assert {(part.conv_id, part.status) for part in formatted(spark, rows)} == {(n, order[1]) for n, order in orders.items()}
+    assert {(part.conv_id, part.status) for part in formatted(spark, rows)} == {
+        (n, order[1]) for n, order in orders.items()
+    }
 
 
 def test_nulls_ties_and_repeats(spark):
@@ -61,7 +68,9 @@ def test_nulls_ties_and_repeats(spark):
     assert formatted(spark, []) == []
 
 
-@pytest.mark.parametrize("changes", [{"segments": (Segment(ROLE), Segment(TEXT))}, {"controls": ("<|im_end|>", "<<S>>")}])
+@pytest.mark.parametrize(
+    "changes", [{"segments": (Segment(ROLE), Segment(TEXT))}, {"controls": ("<|im_end|>", "<<S>>")}]
+)
 def test_templates_that_cannot_be_read_back_are_refused(changes):
     with pytest.raises(ValueError):
         ChatTemplate(**changes)

@@ -34,7 +34,9 @@ def scanned(docs, items, window=10):
 def planted():
     chance = random.Random(1)
     passage, other = prose(chance, 25), prose(chance, 14)
-    items = [(1, passage), (1, passage), (10, passage), (2, other), (3, "Émile; X-ray"), (4, "solo"), (None, "no id here")]
+    items = [
+        (1, passage), (1, passage), (10, passage), (2, other), (3, "Émile; X-ray"), (4, "solo"), (None, "no id here")
+    ]
     items += [(5, None), (6, "?!"), (7, "ba " * 12), (8, "a term that occurs nowhere")]
     nine, ten = (" ".join(other.split()[:count]) for count in (9, 10))
     docs = [(doc_id, prose(chance, 60)) for doc_id in range(20)] + odd_rows(100)

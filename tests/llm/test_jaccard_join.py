@@ -14,7 +14,8 @@ from tests.llm.made_up import DOCUMENT, odd_rows, prose, table, texts_by_id, wit
 
 def shingles(text):
     terms = words_of(text)
-    return frozenset(tuple(terms[start : start + 5]) for start in range(max(1, len(terms) - 4))) if terms else frozenset([text])
+    starts = range(max(1, len(terms) - 4))
+    return frozenset(tuple(terms[start : start + 5]) for start in starts) if terms else frozenset([text])
 
 
 def all_links(docs):
@@ -37,7 +38,9 @@ def docs():
     texts = [edited(popular, chance.randint(0, 3)) for _ in range(60)] + [prose(chance, 50) for _ in range(30)]
     # A chain whose ends share little, a pair at exactly 0.8, and one just below.
     texts += [" ".join(counting[start : start + 104]) for start in range(0, 60, 8)]
-    texts += [" ".join(f"{letter}{n}" for n in range(size)) for letter, size in (("x", 44), ("x", 54), ("y", 43), ("y", 53))]
+    texts += [
+        " ".join(f"{letter}{n}" for n in range(size)) for letter, size in (("x", 44), ("x", 54), ("y", 43), ("y", 53))
+    ]
     texts += ["Short, text", "short text!", "short", "...", "...", "?", "", None]
     chance.shuffle(texts)
     return list(enumerate(texts)) + odd_rows(500)

@@ -41,7 +41,9 @@ def test_families_are_named_and_others_are_unknown(spark, model):
 
 
 def test_a_prediction_without_a_template_is_not_confirmed(spark, model):
-    row = scan_licences(table(spark, [(1, "Is the GNU Affero General Public License popular?")], DOCUMENT), model).first()
+    row = scan_licences(
+        table(spark, [(1, "Is the GNU Affero General Public License popular?")], DOCUMENT), model
+    ).first()
     assert [(finding.family, finding.confirmed) for finding in row.findings] == [("agpl", False)] and row.licences == []
 
 
@@ -49,5 +51,7 @@ def test_odd_rows_and_a_notice_at_the_end_of_a_very_long_text(spark, model):
     docs = [*odd_rows(0), (9, prose(random.Random(12), 200_000) + " All rights reserved.")]
     rows = scan_licences(with_clashing_columns(table(spark, docs, DOCUMENT), "findings", "licences"), model).collect()
     assert len(rows) == len(docs)
-    assert all(row.licences == ["proprietary"] if row.doc_id == 9 else row.licences == row.findings == [] for row in rows)
+    assert all(
+        row.licences == ["proprietary"] if row.doc_id == 9 else row.licences == row.findings == [] for row in rows
+    )
     assert scan_licences(table(spark, [], DOCUMENT), model).isEmpty()

@@ -38,7 +38,10 @@ def counted(docs, rules):
 def test_variable_fields_are_generalised_and_the_first_document_keeps_the_line(spark):
     # Made-up page footers.
     names = ["ann", "bob", "cy", "dee"]
-    docs = [(n, f"own text {name}\n\nPosted by {name} in the News  on {n}.5.\n{n} {n}\n© 2024") for n, name in enumerate(names)]
+    docs = [
+        (n, f"own text {name}\n\nPosted by {name} in the News  on {n}.5.\n{n} {n}\n© 2024")
+        for n, name in enumerate(names)
+    ]
     found = cleaned(spark, docs + [(9, docs[0][1]), (10, "© 2024"), (11, "same\nsame\nsame")] + odd_rows(20))
     assert found[0] == found[9] == docs[0][1]
     assert [found[n] for n in (1, 2, 3)] == [f"own text {names[n]}\n\n{n} {n}" for n in (1, 2, 3)]
@@ -57,7 +60,9 @@ def test_equals_plain_counting_without_broadcasts(spark, monkeypatch):
     chance = random.Random(4)
 
     def line():
-        return chance.choice([prose(chance, chance.randint(1, 4)), f"ba be {prose(chance, 1)} bi bo\t{chance.randrange(9)} bu da"])
+        return chance.choice(
+            [prose(chance, chance.randint(1, 4)), f"ba be {prose(chance, 1)} bi bo\t{chance.randrange(9)} bu da"]
+        )
 
     docs = [(n, "\n".join(line() for _ in range(8))) for n in range(150)] + odd_rows(200)
     docs.append((150, "\n".join(line() for _ in range(20_000))))

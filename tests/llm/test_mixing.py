@@ -26,7 +26,9 @@ def docs():
 
 @pytest.fixture(scope="module")
 def planned(spark, docs):
-    rows = with_clashing_columns(table(spark, [*docs, docs[0], (None, "no id", "a")], SOURCED), "size", "shard", "pieces")
+    rows = with_clashing_columns(
+        table(spark, [*docs, docs[0], (None, "no id", "a")], SOURCED), "size", "shard", "pieces"
+    )
     sizes = mixing.document_sizes(rows)
     weights = table(spark, [("a", 1.0), ("b", 3.0), ("c", 0.1), (None, 0.3), ("silent", 5.0), ("absent", 9.0)], WEIGHT)
     targets = mixing.source_targets(sizes, weights, total_share=1.2, max_epochs=2)

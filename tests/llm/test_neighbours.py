@@ -35,7 +35,9 @@ def test_recall_across_shards_and_blocks(spark, kind):
 
 
 def test_odd_vectors_ties_and_few_candidates(spark):
-    rows = [(n, [1.0, 0.0]) for n in range(1, 6)] + [(6, [0.5, 3.0]), (6, [0.5, 3.0]), (7, [-1.0, 1e-300]), (8, [1.0, 2.0, 3.0])]
+    rows = [(n, [1.0, 0.0]) for n in range(1, 6)] + [
+        (6, [0.5, 3.0]), (6, [0.5, 3.0]), (7, [-1.0, 1e-300]), (8, [1.0, 2.0, 3.0])
+    ]
     rows += [(9, None), (10, []), (11, [0.0, 0.0]), (12, [1.0, None]), (13, [math.nan, 1.0]), (14, [-math.inf, 1.0])]
     rows += [(None, [9.0, 9.0])]
     embeddings = with_clashing_columns(table(spark, rows, EMBEDDING), "vector", "shard", "score")

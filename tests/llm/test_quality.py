@@ -31,7 +31,9 @@ def docs():
 @pytest.fixture(scope="module")
 def model(spark, docs):
     labels = [(doc_id, int(doc_id % 3 > 0)) for doc_id in range(200)] + [(1, 1), (2, None), (None, 0), (900, 1)]
-    return train_quality_model(table(spark, docs + odd_rows(900), DOCUMENT), table(spark, labels, LABEL), settings=QUICK)
+    return train_quality_model(
+        table(spark, docs + odd_rows(900), DOCUMENT), table(spark, labels, LABEL), settings=QUICK
+    )
 
 
 def test_held_out_documents_are_classed_rightly(spark, docs, model):

@@ -11,7 +11,9 @@ from tests.llm.test_substrings import brute_force
 
 
 def rows_of(data_dir, name, *columns):
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)).to_pylist()]
+    return [
+        tuple(row.values()) for row in pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)).to_pylist()
+    ]
 
 
 @pytest.mark.parametrize(
@@ -34,7 +36,9 @@ def test_results_equal_their_sql(spark, sample_dir, job, sql):
 
 def test_quality_is_learnt_without_the_held_out_labels(spark, sample_dir):
     labels = dict(rows_of(sample_dir, "labels", "doc_id", "quality"))
-    held_out = [row for row in queries.quality_scores(spark, sample_dir).collect() if row.held_out and row.doc_id in labels]
+    held_out = [
+        row for row in queries.quality_scores(spark, sample_dir).collect() if row.held_out and row.doc_id in labels
+    ]
     assert np.mean([row.predicted == labels[row.doc_id] for row in held_out]) >= 0.97
 
 

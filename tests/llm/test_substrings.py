@@ -32,7 +32,9 @@ def found(spark, docs, *settings):
 @pytest.mark.parametrize("seed", range(25))
 def test_common_prefixes_equal_those_of_sorted_suffixes(seed):
     chance = random.Random(seed)
-    strings = [chance.choices(range(1, chance.choice([2, 3, 257])), k=chance.randint(0, 40)) for _ in range(1 + seed % 6)]
+    strings = [
+        chance.choices(range(1, chance.choice([2, 3, 257])), k=chance.randint(0, 40)) for _ in range(1 + seed % 6)
+    ]
     symbols = np.array([symbol for string in strings for symbol in (*string, bwt.SEPARATOR)], np.uint16)
     distinct = [symbol or place - len(symbols) for place, symbol in enumerate(symbols.tolist())]
     order = sorted(range(len(symbols)), key=lambda start: distinct[start:])
@@ -46,8 +48,17 @@ def test_equals_brute_force_on_copies_passages_and_periodic_text(spark):
     passage, long = prose(chance, 70), prose(chance, 90_000)
     exactly = "".join(chance.choices("ABCDEFGH", k=100))
     docs = [(n, f"{prose(chance, 40)} {passage[chance.randrange(99) :]} {prose(chance, 9)}") for n in range(30)]
-    docs += [(-5, docs[3][1]), (40, "ab" * 300), (41, "z" * 101), (42, f"{long}{long[:400]}"), (43, long[250_000:270_000])]
-    docs += [(44, exactly), (45, f"<{exactly}>"), (46, exactly[:99]), (47, exactly[50:]), (48, "é" * 60), (49, "è" + "é" * 60)]
+    docs += [
+        (-5, docs[3][1]), (40, "ab" * 300), (41, "z" * 101), (42, f"{long}{long[:400]}"), (43, long[250_000:270_000])
+    ]
+    docs += [
+        (44, exactly),
+        (45, f"<{exactly}>"),
+        (46, exactly[:99]),
+        (47, exactly[50:]),
+        (48, "é" * 60),
+        (49, "è" + "é" * 60),
+    ]
     docs += [(50, "\0" * 150), (2**62, passage), *odd_rows(100)]
     expected = brute_force(docs, 100)
     assert found(spark, docs) == expected
@@ -57,7 +68,10 @@ def test_equals_brute_force_on_copies_passages_and_periodic_text(spark):
 def test_crowded_anchors_are_split_without_loss(spark, monkeypatch):
     monkeypatch.setattr(staging, "BROADCAST_BYTES", 0)
     chance = random.Random(7)
-    docs = [(n, "".join(chance.choices("ab", k=14)) + "common part" + "".join(chance.choices("ab", k=14))) for n in range(150)]
+    docs = [
+        (n, "".join(chance.choices("ab", k=14)) + "common part" + "".join(chance.choices("ab", k=14)))
+        for n in range(150)
+    ]
     assert found(spark, docs, 16, 400) == brute_force(docs, 16)
 
 

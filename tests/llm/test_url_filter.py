@@ -38,7 +38,9 @@ def test_the_model_classes_held_out_urls(spark):
     def made_up_url(number):
         name = prose(chance, 3).replace(" ", "")
         spam = [f"http://{name}-casino.test/{number}", f"http://{name}.test/cheap-pills/{number}"]
-        return (chance.choice(spam), True) if number % 3 == 0 else (f"http://{name}.test/{prose(chance, 1)}/{number}", False)
+        return (chance.choice(spam), True) if number % 3 == 0 else (
+            f"http://{name}.test/{prose(chance, 1)}/{number}", False
+        )
 
     urls = [made_up_url(number) for number in range(500)]
     model = train_url_model(table(spark, [*urls[:400], urls[0], (None, True), ("http://a.test/", None)], LABELLED))
