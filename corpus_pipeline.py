@@ -1,8 +1,8 @@
 """From raw documents to a training mix: quality, boilerplate, near copies, benchmark leaks, then source weights.
 
 Each stage works on all that the stage before kept. Its result is written as Parquet to the shared folder and read
-again, so a lost executor costs at most a part of one stage. Every stage accepts nulls, repeated ids, further columns and
-empty tables, with the results that its operator states.
+again, so a lost executor costs at most a part of one stage. Every stage accepts nulls, repeated ids, further columns
+and empty tables, with the results that its operator states.
 """
 
 from pyspark.sql import DataFrame, SparkSession
