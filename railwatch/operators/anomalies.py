@@ -80,9 +80,8 @@ def co_failing_groups(metrics: DataFrame, banks: DataFrame, min_shared: int = 3,
     """
     failures = F.col("failed_count")
     severe = only_listed(kept_windows(metrics), banks).where((failures >= 3) & (failures * 5 > rated_count()))
-    twins, links = similar_sets(
-        severe.select(F.col("bank_code").alias("owner"), time_slot("window_start", WINDOW).alias("member")), min_shared, one_in
-    )
+    moments = severe.select(F.col("bank_code").alias("owner"), time_slot("window_start", WINDOW).alias("member"))
+    twins, links = similar_sets(moments, min_shared, one_in)
     partners = links.groupBy("node").agg(F.sum("neighbour_twins").alias("partners"))
     linked = twins.join(connected_components(links.select("node", "neighbour")).join(partners, "node"), "node", "left")
     members = banks.join(linked.withColumnRenamed("owner", "bank_code"), "bank_code", "left").select(

@@ -24,10 +24,14 @@ def similar_sets(memberships: DataFrame, min_shared: int, one_in: int) -> tuple[
     are counted. A member that nearly everyone has is never the rarest, and proposes no pair.
     """
     memberships = materialize(memberships, "memberships")
-    identity = [F.count("*").alias("size"), *(F.bit_xor(F.xxhash64(F.lit(n), "member")).alias(f"hash{n}") for n in (1, 2))]
+    identity = [
+        F.count("*").alias("size"), *(F.bit_xor(F.xxhash64(F.lit(n), "member")).alias(f"hash{n}") for n in (1, 2))
+    ]
     sets = memberships.groupBy("owner").agg(*identity).where(F.col("size") >= min_shared)
     same = sets.groupBy("size", "hash1", "hash2").agg(F.min("owner").alias("node"), F.count("*").alias("twins"))
-    twins = materialize(sets.join(same, ["size", "hash1", "hash2"]).select("owner", "node", "twins", "size"), "twin-sets")
+    twins = materialize(
+        sets.join(same, ["size", "hash1", "hash2"]).select("owner", "node", "twins", "size"), "twin-sets"
+    )
     members = look_up(memberships, twins.where(F.col("owner") == F.col("node")), ["owner"]).drop("owner")
 
     candidates = _meeting_among_rarest(materialize(members, "distinct-sets"), min_shared, one_in)
@@ -40,7 +44,9 @@ def similar_sets(memberships: DataFrame, min_shared: int, one_in: int) -> tuple[
     links = met.groupBy(*candidates.columns).agg(shared).where((both >= min_shared) & (both * one_in >= either))
     directions = F.array(
         F.struct("node", "neighbour", "neighbour_twins"),
-        F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"), F.col("twins").alias("neighbour_twins")),
+        F.struct(
+            F.col("neighbour").alias("node"), F.col("node").alias("neighbour"), F.col("twins").alias("neighbour_twins")
+        ),
     )
     return twins.drop("size"), materialize(links.select(F.inline(directions)), "set-links")
 
@@ -51,7 +57,9 @@ def _meeting_among_rarest(members: DataFrame, min_shared: int, one_in: int) -> D
     blocks = [F.col("count"), floor_div(F.col("member"), _STRETCH)]
     ranked = with_preceding(counted, "rarer", F.sum, F.lit(1), keys=["node"], order=["member"], blocks=blocks)
     needed = F.greatest(F.lit(min_shared), F.ceil(F.col("size") / one_in))
-    rarest = ranked.where(F.coalesce("rarer", F.lit(0)) <= F.col("size") - needed).select("member", "node", "twins", "size")
+    rarest = ranked.where(F.coalesce("rarer", F.lit(0)) <= F.col("size") - needed).select(
+        "member", "node", "twins", "size"
+    )
     rarest = materialize(rarest, "rarest-members")
     pairs = rarest.join(rarest.toDF("member", "neighbour", "neighbour_twins", "neighbour_size"), "member")
     alike = F.least("size", "neighbour_size") * one_in >= F.greatest("size", "neighbour_size")

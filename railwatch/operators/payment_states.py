@@ -45,7 +45,9 @@ def state_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     ``last_action`` says which of the two. Rows that are stored already are no change, so merging twice adds nothing.
     """
     known = stored.select("payment_id", F.col("event_time").alias("stored_time"))
-    action = F.when(F.col("stored_time").isNull(), "inserted").when(F.col("event_time") > F.col("stored_time"), "updated")
+    action = F.when(F.col("stored_time").isNull(), "inserted").when(
+        F.col("event_time") > F.col("stored_time"), "updated"
+    )
     changes = incoming.join(known, "payment_id", "left").withColumn("last_action", action)
     return changes.where(F.col("last_action").isNotNull()).select(PAYMENT_STATES.names)
 

@@ -35,7 +35,9 @@ def resetting_sum(rows: DataFrame, *, keys: Sequence[str], time: str, step: Colu
         return rows.select("key", F.inline(F.arrays_zip(F.col(f"parts.{place}").alias(place), starts)))
 
     # As one struct, null keys match each other in the joins below.
-    placed = rows.groupBy(F.struct(*keys).alias("key"), month_of(time).alias("month"), time_slot(time, HOUR).alias("hour"))
+    placed = rows.groupBy(
+        F.struct(*keys).alias("key"), month_of(time).alias("month"), time_slot(time, HOUR).alias("hour")
+    )
     hours = materialize(placed.agg(in_order(time, step.cast("long"))), "hourly-steps")
     months = hours.groupBy("key", "month").agg(in_order("hour", _exits(F.col("parts.value"), add, limit)))
     months = materialize(months, "monthly-tables")

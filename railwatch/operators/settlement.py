@@ -39,7 +39,9 @@ def screen_messages(messages: DataFrame, banks: DataFrame) -> DataFrame:
         .when(~is_in_range, "amount_out_of_range")
     )
     screened = with_listed_flag(parse_payments(messages), banks).withColumn("reason", F.coalesce("reason", rejection))
-    return screened.withColumn("msg_value", F.when(F.col("reason").isNotNull(), F.col("msg_value"))).select(QUARANTINE.names)
+    return screened.withColumn(
+        "msg_value", F.when(F.col("reason").isNotNull(), F.col("msg_value"))
+    ).select(QUARANTINE.names)
 
 
 def mark_current(accepted: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def mark_current(accepted: DataFrame) -> DataFrame:
 
 
 def daily_statement(ledger: DataFrame, quarantine: DataFrame) -> DataFrame:
-    """Count every readable payment of each day and bank once: as settled, failed, unresolved, superseded or rejected."""
+    """Count each day's and bank's readable payments once: as settled, failed, unresolved, superseded or rejected."""
     payments = ledger.unionByName(quarantine.where(F.col("event_time").isNotNull()), allowMissingColumns=True)
     current = F.col("is_current")
     return payments.groupBy(day_of("event_time").alias("event_date"), "bank_code").agg(

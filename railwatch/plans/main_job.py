@@ -88,7 +88,8 @@ def stream_guarded_metrics(
     """
     folder = folder or working_folder(spark, "guarded-job")
     metrics = _work_off_topic(spark, data_dir, JobSettings(max_lead=max_lead), folder).metrics
-    source, ignored = DataFolder(spark, data_dir).payment_topic(), FolderTable(f"{folder}/ignored", schemas.LOGGED_PAYMENT)
+    source = DataFolder(spark, data_dir).payment_topic()
+    ignored = FolderTable(f"{folder}/ignored", schemas.LOGGED_PAYMENT)
     start_recording_ignored(spark, source, ignored, Run(f"{folder}/ignored-checkpoint"), max_lead).awaitTermination()
     return metrics.read(spark)
 

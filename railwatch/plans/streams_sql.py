@@ -145,7 +145,8 @@ FROM published WINDOW history AS (PARTITION BY bank_code, window_start ORDER BY
 STREAM_PARTITION_CATCH_UP_SQL = f"""
 WITH {PARSED_MESSAGES},
 arrivals AS (
-    SELECT *, appended_at < CASE WHEN topic_partition % 2 = 0 THEN DATE '2025-03-12' ELSE DATE '2025-03-11' END AS is_early
+    SELECT *, appended_at < CASE WHEN topic_partition % 2 = 0 THEN DATE '2025-03-12' ELSE DATE '2025-03-11' END
+              AS is_early
     FROM ({windowed("decoded")})
 ),
 marks AS (

@@ -98,7 +98,8 @@ def close_books(messages: DataFrame, banks: DataFrame, folder: str) -> FolderTab
     running again with the same folder finishes an interrupted close and changes nothing in a finished one.
     """
     spark, load = messages.sparkSession, "close"
-    ledger, quarantine = FolderTable(f"{folder}/ledger", settlement.LEDGER), FolderTable(f"{folder}/quarantine", settlement.QUARANTINE)
+    ledger = FolderTable(f"{folder}/ledger", settlement.LEDGER)
+    quarantine = FolderTable(f"{folder}/quarantine", settlement.QUARANTINE)
     screened = materialize(settlement.screen_messages(messages, banks), "screened-messages")
     quarantine.append(screened.where(F.col("reason").isNotNull()), load)
     ledger.append(settlement.mark_current(screened.where(F.col("reason").isNull())), load)

@@ -23,7 +23,9 @@ from railwatch.sources.versioned import VersionedTable
 from railwatch.streaming.queries import Batch, Run, start_with_memory
 
 # A row is an open window, or else a partition with its newest event and the least such that has ever held for all.
-_CARRIED = schemas.extended(schemas.METRICS, topic_partition=schemas.COUNT, newest_event=schemas.TIME, reached=schemas.TIME)
+_CARRIED = schemas.extended(
+    schemas.METRICS, topic_partition=schemas.COUNT, newest_event=schemas.TIME, reached=schemas.TIME
+)
 
 _KEYS = ["bank_code", "window_start", "window_end"]
 
@@ -47,7 +49,11 @@ def start_catching_up(
         by_partition = with_window(batch.rows, size).groupBy("topic_partition", *_KEYS)
         arrived = batch.cached(by_partition.agg(*payment_totals(), F.max("event_time").alias("newest_event")))
         is_partition = F.col("window_start").isNull()
-        partitions = carried.where(is_partition).unionByName(arrived, allowMissingColumns=True).groupBy("topic_partition")
+        partitions = (
+            carried.where(is_partition)
+            .unionByName(arrived, allowMissingColumns=True)
+            .groupBy("topic_partition")
+        )
         partitions = batch.cached(partitions.agg(*(F.max(name).alias(name) for name in ("newest_event", "reached"))))
         before, slowest = map(time_literal, partitions.agg(F.max("reached"), F.min("newest_event")).first())
         reached = F.greatest(before, slowest)
@@ -58,7 +64,9 @@ def start_catching_up(
         is_closed = F.col("window_end") <= reached - delay
         constants = {name: F.lit(value) for name, value in (stamp or {}).items()}
         table.append(windows.where(is_closed).withColumns(constants), batch.load)
-        return windows.where(~is_closed).unionByName(partitions.withColumn("reached", reached), allowMissingColumns=True)
+        return windows.where(~is_closed).unionByName(
+            partitions.withColumn("reached", reached), allowMissingColumns=True
+        )
 
     table.create(messages.sparkSession)
     payments = decode_payments(messages).select("topic_partition", "bank_code", "amount", "status", "event_time")

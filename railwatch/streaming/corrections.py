@@ -85,7 +85,9 @@ def start_corrections(
         changes = tables.change_log.read_load(batch.spark, batch.load)
         alerts.publish(_encode_actions(changes), batch.load)
         latest = changes.withColumn("window_date", day_of("window_start")).select(LATEST_REVISIONS.names)
-        tables.metrics.merge(latest, lambda old, new: join_null_safe(old, new, _KEYS, "left_anti").union(new), batch.load)
+        tables.metrics.merge(
+            latest, lambda old, new: join_null_safe(old, new, _KEYS, "left_anti").union(new), batch.load
+        )
         return unpublished.where(~is_closed)
 
     tables.change_log.create(payments.sparkSession)

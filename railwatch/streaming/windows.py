@@ -86,7 +86,9 @@ def sliding_failure_rate(
     if length % slide:
         raise ValueError("the window length must be a multiple of the slide")
     steps = _by_window(payments, slide, delay, "bank_code").agg(*outcome_counts())
-    windows = steps.groupBy("bank_code", clock_window("window", length, slide)).agg(*sums("success_count", "failed_count"))
+    windows = steps.groupBy("bank_code", clock_window("window", length, slide)).agg(
+        *sums("success_count", "failed_count")
+    )
     return windows.withColumns(_bounds()).select(
         "bank_code",
         "window_start",

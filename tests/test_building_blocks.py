@@ -66,7 +66,9 @@ def test_only_rows_within_reach_of_a_block_are_copied(spark):
 @pytest.mark.parametrize("steps", [[1, 2, 3], [-3, -1, 0, 2, 4], [-(2**40), 5, 7, 2**40]])
 def test_a_resetting_sum_carries_over_hours_months_and_gaps(spark, steps):
     rng, limit = random.Random(2), 25
-    minutes = sorted({60 * hour + rng.randrange(60) for hour in rng.sample(range(2000), 500) for _ in range(hour % 5 + 1)})
+    minutes = sorted(
+        {60 * hour + rng.randrange(60) for hour in rng.sample(range(2000), 500) for _ in range(hour % 5 + 1)}
+    )
     rows = [(rng.choice(KEYS), MIDNIGHT + timedelta(minutes=minute), rng.choice(steps)) for minute in minutes]
     expected, totals = [], {}
     for key, time, step in rows:

@@ -63,7 +63,14 @@ def test_failure_streaks_put_a_success_first_at_equal_times(run):
     def failed(seconds, name="p"):
         return payment(seconds, "FAILED", bank_code=None, payment_id=name)
 
-    rows = [failed(-1), failed(1), failed(1), failed(1, "q"), payment(2, "PENDING", bank_code=None), payment(5, bank_code=None)]
+    rows = [
+        failed(-1),
+        failed(1),
+        failed(1),
+        failed(1, "q"),
+        payment(2, "PENDING", bank_code=None),
+        payment(5, bank_code=None),
+    ]
     rows += [failed(5), failed(6), failed(2 * DAY), payment(6), *[payment(1, "FAILED", bank_code="B")] * 3]
     expected = [(None, at(-1), at(1), 3, at(5)), (None, at(5), at(2 * DAY), 3, None)]
     assert_rows(run(alerting.failure_streaks, payments=rows), expected)
@@ -85,15 +92,25 @@ def test_silent_spans_start_at_thirty_seconds_and_count_other_banks_windows(run)
 def test_topic_partition_health(run):
     sent = payment_message(payment(1))
     # Deliberately wrong keys, one of them on a message that is cut off.
-    messages = {3: sent, 4: {**sent, "msg_key": None}, 8: {**sent, "msg_key": b"a"}, 10: {"msg_key": b"B", "msg_value": b'{"bank_code": "A"'}}
+    messages = {
+        3: sent,
+        4: {**sent, "msg_key": None},
+        8: {**sent, "msg_key": b"a"},
+        10: {"msg_key": b"B", "msg_value": b'{"bank_code": "A"'},
+    }
     log = [{**message, "topic_partition": 0, "log_offset": offset} for offset, message in messages.items()]
     log.append({**sent, "topic_partition": 7, "log_offset": 0})
-    assert_rows(run(quality.topic_partition_health, payment_messages=log), [(0, 4, 3, 10, 4, 3, 1, 1), (7, 1, 0, 0, 0, 0, 0, 0)])
+    assert_rows(
+        run(quality.topic_partition_health, payment_messages=log), [(0, 4, 3, 10, 4, 3, 1, 1), (7, 1, 0, 0, 0, 0, 0, 0)]
+    )
 
 
 def test_co_failing_groups_of_thousands_of_banks_with_a_network_wide_outage(run):
     chance, codes = random.Random(3), [f"B{number:04d}" for number in range(2000)]
-    severe = {code: {0, 1} | {2 + number // 5 * 9 + chance.randrange(12) for _ in range(number % 9)} for number, code in enumerate(codes)}
+    severe = {
+        code: {0, 1} | {2 + number // 5 * 9 + chance.randrange(12) for _ in range(number % 9)}
+        for number, code in enumerate(codes)
+    }
     severe |= {code: {0, 1, 9000} for code in codes[::90]}
     links = defaultdict(set)
     for one, other in combinations(codes, 2):

@@ -120,7 +120,9 @@ def test_windows_of_any_length_are_aligned_to_the_epoch(site):
 
 
 def test_payments_ignored_for_their_lead_are_recorded(site):
-    messages = [{**payment_message(payment(lead)), "appended_at": at(0), "log_offset": n} for n, lead in enumerate((5, 5.001))]
+    messages = [
+        {**payment_message(payment(lead)), "appended_at": at(0), "log_offset": n} for n, lead in enumerate((5, 5.001))
+    ]
     site.topic.publish(frame(site.spark, messages, schemas.MESSAGES))
     ignored = FolderTable(f"{site.folder}/ignored", schemas.LOGGED_PAYMENT)
     start_recording_ignored(site.spark, site.topic, ignored, site.run, timedelta(seconds=5)).awaitTermination()
@@ -184,9 +186,16 @@ def test_every_closed_window_is_logged_once_by_default(site, capsys):
     site.send(payment(4515))
     site.work_off()
     files = Path(site.run.checkpoint).glob("report-log/*/*/*.txt")
-    lines = sorted((json.loads(line) for file in files for line in file.read_text().splitlines()), key=lambda line: line["window_end"])
-    assert [datetime.fromisoformat(line["window_end"]) for line in lines] == [at(10 * number) for number in range(1, 452)]
-    assert [lines[0][name] for name in ("bank_code", "success_count", "failed_count", "failure_rate")] == ["A", 1, 1, 0.5]
+    lines = sorted(
+        (json.loads(line) for file in files for line in file.read_text().splitlines()),
+        key=lambda line: line["window_end"],
+    )
+    assert [datetime.fromisoformat(line["window_end"]) for line in lines] == [
+        at(10 * number) for number in range(1, 452)
+    ]
+    assert [
+        lines[0][name] for name in ("bank_code", "success_count", "failed_count", "failure_rate")
+    ] == ["A", 1, 1, 0.5]
     assert "batch 1 closed 449 windows" in capsys.readouterr().err
 
 

@@ -46,4 +46,6 @@ def test_tasks_keep_only_their_best_rows_before_ranking(spark, awkward_dir, plan
 @pytest.mark.parametrize("folder", ["awkward_dir"])
 def test_no_result_needs_a_cross_join_or_python(result, plan_of):
     used = set(operators(plan_of(result)))
-    assert not used & {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "MapInPandas"}
+    assert not used & {
+        "CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "MapInPandas"
+    }

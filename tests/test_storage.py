@@ -233,10 +233,14 @@ def test_merging_the_same_messages_again_changes_nothing(spark, tmp_path):
 
 def test_a_small_merge_writes_only_what_changes_and_deltas_are_folded(spark, tmp_path):
     table = KeyedTable(str(tmp_path), payment_states.PAYMENT_STATES, "payment_id", max_deltas=2)
-    table.upsert(frame(spark, [{**payment(0, payment_id=f"p{n}"), "last_action": "kept"} for n in range(2000)], table.schema))
+    table.upsert(
+        frame(spark, [{**payment(0, payment_id=f"p{n}"), "last_action": "kept"} for n in range(2000)], table.schema)
+    )
 
     def merge(seconds):
-        arrivals = [payment(seconds, payment_id="p1"), payment(0, payment_id="p2"), payment(0, payment_id=f"new{seconds}")]
+        arrivals = [
+            payment(seconds, payment_id="p1"), payment(0, payment_id="p2"), payment(0, payment_id=f"new{seconds}")
+        ]
         upkeep.merge_messages(table, frame(spark, map(payment_message, arrivals), schemas.MESSAGES))
         return {folder.name.lstrip("0"): spark.read.parquet(str(folder)).count() for folder in tmp_path.iterdir()}
 
@@ -251,7 +255,9 @@ def test_a_small_merge_writes_only_what_changes_and_deltas_are_folded(spark, tmp
 def test_a_version_is_retired_only_when_none_of_its_partitions_is_current(spark, tmp_path):
     table = VersionedTable(str(tmp_path), schemas.METRICS, partition="bank_code", keep=2)
     for number, banks in enumerate(["AB", "A", "A", "A", "A"]):
-        table.replace(frame(spark, [window(at(0), number, 0, bank) for bank in banks], schemas.METRICS), f"load{number}")
+        table.replace(
+            frame(spark, [window(at(0), number, 0, bank) for bank in banks], schemas.METRICS), f"load{number}"
+        )
     assert sorted(path.name[-5:] for path in tmp_path.iterdir()) == ["load0", "load3", "load4"]
     assert_rows(table.read(spark).select("bank_code", "success_count"), [("A", 4), ("B", 0)])
 
@@ -261,7 +267,13 @@ def test_a_version_is_retired_only_when_none_of_its_partitions_is_current(spark,
 
 
 def test_the_books_are_closed_once_and_only_if_they_hold_every_message(spark, tmp_path):
-    sent = [payment(1, "PENDING"), payment(86_400), payment(2, None, payment_id="q"), payment(3, amount=99.99), payment(None)]
+    sent = [
+        payment(1, "PENDING"),
+        payment(86_400),
+        payment(2, None, payment_id="q"),
+        payment(3, amount=99.99),
+        payment(None),
+    ]
     messages = [{**payment_message(row), "topic_partition": 0, "log_offset": n} for n, row in enumerate(sent)]
     log, banks = frame(spark, messages, schemas.MESSAGES), frame(spark, [{"bank_code": "A"}], schemas.BANKS)
     days = [(at(0).date(), "A", 0, 0.0, 0, 1, 1, 1), (at(86_400).date(), "A", 1, 100.0, 0, 0, 0, 0)]

@@ -173,7 +173,9 @@ def test_the_ledger_balances_after_a_crash_and_keeps_dropped_payments(spark, tmp
 
 def test_failures_before_1970_make_bursts_and_sliding_windows(spark, tmp_path):
     old = MIDNIGHT.replace(year=1969)
-    data_dir = write_tables(tmp_path, payments=[payment(0, "FAILED", event_time=old), payment(0, "FAILED"), payment(3600, "FAILED")])
+    data_dir = write_tables(
+        tmp_path, payments=[payment(0, "FAILED", event_time=old), payment(0, "FAILED"), payment(3600, "FAILED")]
+    )
     assert_rows(streams.stream_failure_bursts(spark, data_dir).select("first_failure"), [(old,), (MIDNIGHT,)])
     starts = [(time - timedelta(seconds=10 * back),) for time in (old, MIDNIGHT) for back in range(6)]
     assert_rows(streams.stream_sliding_failure_rate(spark, data_dir).select("window_start"), starts)
@@ -189,7 +191,10 @@ def test_late_payments_revise_windows_once_despite_a_crash(spark, tmp_path, cras
     assert_rows(tables.change_log.read(spark).drop("window_start", "window_end"), first + second)
     assert_rows(tables.metrics.read(spark).select("bank_code", "revision", "total_amount"), [row[:3] for row in second])
     sent = [json.loads(row.msg_value) for row in alerts.read(spark).collect()]
-    assert_rows([(m["bank_code"], m["revision"], m["alert_action"]) for m in sent], [("A", 1, "raise"), ("A", 2, "withdraw"), (None, 2, "raise")])
+    assert_rows(
+        [(m["bank_code"], m["revision"], m["alert_action"]) for m in sent],
+        [("A", 1, "raise"), ("A", 2, "withdraw"), (None, 2, "raise")],
+    )
 
 
 def test_windows_wait_for_the_slowest_partition_and_stay_closed(spark, tmp_path, crash_once):
@@ -207,9 +212,15 @@ def test_windows_wait_for_the_slowest_partition_and_stay_closed(spark, tmp_path,
 
 def test_a_long_running_inbox_keeps_a_bounded_number_of_versions(spark, tmp_path):
     alert = b'{"bank_code": "A", "window_end": "2025-%02d-10 00:00:00"}'
-    inbox, table = FolderTable(f"{tmp_path}/inbox", schemas.MESSAGES), upserts.alert_inbox_table(f"{tmp_path}/alerts", keep=2)
+    inbox, table = FolderTable(f"{tmp_path}/inbox", schemas.MESSAGES), upserts.alert_inbox_table(
+        f"{tmp_path}/alerts", keep=2
+    )
     query = upserts.start_alert_inbox(inbox.stream(spark), table, Run(f"{tmp_path}/checkpoint", every=timedelta(0)))
-    replay_live([frame(spark, [{"msg_value": alert % month}], inbox.schema) for month in (1, 2, 2, 2, 2, 2)], inbox.append, query)
+    replay_live(
+        [frame(spark, [{"msg_value": alert % month}], inbox.schema) for month in (1, 2, 2, 2, 2, 2)],
+        inbox.append,
+        query,
+    )
     assert len(list(tmp_path.glob("alerts/version=*"))) == 3
     assert_rows(table.read(spark).select("deliveries"), [(1,), (5,)])
 
