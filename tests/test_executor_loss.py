@@ -10,17 +10,20 @@ from tests.test_exact_results import JOBS, STATED
 @pytest.fixture
 def losses(spark, monkeypatch):
     """Drop every shuffle output and cached block before each write, and return the list of those writes."""
-    write, paths = DataFrameWriter.parquet, []
-    environment = spark._jsc.sc().env()
+    paths, environment = [], spark._jsc.sc().env()
 
-    def lose_and_write(writer, path, *args, **options):
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        for cached in list(spark._jsc.getPersistentRDDs()):
-            environment.blockManager().master().removeRdd(cached, True)
-        paths.append(path)
-        write(writer, path, *args, **options)
+    def after_a_loss(write):
+        def lose_and_write(writer, path, *args, **options):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in list(spark._jsc.getPersistentRDDs()):
+                environment.blockManager().master().removeRdd(cached, True)
+            paths.append(path)
+            write(writer, path, *args, **options)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", lose_and_write)
+        return lose_and_write
+
+    for method in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, method, after_a_loss(getattr(DataFrameWriter, method)))
     return paths
 
 
@@ -33,6 +36,8 @@ def losses(spark, monkeypatch):
         "stream_alert_transitions",
         "stream_late_accounting",
         "stream_pending_timeouts",
+        "stream_late_corrections",
+        "stream_partition_catch_up",
         "metrics_backfill_upsert",
         "co_failing_bank_groups",
     ],
