@@ -4,7 +4,7 @@ _WORDS = r"""regexp_extract_all(
     translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
     '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
 
-_PHRASES = "list_transform(range(len(words) - width + 1), i -> array_to_string(words[i + 1:i + width], ' '))"
+_PHRASES = "list_transform(range(len(words) - width + 1), lambda i: array_to_string(words[i + 1:i + width], ' '))"
 
 BENCHMARK_CONTAMINATION_SQL = f"""
 WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
@@ -34,7 +34,7 @@ NEAR_DUPLICATES_SQL = f"""
 WITH RECURSIVE docs AS (SELECT doc_id, text, {_WORDS} AS words FROM documents WHERE text IS NOT NULL),
 shingles AS (
     SELECT DISTINCT doc_id, unnest(CASE WHEN len(words) = 0 THEN [text] ELSE list_transform(
-        range(greatest(len(words) - 4, 1)), i -> array_to_string(words[i + 1:i + 5], ' ')) END) AS shingle
+        range(greatest(len(words) - 4, 1)), lambda i: array_to_string(words[i + 1:i + 5], ' ')) END) AS shingle
     FROM docs
 ),
 sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
