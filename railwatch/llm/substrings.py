@@ -70,11 +70,11 @@ def _repeated_spans(texts: DataFrame, length: int, shard_bytes: int) -> DataFram
     anchor_bytes = min(32, (length + 2) // 3)
     with Scratch(texts.sparkSession, "repeated-substrings") as scratch:
         routed = _pieces_with_shared_anchors(texts, length, anchor_bytes, scratch)
-        pieces = _cut_pieces(texts, routed, length, anchor_bytes)
+        pieces = scratch.store(_cut_pieces(texts, routed, length, anchor_bytes))
         pieces = _split_crowded_anchors(pieces, length, shard_bytes // 4, scratch)
         n_shards = max(1, math.ceil((pieces.agg(F.sum(F.length("piece"))).first()[0] or 0) / shard_bytes))
         firsts = (
-            pieces.select(F.pmod("key", F.lit(n_shards)).alias("shard"), "doc_id", "start", "piece")
+            pieces.select(F.pmod("key", F.lit(n_shards)).alias("shard"), "key", "doc_id", "start", "piece")
             .repartition(min(n_shards, 2**16), "shard")
             .groupBy("shard")
             .applyInArrow(_first_windows(length), "doc_id long, start int, n_windows int")
@@ -91,8 +91,9 @@ def _pieces_with_shared_anchors(texts: DataFrame, length: int, anchor_bytes: int
     with Scratch(texts.sparkSession, "anchors") as scratch:
         find = partial(_anchor_batches, length=length, anchor_bytes=anchor_bytes)
         anchors = scratch.store(texts.mapInArrow(find, "anchor long, doc_id long, start int, n_windows int, lead int"))
+        # There is a shared anchor for every few hundred bytes of a corpus, which is too many to broadcast.
         shared = scratch.store(anchors.groupBy("anchor").count().where(F.col("count") > 1).select("anchor"))
-        return into.store(anchors.join(broadcast_if_small(shared), "anchor", "left_semi").drop("anchor"))
+        return into.store(anchors.join(shared, "anchor", "left_semi").drop("anchor"))
 
 
 def _anchor_batches(batches: Iterator[pa.RecordBatch], length: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -199,7 +200,12 @@ def _first_windows(length: int):
         ends = np.cumsum(sizes)
         symbols = np.frombuffer(b"\0".join([*pieces, b""]), np.uint8).astype(np.uint16) + 1
         symbols[ends - 1] = bwt.SEPARATOR
-        first = bwt.first_occurrences(symbols, length)
+        # A piece that has its key to itself shares no window with any other, and need not be sorted.
+        _, key_of, sharing = np.unique(shard["key"].to_numpy(), return_inverse=True, return_counts=True)
+        contested = np.repeat(sharing[key_of] > 1, sizes)
+        first = np.ones(len(symbols), bool)
+        if contested.any():
+            first[contested] = bwt.first_occurrences(symbols[contested], length)
         first[ranges(ends - length, np.full(len(ends), length))] = False
         places, counts = runs(first)
         owner = np.searchsorted(ends, places, side="right")
