@@ -4,42 +4,44 @@ _WORDS = r"""regexp_extract_all(
     translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
     '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
 
-_PHRASES = "list_transform(range(len(words) - width + 1), lambda i: array_to_string(words[i + 1:i + width], ' '))"
+
+def _places(table: str, key: str, width: int) -> str:
+    """Select each word's ``place`` from 1, its text's ``n_words``, and the ``phrase`` of ``width`` words at most."""
+    following = ", ".join(f"lead(word, {ahead}) OVER reading" for ahead in range(width))
+    return f"""
+    SELECT {key}, place, n_words, concat_ws(' ', {following}) AS phrase
+    FROM (SELECT {key}, row_no, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
+          FROM (SELECT {key}, row_number() OVER () AS row_no, {_WORDS} AS words FROM {table}))
+    WINDOW reading AS (PARTITION BY row_no ORDER BY place)"""
+
 
 BENCHMARK_CONTAMINATION_SQL = f"""
-WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
-items AS (SELECT item_id, {_WORDS} AS words, least(len(words), 10) AS width FROM benchmark),
-windows AS (
-    SELECT DISTINCT item_id, width,
-           unnest({_PHRASES}) AS phrase
-    FROM items WHERE width > 0
+WITH windows AS (
+    SELECT DISTINCT item_id, least(n_words, 10) AS width, phrase
+    FROM ({_places("benchmark", "item_id", 10)}) WHERE place <= greatest(n_words - 9, 1)
 ),
-places AS (
-    SELECT doc_id, width, unnest(range(len(words) - width + 1)) AS start,
-           unnest({_PHRASES}) AS phrase
-    FROM docs, (SELECT DISTINCT width FROM windows)
+runs AS (
+    SELECT doc_id, place, width, array_to_string(string_split(phrase, ' ')[1:width], ' ') AS phrase
+    FROM ({_places("documents", "doc_id", 10)}), (SELECT DISTINCT width FROM windows)
 ),
 hit AS (
-    SELECT doc_id, item_id, unnest(range(start, start + width)) AS place
-    FROM places JOIN windows USING (phrase, width)
+    SELECT doc_id, item_id, unnest(range(place, place + width)) AS place FROM runs JOIN windows USING (phrase, width)
 )
-SELECT doc_id, any_value(n_words) AS n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
+SELECT doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
        sha256(coalesce(string_agg(DISTINCT item_id::VARCHAR, ',' ORDER BY item_id::VARCHAR), '')) AS items_sha256,
        n_hit > 0 AS contaminated
-FROM (SELECT doc_id, len(words) AS n_words FROM docs) LEFT JOIN hit USING (doc_id)
-GROUP BY doc_id
+FROM (SELECT doc_id, len({_WORDS}) AS n_words FROM documents) LEFT JOIN hit USING (doc_id)
+GROUP BY doc_id, n_words
 """
 
 NEAR_DUPLICATES_SQL = f"""
-WITH RECURSIVE docs AS (SELECT doc_id, text, {_WORDS} AS words FROM documents WHERE text IS NOT NULL),
-shingles AS (
-    SELECT DISTINCT doc_id, unnest(CASE WHEN len(words) = 0 THEN [text] ELSE list_transform(
-        range(greatest(len(words) - 4, 1)), lambda i: array_to_string(words[i + 1:i + 5], ' ')) END) AS shingle
-    FROM docs
+WITH RECURSIVE shingles AS (
+    SELECT doc_id, phrase FROM ({_places("documents", "doc_id", 5)}) WHERE place <= greatest(n_words - 4, 1)
+    UNION SELECT doc_id, text FROM documents WHERE text IS NOT NULL AND len({_WORDS}) = 0
 ),
 sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
-links AS (
-    SELECT a.doc_id, b.doc_id AS other_id FROM sized a JOIN sized b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
+links AS MATERIALIZED (
+    SELECT a.doc_id, b.doc_id AS other_id FROM sized a JOIN sized b ON a.phrase = b.phrase AND a.doc_id <> b.doc_id
     GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 5 * count(*) >= 4 * (a.size + b.size - count(*))
 ),
 reached(doc_id, other_id) AS (
