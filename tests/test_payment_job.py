@@ -14,7 +14,7 @@ from railwatch.plans.main_job import folder_outputs, payment_stream_job, stream_
 from railwatch.plans.main_job_sql import PAYMENT_STREAM_JOB_SQL, STREAM_FAILURE_REPORT_SQL
 from railwatch.session import session_settings
 from railwatch.sources.data_folder import DataFolder
-from railwatch.sources.tables import FolderTable, JdbcTable
+from railwatch.sources.tables import DatedTable, FolderTable, JdbcTable
 from railwatch.sources.topics import FolderTopic
 from railwatch.streaming.backlog_run import publish_process_check, with_retries
 from railwatch.streaming.monitoring import PROGRESS, ProgressMonitor, progress_line
@@ -208,7 +208,7 @@ def test_a_database_gets_no_copies_from_a_crash_between_outputs(site):
 
 
 def test_a_folder_gets_no_copies_from_a_crash_right_after_its_own_write(site):
-    class DiesAfterWriting(FolderTable):
+    class DiesAfterWriting(DatedTable):
         def append(self, rows, load=None):
             super().append(rows, load)
             raise OSError("made-up crash")
@@ -282,7 +282,7 @@ def test_the_ready_made_job_resumes_in_a_folder_of_the_callers_choice(spark, awk
     for _ in range(2):
         stored = payment_stream_job(spark, awkward_dir, folder=str(tmp_path))
         assert_matches_sql(stored, PAYMENT_STREAM_JOB_SQL, awkward_dir)
-    assert len(list(tmp_path.glob("metrics/load=*"))) == 1
+    assert len({folder.name for folder in tmp_path.glob("metrics/day=*/load=*")}) == 1
 
 
 def test_the_monitor_follows_the_backlog_down_to_zero(spark, awkward_dir):
