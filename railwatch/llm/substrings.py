@@ -5,7 +5,7 @@ anchor: the short substring of it with the least hash. Neighbouring windows most
 together as one piece. Nothing is lost on the way:
 
 1. A piece whose anchor occurs nowhere else holds no repeat, and its bytes are never shuffled.
-2. Of identical pieces only the earliest can hold a first occurrence, so the others are combined away before the shuffle.
+2. Of identical pieces only the earliest can hold a first occurrence, so the others are dropped before the shuffle.
 3. An anchor with too many different pieces is split by the bytes around it, as often as needed.
 
 Each shard then finds the first occurrences among its windows (:mod:`railwatch.llm.bwt`). Every other routed window
@@ -50,11 +50,13 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, shard_bytes: int = 2*
     )
     found = texts.join(broadcast_if_small(_repeated_spans(texts, min_length, shard_bytes)), "doc_id", "left")
     found = found.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
-    return found.select("doc_id", F.length("data").cast("long").alias("n_bytes"), "spans", _outside_spans().alias("kept"))
+    return found.select(
+        "doc_id", F.length("data").cast("long").alias("n_bytes"), "spans", _outside_spans().alias("kept")
+    )
 
 
 def _outside_spans() -> Column:
-    """Concatenate the gaps between the spans. Latin-1 maps bytes to characters one to one, which lets them be joined."""
+    """Concatenate the gaps between the spans. They are joined as Latin-1, which has a character for each byte."""
     data, spans = F.col("data"), F.col("spans")
 
     def gap(number: Column) -> Column:
