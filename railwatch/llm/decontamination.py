@@ -75,7 +75,7 @@ def _rank_terms(index: DataFrame, phrases: DataFrame, scratch: Scratch) -> DataF
     distinct = phrases.select("phrase").where(F.col("phrase") != "").distinct()
     terms = scratch.store(distinct.select("phrase", F.posexplode(F.split("phrase", " ")).alias("offset", "term")))
     vocabulary = broadcast_if_small(terms.select("term").where(F.col("term") != END_OF_DOCUMENT).distinct())
-    frequencies = index.join(vocabulary, "term", "left_semi").groupBy("term").count()
+    frequencies = broadcast_if_small(scratch.store(index.join(vocabulary, "term", "left_semi").groupBy("term").count()))
     entry = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "offset", "term")
     ranked = (
         terms.join(frequencies, "term", "left")
