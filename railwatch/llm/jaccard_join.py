@@ -5,10 +5,15 @@ rest into buckets. Pairs are never listed per bucket, since a bucket may hold a
 that share buckets are gathered into blocks of bounded size, and one task takes each tile: two blocks that share a
 bucket, or one block with itself. Every pair lies in one tile, where it is pruned or verified
 (:mod:`railwatch.llm.minhash`), and only a count and a group per document leave the task.
+
+A group of near copies that outgrows a block would still need a tile for every two of its blocks. So its documents are
+first measured against the group's centre. Those near enough to it are provably all linked: they are counted as a
+clique, and meet in tiles only the documents outside it.
 """
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -26,6 +31,21 @@ _LEAST_WEIGHT = 4096
 BLOCK_BYTES = 4 * 2**20
 
 
+@dataclass(frozen=True)
+class _Banded:
+    """A corpus after banding.
+
+    ``members`` gives every document its ``representative`` and their number of ``copies``. ``entries`` lists the shared
+    buckets of the representatives, and ``followers`` gives each of those its ``leader``: the smallest id in any of its
+    buckets, which brings near copies together.
+    """
+
+    texts: DataFrame
+    members: DataFrame
+    entries: DataFrame
+    followers: DataFrame
+
+
 def near_duplicate_classes(
     docs: DataFrame, settings: JoinSettings = JoinSettings(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -38,7 +58,9 @@ def near_duplicate_classes(
     ``block_bytes`` sets a task's memory and changes no result.
     """
     with Scratch(docs.sparkSession, "jaccard-join") as scratch:
-        members, tiles = _tiles(docs, settings, block_bytes, scratch)
+        corpus = _band(docs, settings, scratch)
+        followers = scratch.store(_mark_cliques(corpus, settings, block_bytes, scratch))
+        tiles = _tiles(corpus, followers, block_bytes, scratch)
         schedule = minhash.pruning_schedule(settings)
 
         def summarise(tile: pa.Table) -> pa.Table:
@@ -54,13 +76,14 @@ def near_duplicate_classes(
             np.minimum.at(least, groups, ids)
             return pa.table({"node": ids, "neighbour": least[groups], "n_links": counts}).filter(counts > 0)
 
-        found = scratch.store(tiles.applyInArrow(summarise, "node long, neighbour long, n_links long"))
+        compared = tiles.applyInArrow(summarise, "node long, neighbour long, n_links long")
+        found = scratch.store(compared.unionByName(_clique_links(followers, scratch)))
         both_ways = found.select("node", "neighbour").union(found.select("neighbour", "node"))
         classes = connected_components(scratch.store(both_ways.distinct()))
         linked = found.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(classes, "node")
         linked = scratch.store(linked.withColumnRenamed("node", "representative"))
         return scratch.keep(
-            members.join(broadcast_if_small(linked), "representative", "left").select(
+            corpus.members.join(broadcast_if_small(linked), "representative", "left").select(
                 "doc_id",
                 F.coalesce("component", "representative").alias("class_id"),
                 (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
@@ -78,7 +101,8 @@ def similar_pairs(
     treated as they are there.
     """
     with Scratch(docs.sparkSession, "jaccard-join") as scratch:
-        _, tiles = _tiles(docs, settings, block_bytes, scratch)
+        corpus = _band(docs, settings, scratch)
+        tiles = _tiles(corpus, corpus.followers.withColumn("in_clique", F.lit(False)), block_bytes, scratch)
         schedule = minhash.pruning_schedule(settings)
 
         def list_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,10 +120,8 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     return without_documents(docs, near_duplicate_classes(docs, settings).where(F.col("doc_id") != F.col("class_id")))
 
 
-def _tiles(
-    docs: DataFrame, settings: JoinSettings, block_bytes: int, scratch: Scratch
-) -> tuple[DataFrame, GroupedData]:
-    """Return every document with its ``representative`` and their number of ``copies``, and the grouped tiles."""
+def _band(docs: DataFrame, settings: JoinSettings, scratch: Scratch) -> _Banded:
+    """Sign the documents, fold the copies, and find the buckets that hold more than one of the rest."""
     texts = one_row_per_id(docs.select("doc_id", "text")).select(
         F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("data")
     )
@@ -111,12 +133,17 @@ def _tiles(
         {"representative": F.coalesce("representative", "doc_id"), "copies": F.coalesce("copies", F.lit(1))}
     )
     distinct = members.where((F.col("doc_id") == F.col("representative")) & F.col("signature").isNotNull())
-    places = broadcast_if_small(scratch.store(_place_in_tiles(distinct, settings, block_bytes, scratch)))
-    candidates = distinct.select("doc_id", "copies", "signature").join(places, "doc_id")
-    rows = texts.join(places.select("doc_id"), "doc_id", "left_semi").join(candidates, "doc_id")
-    rows = rows.select("doc_id", "copies", "signature", "data", "block", F.explode("partner_blocks").alias("partner"))
-    tile = {"left": F.least("block", "partner"), "right": F.greatest("block", "partner")}
-    return members, rows.withColumns(tile).drop("partner").groupBy("left", "right")
+
+    width = 2 * settings.band_size
+    band = F.explode(F.sequence(F.lit(0), F.lit(settings.bands - 1))).alias("band")
+    bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width)).alias("bucket")
+    carried = ["doc_id", "weight", "copies"]
+    entries = distinct.select(*carried, "signature", band).select(*carried, bucket)
+    shared = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
+    shared = scratch.store(shared.where(F.col("size") > 1).drop("size"))
+    entries = scratch.store(entries.join(broadcast_if_small(shared), "bucket"))
+    followers = scratch.store(entries.groupBy(*carried).agg(F.min("leader").alias("leader")))
+    return _Banded(texts, members, entries.select("doc_id", "bucket"), followers)
 
 
 def _signature_batches(batches: Iterator[pa.RecordBatch], settings: JoinSettings) -> Iterator[pa.RecordBatch]:
@@ -137,30 +164,75 @@ def _signature_batches(batches: Iterator[pa.RecordBatch], settings: JoinSettings
         yield pa.record_batch([batch["doc_id"], *columns], names=["doc_id", "fingerprint", "weight", "signature"])
 
 
-def _place_in_tiles(signed: DataFrame, settings: JoinSettings, block_bytes: int, scratch: Scratch) -> DataFrame:
-    """Give each document that shares a bucket its ``block``, and the ``partner_blocks`` that it shares buckets with.
+def _deal(followers: DataFrame, keys: list[str], block_bytes: int, scratch: Scratch) -> DataFrame:
+    """Deal each group by hash into the ``n_blocks`` that its weight needs, which ``slot`` numbers from 0."""
+    sizes = scratch.store(followers.groupBy(*keys).agg(F.ceil(F.sum("weight") / block_bytes).alias("n_blocks")))
+    slot = F.pmod(F.xxhash64("doc_id"), F.col("n_blocks"))
+    return followers.join(broadcast_if_small(sizes), keys).withColumn("slot", slot)
+
 
-    A document follows the smallest id in any of its buckets, which brings near copies together. The followers of one
-    leader are dealt by hash into as many blocks as their weight needs.
+def _mark_cliques(corpus: _Banded, settings: JoinSettings, block_bytes: int, scratch: Scratch) -> DataFrame:
+    """Add ``in_clique`` to the followers. Any two of one leader that have it are linked.
+
+    The centre of a following is what most documents of its first block hold. The proof holds for any centre, so that
+    choice decides only how much work is saved.
     """
-    width = 2 * settings.band_size
-    band = F.explode(F.sequence(F.lit(0), F.lit(settings.bands - 1))).alias("band")
-    bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width)).alias("bucket")
-    entries = signed.select("doc_id", "weight", "signature", band).select("doc_id", "weight", bucket)
-    shared = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
-    shared = scratch.store(shared.where(F.col("size") > 1).drop("size"))
-    entries = scratch.store(entries.join(broadcast_if_small(shared), "bucket"))
 
-    followers = entries.groupBy("doc_id", "weight").agg(F.min("leader").alias("leader"))
-    followings = followers.groupBy("leader").agg(F.ceil(F.sum("weight") / block_bytes).alias("n_blocks"))
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), F.col("n_blocks"))).alias("block")
-    blocks = followers.join(broadcast_if_small(scratch.store(followings)), "leader").select("doc_id", block)
-    placed = entries.select("doc_id", "bucket").join(broadcast_if_small(scratch.store(blocks)), "doc_id")
+    def find_centre(block: pa.Table) -> pa.Table:
+        centre = minhash.majority_shingles(block["data"].to_pylist(), settings.shingle_words)
+        return pa.table({"leader": block["leader"][:1], "centre": pa.array([centre.tobytes()], pa.binary())})
+
+    @F.arrow_udf("boolean")
+    def is_central(texts: pa.Array, centres: pa.Array) -> pa.Array:
+        sets = (minhash.shingle_set(text.as_py(), settings.shingle_words) for text in texts)
+        middles = (np.frombuffer(centre.as_py(), np.uint64) for centre in centres)
+        return pa.array([bound >= settings.threshold for bound in map(minhash.similarity_floor, sets, middles)], "bool")
+
+    crowded = _deal(corpus.followers, ["leader"], block_bytes, scratch).where(F.col("n_blocks") > 1)
+    crowded = broadcast_if_small(scratch.store(crowded.select("doc_id", "leader", "slot")))
+    texts = scratch.store(corpus.texts.join(crowded, "doc_id"))
+    first_blocks = texts.where(F.col("slot") == 0).groupBy("leader")
+    centres = scratch.store(first_blocks.applyInArrow(find_centre, "leader long, centre binary"))
+    measured = texts.join(broadcast_if_small(centres), "leader")
+    marks = scratch.store(measured.select("doc_id", is_central("data", "centre").alias("in_clique")))
+    return corpus.followers.join(broadcast_if_small(marks), "doc_id", "left").fillna({"in_clique": False})
+
+
+def _clique_links(followers: DataFrame, scratch: Scratch) -> DataFrame:
+    """Link each ``node`` of a clique to the smallest, its ``neighbour``, and count its ``n_links`` within it."""
+    inside = followers.where("in_clique")
+    cliques = inside.groupBy("leader").agg(F.min("doc_id").alias("neighbour"), F.sum("copies").alias("size"))
+    return inside.join(broadcast_if_small(scratch.store(cliques)), "leader").select(
+        F.col("doc_id").alias("node"), "neighbour", (F.col("size") - F.col("copies")).alias("n_links")
+    )
 
-    meetings = placed.select("bucket", "block").distinct()
-    meetings = scratch.store(meetings.groupBy("bucket").agg(F.collect_list("block").alias("blocks")))
-    partners = F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("partner_blocks")
-    return placed.join(broadcast_if_small(meetings), "bucket").groupBy("doc_id", "block").agg(partners)
+
+def _tiles(corpus: _Banded, followers: DataFrame, block_bytes: int, scratch: Scratch) -> GroupedData:
+    """Group the followers, with their signatures and texts, by each tile that they take part in."""
+    places = broadcast_if_small(scratch.store(_place_in_tiles(corpus.entries, followers, block_bytes, scratch)))
+    candidates = corpus.members.select("doc_id", "copies", "signature").join(places, "doc_id")
+    rows = corpus.texts.join(places.select("doc_id"), "doc_id", "left_semi").join(candidates, "doc_id")
+    rows = rows.select("doc_id", "copies", "signature", "data", "block", F.explode("partner_blocks").alias("partner"))
+    tile = {"left": F.least("block", "partner"), "right": F.greatest("block", "partner")}
+    return rows.withColumns(tile).drop("partner").groupBy("left", "right")
+
+
+def _place_in_tiles(entries: DataFrame, followers: DataFrame, block_bytes: int, scratch: Scratch) -> DataFrame:
+    """Give each follower its ``block``, and the ``partner_blocks`` outside its clique that it shares buckets with."""
+    blocks = _deal(followers, ["leader", "in_clique"], block_bytes, scratch).select(
+        "doc_id",
+        F.xxhash64("leader", "in_clique", "slot").alias("block"),
+        F.when(F.col("in_clique"), F.col("leader")).alias("clique"),
+    )
+    placed = entries.join(broadcast_if_small(scratch.store(blocks)), "doc_id")
+
+    meetings = placed.select("bucket", "clique", "block").distinct().toDF("met_in", "met_clique", "block")
+    meetings = scratch.store(meetings.groupBy("met_in", "met_clique").agg(F.collect_list("block").alias("blocks")))
+    undecided = F.coalesce(F.col("clique") != F.col("met_clique"), F.lit(True))
+    met = placed.join(broadcast_if_small(meetings), (F.col("bucket") == F.col("met_in")) & undecided)
+    return met.groupBy("doc_id", "block").agg(
+        F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("partner_blocks")
+    )
 
 
 def _compare(tile: pa.Table, settings: JoinSettings, schedule: list[tuple[slice, int]]):

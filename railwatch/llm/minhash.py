@@ -68,6 +68,24 @@ def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
     return shingles[np.append(True, shingles[1:] != shingles[:-1])]
 
 
+def majority_shingles(texts: Sequence[bytes], shingle_words: int) -> np.ndarray:
+    """The shingles that more than half of ``texts`` hold: for near copies, those of the text they were made from."""
+    held = np.concatenate([shingle_set(text, shingle_words) for text in texts])
+    distinct, holders = np.unique(held, return_counts=True)
+    return distinct[2 * holders > len(texts)]
+
+
+def similarity_floor(shingles: np.ndarray, centre: np.ndarray) -> float:
+    """A number such that the Jaccard similarity of two sets is at least the smaller of theirs for the same ``centre``.
+
+    Two sets share at least the centre less what either misses, and span at most the centre plus what either adds. That
+    ratio is the mediant of the two numbers returned here, so it lies between them.
+    """
+    shared = len(np.intersect1d(shingles, centre, assume_unique=True))
+    missing, added = len(centre) - shared, len(shingles) - shared
+    return (len(centre) - 2 * missing) / (len(centre) + 2 * added)
+
+
 def multipliers(n_hashes: int) -> np.ndarray:
     """Odd numbers, each of which permutes 32-bit hashes by multiplication."""
     return scramble(np.arange(1, n_hashes + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)

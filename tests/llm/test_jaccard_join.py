@@ -5,8 +5,10 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from railwatch.llm import minhash, staging
+from railwatch.llm import jaccard_join, minhash, staging
 from railwatch.llm.jaccard_join import near_duplicate_classes, similar_pairs
 from railwatch.llm.minhash import JoinSettings
 from tests.llm.made_up import DOCUMENT, odd_rows, prose, table, texts_by_id, with_clashing_columns, words_of
@@ -67,6 +69,36 @@ def test_pairs_link_the_representatives(spark, docs):
     assert sorted(found) == sorted((*pair, value) for pair, value in expected.items())
 
 
+def test_a_large_group_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    original = [f"w{n}" for n in range(300)]
+    close = [" ".join([*original[: n % 300], f"edit{n}", *original[n % 300 + 1 :]]) for n in range(900)]
+    # Too far from the centre for the clique. It is linked only to the copies whose edit costs it few shingles.
+    distant = " ".join(original[:245])
+    docs = list(enumerate([*close, close[0], distant]))
+    in_tiles, tiles = [], jaccard_join._tiles
+
+    def counted_tiles(*arguments):
+        grouped = tiles(*arguments)
+        in_tiles.append(sum(row["count"] for row in grouped.count().collect()))
+        return grouped
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted_tiles)
+    found = near_duplicate_classes(table(spark, docs, DOCUMENT), block_bytes=200_000).collect()
+    far = shingles(distant)
+    reaches = [len(far & own) / len(far | own) >= 0.8 for own in map(shingles, [*close, close[0]])]
+    assert 0 < sum(reaches) < len(reaches)
+    expected = [(doc_id, 0, 900 + reached) for doc_id, reached in enumerate(reaches)] + [(901, 0, sum(reaches))]
+    assert sorted(row[:3] for row in found) == expected
+    # The group fills 19 blocks, so comparing all its pairs would put each document into 19 tiles.
+    assert in_tiles[0] < 2 * len(docs)
+
+
+@given(*[st.sets(st.integers(0, 11), min_size=size) for size in (1, 1, 0)])
+def test_the_similarity_floor_never_overstates(first, second, centre):
+    floors = [minhash.similarity_floor(np.array(list(own)), np.array(list(centre))) for own in (first, second)]
+    assert len(first & second) / len(first | second) >= min(floors)
+
+
 def test_unlikely_candidates_are_pruned_before_their_texts_are_read():
     settings = JoinSettings()
     schedule = minhash.pruning_schedule(settings)
