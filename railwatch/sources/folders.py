@@ -8,6 +8,7 @@ import posixpath
 import tempfile
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,6 +51,18 @@ class Folder:
         depth = pattern.count("/") + 1
         return sorted("/".join(path.split("/")[-depth:]) for path in paths.split("\n"))
 
+    def read_text(self) -> str:
+        """Read the small file at the path."""
+        with closing(self._files.open(self._hadoop_path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Store a small file at the path, which must be free. Readers see all of it or nothing."""
+        staging = Folder(self.spark, f"{self.path}-{uuid.uuid4().hex}")
+        with closing(self._files.create(staging._hadoop_path, False)) as stream:
+            stream.write(text.encode())
+        staging.rename(self)
+
     def rename(self, target: "Folder") -> None:
         """Give the folder a new path, which must be free."""
         if target.exists() or not self._files.rename(self._hadoop_path, target._hadoop_path):

@@ -1,5 +1,6 @@
 """A Parquet table with one row per key, whose changes cost in proportion to their size."""
 
+import posixpath
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,22 +11,25 @@ from railwatch.operators.joins import look_up
 from railwatch.sources.folders import Folder, WrittenFolder, write_once
 from railwatch.sources.tables import conform, empty_frame
 
-_BASE, _DELTA = "base", "delta"
+_BASE, _FOLDED, _DELTA = "base", "folded", "delta"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Numbered folders under ``path``: a base with all rows, and after it deltas with changed rows only.
 
-    Readers take each ``key`` from the newest delta that has it, or else from the base. After ``max_deltas`` changes
-    they are folded into a new base, which removes what this object wrote before the previous base; the previous one
-    stays for readers still at work. Keys are never null, and one job at a time may write a table.
+    Readers take each ``key`` from the newest delta that has it, or else from the base. More than ``max_deltas`` deltas
+    are folded into one. The base is rewritten only once they hold ``rebase_share`` times as many rows as it does, so
+    that cost too is in proportion to the changes. Folding removes what this object wrote and the fold before had
+    replaced; what it replaces itself stays for readers still at work. Keys are never null, and one job at a time may
+    write a table.
     """
 
     path: str
     schema: StructType
     key: str
     max_deltas: int = 20
+    rebase_share: float = 0.1
     _written: list[WrittenFolder] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -33,14 +37,10 @@ class KeyedTable:
         folders = self._current(spark)
         if not folders:
             return empty_frame(spark, self.schema)
-        base, *deltas = (spark.read.schema(self.schema).parquet(f"{self.path}/{name}") for name in folders)
-        if not deltas:
+        base = self._stored(spark, folders[:1])
+        if len(folders) == 1:
             return base
-        changed = deltas[0]
-        if len(deltas) > 1:
-            numbered = spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in folders[1:]))
-            newest = F.max_by(F.struct(*self.schema.names), "_metadata.file_path")
-            changed = numbered.groupBy(self.key).agg(newest.alias("row")).select("row.*")
+        changed = self._newest_rows(spark, folders[1:])
         return look_up(base, changed.select(self.key), [self.key], "left_anti").unionByName(changed)
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
@@ -55,9 +55,29 @@ class KeyedTable:
         if spark.read.schema(self.schema).parquet(written.path).isEmpty():
             self._written.pop().remove()
         elif len(before) > self.max_deltas:
+            self._fold(spark)
+
+    def _fold(self, spark: SparkSession) -> None:
+        folders = self._current(spark)
+        outdated = [folder for folder in self._written if posixpath.basename(folder.path) not in folders]
+        changed = self._newest_rows(spark, folders[1:])
+        if changed.count() < self.rebase_share * self._stored(spark, folders[:1]).count():
+            self._write(changed, _FOLDED)
+        else:
             self._write(self.read(spark), _BASE)
-            while self._written[0].path < (Folder(spark, self.path) / before[0]).path:
-                self._written.pop(0).remove()
+        for folder in outdated:
+            folder.remove()
+            self._written.remove(folder)
+
+    def _stored(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in folders))
+
+    def _newest_rows(self, spark: SparkSession, deltas: list[str]) -> DataFrame:
+        rows = self._stored(spark, deltas)
+        if len(deltas) == 1:
+            return rows
+        newest = F.max_by(F.struct(*self.schema.names), "_metadata.file_path")
+        return rows.groupBy(self.key).agg(newest.alias("row")).select("row.*")
 
     def _write(self, rows: DataFrame, kind: str) -> WrittenFolder:
         table = Folder(rows.sparkSession, self.path)
@@ -66,6 +86,12 @@ class KeyedTable:
         return self._written[-1]
 
     def _current(self, spark: SparkSession) -> list[str]:
-        """The newest base and the deltas after it."""
-        names = Folder(spark, self.path).find("[0-9]*")
-        return names[max((place for place, name in enumerate(names) if name.endswith(_BASE)), default=0) :]
+        """The newest base, and the deltas after it that no later fold has taken in."""
+        current = []
+        for name in Folder(spark, self.path).find("[0-9]*"):
+            if name.endswith(_BASE):
+                current = []
+            elif name.endswith(_FOLDED):
+                current = current[:1]
+            current.append(name)
+        return current

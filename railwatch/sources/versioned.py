@@ -13,6 +13,7 @@ from railwatch.sources.tables import checked_load_name, conform, empty_frame
 
 _VERSION = "version="
 _DIGITS = 10
+_MANIFEST = "_manifest"
 
 # Enough history for a slow reader to finish while a stream replaces the table every few seconds.
 RECENT_VERSIONS = 100
@@ -25,7 +26,8 @@ class VersionedTable:
     With a ``partition`` column a version holds only the partitions that changed, and readers take
     each partition from the newest version that has it. Stored files are never touched, so an
     interrupted change loses nothing, and a load that is already stored is not applied again.
-    One job at a time may write a table.
+    Such a version also gets a manifest of the partitions then current, so readers need not look into
+    the older ones. One job at a time may write a table.
 
     With ``keep``, a version written through this object is removed, and its load forgotten, once it is not among
     the newest ``keep`` and none of its rows are current. Versions from earlier runs are never removed; see
@@ -56,11 +58,7 @@ class VersionedTable:
 
     def current_folders(self, spark: SparkSession) -> list[str]:
         """List the folders that make up the table now. The files of all others are history."""
-        if self.partition is None:
-            current = self._versions(spark)[-1:]
-        else:
-            oldest_first = Folder(spark, self.path).find(f"{_VERSION}*/{self.partition}=*")
-            current = {posixpath.basename(folder): folder for folder in oldest_first}.values()
+        current = self._versions(spark)[-1:] if self.partition is None else self._current_partitions(spark)
         return [f"{self.path}/{folder}" for folder in current]
 
     def superseded_folders(self, spark: SparkSession) -> list[str]:
@@ -81,6 +79,8 @@ class VersionedTable:
         else:
             # Rebalancing gathers small partitions into few files and splits large ones over tasks.
             written = write_once(rows.hint("rebalance", self.partition), target, [self.partition])
+            if written is not None:
+                (written / _MANIFEST).write_text("\n".join(self._current_partitions(spark)))
         if written is not None and self.keep is not None:
             self._written.append(written)
             if len(self._written) > self.keep:
@@ -118,6 +118,17 @@ class VersionedTable:
         is_named = name.isin([text for text in touched if text is not None])
         return is_named | name.isNull() if None in touched else is_named
 
+    def _current_partitions(self, spark: SparkSession) -> list[str]:
+        """Go back to the newest manifest. Only a version whose writer was interrupted lacks one, and is listed."""
+        table, newest_first = Folder(spark, self.path), []
+        for version in reversed(self._versions(spark)):
+            manifest = table / version / _MANIFEST
+            if manifest.exists():
+                newest_first += filter(None, manifest.read_text().split("\n"))
+                break
+            newest_first += table.find(f"{version}/{self.partition}=*")
+        return sorted({posixpath.basename(folder): folder for folder in reversed(newest_first)}.values())
+
     def _versions(self, spark: SparkSession) -> list[str]:
         return Folder(spark, self.path).find(f"{_VERSION}*")
 

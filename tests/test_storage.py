@@ -247,10 +247,19 @@ def test_a_small_merge_writes_only_what_changes_and_deltas_are_folded(spark, tmp
     assert merge(1) == merge(1) == {"-base": 2000, "1-delta": 2}
     assert merge(2) == {"-base": 2000, "1-delta": 2, "2-delta": 2}
     assert_rows(table.read(spark).where("payment_id = 'p1'").select("event_time", "last_action"), [(at(2), "updated")])
-    assert merge(3)["4-base"] == 2003
-    assert [merge(seconds) for seconds in (4, 5, 6)][-1].keys() == {"4-base", "5-delta", "6-delta", "7-delta", "8-base"}
+    assert merge(3) == {"-base": 2000, "1-delta": 2, "2-delta": 2, "3-delta": 2, "4-folded": 4}
+    later = [merge(seconds) for seconds in (4, 5, 6)][-1]
+    assert later == {"-base": 2000, "4-folded": 4, "5-delta": 2, "6-delta": 2, "7-folded": 6, "8-delta": 2}
     assert table.read(spark).count() == 2006
 
+    # Only changes to a tenth of the rows are worth a new base.
+    many = [{**payment(7, payment_id=f"p{n}"), "last_action": "updated"} for n in range(2, 202)]
+    table.upsert(frame(spark, many, table.schema))
+    assert sorted(int(folder.name[:10]) for folder in tmp_path.iterdir()) == [0, 7, 8, 9, 10]
+    assert spark.read.parquet(str(tmp_path / f"{10:010d}-base")).count() == 2006
+    times = table.read(spark).groupBy("event_time").count()
+    assert_rows(times, [(at(0), 1805), (at(6), 1), (at(7), 200)])
+
 
 def test_a_version_is_retired_only_when_none_of_its_partitions_is_current(spark, tmp_path):
     table = VersionedTable(str(tmp_path), schemas.METRICS, partition="bank_code", keep=2)
@@ -266,6 +275,30 @@ def test_a_version_is_retired_only_when_none_of_its_partitions_is_current(spark,
     assert [path[-5:] for path in restarted.superseded_folders(spark)] == ["load0", "load3", "load4"]
 
 
+def test_readers_follow_the_newest_manifest_and_survive_a_missing_one(spark, tmp_path, monkeypatch):
+    table = VersionedTable(str(tmp_path), schemas.METRICS, partition="bank_code")
+
+    def store(number, banks):
+        table.replace(frame(spark, [window(at(0), number, 0, bank) for bank in banks], schemas.METRICS), f"l{number}")
+
+    def interrupt(*_):
+        raise OSError("interrupted")
+
+    store(0, [])
+    store(1, ["A", "B", None, "a/*"])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="interrupted"):
+        patch.setattr(Folder, "write_text", interrupt)
+        store(2, "AC")
+    rows = [("A", 2), ("B", 1), (None, 1), ("a/*", 1)]
+    assert_rows(table.read(spark).select("bank_code", "success_count"), [*rows, ("C", 2)])
+
+    store(3, "C")
+    patterns, find = [], Folder.find
+    monkeypatch.setattr(Folder, "find", lambda folder, pattern: patterns.append(pattern) or find(folder, pattern))
+    assert_rows(table.read(spark).select("bank_code", "success_count"), [*rows, ("C", 3)])
+    assert patterns == ["version=*"]
+
+
 def test_the_books_are_closed_once_and_only_if_they_hold_every_message(spark, tmp_path):
     sent = [
         payment(1, "PENDING"),
