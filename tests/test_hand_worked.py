@@ -105,6 +105,72 @@ def test_topic_partition_health(run):
     )
 
 
+def test_fast_clock_impact(run):
+    # A clock 20 seconds ahead closes the first two windows at 5. By true clocks only the first closes, at 16.
+    payments = [
+        payment(25, received_at=at(5), bank_code="FAST"),
+        payment(4, received_at=at(5)),
+        payment(6),
+        payment(16),
+        payment(7, received_at=at(17)),
+    ]
+    assert_rows(run(quality.fast_clock_impact, payments=payments), [("FAST", 1, 1, 20_000, 0, 0), ("A", 4, 0, 0, 3, 2)])
+
+
+def test_unlisted_bank_codes(run):
+    payments = [payment(0, bank_code=code) for code in ("A", " a ", " a ", "Z", None)]
+    found = run(quality.unlisted_bank_codes, payments=payments, banks=[{"bank_code": "A"}])
+    expected = [(" a ", 200.0, "A"), ("Z", 100.0, None), (None, 100.0, None)]
+    assert_rows(found.select("bank_code", "total_amount", "likely_code"), expected)
+
+
+def test_pending_resolution_times(run):
+    stories = {
+        "resent": [(0, "PENDING"), (0, "PENDING"), (90, "SUCCESS"), (95, "FAILED")],
+        "tied": [(5, "PENDING"), (5, "SUCCESS"), (5, "FAILED")],
+        "answered before": [(9, "SUCCESS"), (10, "PENDING")],
+        None: [(0, "PENDING")],
+    }
+    payments = [payment(*event, payment_id=name) for name, events in stories.items() for event in events]
+    assert_rows(run(reports.pending_resolution_times, payments=payments), [("A", 3, 1, 1, 1, 45_000.0, 90_000)])
+
+
+# The outage covers the windows at 10 and 20. Those at 0 and 30 only touch it.
+OUTAGE_TABLES = {
+    "payment_metrics": [window(at(10 * n), 10 - failed, failed) for n, failed in enumerate((0, 6, 2, 2))]
+    + [window(at(10), 2, 1, "B")],
+    "bank_outages": [{"outage_id": 1, "bank_code": "A", "started_at": at(10), "ended_at": at(30)}],
+    "banks": [{"bank_code": "A"}, {"bank_code": "B"}],
+}
+
+
+def test_outage_failure_cost(run):
+    assert_rows(run(alerting.outage_failure_cost, **OUTAGE_TABLES), [("A", 2, 20, 8, 0.1, 6.0)])
+
+
+def test_bank_threshold_advice(run):
+    assert_rows(run(alerting.bank_threshold_advice, **OUTAGE_TABLES), [("A", 20, 2, 0, 2, 1), ("B", 34, 1, 0, 0, 0)])
+
+
+def test_unreadable_by_sender(run):
+    # Made-up, deliberately broken values and one key that is no text. The second day has only a readable message.
+    readable = payment_message(payment(0))
+    sent = [readable, *({**readable, "msg_value": value} for value in (b"", b"[]", b"{}"))]
+    sent.append({"msg_key": b"\xff", "msg_value": b'{"event_time": "soon"}'})
+    log = [{**message, "appended_at": at(DAY - 0.001)} for message in sent] + [{**readable, "appended_at": at(DAY)}]
+    expected = [(at(0).date(), "A", 4, 1, 1, 1, 0, 0.75), (at(0).date(), None, 1, 0, 0, 0, 1, 1.0)]
+    assert_rows(run(quality.unreadable_by_sender, payment_messages=log), expected)
+
+
+def test_alert_delivery_latency(run):
+    def sent(bank, lag):
+        body = {"bank_code": bank, "window_end": "2025-03-10 00:00:10", "failure_rate": 0.5}
+        return {"msg_value": json.dumps(body).encode(), "appended_at": at(10 + lag)}
+
+    log = [sent("A", 15), sent("A", DAY), sent("B", 15.001), sent(None, -0.001)]
+    assert_rows(run(quality.alert_delivery_latency, alert_messages=log), [(at(0).date(), 3, 1, 1, 10_000.0, 15_001)])
+
+
 def test_co_failing_groups_of_thousands_of_banks_with_a_network_wide_outage(run):
     chance, codes = random.Random(3), [f"B{number:04d}" for number in range(2000)]
     severe = {
