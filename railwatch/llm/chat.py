@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railwatch.llm.expressions import constant, let
-from railwatch.operators.joins import join_null_safe
 
 START, REJECTED = "start", "rejected"
 ROLE, TEXT = "{role}", "{text}"
@@ -126,18 +125,18 @@ def format_chats(conversations: DataFrame, template: ChatTemplate = ChatTemplate
     number are ordered by role and text, and repeated rows are repeated turns. Other columns are ignored.
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
+    # Null fields of structs are equal, which spares a null-safe join and its second shuffle of the texts.
     rows = conversations.select(
-        "conv_id",
-        F.shiftright(number, PART_BITS).alias("part"),
+        F.struct("conv_id", F.shiftright(number, PART_BITS).alias("part")).alias("key"),
         number.alias("turn"),
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
     turns = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
     segments = F.flatten(F.transform(turns, lambda turn: _segments(turn, template)))
-    parts = rows.groupBy("conv_id", "part").agg(segments.alias("segments"))
-    checked = join_null_safe(parts, _statuses(rows.drop("text"), template), ["conv_id", "part"])
-    return checked.select("conv_id", "part", "status", "segments", F.array_join("segments.text", "").alias("formatted"))
+    parts = rows.groupBy("key").agg(segments.alias("segments"))
+    checked = parts.join(_statuses(rows.drop("text"), template), "key")
+    return checked.select("key.*", "status", "segments", F.array_join("segments.text", "").alias("formatted"))
 
 
 def _statuses(rows: DataFrame, template: ChatTemplate) -> DataFrame:
@@ -146,14 +145,15 @@ def _statuses(rows: DataFrame, template: ChatTemplate) -> DataFrame:
     roles = F.sort_array(F.collect_list(F.struct("turn", "role")))["role"]
     every_state = F.sequence(F.lit(0), F.lit(len(states) - 1))
     exits = let(roles, lambda held: F.transform(every_state, lambda state: _run_machine(held, state, template)))
-    summaries = rows.groupBy("conv_id", "part").agg(exits.alias("exits"))
+    summaries = rows.groupBy("key").agg(exits.alias("exits")).select("key.*", "exits")
     chain = F.sort_array(F.collect_list(F.struct("part", "exits")))
     whole = summaries.groupBy("conv_id").agg(chain.alias("chain"))
     final = F.aggregate("chain", F.lit(0), lambda state, part: part["exits"][state])
     verdicts = dict.fromkeys(template.accepting, "complete") | {REJECTED: "misordered"}
     names = [verdicts.get(state, "unfinished") for state in states]
     judged = whole.select("conv_id", F.lit(names)[final].alias("status"), F.col("chain.part").alias("parts"))
-    return judged.select("conv_id", "status", F.explode("parts").alias("part"))
+    listed = judged.select("conv_id", "status", F.explode("parts").alias("part"))
+    return listed.select(F.struct("conv_id", "part").alias("key"), "status")
 
 
 def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:

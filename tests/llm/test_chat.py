@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from railwatch.llm import chat
 from railwatch.llm.chat import ROLE, TEXT, ChatTemplate, Segment
+from railwatch.session import session_settings
 from tests.llm.made_up import table, with_clashing_columns
 
 TURN = "conv_id long, turn long, role string, text string"
@@ -68,6 +69,14 @@ def test_nulls_ties_and_repeats(spark):
     assert formatted(spark, []) == []
 
 
+def test_texts_are_shuffled_once(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        parts = chat.format_chats(table(spark, [(1, 0, "user", "Hi"), (2, 0, "user", "Ho")], TURN).repartition(2))
+        plan = parts._jdf.queryExecution().executedPlan().toString()
+    # One shuffle groups the texts. The other three carry only roles, summaries and statuses.
+    assert plan.count("Exchange hashpartitioning") == 4
+
+
 @pytest.mark.parametrize(
     "changes", [{"segments": (Segment(ROLE), Segment(TEXT))}, {"controls": ("<|im_end|>", "<<S>>")}]
 )
