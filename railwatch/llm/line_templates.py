@@ -5,6 +5,9 @@ lines of a leaf are compared position by position. A token that many of them hav
 is a variable field, so ``Posted by ann in News`` and ``Posted by bob in News`` become ``Posted by <*> in News``.
 Unlike a parser that reads lines one by one, this gives the same templates in whatever order the lines come.
 
+How many are many is measured against the line's own wording. So a field stays variable however often its values recur
+in a large corpus, and a rare template is still found in the leaf of a common one.
+
 The tree is a grouping key and every count is aggregated before it is shuffled, so neither a leaf nor a line ever
 meets in one task.
 """
@@ -28,17 +31,22 @@ _FIELD = rf"(?<![^ ])[^ 0-9@]*+{_FIELD_MARK}[^ ]*"
 class TemplateRules:
     """When a line is boilerplate.
 
-    ``leading_tokens`` is the depth of the tree below the token count. A token is a constant if ``min_documents``
-    lines of the leaf have it in that position, and a template recurs if ``min_documents`` documents hold it; in
-    both counts, documents with the same text are one. A line with a share of constants below ``min_constant_share``
-    is its own template, word for word. With ``keep_first`` the document with the smallest ``doc_id`` keeps a
-    recurring template, as do its exact copies, so that no content vanishes from the corpus altogether.
+    ``leading_tokens`` is the depth of the tree below the token count. A token's support is the number of lines of the
+    leaf that have it in that position. A line's wording is its best supported tokens, as many as make up
+    ``min_constant_share`` of the line. A token is a constant if its support reaches both ``min_documents`` and
+    ``min_relative_support`` times the least support in the wording. A line whose wording is not all constants is its
+    own template, word for word.
+
+    A template recurs if ``min_documents`` documents hold it; here and in supports, documents with the same text are
+    one. With ``keep_first`` the document with the smallest ``doc_id`` keeps a recurring template, as do its exact
+    copies, so that no content vanishes from the corpus altogether.
     """
 
     leading_tokens: int = 2
     min_documents: int = 10
     min_constant_share: float = 0.7
     keep_first: bool = True
+    min_relative_support: float = 0.5
 
 
 def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
@@ -86,17 +94,31 @@ def _with_templates(lines: DataFrame, rules: TemplateRules, scratch: Scratch) ->
     def cells(rows: DataFrame, *carried: str) -> DataFrame:
         tokens = rows.select("leaf", *carried, F.posexplode(F.split("shape", " ")).alias("position", "token"))
         cell = F.when(F.col("token") != WILDCARD, F.xxhash64("leaf", "position", "token"))
-        return tokens.select(*carried, cell.alias("cell"))
+        return tokens.select(*carried, "position", cell.alias("cell"))
 
     counts = cells(lines.select("leaf", "text_key", "shape").distinct()).groupBy("cell").count()
-    constants = counts.where(F.col("count") >= rules.min_documents).select(F.col("cell").alias("constant"))
-    identity = ["doc_id", "text_key", "line_no", "line_key"]
-    marked = cells(lines, *identity).join(
-        broadcast_if_small(scratch.store(constants)), F.col("cell") == F.col("constant"), "left"
-    )
-    general = F.count("constant") / F.count("*") >= rules.min_constant_share
-    template = F.when(general, F.bit_xor("constant")).otherwise(F.col("line_key"))
-    return marked.groupBy(*identity).agg(template.alias("template_id")).drop("line_key")
+    frequent = counts.where(F.col("count") >= rules.min_documents).withColumnRenamed("count", "support")
+    identity = ["doc_id", "text_key", "line_no", "line_key", "n_tokens"]
+    sized = lines.withColumn("n_tokens", F.size(F.split("shape", " ")))
+    marked = cells(sized, *identity).join(broadcast_if_small(scratch.store(frequent)), "cell", "left")
+    is_frequent = F.col("support").isNotNull()
+    # The first token stands in for a line that has no frequent one.
+    marked = marked.where(is_frequent | (F.col("position") == 0))
+    held = marked.groupBy(*identity).agg(F.collect_list(F.when(is_frequent, F.struct("support", "cell"))).alias("held"))
+    template = let(F.sort_array("held", asc=False), lambda ranked: _hash_of_constants(ranked, F.col("n_tokens"), rules))
+    return held.select("doc_id", "text_key", "line_no", F.coalesce(template, F.col("line_key")).alias("template_id"))
+
+
+def _hash_of_constants(ranked: Column, n_tokens: Column, rules: TemplateRules) -> Column:
+    """Hash the constants among a line's frequent cells, which come by falling support. Too few cells give null."""
+
+    def hashed(least: Column) -> Column:
+        constants = F.filter(ranked, lambda held: held["support"] >= least * rules.min_relative_support)
+        combined = F.aggregate(constants, F.lit(0).cast("long"), lambda so_far, held: so_far.bitwiseXOR(held["cell"]))
+        return F.when(least.isNotNull(), combined)
+
+    enough = F.filter(ranked, lambda _, rank: (rank + 1) / n_tokens >= rules.min_constant_share)
+    return let(F.get(enough, 0)["support"], hashed)
 
 
 def drop_recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:

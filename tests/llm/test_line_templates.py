@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from railwatch.llm import staging
 from railwatch.llm.line_templates import TemplateRules, drop_recurring_lines, recurring_lines
 from tests.llm.made_up import DOCUMENT, odd_rows, prose, table, texts_by_id, with_clashing_columns
@@ -17,6 +19,25 @@ def cleaned(spark, docs, rules=RULES):
     return {row.doc_id: row.text for row in rows.collect()}
 
 
+def documents_losing(spark, last_lines):
+    """End one document with each of the lines, and return the ids of those that lose a line by the default rules."""
+    docs = [(n, f"{n}\n{line}") for n, line in enumerate(last_lines)]
+    found = recurring_lines(table(spark, docs, DOCUMENT)).collect()
+    assert all(row.line_no == 1 for row in found)
+    return {row.doc_id for row in found}
+
+
+def any_word(chance, prefix):
+    """One of 1,000 words without a digit."""
+    return prefix + "".join(chance.choices("abcdefghij", k=3))
+
+
+def footers(chance, count):
+    # Made-up page footers.
+    wording = "This entry was posted by {} and filed under {}"
+    return [wording.format(any_word(chance, "user"), any_word(chance, "topic")) for _ in range(count)]
+
+
 def counted(docs, rules):
     lines = []
     for doc_id, text in texts_by_id(docs).items():
@@ -28,7 +49,10 @@ def counted(docs, rules):
     support = Counter((leaf, cell) for _, leaf, shape in distinct for cell in enumerate(shape) if cell[1] != "<*>")
     holders = defaultdict(list)
     for doc_id, text, number, tokens, leaf, shape in lines:
-        constants = tuple(cell for cell in enumerate(shape) if support[leaf, cell] >= rules.min_documents)
+        ranked = sorted((support[leaf, cell] for cell in enumerate(shape)), reverse=True)
+        least = next(count for rank, count in enumerate(ranked, 1) if rank / len(shape) >= rules.min_constant_share)
+        needed = max(rules.min_documents, least * rules.min_relative_support)
+        constants = tuple(cell for cell in enumerate(shape) if support[leaf, cell] >= needed)
         general = len(constants) / len(shape) >= rules.min_constant_share
         holders[(leaf, constants) if general else tokens].append((doc_id, text, number))
     recurring = [held for held in holders.values() if len({text for _, text, _ in held}) >= rules.min_documents]
@@ -49,6 +73,21 @@ def test_variable_fields_are_generalised_and_the_first_document_keeps_the_line(s
     assert {doc_id: text for doc_id, text in found.items() if doc_id >= 20} == texts_by_id(odd_rows(20))
 
 
+@pytest.mark.parametrize("n_documents", [1_000, 10_000, 50_000])
+def test_word_fields_are_generalised_at_every_size(spark, n_documents):
+    losing = documents_losing(spark, footers(random.Random(1), n_documents))
+    assert len(losing) == n_documents - 1 and 0 not in losing
+
+
+def test_a_rare_template_is_found_beside_a_common_one_and_unlike_lines_stay(spark):
+    chance = random.Random(2)
+    # Made-up lines that all lie in the footers' leaf.
+    rare = [f"This entry is closed since {any_word(chance, 'guest')} asked us for that" for _ in range(12)]
+    unlike = [f"This entry {prose(chance, 8)}" for _ in range(2_000)]
+    losing = documents_losing(spark, rare + footers(chance, 20_000) + unlike)
+    assert losing == set(range(20_012)) - {0, 12}
+
+
 def test_exact_copies_count_once_and_keeping_the_first_is_optional(spark):
     docs = [(n, "a whole document") for n in range(5)] + [(n, f"body {'x' * n}\nshared footer") for n in range(5, 8)]
     found = cleaned(spark, docs, TemplateRules(min_documents=3, keep_first=False))
