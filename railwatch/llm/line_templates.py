@@ -26,16 +26,19 @@ WILDCARD = "<*>"
 _FIELD_MARK = "[0-9@]"
 _FIELD = rf"(?<![^ ])[^ 0-9@]*+{_FIELD_MARK}[^ ]*"
 
+# Fewer constants say too little about a line: it would match every row of numbers, or every one with the same label.
+_MIN_CONSTANTS = 2
+
 
 @dataclass(frozen=True)
 class TemplateRules:
     """When a line is boilerplate.
 
     ``leading_tokens`` is the depth of the tree below the token count. A token's support is the number of lines of the
-    leaf that have it in that position. A line's wording is its best supported tokens, as many as make up
-    ``min_constant_share`` of the line. A token is a constant if its support reaches both ``min_documents`` and
-    ``min_relative_support`` times the least support in the wording. A line whose wording is not all constants is its
-    own template, word for word.
+    leaf that have it in that position. A line's wording is its best supported tokens: at least two, and as many as
+    make up ``min_constant_share`` of those without a digit or an at sign. A token is a constant if its support reaches
+    both ``min_documents`` and ``min_relative_support`` times the least support in the wording. A line that has no
+    wording made of constants is its own template, word for word.
 
     A template recurs if ``min_documents`` documents hold it; here and in supports, documents with the same text are
     one. With ``keep_first`` the document with the smallest ``doc_id`` keeps a recurring template, as do its exact
@@ -98,18 +101,18 @@ def _with_templates(lines: DataFrame, rules: TemplateRules, scratch: Scratch) ->
 
     counts = cells(lines.select("leaf", "text_key", "shape").distinct()).groupBy("cell").count()
     frequent = counts.where(F.col("count") >= rules.min_documents).withColumnRenamed("count", "support")
-    identity = ["doc_id", "text_key", "line_no", "line_key", "n_tokens"]
-    sized = lines.withColumn("n_tokens", F.size(F.split("shape", " ")))
+    identity = ["doc_id", "text_key", "line_no", "line_key", "n_words"]
+    sized = lines.withColumn("n_words", F.size(F.array_remove(F.split("shape", " "), WILDCARD)))
     marked = cells(sized, *identity).join(broadcast_if_small(scratch.store(frequent)), "cell", "left")
     is_frequent = F.col("support").isNotNull()
     # The first token stands in for a line that has no frequent one.
     marked = marked.where(is_frequent | (F.col("position") == 0))
     held = marked.groupBy(*identity).agg(F.collect_list(F.when(is_frequent, F.struct("support", "cell"))).alias("held"))
-    template = let(F.sort_array("held", asc=False), lambda ranked: _hash_of_constants(ranked, F.col("n_tokens"), rules))
+    template = let(F.sort_array("held", asc=False), lambda ranked: _hash_of_constants(ranked, F.col("n_words"), rules))
     return held.select("doc_id", "text_key", "line_no", F.coalesce(template, F.col("line_key")).alias("template_id"))
 
 
-def _hash_of_constants(ranked: Column, n_tokens: Column, rules: TemplateRules) -> Column:
+def _hash_of_constants(ranked: Column, n_words: Column, rules: TemplateRules) -> Column:
     """Hash the constants among a line's frequent cells, which come by falling support. Too few cells give null."""
 
     def hashed(least: Column) -> Column:
@@ -117,8 +120,10 @@ def _hash_of_constants(ranked: Column, n_tokens: Column, rules: TemplateRules) -
         combined = F.aggregate(constants, F.lit(0).cast("long"), lambda so_far, held: so_far.bitwiseXOR(held["cell"]))
         return F.when(least.isNotNull(), combined)
 
-    enough = F.filter(ranked, lambda _, rank: (rank + 1) / n_tokens >= rules.min_constant_share)
-    return let(F.get(enough, 0)["support"], hashed)
+    def completes_wording(_: Column, rank: Column) -> Column:
+        return (rank + 1 >= _MIN_CONSTANTS) & ((rank + 1) / n_words >= rules.min_constant_share)
+
+    return let(F.get(F.filter(ranked, completes_wording), 0)["support"], hashed)
 
 
 def drop_recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:

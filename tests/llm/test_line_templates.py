@@ -50,10 +50,12 @@ def counted(docs, rules):
     holders = defaultdict(list)
     for doc_id, text, number, tokens, leaf, shape in lines:
         ranked = sorted((support[leaf, cell] for cell in enumerate(shape)), reverse=True)
-        least = next(count for rank, count in enumerate(ranked, 1) if rank / len(shape) >= rules.min_constant_share)
+        n_words = len(shape) - shape.count("<*>")
+        enough = [count for count in range(2, n_words + 1) if count / n_words >= rules.min_constant_share]
+        least = ranked[enough[0] - 1] if enough else 0
         needed = max(rules.min_documents, least * rules.min_relative_support)
         constants = tuple(cell for cell in enumerate(shape) if support[leaf, cell] >= needed)
-        general = len(constants) / len(shape) >= rules.min_constant_share
+        general = len(constants) in enough
         holders[(leaf, constants) if general else tokens].append((doc_id, text, number))
     recurring = [held for held in holders.values() if len({text for _, text, _ in held}) >= rules.min_documents]
     return {(doc_id, number) for held in recurring for doc_id, text, number in held if text != min(held)[1]}
@@ -88,6 +90,14 @@ def test_a_rare_template_is_found_beside_a_common_one_and_unlike_lines_stay(spar
     assert losing == set(range(20_012)) - {0, 12}
 
 
+def test_masked_fields_do_not_count_against_a_short_template(spark):
+    # Made-up page furniture, then lines with fewer than two constants, of which only the exact repeats go.
+    short = ["Posted on {0}.5. at 9:{0}", "Last updated {0}.5.", "Page {0} of 1{0}"]
+    lines = [wording.format(n) for wording in short for n in range(10_000)] + ["12 34"] * 10
+    lines += [wording.format(n) for wording in ("{0} {0} 1{0}", "Total {0}", "{0} kg {0}") for n in range(50)]
+    assert documents_losing(spark, lines) == set(range(30_010)) - {0, 10_000, 20_000, 30_000}
+
+
 def test_exact_copies_count_once_and_keeping_the_first_is_optional(spark):
     docs = [(n, "a whole document") for n in range(5)] + [(n, f"body {'x' * n}\nshared footer") for n in range(5, 8)]
     found = cleaned(spark, docs, TemplateRules(min_documents=3, keep_first=False))
