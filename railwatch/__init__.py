@@ -1,3 +1,3 @@
 """Per-bank payment metrics, failure alerts and the data work around them, on Apache Spark."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -4,7 +4,7 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +18,20 @@ from railwatch.operators.metrics import in_period, register_metrics_view, window
 from railwatch.plans.catalog import all_jobs
 from railwatch.session import cluster_session, local_session
 from railwatch.sources.data_folder import DataFolder
+from railwatch.sources.database import JdbcTable
+from railwatch.sources.dated import DatedTable
+from railwatch.sources.named import MetricsStore
 from railwatch.sources.synthetic import generate_payments
-from railwatch.sources.tables import DatedTable, FolderTable, JdbcTable, Table
+from railwatch.sources.tables import FolderTable, Table
 from railwatch.sources.topics import FolderTopic, KafkaTopic, Topic
 from railwatch.streaming.backlog_run import publish_process_check
+from railwatch.streaming.cutover import switch_over
 from railwatch.streaming.live import LIVE_STREAMS
 from railwatch.streaming.monitoring import PROGRESS, ProgressMonitor
 from railwatch.streaming.payment_job import JobOutputs, JobSettings, start_payment_job
 from railwatch.streaming.queries import Run
+from railwatch.streaming.staged import STAGES, StagedRollup
+from railwatch.streaming.state import open_windows
 
 _KAFKA_SCHEME = "kafka://"
 _HEALTH_INTERVAL = timedelta(seconds=30)
@@ -65,9 +71,31 @@ def build_parser() -> argparse.ArgumentParser:
     watch.add_argument("name", choices=LIVE_STREAMS, metavar="NAME", help=f"one of {', '.join(LIVE_STREAMS)}")
     watch.add_argument("--topic", required=True)
     watch.add_argument("--output", required=True, metavar="FOLDER")
-    watch.add_argument("--checkpoint", required=True, metavar="FOLDER")
+    _add_checkpoint_options(watch)
     _add_live_options(watch)
 
+    rollup = command(_rollup)
+    rollup.add_argument("--topic", required=True)
+    rollup.add_argument("--output", required=True, metavar="FOLDER")
+    rollup.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES, help="run only these stages")
+    _add_checkpoint_options(rollup)
+    _add_trigger_option(rollup)
+
+    peek = command(_peek)
+    peek.add_argument("--checkpoint", required=True, metavar="FOLDER")
+    peek.add_argument("--batch", type=int, help="look at the state after this micro-batch, not after the last")
+    _add_output_option(peek)
+
+    switch = command(_switch)
+    switch.add_argument("--checkpoint", required=True, metavar="FOLDER")
+    switch.add_argument("--window", required=True, type=_seconds, metavar="SECONDS")
+    switch.add_argument("--delay", type=_seconds, metavar="SECONDS")
+
+    compact = command(_compact)
+    compact.add_argument("--before", type=date.fromisoformat, metavar="DATE", help="by default the newest day")
+    compact.add_argument("--report", metavar="FOLDER", help="merge the days of this stored failure report too")
+    _add_metrics_options(compact)
+
     backfill = command(_backfill)
     backfill.add_argument("--payments", required=True, metavar="FOLDER")
     backfill.add_argument("--since", required=True, type=_utc_time, help="start of the first window")
@@ -117,17 +145,31 @@ def _utc_time(text: str) -> datetime:
 
 def _add_query_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--data", required=True, metavar="FOLDER", help="folder with one <table>.parquet per table")
+    _add_output_option(parser)
+
+
+def _add_output_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", metavar="FOLDER", help="write the result to this new folder, not show its top")
 
 
-def _add_live_options(parser: argparse.ArgumentParser) -> None:
+def _add_checkpoint_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--checkpoint", required=True, metavar="FOLDER")
+    parser.add_argument("--adopt", action="store_true", help="version 0.2 made the checkpoint, with the same settings")
+
+
+def _add_trigger_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep running, looking for input this often")
+
+
+def _add_live_options(parser: argparse.ArgumentParser) -> None:
+    _add_trigger_option(parser)
     parser.add_argument("--health", metavar="FOLDER", help="record the job's progress in this table")
 
 
 def _add_metrics_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--metrics", required=True, metavar="TABLE")
     parser.add_argument("--table-name", default="payment_metrics", help="name of the metrics table in a database")
+    parser.add_argument("--register", metavar="NAME", help="list a metrics folder in Spark's catalog, with its views")
 
 
 def _add_job_options(parser: argparse.ArgumentParser) -> None:
@@ -136,7 +178,7 @@ def _add_job_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--alerts", required=True, metavar="TOPIC")
     parser.add_argument("--report", metavar="FOLDER", help="store the failure report as well as logging it")
     parser.add_argument("--log", metavar="FOLDER", help="where the report is logged; by default in the checkpoint")
-    parser.add_argument("--checkpoint", required=True, metavar="FOLDER")
+    _add_checkpoint_options(parser)
     parser.add_argument("--window", type=_seconds, default=WINDOW, metavar="SECONDS")
     parser.add_argument("--delay", type=_seconds, default=DELAY, metavar="SECONDS")
     parser.add_argument("--threshold", type=float, default=ALERT_THRESHOLD)
@@ -156,7 +198,14 @@ def topic_at(location: str, connections: dict) -> Topic:
 def _metrics_table(args: argparse.Namespace) -> Table:
     if args.metrics.startswith("jdbc:"):
         return JdbcTable(args.metrics, args.table_name, schemas.METRICS, args.connections.get("jdbc", {}))
-    return DatedTable(args.metrics, schemas.METRICS)
+    files = DatedTable(args.metrics, schemas.METRICS)
+    if args.register:
+        return MetricsStore(args.register, files, threshold=getattr(args, "threshold", ALERT_THRESHOLD))
+    return files
+
+
+def _run_of(args: argparse.Namespace) -> Run:
+    return Run(args.checkpoint, getattr(args, "every", None), adopt=args.adopt)
 
 
 def _session(args: argparse.Namespace) -> SparkSession:
@@ -194,7 +243,7 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 def _stream(args: argparse.Namespace) -> None:
     """Stream raw payments into metrics, a failure report and alerts."""
     spark, source = _session(args), topic_at(args.topic, args.connections)
-    query = start_payment_job(spark, source, _outputs(args), Run(args.checkpoint, args.every), _settings(args))
+    query = start_payment_job(spark, source, _outputs(args), _run_of(args), _settings(args))
     _follow(spark, query, args)
 
 
@@ -202,7 +251,34 @@ def _watch(args: argparse.Namespace) -> None:
     """Run one of the further streams from a topic into a folder."""
     spark = _session(args)
     messages = topic_at(args.topic, args.connections).stream(spark)
-    _follow(spark, LIVE_STREAMS[args.name](messages, args.output, Run(args.checkpoint, args.every)), args)
+    _follow(spark, LIVE_STREAMS[args.name](messages, args.output, _run_of(args)), args)
+
+
+def _rollup(args: argparse.Namespace) -> None:
+    """Stream raw payments into typed payments, window metrics and hourly totals, by stages that restart alone."""
+    stages = tuple(stage for stage in STAGES if stage in args.stages)
+    StagedRollup(topic_at(args.topic, args.connections), args.output).run(_session(args), _run_of(args), stages)
+
+
+def _peek(args: argparse.Namespace) -> None:
+    """Show the windows that a job holds open, from its checkpoint alone."""
+    _deliver(open_windows(_session(args), args.checkpoint, args.batch), args)
+
+
+def _switch(args: argparse.Namespace) -> None:
+    """Switch a stopped job over to another window or delay, and print from when the new window applies."""
+    since = switch_over(_session(args), args.checkpoint, JobSettings(args.window).window, args.delay)
+    print(since.isoformat() if since else "from the start")
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Merge the files of a metrics folder's finished days, and print those days. The job may go on running."""
+    spark, table = _session(args), _metrics_table(args)
+    if isinstance(table, JdbcTable):
+        raise ValueError("a database has no files to merge")
+    print(*table.compact(spark, args.before), sep="\n")
+    if args.report:
+        DatedTable(args.report, schemas.FAILURE_REPORT).compact(spark, args.before)
 
 
 def _backfill(args: argparse.Namespace) -> None:
@@ -215,7 +291,7 @@ def _backfill(args: argparse.Namespace) -> None:
 def _run(args: argparse.Namespace) -> None:
     """Publish payments, work off the backlog, and print what was stored."""
     topic = topic_at(args.topic, args.connections)
-    counts = publish_process_check(_payments(args), topic, _outputs(args), Run(args.checkpoint), _settings(args))
+    counts = publish_process_check(_payments(args), topic, _outputs(args), _run_of(args), _settings(args))
     print(json.dumps(counts.first().asDict()))
 
 

@@ -6,6 +6,9 @@ from datetime import timedelta
 WINDOW = timedelta(seconds=10)
 DELAY = timedelta(seconds=5)
 
+# How far a payment may be dated after the log took it, where clocks are guarded.
+MAX_LEAD = timedelta(seconds=5)
+
 # A window alerts when its failure rate is strictly above this share.
 ALERT_THRESHOLD = 0.05
 

@@ -4,10 +4,10 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField, StructType, VariantType
 
 from railwatch import schemas
-from railwatch.functions.json_values import evaluated_once, parse_object, write_object
+from railwatch.functions.json_values import evaluated_once, json_type, parse_object, write_object
 from railwatch.functions.outcomes import is_finite
 from railwatch.functions.timestamps import parse_iso_time, parse_plain_time
 
@@ -18,6 +18,10 @@ ALERT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Why a message is no payment. The first reason that applies is given.
 REASONS = ("empty", "not_json_object", "no_event_time", "bad_event_time")
 
+# The name under which a stream's progress reports carry the counts of :func:`counting_skips`, and what they count.
+SKIP_COUNTS = "skipped_messages"
+SKIP_REASONS = (*REASONS, "ahead")
+
 
 def as_written(schema: StructType) -> StructType:
     """Return the schema of a message's JSON object, in which times are text."""
@@ -55,7 +59,27 @@ def decode_payments(messages: DataFrame, max_lead: timedelta | None = None) -> D
 
     With ``max_lead``, payments dated more than that after the log took them are left out as well.
     """
-    readable = parse_payments(messages).where(F.col("event_time").isNotNull())
+    return _usable(parse_payments(messages), max_lead)
+
+
+def decode_counting_skips(messages: DataFrame, max_lead: timedelta | None = None) -> DataFrame:
+    """Do :func:`decode_payments` while :func:`counting_skips`. A query may do this once."""
+    return _usable(counting_skips(parse_payments(messages), max_lead), max_lead)
+
+
+def counting_skips(parsed: DataFrame, max_lead: timedelta | None = None) -> DataFrame:
+    """Pass parsed messages on, and let each micro-batch report how many it skipped for each of ``SKIP_REASONS``.
+
+    The tasks count as they decode, so this takes no second reading. A task that is run again after a lost executor
+    counts again, which makes these figures fit for monitoring; the quarantine has the exact ones.
+    """
+    is_ahead = F.lit(False) if max_lead is None else _is_ahead(max_lead)
+    unreadable = (F.count_if(F.col("reason") == reason).alias(reason) for reason in REASONS)
+    return parsed.observe(SKIP_COUNTS, *unreadable, F.count_if(is_ahead).alias("ahead"))
+
+
+def _usable(parsed: DataFrame, max_lead: timedelta | None) -> DataFrame:
+    readable = parsed.where(F.col("event_time").isNotNull())
     if max_lead is not None:
         readable = readable.where(~_is_ahead(max_lead))
     return readable.select("topic_partition", "log_offset", *schemas.DECODED_PAYMENT.names)
@@ -76,6 +100,21 @@ def unreadable_messages(messages: DataFrame) -> DataFrame:
     return unreadable.select(*messages.columns, "reason")
 
 
+def dated_by_the_log(unreadable: DataFrame) -> DataFrame:
+    """Recover the messages that lack only a usable time, as payments that happened when the log took them.
+
+    These are the JSON objects whose ``payment_id`` is a string, even an empty one. A message without a position or an
+    arrival time cannot be recovered.
+    """
+    as_sent = as_written(schemas.DECODED_PAYMENT)
+    shape = StructType([StructField("payment_id", VariantType()), *as_sent[1:]])
+    logged = unreadable.dropna(subset=["topic_partition", "log_offset", "appended_at"])
+    bodies = logged.withColumn("body", evaluated_once(parse_object(F.col("msg_value"), shape)))
+    fields = bodies.where(json_type(F.col("body.payment_id")) == "string").select("*", "body.*")
+    dated = fields.withColumns({"payment_id": F.col("payment_id").cast("string"), "event_time": F.col("appended_at")})
+    return dated.select(schemas.LOGGED_PAYMENT.names)
+
+
 def encode_payments(payments: DataFrame) -> DataFrame:
     """Turn each payment into a message keyed by its bank. JSON has no NaN, so that becomes null."""
     writable = payments.withColumn("amount", F.when(is_finite(F.col("amount")), F.col("amount")))

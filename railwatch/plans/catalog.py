@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railwatch.plans import alerting, core, learning, main_job, quality, reports, streams, upkeep
+from railwatch.plans import alerting, core, learning, main_job, operations, quality, reports, streams, upkeep
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -14,7 +14,7 @@ def all_jobs() -> dict[str, Job]:
     """Return every public function of the job modules that takes a session and a data folder."""
     return {
         name: function
-        for module in (main_job, core, streams, quality, upkeep, reports, alerting, learning)
+        for module in (main_job, operations, core, streams, quality, upkeep, reports, alerting, learning)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")

@@ -54,7 +54,9 @@ def json_number(field: str) -> str:
                     THEN (body ->> '$.{field}')::DOUBLE END"""
 
 
-PARSED_MESSAGES = rf"""
+def parsed(messages: str) -> str:
+    """Define ``parsed``, all ``messages`` with their payment fields, and ``decoded``, the readable ones."""
+    return rf"""
 parsed AS (
     SELECT *,
            body ->> '$.payment_id' AS payment_id,
@@ -70,10 +72,13 @@ parsed AS (
                + to_milliseconds(rpad(part['fraction'], 3, '0')::INTEGER)
                - to_minutes(coalesce(try_cast(part['sign'] || '60' AS INTEGER) * try_cast(part['hours'] AS INTEGER)
                                      + try_cast(part['sign'] || part['minutes'] AS INTEGER), 0)) AS event_time
-    FROM ({with_body("payment_messages")})
+    FROM ({with_body(messages)})
 ),
 decoded AS (SELECT * FROM parsed WHERE event_time IS NOT NULL)"""
 
+
+PARSED_MESSAGES = parsed("payment_messages")
+
 SENT_ALERTS = rf"""
 sent_alerts AS (
     SELECT * FROM (

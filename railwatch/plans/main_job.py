@@ -13,8 +13,9 @@ from railwatch.functions.timestamps import MINUTE
 from railwatch.operators.joins import join_null_safe
 from railwatch.operators.messages import decode_alerts
 from railwatch.sources.data_folder import DataFolder
+from railwatch.sources.dated import DatedTable
 from railwatch.sources.folders import working_folder
-from railwatch.sources.tables import DatedTable, FolderTable
+from railwatch.sources.tables import FolderTable
 from railwatch.sources.topics import FolderTopic, Topic
 from railwatch.streaming.backlog_run import publish_process_check
 from railwatch.streaming.monitoring import PROGRESS, ProgressMonitor

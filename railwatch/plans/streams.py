@@ -10,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from railwatch import schemas
 from railwatch.functions.timestamps import time_literal
 from railwatch.sources.data_folder import DataFolder
+from railwatch.sources.dated import DatedTable
 from railwatch.sources.folders import working_folder
-from railwatch.sources.tables import DatedTable, FolderTable
+from railwatch.sources.tables import FolderTable
 from railwatch.sources.topics import FolderTopic
 from railwatch.sources.versioned import VersionedTable
 from railwatch.streaming import live, upserts, windows
@@ -27,7 +28,7 @@ ONE_STOP = (datetime(2025, 3, 11),)
 TWO_STOPS = (datetime(2025, 3, 11), datetime(2025, 3, 12))
 
 # Jobs that need few columns replay only those.
-_METRICS_INPUT = ("bank_code", "amount", "status", "event_time")
+_METRICS_INPUT = schemas.METRICS_INPUT.names
 
 # A micro-batch is cached while it is written, so jobs that keep every row take a backlog in portions.
 _BATCH_BYTES_PER_CORE = 256 * 2**20

@@ -57,6 +57,9 @@ DECODED_PAYMENT = subset(
     PAYMENTS, "payment_id", "bank_code", "amount", "payment_type", "status", "event_time"
 )
 
+# All that window metrics need of a payment.
+METRICS_INPUT = subset(PAYMENTS, "bank_code", "amount", "status", "event_time")
+
 MESSAGES = columns(
     topic_partition=COUNT, log_offset=COUNT, appended_at=TIME, msg_key=BYTES, msg_value=BYTES
 )

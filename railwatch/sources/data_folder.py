@@ -34,6 +34,10 @@ class DataFolder:
         """All messages of the raw payment topic."""
         return self.payment_topic().read(self.spark)
 
+    def clock_fault_messages(self) -> DataFrame:
+        """Further partitions of the raw payment topic, from senders whose clocks sometimes fail."""
+        return FolderTopic(self._path("clock_fault_messages")).read(self.spark)
+
     def alert_messages(self) -> DataFrame:
         """All messages of the alert topic."""
         return FolderTopic(self._path("alert_messages")).read(self.spark)
@@ -55,6 +59,7 @@ class DataFolder:
         readers = {
             "payments": self.payments,
             "payment_messages": self.payment_messages,
+            "clock_fault_messages": self.clock_fault_messages,
             "alert_messages": self.alert_messages,
             "payment_metrics": self.stored_metrics,
             "bank_outages": self.outages,

@@ -31,10 +31,22 @@ class Folder:
         """Tell whether the path is on a disk or mount of the machine, as opposed to a store such as HDFS."""
         return self._files.getUri().getScheme() == "file"
 
+    def qualified_path(self) -> str:
+        """Spell the path with its file system and from its root, so that it means the same to every reader."""
+        return self._files.makeQualified(self._hadoop_path).toString()
+
+    def uri(self):
+        """Return the qualified path as the JVM's URI object."""
+        return self._files.makeQualified(self._hadoop_path).toUri()
+
     def exists(self) -> bool:
         """Tell whether anything is stored under the path."""
         return self._files.exists(self._hadoop_path)
 
+    def is_folder(self) -> bool:
+        """Tell whether there is a folder under the path, as opposed to a file or nothing."""
+        return self._files.isDirectory(self._hadoop_path)
+
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         if not self.exists() and not self._files.mkdirs(self._hadoop_path):

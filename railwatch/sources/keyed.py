@@ -3,7 +3,7 @@
 import posixpath
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,9 @@ class KeyedTable:
     that cost too is in proportion to the changes. Folding removes what this object wrote and the fold before had
     replaced; what it replaces itself stays for readers still at work. Keys are never null, and one job at a time may
     write a table.
+
+    ``ordered_by`` names a column whose value is fixed for a key, such as a window's start. Bases and folds are sorted
+    by it, so that a read of a few of its values skips most of their files.
     """
 
     path: str
@@ -30,22 +33,26 @@ class KeyedTable:
     key: str
     max_deltas: int = 20
     rebase_share: float = 0.1
+    ordered_by: str | None = None
     _written: list[WrittenFolder] = field(default_factory=list, init=False, repr=False, compare=False)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Read the current rows. While the deltas are small, the base is not shuffled."""
-        folders = self._current(spark)
+    def read(self, spark: SparkSession, where: Column | None = None) -> DataFrame:
+        """Read the current rows, or those ``where`` a condition on ``ordered_by`` holds.
+
+        While the deltas are small, the base is not shuffled.
+        """
+        folders, where = self._current(spark), F.lit(True) if where is None else where
         if not folders:
             return empty_frame(spark, self.schema)
-        base = self._stored(spark, folders[:1])
+        base = self._stored(spark, folders[:1]).where(where)
         if len(folders) == 1:
             return base
-        changed = self._newest_rows(spark, folders[1:])
+        changed = self._newest_rows(spark, folders[1:], where)
         return look_up(base, changed.select(self.key), [self.key], "left_anti").unionByName(changed)
 
-    def rows_for(self, keys: DataFrame) -> DataFrame:
-        """Read the current rows of the distinct, stored ``keys``."""
-        return look_up(self.read(keys.sparkSession), keys.select(self.key), [self.key], "left_semi")
+    def rows_for(self, keys: DataFrame, where: Column | None = None) -> DataFrame:
+        """Read the current rows of the distinct, stored ``keys``, looking only ``where`` they are known to be."""
+        return look_up(self.read(keys.sparkSession, where), keys.select(self.key), [self.key], "left_semi")
 
     def upsert(self, changed: DataFrame) -> None:
         """Store ``changed``, one row per key, in place of the rows with those keys. No rows leave no trace."""
@@ -60,7 +67,7 @@ class KeyedTable:
     def _fold(self, spark: SparkSession) -> None:
         folders = self._current(spark)
         outdated = [folder for folder in self._written if posixpath.basename(folder.path) not in folders]
-        changed = self._newest_rows(spark, folders[1:])
+        changed = self._newest_rows(spark, folders[1:], F.lit(True))
         if changed.count() < self.rebase_share * self._stored(spark, folders[:1]).count():
             self._write(changed, _FOLDED)
         else:
@@ -72,8 +79,8 @@ class KeyedTable:
     def _stored(self, spark: SparkSession, folders: list[str]) -> DataFrame:
         return spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
-    def _newest_rows(self, spark: SparkSession, deltas: list[str]) -> DataFrame:
-        rows = self._stored(spark, deltas)
+    def _newest_rows(self, spark: SparkSession, deltas: list[str], where: Column) -> DataFrame:
+        rows = self._stored(spark, deltas).where(where)
         if len(deltas) == 1:
             return rows
         newest = F.max_by(F.struct(*self.schema.names), "_metadata.file_path")
@@ -82,6 +89,8 @@ class KeyedTable:
     def _write(self, rows: DataFrame, kind: str) -> WrittenFolder:
         table = Folder(rows.sparkSession, self.path)
         number = 1 + max((int(name.split("-")[0]) for name in table.find("[0-9]*")), default=-1)
+        if self.ordered_by and kind != _DELTA:
+            rows = rows.orderBy(self.ordered_by, self.key)
         self._written.append(write_once(conform(rows, self.schema), f"{table.path}/{number:010d}-{kind}"))
         return self._written[-1]
 

@@ -1,21 +1,21 @@
-"""Append-only tables, kept in a folder or in a database."""
+"""Append-only tables, and the plainest kind: a folder of Parquet files."""
 
 import posixpath
 import re
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
-from datetime import date, datetime
-from itertools import pairwise
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from railwatch.functions.timestamps import day_of
 from railwatch.sources.folders import Folder, write_once
 
+# Where Spark's file sink lists the files of every micro-batch that it has completed.
+SINK_LOG = "_spark_metadata"
+
 LOAD_NAME = re.compile(r"[A-Za-z0-9_.-]+")
 
 
@@ -57,6 +57,9 @@ class FolderTable:
     """Parquet files under ``path``, with one ``load=<name>`` folder per append.
 
     Appending a load that is already stored does nothing, which makes retries exactly-once.
+
+    A table may instead be written by one stream through Spark's file sink. Its readers then learn its files from the
+    sink's log rather than by listing the folder, so they never see those of a failed batch.
     """
 
     path: str
@@ -69,6 +72,8 @@ class FolderTable:
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add ``rows`` as one load, atomically."""
+        if self.has_log(rows.sparkSession):
+            raise ValueError(f"a stream writes {self.path}, and its readers would never see a load from elsewhere")
         target = f"{self.path}/load={checked_load_name(load)}"
         write_once(conform(rows, self.schema), target, self.partition_by)
 
@@ -77,104 +82,36 @@ class FolderTable:
         reader = spark.read.schema(self.schema).option("recursiveFileLookup", not self.partition_by)
         return reader.parquet(self.path).select(self.schema.names)
 
+    def create_log(self, spark: SparkSession) -> None:
+        """Mark the table as written by a stream, so that readers which start before that stream follow its log."""
+        if not self.has_log(spark):
+            if Folder(spark, self.path).find("[!_.]*"):
+                raise ValueError(f"{self.path} holds files that a stream's log would hide from its readers")
+            (Folder(spark, self.path) / SINK_LOG).create()
+
+    def has_log(self, spark: SparkSession) -> bool:
+        """Tell whether a stream writes the table through Spark's file sink."""
+        table = Folder(spark, self.path)
+        return table.is_folder() and (table / SINK_LOG).exists()
+
+    def loads(self, spark: SparkSession) -> list[str]:
+        """Name the stored loads."""
+        return [folder.removeprefix("load=") for folder in Folder(spark, self.path).find("load=*")]
+
     def read_load(self, spark: SparkSession, load: str) -> DataFrame:
         """Read the rows of one stored load."""
         return replace(self, path=f"{self.path}/load={checked_load_name(load)}").read(spark)
 
     def stream(self, spark: SparkSession, options: Mapping[str, str] | None = None) -> DataFrame:
-        """Stream the rows of an unpartitioned table, from its oldest file on."""
+        """Stream the rows of an unpartitioned table, from its oldest file on.
+
+        Unless the table has a log, every trigger lists all of its loads.
+        """
         if self.partition_by:
             raise ValueError("only unpartitioned tables can be streamed")
+        reader = spark.readStream.schema(self.schema).options(**(options or {}))
+        if self.has_log(spark):
+            return reader.parquet(self.path)
         # As a glob, the path may be a single file or a folder that does not exist yet.
         parent, name = posixpath.split(self.path.rstrip("/"))
-        reader = spark.readStream.schema(self.schema).options(recursiveFileLookup=True, **(options or {}))
-        return reader.parquet(posixpath.join(parent, f"{{{name}}}"))
-
-
-def append_by_day(rows: DataFrame, path: str, load: str | None, file_format: str = "parquet") -> None:
-    """Store ``rows`` under ``day=<their day>/load=<load>``, leaving alone the days that hold that load already.
-
-    Each day's part appears by one rename, and repeating an interrupted call adds just the missing ones.
-    """
-    table, name = Folder(rows.sparkSession, path), f"load={checked_load_name(load)}"
-    staged = write_once(rows, f"{table.path}/_staged-{uuid.uuid4().hex}", ["day"], file_format)
-    for day in staged.find("day=*"):
-        if not (target := table / f"{day}/{name}").exists():
-            (table / day).create()
-            (staged / day).rename(target)
-    staged.remove()
-
-
-@dataclass(frozen=True)
-class DatedTable:
-    """Parquet files under ``path``, in a folder per day of the timestamp column ``dated_by``.
-
-    A stream adds its loads below the current day, so the top folder grows by one entry a day, and a
-    past day can be read, rewritten or expired by itself. Retried loads are stored exactly once.
-    """
-
-    path: str
-    schema: StructType
-    dated_by: str = "window_end"
-
-    def create(self, spark: SparkSession) -> None:
-        """Create the folder if it is absent."""
-        Folder(spark, self.path).create()
-
-    def append(self, rows: DataFrame, load: str | None = None) -> None:
-        """Add ``rows`` as one load."""
-        append_by_day(conform(rows, self.schema).withColumn("day", day_of(self.dated_by)), self.path, load)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Read all days."""
-        return FolderTable(self.path, self.schema).read(spark)
-
-    def read_days(self, spark: SparkSession, first: date, last: date) -> DataFrame:
-        """Read the days from ``first`` to ``last``, both included, opening no other day's files."""
-        rows = spark.read.schema(StructType([*self.schema, StructField("day", DateType())])).parquet(self.path)
-        return rows.where(F.col("day").between(first.isoformat(), last.isoformat())).select(self.schema.names)
-
-
-@dataclass(frozen=True)
-class JdbcTable:
-    """A database table. ``options`` carries the credentials and any other JDBC setting.
-
-    Executors insert through at most ``connections`` connections, and read through as many by
-    splitting the range of the timestamp column ``split_by``. The database cannot recognise a
-    repeated load, so a write that is retried half-way may leave copies.
-    """
-
-    url: str
-    name: str
-    schema: StructType
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
-    split_by: str = "window_start"
-
-    def create(self, spark: SparkSession) -> None:
-        """Create the table if it is absent."""
-        self._write(empty_frame(spark, self.schema), "ignore")
-
-    def append(self, rows: DataFrame, load: str | None = None) -> None:
-        """Insert ``rows``, one transaction per connection."""
-        self._write(conform(rows, self.schema), "append")
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Read all rows, in parallel ranges of ``split_by``."""
-        properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
-        time = f'"{self.split_by}"'
-        extremes = f"(SELECT MIN({time}) AS lo, MAX({time}) AS hi FROM {self.name}) extremes"
-        low, high = spark.read.jdbc(self.url, extremes, properties=properties).first()
-        predicates = _time_ranges(time, low, high, self.connections)
-        return conform(spark.read.jdbc(self.url, self.name, predicates=predicates, properties=properties), self.schema)
-
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        properties = {"batchsize": "10000", "numPartitions": str(self.connections), **self.options}
-        rows.write.jdbc(self.url, self.name, mode, properties)
-
-
-def _time_ranges(column: str, low: datetime | None, high: datetime | None, parts: int) -> list[str]:
-    """Return SQL conditions that every row meets exactly one of. Spark cannot split on zoneless times itself."""
-    cuts = [] if low is None else [low + (high - low) * part / parts for part in range(1, parts)]
-    before = ["1 = 0", *(f"{column} < {{ts '{cut}'}}" for cut in cuts), f"{column} IS NOT NULL"]
-    return [*(f"NOT ({lower}) AND {upper}" for lower, upper in pairwise(before)), f"{column} IS NULL"]
+        return reader.option("recursiveFileLookup", True).parquet(posixpath.join(parent, f"{{{name}}}"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from railwatch import schemas
 from railwatch.functions.timestamps import from_instant
-from railwatch.sources.tables import FolderTable
+from railwatch.sources.tables import FolderTable, checked_load_name
 
 # Producer settings: wait for all replicas, retry, and send in small batches.
 PRODUCER_SETTINGS = {
@@ -19,6 +19,9 @@ PRODUCER_SETTINGS = {
     "kafka.batch.size": "16384",
 }
 
+# The record header that names the load which a message belongs to.
+LOAD_HEADER = "load"
+
 
 class Topic(Protocol):
     """A log of messages with optional keys."""
@@ -47,6 +50,7 @@ class FolderTopic:
 
     Positions and arrival times are kept when the messages bring them and are null otherwise.
     ``stream_options`` are file source options, such as ``maxBytesPerTrigger``.
+    A folder that a stream writes through Spark's file sink is followed by its log, and cannot be published to.
     """
 
     path: str
@@ -78,7 +82,8 @@ class KafkaTopic:
     """A Kafka topic. Needs the ``spark-sql-kafka-0-10`` package on the class path.
 
     ``options`` go to the connector: security settings, ``maxOffsetsPerTrigger``, ``minPartitions``.
-    Kafka cannot recognise a repeated load, so a write that is retried half-way may leave copies.
+    Kafka cannot recognise a repeated load, so a write that is retried half-way may leave copies. Every record
+    therefore names its load in a header, by which readers can tell such copies from a message that was meant twice.
     """
 
     servers: str
@@ -109,23 +114,43 @@ class KafkaTopic:
 
     def publish(self, messages: DataFrame, load: str | None = None) -> None:
         """Send the messages from the executors. Each task flushes before it ends."""
-        to_kafka_records(messages).write.format("kafka").options(**self.producer_options()).save()
+        records = to_kafka_records(messages, checked_load_name(load))
+        records.write.format("kafka").options(**self.producer_options()).save()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Read from the earliest to the latest offset."""
         return from_kafka_records(spark.read.format("kafka").options(**self.consumer_options()).load())
 
+    def read_once(self, spark: SparkSession) -> DataFrame:
+        """Read as :meth:`read` does, :func:`without_resent` records. For topics such as that of the alerts."""
+        reader = spark.read.format("kafka").options(**self.consumer_options()).option("includeHeaders", True)
+        return from_kafka_records(without_resent(reader.load()))
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """Stream from the earliest offset, or from where the query's checkpoint left off."""
         reader = spark.readStream.format("kafka").options(**self.consumer_options())
         return from_kafka_records(reader.load())
 
 
-def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Rename messages to the columns that the Kafka sink takes."""
-    return _with_all_columns(messages).select(
-        F.col("msg_key").alias("key"), F.col("msg_value").alias("value")
-    )
+def to_kafka_records(messages: DataFrame, load: str | None = None) -> DataFrame:
+    """Rename messages to the columns that the Kafka sink takes. A ``load`` is named in a header of each."""
+    records = _with_all_columns(messages).select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+    if load is None:
+        return records
+    header = F.struct(F.lit(LOAD_HEADER).alias("key"), F.lit(load).cast("binary").alias("value"))
+    return records.withColumn("headers", F.array(header))
+
+
+def without_resent(records: DataFrame) -> DataFrame:
+    """Keep the first of the Kafka records that agree in load, key and value, and all that name no load.
+
+    This undoes retries exactly if no load holds a message twice. That is so for alerts, but not for payments.
+    """
+    load = F.get(F.filter("headers", lambda header: header["key"] == LOAD_HEADER), 0)["value"]
+    place_if_unnamed = F.when(load.isNull(), F.struct("partition", "offset"))
+    copies = records.groupBy("key", "value", load.alias("load"), place_if_unnamed.alias("place"))
+    first = copies.agg(F.min(F.struct("timestamp", "partition", "offset")).alias("first"))
+    return first.select("key", "value", "first.*")
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from railwatch.functions.outcomes import payment_totals, sums
 from railwatch.functions.timestamps import floor_time, time_literal
 from railwatch.operators.metrics import with_window
 from railwatch.operators.volumes import TOTALS
-from railwatch.sources.tables import FolderTable
+from railwatch.sources.tables import FolderTable, Table
 from railwatch.sources.versioned import VersionedTable
 from railwatch.streaming.queries import Batch, Run, start_with_memory
 
@@ -67,10 +67,40 @@ class Ledger:
         )
 
 
+@dataclass(frozen=True)
+class Screening:
+    """Which payments count in no window, and the table that takes them with their ``reason``.
+
+    ``fault`` is the reason for leaving a payment out whenever it comes, or null. ``late`` is the reason that is given
+    for any other payment whose window an earlier batch has closed.
+    """
+
+    fault: Column
+    late: str
+    table: Table
+
+
 def start_accounting(
     payments: DataFrame, ledger: Ledger, run: Run, size: timedelta = WINDOW, delay: timedelta = DELAY
 ) -> StreamingQuery:
-    """After each batch, close the windows that end at least ``delay`` before the newest event so far."""
+    """Put every payment into one of the tables of ``ledger``."""
+    screening = Screening(F.when(F.col("event_time").isNull(), "no_time"), "dropped_late", ledger.dropped)
+    return start_screened_windows(payments, screening, ledger.closed, ledger.open, run, size, delay)
+
+
+def start_screened_windows(
+    payments: DataFrame,
+    screening: Screening,
+    closed: Table,
+    memory: VersionedTable,
+    run: Run,
+    size: timedelta = WINDOW,
+    delay: timedelta = DELAY,
+) -> StreamingQuery:
+    """After each batch, close the windows that end at least ``delay`` before the newest counted event so far.
+
+    They are appended to ``closed``, and the others are carried in ``memory``, a table of ``OPEN_WINDOWS``.
+    """
     keys = ["bank_code", "window_start", "window_end"]
 
     def watermark_of(windows: DataFrame) -> Column:
@@ -79,9 +109,8 @@ def start_accounting(
 
     def account(batch: Batch, carried: DataFrame) -> DataFrame:
         is_late = floor_time("event_time", size) + size <= watermark_of(carried)
-        reason = F.when(F.col("event_time").isNull(), "no_time").when(is_late, "dropped_late")
-        sorted_out = batch.rows.withColumn("reason", reason)
-        ledger.dropped.append(sorted_out.where(F.col("reason").isNotNull()), batch.load)
+        sorted_out = batch.rows.withColumn("reason", F.coalesce(screening.fault, F.when(is_late, screening.late)))
+        screening.table.append(sorted_out.where(F.col("reason").isNotNull()), batch.load)
 
         arrived = (
             with_window(sorted_out.where(F.col("reason").isNull()), size)
@@ -91,9 +120,9 @@ def start_accounting(
         merged = carried.unionByName(arrived).groupBy(keys)
         windows = batch.cached(merged.agg(*sums(*TOTALS), F.max("newest_event").alias("newest_event")))
         is_closed = F.col("window_end") <= watermark_of(windows)
-        ledger.closed.append(windows.where(is_closed), batch.load)
+        closed.append(windows.where(is_closed), batch.load)
         return windows.where(~is_closed)
 
-    ledger.closed.create(payments.sparkSession)
-    ledger.dropped.create(payments.sparkSession)
-    return start_with_memory(payments, ledger.open, account, run)
+    closed.create(payments.sparkSession)
+    screening.table.create(payments.sparkSession)
+    return start_with_memory(payments, memory, account, run.fixing("screened windows", window=size, delay=delay))

@@ -70,4 +70,5 @@ def start_catching_up(
 
     table.create(messages.sparkSession)
     payments = decode_payments(messages).select("topic_partition", "bank_code", "amount", "status", "event_time")
+    run = run.fixing("partition catch-up", window=size, delay=delay)
     return start_with_memory(payments, VersionedTable(f"{run.checkpoint}/carried", _CARRIED), advance, run)

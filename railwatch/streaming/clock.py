@@ -15,8 +15,8 @@ from railwatch.operators.metrics import timed
 CLOCK = "instant"
 
 # The calendar repeats every 400 years, which are 146,097 days.
-_YEARS_AHEAD = 2000
-_AHEAD = timedelta(days=146_097 * _YEARS_AHEAD // 400)
+YEARS_AHEAD = 2000
+_AHEAD = timedelta(days=146_097 * YEARS_AHEAD // 400)
 
 
 def watermarked(payments: DataFrame, delay: timedelta) -> DataFrame:
@@ -31,6 +31,15 @@ def clock_window(column: str, length: timedelta, slide: timedelta | None = None)
     return F.window(column, duration(length), duration(slide), duration(_AHEAD % slide))
 
 
+def with_window_between(stream: DataFrame, start: Column, end: Column) -> DataFrame:
+    """Replace ``CLOCK`` by a ``window`` of any bounds in event time, which closes when the watermark reaches its end.
+
+    Spark closes the groups of whichever key carries the watermark's column metadata, as its own windows do.
+    """
+    bounds = F.struct(to_instant(start + _AHEAD).alias("start"), to_instant(end + _AHEAD).alias("end"))
+    return stream.select("*", bounds.alias("window", metadata=stream.schema[CLOCK].metadata)).drop(CLOCK)
+
+
 def event_time_of(instant: str) -> Column:
     """Move a reading of the clock back to event time."""
     return from_instant(instant) - _AHEAD
@@ -41,6 +50,6 @@ def reported_watermark(text: str | None) -> datetime | None:
     if not text or text.startswith(EPOCH.isoformat()):
         return None
     year, rest = text.split("-", 1)
-    if int(year) - _YEARS_AHEAD < datetime.min.year:
+    if int(year) - YEARS_AHEAD < datetime.min.year:
         return datetime.min
-    return datetime.fromisoformat(f"{int(year) - _YEARS_AHEAD:04d}-{rest}").replace(tzinfo=None)
+    return datetime.fromisoformat(f"{int(year) - YEARS_AHEAD:04d}-{rest}").replace(tzinfo=None)

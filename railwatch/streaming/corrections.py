@@ -1,41 +1,43 @@
 """Window metrics that late payments correct, with word to alert readers when a correction changes the verdict.
 
-Nothing is ever too late here, so closed windows cannot be forgotten. They live in a table partitioned by day, of which
-a batch reads and rewrites only the days it touches. Only the open windows are carried from batch to batch.
+Nothing is ever too late here, so closed windows cannot be forgotten. They live in a keyed table, of which a batch
+looks up and writes only the windows that it changes. Only the open windows are carried from batch to batch.
 """
 
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType
 
 from railwatch import schemas
 from railwatch.defaults import ALERT_THRESHOLD, DELAY, WINDOW
 from railwatch.functions.json_values import write_object
 from railwatch.functions.outcomes import failure_rate, is_alerting, payment_totals, sums
-from railwatch.functions.timestamps import day_of, time_literal
-from railwatch.operators.joins import join_null_safe
+from railwatch.functions.timestamps import epoch_micros, time_literal
 from railwatch.operators.messages import ALERT_TIME_FORMAT
 from railwatch.operators.metrics import with_window
+from railwatch.sources.keyed import KeyedTable
 from railwatch.sources.tables import FolderTable
 from railwatch.sources.topics import Topic
-from railwatch.sources.versioned import RECENT_VERSIONS, VersionedTable
+from railwatch.sources.versioned import VersionedTable
 from railwatch.streaming.queries import Batch, Run, start_with_memory
 
 _KEYS = ["bank_code", "window_start", "window_end"]
 _FIGURES = ("total_amount", "success_count", "failed_count")
 
+# Up to this many window starts are looked up one by one; more are looked up as a range.
+_LISTED_STARTS = 200
+
 CHANGES = schemas.extended(
     schemas.subset(schemas.METRICS, *_KEYS),
     revision=schemas.SMALL_COUNT,
     **{name: schemas.METRICS[name].dataType for name in _FIGURES},
     alert_action=schemas.TEXT,
 )
-LATEST_REVISIONS = schemas.extended(schemas.METRICS, revision=schemas.SMALL_COUNT, window_date=DateType())
+LATEST_REVISIONS = schemas.extended(schemas.METRICS, revision=schemas.SMALL_COUNT, window_key=schemas.TEXT)
 _OPEN_WINDOWS = schemas.extended(schemas.METRICS, newest_event=schemas.TIME)
 
 
@@ -51,9 +53,9 @@ class Revisions:
         return FolderTable(f"{self.path}/changes", CHANGES)
 
     @cached_property
-    def metrics(self) -> VersionedTable:
+    def metrics(self) -> KeyedTable:
         """The latest revision of each closed window."""
-        return VersionedTable(f"{self.path}/metrics", LATEST_REVISIONS, partition="window_date", keep=RECENT_VERSIONS)
+        return KeyedTable(f"{self.path}/metrics", LATEST_REVISIONS, "window_key", ordered_by="window_start")
 
 
 def start_corrections(
@@ -78,36 +80,49 @@ def start_corrections(
         unpublished = batch.cached(unpublished.agg(*sums(*_FIGURES), newest))
         # The newest event's window is always open, so the carried windows also tell the time.
         is_closed = F.col("window_end") <= time_literal(unpublished.agg(newest).first()[0]) - delay
-        added = unpublished.where(is_closed).withColumn("window_date", day_of("window_start"))
-        stored = tables.metrics.read(batch.spark).where(tables.metrics.is_touched_by(added))
+        added = _with_key(unpublished.where(is_closed))
+        stored = tables.metrics.rows_for(added, _starts_among(added))
         tables.change_log.append(_revised(stored, added, threshold), batch.load)
 
         changes = tables.change_log.read_load(batch.spark, batch.load)
         alerts.publish(_encode_actions(changes), batch.load)
-        latest = changes.withColumn("window_date", day_of("window_start")).select(LATEST_REVISIONS.names)
-        tables.metrics.merge(
-            latest, lambda old, new: join_null_safe(old, new, _KEYS, "left_anti").union(new), batch.load
-        )
+        tables.metrics.upsert(_with_key(changes))
         return unpublished.where(~is_closed)
 
+    if run.adopt:
+        raise ValueError("version 0.2 kept its revisions in another layout, so its checkpoints cannot be adopted")
     tables.change_log.create(payments.sparkSession)
     alerts.create(payments.sparkSession)
+    run = run.fixing("late corrections", window=size, delay=delay)
     return start_with_memory(payments, VersionedTable(f"{tables.path}/open", _OPEN_WINDOWS), correct, run)
 
 
+def _with_key(windows: DataFrame) -> DataFrame:
+    """Join start and bank into one text. A null bank leaves out the slash, and so differs from an empty one."""
+    return windows.withColumn("window_key", F.concat_ws("/", epoch_micros("window_start"), "bank_code"))
+
+
+def _starts_among(windows: DataFrame) -> Column:
+    """A condition that all ``windows`` meet, and that lets the Parquet reader skip the rest of the history."""
+    start = F.col("window_start")
+    listed = [row[0] for row in windows.select(start).distinct().take(_LISTED_STARTS + 1)]
+    if len(listed) <= _LISTED_STARTS:
+        return start.isin(*map(time_literal, listed)) if listed else F.lit(False)
+    return start.between(*map(time_literal, windows.agg(F.min(start), F.max(start)).first()))
+
+
 def _revised(stored: DataFrame, added: DataFrame, threshold: float) -> DataFrame:
     """Add the new figures to each window's latest revision, and say what that does to its alert."""
     before = stored.withColumn("alerted", is_alerting(threshold))
-    both = before.unionByName(added.withColumn("is_added", F.lit(True)), allowMissingColumns=True)
+    both = before.unionByName(added, allowMissingColumns=True)
     revised = both.groupBy(_KEYS).agg(
         *sums(*_FIGURES),
         (F.coalesce(F.max("revision"), F.lit(0)) + 1).alias("revision"),
         F.coalesce(F.max("alerted"), F.lit(False)).alias("alerted"),
-        F.max("is_added").alias("is_added"),
     )
     alerts, alerted = is_alerting(threshold), F.col("alerted")
     action = F.when(alerts & ~alerted, "raise").when(alerted & ~alerts, "withdraw").otherwise("none")
-    return revised.where("is_added").withColumn("alert_action", action)
+    return revised.withColumn("alert_action", action)
 
 
 def _encode_actions(changes: DataFrame) -> DataFrame:

@@ -7,18 +7,31 @@ from pyspark.sql.streaming import StreamingQuery
 
 from railwatch import schemas
 from railwatch.operators.messages import decode_payments
-from railwatch.sources.tables import DatedTable, FolderTable
+from railwatch.sources.dated import DatedTable
+from railwatch.sources.tables import FolderTable
 from railwatch.sources.topics import FolderTopic
 from railwatch.sources.versioned import RECENT_VERSIONS, VersionedTable
 from railwatch.streaming import upserts, windows
 from railwatch.streaming.accounting import Ledger, start_accounting
 from railwatch.streaming.catch_up import start_catching_up
+from railwatch.streaming.clock_guard import LEFT_OUT_PAYMENTS, start_clock_guard
 from railwatch.streaming.corrections import Revisions, start_corrections
-from railwatch.streaming.queries import Run, start_appending
+from railwatch.streaming.queries import Run, start_appending, start_logged
 from railwatch.streaming.timeouts import TIMEOUTS, start_pending_timeouts
 from railwatch.streaming.transitions import TRANSITIONS, start_alert_transitions
 
 
+def archive(messages: DataFrame, folder: str, run: Run) -> StreamingQuery:
+    """The messages unchanged, as a folder topic that other jobs follow by its log without ever listing it."""
+    return start_logged(messages, FolderTable(folder, schemas.MESSAGES), run.fixing("archive"))
+
+
+def clock_guard(messages: DataFrame, folder: str, run: Run) -> StreamingQuery:
+    """Windows under ``metrics``, and the payments that are dated too far ahead or came late under ``left-out``."""
+    left_out = FolderTable(f"{folder}/left-out", LEFT_OUT_PAYMENTS)
+    return start_clock_guard(messages, DatedTable(f"{folder}/metrics", schemas.METRICS), left_out, run)
+
+
 def landing(messages: DataFrame, folder: str, run: Run) -> StreamingQuery:
     """Typed payments by date under ``payments``, and unreadable messages under ``quarantine``."""
     quarantine = FolderTable(f"{folder}/quarantine", schemas.QUARANTINED_MESSAGES)
@@ -49,7 +62,7 @@ def deduplicated_metrics(messages: DataFrame, folder: str, run: Run) -> Streamin
 def sliding_failure_rate(messages: DataFrame, folder: str, run: Run) -> StreamingQuery:
     """Each bank's failure rate over the last minute, every ten seconds."""
     rates = windows.sliding_failure_rate(decode_payments(messages))
-    return start_appending(rates, FolderTable(folder, rates.schema), run)
+    return start_appending(rates, FolderTable(folder, rates.schema), run.fixing("sliding failure rate"))
 
 
 def running_totals(messages: DataFrame, folder: str, run: Run) -> StreamingQuery:
@@ -81,6 +94,8 @@ def alert_inbox(messages: DataFrame, folder: str, run: Run) -> StreamingQuery:
 LIVE_STREAMS: dict[str, Callable[[DataFrame, str, Run], StreamingQuery]] = {
     start.__name__: start
     for start in (
+        archive,
+        clock_guard,
         landing,
         late_accounting,
         late_corrections,

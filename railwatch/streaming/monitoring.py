@@ -12,10 +12,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from railwatch import schemas
+from railwatch.operators.messages import SKIP_COUNTS, SKIP_REASONS
 from railwatch.sources.tables import Table
 from railwatch.streaming.clock import reported_watermark
 
 # ``late_groups_dropped`` counts what Spark drops: each task's subtotals per bank and window.
+# The counts of skipped messages are null for a query that does not count them.
 PROGRESS = schemas.columns(
     batch_id=schemas.COUNT,
     started_at=schemas.TIME,
@@ -29,6 +31,7 @@ PROGRESS = schemas.columns(
     state_rows=schemas.COUNT,
     state_bytes=schemas.COUNT,
     saved_offsets=schemas.TEXT,
+    **{f"skipped_{reason}": schemas.COUNT for reason in SKIP_REASONS},
 )
 
 # How long to wait for a report that Spark has made but not yet handed to its listeners.
@@ -128,6 +131,7 @@ class ProgressMonitor:
 def progress_line(report: Mapping) -> dict[str, object]:
     """Flatten one of Spark's progress reports into a row of ``PROGRESS``."""
     sources, states = report["sources"], report["stateOperators"]
+    skipped = report.get("observedMetrics", {}).get(SKIP_COUNTS, {})
     return {
         "batch_id": report["batchId"],
         "started_at": datetime.fromisoformat(report["timestamp"]).replace(tzinfo=None),
@@ -141,6 +145,7 @@ def progress_line(report: Mapping) -> dict[str, object]:
         "state_rows": sum(state["numRowsTotal"] for state in states),
         "state_bytes": sum(state["memoryUsedBytes"] for state in states),
         "saved_offsets": json.dumps([source["endOffset"] for source in sources]),
+        **{f"skipped_{reason}": skipped.get(reason) for reason in SKIP_REASONS},
     }
 
 

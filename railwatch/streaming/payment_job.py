@@ -11,17 +11,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from railwatch.defaults import ALERT_THRESHOLD, DELAY, WINDOW
 from railwatch.functions.timestamps import SECOND, day_of
-from railwatch.operators.messages import decode_payments, encode_alerts, payments_ahead
+from railwatch.operators.messages import decode_counting_skips, encode_alerts, payments_ahead
 from railwatch.operators.metrics import failure_alerts, failure_report
-from railwatch.sources.tables import Table, append_by_day
+from railwatch.sources.dated import append_by_day
+from railwatch.sources.tables import Table
 from railwatch.sources.topics import Topic
 from railwatch.streaming.queries import Batch, Run, start_appending, start_fan_out
-from railwatch.streaming.windows import closed_window_metrics
+from railwatch.streaming.windowing import Windowing
 
 
 @dataclass(frozen=True)
 class JobSettings:
-    """How the job windows and alerts. ``window`` must not change between runs on one checkpoint.
+    """How the job windows and alerts. A restart with another ``window`` or ``delay`` is refused.
+
+    To change those two, use :func:`railwatch.streaming.cutover.switch_over`. The others may change at any restart.
 
     One payment dated far in the future moves the watermark of all banks and makes their real
     payments late. ``max_lead`` guards against that by ignoring payments dated more than that after
@@ -61,10 +64,11 @@ def start_payment_job(
 ) -> StreamingQuery:
     """Start the job on ``source``, from its earliest message or from the run's checkpoint.
 
-    Unreadable messages are skipped. One reading of the stream, with one copy of the open windows,
-    feeds all outputs, which are created if they are absent.
+    Unreadable messages are skipped, and each batch's progress report counts them by reason. One reading of the
+    stream, with one copy of the open windows, feeds all outputs, which are created if they are absent.
     """
     settings = settings or JobSettings()
+    windowing = Windowing.of_run(spark, run, settings.window, settings.delay)
     stamp = {name: F.lit(value) for name, value in settings.stamp.items()}
 
     def store_metrics(batch: Batch) -> None:
@@ -87,8 +91,8 @@ def start_payment_job(
             writers[name] = write
     writers["log"] = lambda batch: log_report(batch, outputs.log or f"{run.checkpoint}/report-log")
 
-    payments = decode_payments(source.stream(spark), settings.max_lead)
-    return start_fan_out(closed_window_metrics(payments, settings.window, settings.delay), writers, run)
+    payments = decode_counting_skips(source.stream(spark), settings.max_lead)
+    return start_fan_out(windowing.closed_metrics(payments), writers, run)
 
 
 def log_report(batch: Batch, folder: str) -> None:

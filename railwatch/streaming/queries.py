@@ -7,13 +7,15 @@ from dataclasses import dataclass, field, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from railwatch.functions.timestamps import MILLISECOND
 from railwatch.session import session_settings
 from railwatch.sources.folders import Folder
-from railwatch.sources.tables import Table
+from railwatch.sources.tables import SINK_LOG, FolderTable, Table, conform
 from railwatch.sources.versioned import RECENT_VERSIONS, VersionedTable
+from railwatch.streaming.checkpoints import Checkpoint, CheckpointMismatch
+from railwatch.streaming.clock import YEARS_AHEAD
 
 # A small batch is handled by few tasks, so that it does not leave one tiny file per state partition.
 _ROWS_PER_TASK = 100_000
@@ -29,11 +31,21 @@ class Run:
     Without ``every`` the query works off the backlog and stops. Starting it again with the same
     ``checkpoint`` resumes where it stopped or failed. ``settings`` are SQL settings for this query
     alone; its first run fixes ``spark.sql.shuffle.partitions`` as the number of state partitions.
+
+    ``fixed`` is what the job's saved state depends on, which a restart may not change; jobs fill it in themselves.
+    ``adopt`` accepts a checkpoint of version 0.2, which did not record that.
     """
 
     checkpoint: str
     every: timedelta | None = None
     settings: Mapping[str, str] = field(default_factory=dict)
+    fixed: Mapping[str, object] = field(default_factory=dict)
+    adopt: bool = False
+
+    def fixing(self, job: str, **lengths: timedelta) -> "Run":
+        """Return the same run, held to being the named ``job`` with these ``lengths`` of time."""
+        seconds = {name: length.total_seconds() for name, length in lengths.items()}
+        return replace(self, fixed={"job": job, **seconds, "clock_years_ahead": YEARS_AHEAD})
 
     def with_defaults(self, settings: Mapping[str, str]) -> "Run":
         """Return the same run with ``settings`` wherever it has none of its own."""
@@ -85,14 +97,35 @@ def start_batches(
                 compact = rows.coalesce(math.ceil(size / _ROWS_PER_TASK))
                 handle(Batch(compact, size, number, f"{query_id}-{number}", cleanup))
 
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", run.checkpoint)
+    return _start(stream.sparkSession, stream.writeStream.outputMode(output_mode).foreachBatch(process), run)
+
+
+def start_logged(stream: DataFrame, table: FolderTable, run: Run) -> StreamingQuery:
+    """Start a query that appends to ``table`` through Spark's file sink, for other streams to follow by its log.
+
+    Nothing is cached, so a batch may be of any size. The log knows batches only by their numbers and would silently
+    drop those of a second checkpoint, so a table and a checkpoint that did not start together are refused.
+    """
+    spark = stream.sparkSession
+    checkpoint, logged = Checkpoint(spark, run.checkpoint), bool(Folder(spark, table.path).find(f"{SINK_LOG}/[0-9]*"))
+    if logged and checkpoint.started_batch() is None:
+        raise CheckpointMismatch(f"{table.path} was written with another checkpoint than {run.checkpoint}")
+    if not logged and checkpoint.finished_batch() is not None:
+        raise CheckpointMismatch(f"the checkpoint {run.checkpoint} has written to another table than {table.path}")
+    table.create_log(spark)
+    writer = conform(stream, table.schema).writeStream.format("parquet").option("path", table.path)
+    return _start(spark, writer.partitionBy(*table.partition_by), run)
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter, run: Run) -> StreamingQuery:
+    if run.fixed:
+        Checkpoint(spark, run.checkpoint).hold_to(run.fixed, run.adopt)
     if run.every is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{run.every // MILLISECOND} milliseconds")
-    settings = run.with_defaults(_base_settings(stream.sparkSession, run.checkpoint)).settings
-    with session_settings(stream.sparkSession, settings):
-        return writer.foreachBatch(process).start()
+    with session_settings(spark, run.with_defaults(_base_settings(spark, run.checkpoint)).settings):
+        return writer.option("checkpointLocation", run.checkpoint).start()
 
 
 def _base_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
@@ -111,8 +144,8 @@ def start_fan_out(stream: DataFrame, outputs: Mapping[str, Callable[[Batch], Non
     """Start a query that hands every micro-batch to each named output in turn.
 
     The checkpoint keeps a receipt of the last batch that each output took. When a batch is repeated
-    after a failure between two outputs, those that already have it are skipped. So a database or a
-    topic can get copies only if the failure interrupts its own write.
+    after a failure between two outputs, those that already have it are skipped. So Kafka, which
+    cannot recognise a load, gets copies only if the failure interrupts its own write.
     """
 
     def deliver(batch: Batch) -> None:

@@ -84,4 +84,5 @@ def start_pending_timeouts(
         F.when(F.col("status") == PENDING, F.col("bank_code")).alias("bank_code"),
     )
     table.create(payments.sparkSession)
+    run = run.fixing("pending timeouts", timeout=timeout, delay=delay)
     return start_with_memory(events, VersionedTable(f"{run.checkpoint}/recent_events", _EVENTS), check, run)

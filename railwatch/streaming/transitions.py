@@ -62,4 +62,5 @@ def start_alert_transitions(
     rated = windows.where(rated_count() > 0).select(
         "bank_code", "window_end", failure_rate().alias("failure_rate"), is_alerting(threshold).alias("is_raised")
     )
+    run = run.fixing("alert transitions", window=size, delay=delay)
     return start_with_memory(rated, VersionedTable(f"{run.checkpoint}/bank_states", BANK_STATES), detect, run)

@@ -8,7 +8,7 @@ overload the task that holds its state.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -46,17 +46,19 @@ def _by_window(payments: DataFrame, size: timedelta, delay: timedelta, *keys: st
     return watermarked(payments, delay).groupBy(clock_window(CLOCK, size), *keys)
 
 
-def _bounds() -> dict[str, Column]:
-    return {"window_start": event_time_of("window.start"), "window_end": event_time_of("window.end")}
+def with_bounds(windows: DataFrame) -> DataFrame:
+    """Add ``window_start`` and ``window_end`` in event time to rows that have a ``window`` on the stream's clock."""
+    return windows.withColumns({f"window_{bound}": event_time_of(f"window.{bound}") for bound in ("start", "end")})
 
 
-def _metrics_of(windows: GroupedData) -> DataFrame:
-    return windows.agg(*payment_totals()).withColumns(_bounds()).select(schemas.METRICS.names)
+def metrics_of(windows: GroupedData) -> DataFrame:
+    """Total payments that are grouped by ``window`` and ``bank_code``."""
+    return with_bounds(windows.agg(*payment_totals())).select(schemas.METRICS.names)
 
 
 def closed_window_metrics(payments: DataFrame, size: timedelta = WINDOW, delay: timedelta = DELAY) -> DataFrame:
     """Stream the metrics of each bank and window as it closes."""
-    return _metrics_of(_by_window(payments, size, delay, "bank_code"))
+    return metrics_of(_by_window(payments, size, delay, "bank_code"))
 
 
 def start_deduplicated_metrics(
@@ -68,7 +70,8 @@ def start_deduplicated_metrics(
     it drops rows behind the watermark even then, and sends every copy through the shuffle.
     """
     distinct = _by_window(payments, size, delay, *COPY_KEY).count()
-    metrics = _metrics_of(distinct.groupBy("window", "bank_code"))
+    metrics = metrics_of(distinct.groupBy("window", "bank_code"))
+    run = run.fixing("deduplicated metrics", window=size, delay=delay)
     return start_appending(metrics, table, run.with_defaults(_LARGE_STATE_SETTINGS))
 
 
@@ -89,7 +92,7 @@ def sliding_failure_rate(
     windows = steps.groupBy("bank_code", clock_window("window", length, slide)).agg(
         *sums("success_count", "failed_count")
     )
-    return windows.withColumns(_bounds()).select(
+    return with_bounds(windows).select(
         "bank_code",
         "window_start",
         "window_end",
@@ -133,4 +136,5 @@ def start_failure_bursts(
         F.count("*").alias("failed_count"),
         F.sum("amount").alias("failed_amount"),
     )
+    run = run.fixing("failure bursts", gap=gap, delay=delay)
     return start_appending(bursts.drop("session_window"), table, run.with_defaults(_SESSION_SETTINGS))

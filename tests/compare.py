@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("payments", "payment_messages", "payment_metrics", "alert_messages", "bank_outages", "banks")
+from tests.made_up import TABLE_SCHEMAS
 
 SPARK_TYPES = {
     "VARCHAR": "string",
@@ -22,7 +22,7 @@ SPARK_TYPES = {
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """Open DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
-    for table in TABLES:
+    for table in TABLE_SCHEMAS:
         connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
     return connection
 

@@ -25,6 +25,7 @@ TABLE_SCHEMAS = {
     "alert_messages": schemas.MESSAGES,
     "bank_outages": schemas.OUTAGES,
     "banks": schemas.BANKS,
+    "clock_fault_messages": schemas.MESSAGES,
 }
 
 
@@ -108,9 +109,16 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "alert_messages": _awkward_alerts(rng, metrics),
         "bank_outages": _awkward_outages(rng, metrics),
         "banks": banks,
+        "clock_fault_messages": _awkward_messages(rng, [_with_clock_fault(rng, row) for row in payments[:1200]]),
     }
 
 
+def _with_clock_fault(rng: random.Random, row: dict) -> dict:
+    leads = [timedelta(seconds=5), timedelta(seconds=5.001), timedelta(hours=5.5), timedelta(days=-90)]
+    wrong = [*(row["received_at"] + lead for lead in leads), datetime(2190, 1, 1), datetime(1969, 12, 31, 23, 59, 50)]
+    return {**row, "event_time": rng.choice(wrong)} if rng.random() < 0.2 else row
+
+
 def _any_bank(rng: random.Random) -> str | None:
     return "HOT" if rng.random() < 0.4 else rng.choice(_LISTED + _UNLISTED)
 

@@ -47,6 +47,7 @@ def test_generate_run_publish_stream_and_check(spark, tmp_path, capsys):
     ("name", "table", "columns", "expected"),
     [
         ("landing", "payments", ["status"], [(row["status"],) for row in TRAFFIC]),
+        ("clock_guard", "metrics", ["window_end", "failed_count"], [(at(10), 2)]),
         ("late_accounting", "closed", ["window_end", "payment_count"], [(at(10), 3)]),
         ("deduplicated_metrics", "", ["window_end", "failed_count"], [(at(10), 1)]),
         ("sliding_failure_rate", "", ["window_end"], [(at(seconds),) for seconds in range(10, 61, 10)]),
@@ -70,6 +71,32 @@ def test_the_inbox_runs_from_the_alert_topic_of_the_main_job(spark, tmp_path):
     assert_rows(inbox.select("window_end", "deliveries"), [(at(10), 1)])
 
 
+def test_peek_switch_and_compact_operate_a_stopped_job(spark, tmp_path, capsys):
+    topic, (metrics, checkpoint) = FolderTopic(f"{tmp_path}/topic"), options(tmp_path, "metrics", "checkpoint")
+    stream = ["stream", metrics, checkpoint, "--register=operated", *options(tmp_path, "topic", "alerts")]
+    topic.publish(frame(spark, map(payment_message, TRAFFIC), schemas.MESSAGES))
+    main(stream)
+    main(["peek", checkpoint, f"--output={tmp_path}/open"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/open").select("window_start"), [(at(100),)])
+
+    main(["switch", checkpoint, "--window=60"])
+    topic.publish(frame(spark, map(payment_message, [payment(86_400), payment(86_465)]), schemas.MESSAGES))
+    main([*stream, "--window=60"])
+    main(["compact", metrics, "--register=operated"])
+    assert capsys.readouterr().out.split() == ["2025-03-10T00:02:00", "2025-03-10"]
+    assert_rows(spark.table("operated_report").select("window_end"), [(at(10),), (at(110),), (at(86_460),)])
+
+
+def test_the_rollup_runs_all_stages_or_the_named_ones(spark, tmp_path):
+    payments = [*TRAFFIC, payment(3599), payment(3605)]
+    FolderTopic(f"{tmp_path}/topic").publish(frame(spark, map(payment_message, payments), schemas.MESSAGES))
+    rollup = ["rollup", *options(tmp_path, "topic", "output", "checkpoint")]
+    main([*rollup, "--stages", "payments"])
+    assert [folder.name for folder in (tmp_path / "output").iterdir()] == ["payments"]
+    main(rollup)
+    assert_rows(spark.read.parquet(f"{tmp_path}/output/hours").select("window_count", "failed_count"), [(3, 3)])
+
+
 def test_a_backfill_takes_whole_windows_of_its_period(spark, tmp_path):
     payments = [payment(seconds) for seconds in (9.999, 10, 19, 20, 29.999, 30, None)]
     FolderTable(f"{tmp_path}/payments", schemas.PAYMENTS).append(frame(spark, payments, schemas.PAYMENTS))

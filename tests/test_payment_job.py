@@ -14,7 +14,9 @@ from railwatch.plans.main_job import folder_outputs, payment_stream_job, stream_
 from railwatch.plans.main_job_sql import PAYMENT_STREAM_JOB_SQL, STREAM_FAILURE_REPORT_SQL
 from railwatch.session import session_settings
 from railwatch.sources.data_folder import DataFolder
-from railwatch.sources.tables import DatedTable, FolderTable, JdbcTable
+from railwatch.sources.database import JdbcTable
+from railwatch.sources.dated import DatedTable
+from railwatch.sources.tables import FolderTable
 from railwatch.sources.topics import FolderTopic
 from railwatch.streaming.backlog_run import publish_process_check, with_retries
 from railwatch.streaming.monitoring import PROGRESS, ProgressMonitor, progress_line

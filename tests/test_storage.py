@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from railwatch import schemas
 from railwatch.functions.timestamps import month_of
 from railwatch.operators import payment_states, volumes
+from railwatch.operators.messages import encode_alerts
 from railwatch.plans import core, quality, upkeep
 from railwatch.plans.core_sql import METRICS_TABLE_APPEND_SQL
 from railwatch.sources.data_folder import DataFolder
+from railwatch.sources.database import JdbcTable
 from railwatch.sources.exports import CsvExport
 from railwatch.sources.folders import Folder, materialize, working_folder
 from railwatch.sources.keyed import KeyedTable
-from railwatch.sources.tables import FolderTable, JdbcTable
-from railwatch.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
+from railwatch.sources.tables import FolderTable
+from railwatch.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records, without_resent
 from railwatch.sources.versioned import VersionedTable
 from tests.compare import assert_matches_sql, assert_rows
 from tests.made_up import at, frame, payment, payment_message, window
@@ -147,6 +149,30 @@ def test_kafka_records_map_to_messages_and_back(spark):
     assert to_kafka_records(messages.select("msg_value")).first().asDict() == {"key": None, "value": b"{}"}
 
 
+def test_alert_records_name_their_load_in_a_header_and_are_otherwise_unchanged(spark):
+    alerts = frame(spark, [{"bank_code": "A", "window_end": at(10), "failure_rate": 0.5}], schemas.ALERTS)
+    record = to_kafka_records(encode_alerts(alerts), "query-7")
+    assert dict(record.dtypes)["headers"] == "array<struct<key:string,value:binary>>"
+    assert record.first().asDict(recursive=True) == {
+        "key": None,
+        "value": b'{"bank_code":"A","window_end":"2025-03-10 00:00:10","failure_rate":0.5}',
+        "headers": [{"key": "load", "value": b"query-7"}],
+    }
+
+
+def test_records_that_a_retry_sent_again_are_told_from_those_meant_twice(spark):
+    def sent(offset, value, load):
+        records = to_kafka_records(frame(spark, [{"msg_value": value}], schemas.MESSAGES), load)
+        placed = records.withColumns({"partition": F.lit(offset % 2), "offset": F.lit(offset)})
+        return placed.withColumn("timestamp", F.timestamp_seconds("offset"))
+
+    topic = sent(0, b"a", "first")
+    later = [(b"a", "first"), (b"b", "first"), (b"a", "second"), (b"a", None), (b"a", None)]
+    for offset, (value, load) in enumerate(later, start=1):
+        topic = topic.unionByName(sent(offset, value, load), allowMissingColumns=True)
+    assert_rows(from_kafka_records(without_resent(topic)).select("log_offset"), [(0,), (2,), (3,), (4,), (5,)])
+
+
 def test_exporting_again_replaces_only_the_exported_dates(spark, tmp_path):
     columns = schemas.subset(volumes.DAILY_REPORT, "event_date", "bank_name", "bank_code")
     export = CsvExport(str(tmp_path), columns, "event_date")

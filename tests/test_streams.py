@@ -197,6 +197,16 @@ def test_late_payments_revise_windows_once_despite_a_crash(spark, tmp_path, cras
     )
 
 
+def test_a_small_correction_writes_only_the_windows_that_it_changes(spark, tmp_path):
+    tables, alerts = Revisions(f"{tmp_path}/out"), FolderTopic(f"{tmp_path}/alerts")
+    feed = Feed(spark, tmp_path, lambda rows, run: start_corrections(rows, tables, alerts, run))
+    feed(*(payment(10 * number, bank_code=bank) for number in range(1001) for bank in ("", None)), payment(10_005))
+    feed(payment(501, bank_code=""), payment(701, bank_code="B"))
+    written = [spark.read.parquet(str(folder)).count() for folder in sorted(tmp_path.glob("out/metrics/0*"))]
+    assert written == [2000, 2]
+    assert_rows(tables.metrics.read(spark).groupBy("revision").count(), [(1, 2000), (2, 1)])
+
+
 def test_windows_wait_for_the_slowest_partition_and_stay_closed(spark, tmp_path, crash_once):
     def message(partition, seconds):
         return {**payment_message(payment(seconds)), "topic_partition": partition}
