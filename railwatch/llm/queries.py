@@ -11,9 +11,12 @@ from railwatch.llm import (
     line_templates,
     mixing,
     neighbours,
+    prefix_trie,
     quality,
+    secret_scan,
     substrings,
 )
+from railwatch.llm.digests import sha256_of_ids
 from railwatch.llm.staging import broadcast_if_small
 from railwatch.llm.subwords import SubwordModel
 from railwatch.llm.tables import read_table
@@ -121,3 +124,33 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index all embeddings, and find the 20 with the largest inner product for every twentieth of them."""
     embeddings = read_table(spark, data_dir, "embeddings")
     return neighbours.search(neighbours.build_index(embeddings), embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def shared_prefixes(turns: DataFrame, further: DataFrame | None = None) -> DataFrame:
+    """Report every node of the conversations' prefix trie, with a digest of the conversations that end at it.
+
+    Savings are counted with a token per UTF-8 byte.
+    """
+    trie = prefix_trie.build_trie(turns, further)
+    ends = sha256_of_ids(trie.endings.toDF("member", "conv_id", "depth"), ["conv_id", "depth"], "member")
+    nodes = trie.nodes.withColumnRenamed("saved_bytes", "saved_tokens").join(ends, ["conv_id", "depth"], "left")
+    return nodes.withColumn("ends_sha256", F.coalesce("sha256", F.sha2(F.lit(""), 256))).drop("sha256")
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every document's secrets as ``kind:start:end``, and count and digest those of the generic rules."""
+
+    def listed(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        return F.array_join(spans, ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda one: one["kind"].isin(*kinds))
+
+    generic = [rule.kind for rule in secret_scan.GENERIC_RULES]
+    return secret_scan.scan_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in generic),
+        F.sha2(listed(of_kinds(*generic)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
