@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railwatch.sources.folders import materialize
+from railwatch.sources.folders import Relay
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -12,9 +12,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has ``node`` and ``neighbour`` and lists every edge in both directions. In each pass a
     node takes the smallest label among its neighbours and the node its label names; that shortcut
     makes long chains converge quickly. Passes are written to the shared folder, which cuts the
-    lineage, and repeat until no label changes.
+    lineage, and repeat until no label changes. Each pass's table replaces the one before.
     """
     labels = edges.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("component"))
+    passes = Relay("components")
     while True:
         shortcuts = labels.select("node", F.col("component").alias("neighbour"))
         offers = edges.unionByName(shortcuts).join(labels.withColumnRenamed("node", "neighbour"), "neighbour")
@@ -24,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.least("component", "offer").alias("component"),
             (F.col("offer") < F.col("component")).alias("changed"),
         )
-        step = materialize(step, "components")
+        step = passes.advance(step)
         labels = step.drop("changed")
         if step.where("changed").isEmpty():
             return labels

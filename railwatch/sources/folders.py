@@ -7,8 +7,9 @@ streaming checkpoints require anyway.
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Sequence
-from contextlib import closing
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,13 +83,29 @@ class Folder:
 
 
 class WrittenFolder(Folder):
-    """A folder that :func:`write_once` made in this run. No other kind can be removed."""
+    """A folder that :func:`write_once` or :func:`materialize` made in this run. No other kind can be removed."""
 
     def remove(self) -> None:
         """Delete the folder with its files."""
         self._files.delete(self._hadoop_path, True)
 
 
+_materialized: ContextVar[list[WrittenFolder]] = ContextVar("materialized")
+
+
+@contextmanager
+def releasing_materialized() -> Iterator[None]:
+    """Remove, when the block ends, the tables that :func:`materialize` wrote inside it."""
+    written = []
+    token = _materialized.set(written)
+    try:
+        yield
+    finally:
+        _materialized.reset(token)
+        for folder in written:
+            folder.remove()
+
+
 def working_folder(spark: SparkSession, purpose: str) -> str:
     """Return a fresh path inside the shared folder that ``spark.checkpoint.dir`` names.
 
@@ -112,6 +129,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     path = working_folder(spark, purpose)
     rows.write.parquet(path)
+    _materialized.get([]).append(WrittenFolder(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -131,3 +149,19 @@ def write_once(
     rows.write.partitionBy(*partition_by).format(file_format).save(staging.path)
     staging.rename(target)
     return WrittenFolder(rows.sparkSession, target.path)
+
+
+class Relay:
+    """A series of tables in the shared folder, each computed from the one before, of which only the latest is kept."""
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._latest: WrittenFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` now and return them read back. The table before, which they may come from, is removed."""
+        spark = rows.sparkSession
+        before, self._latest = self._latest, write_once(rows, working_folder(spark, self._purpose))
+        if before is not None:
+            before.remove()
+        return spark.read.schema(rows.schema).parquet(self._latest.path)
