@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from railwatch.llm import minhash
 from railwatch.llm.minhash import JoinSettings
-from railwatch.llm.staging import Scratch, broadcast_if_small, one_row_per_id, without_documents
+from railwatch.llm.staging import Scratch, broadcast_if_small, join_spread, one_row_per_id, without_documents
 from railwatch.operators.components import connected_components
 
 # A document weighs its bytes but at least this much, which also bounds the number of documents in a block.
@@ -55,7 +55,8 @@ def near_duplicate_classes(
     id that it is linked to, directly or through others, and ``representative`` the smallest with the same shingles. A
     text of few words is one shingle, one without words is linked only to identical texts, and a null text to none. Rows
     without a ``doc_id`` are left out, of rows that share one the greatest text counts, and other columns are ignored.
-    ``block_bytes`` sets a task's memory and changes no result.
+    A very long text is compared whole, and an empty table gives no rows. ``block_bytes`` sets a task's memory and
+    changes no result.
     """
     with Scratch(docs.sparkSession, "jaccard-join") as scratch:
         corpus = _band(docs, settings, scratch)
@@ -129,7 +130,7 @@ def _band(docs: DataFrame, settings: JoinSettings, scratch: Scratch) -> _Banded:
     signed = scratch.store(texts.mapInArrow(sign, "doc_id long, fingerprint binary, weight long, signature binary"))
     copies = signed.groupBy("fingerprint").agg(F.min("doc_id").alias("representative"), F.count("*").alias("copies"))
     repeated = scratch.store(copies.where(F.col("fingerprint").isNotNull() & (F.col("copies") > 1)))
-    members = signed.join(broadcast_if_small(repeated), "fingerprint", "left").withColumns(
+    members = join_spread(signed, repeated, "fingerprint", "left", weight="copies").withColumns(
         {"representative": F.coalesce("representative", "doc_id"), "copies": F.coalesce("copies", F.lit(1))}
     )
     distinct = members.where((F.col("doc_id") == F.col("representative")) & F.col("signature").isNotNull())
@@ -140,8 +141,8 @@ def _band(docs: DataFrame, settings: JoinSettings, scratch: Scratch) -> _Banded:
     carried = ["doc_id", "weight", "copies"]
     entries = distinct.select(*carried, "signature", band).select(*carried, bucket)
     shared = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
-    shared = scratch.store(shared.where(F.col("size") > 1).drop("size"))
-    entries = scratch.store(entries.join(broadcast_if_small(shared), "bucket"))
+    shared = scratch.store(shared.where(F.col("size") > 1))
+    entries = scratch.store(join_spread(entries, shared, "bucket", weight="size").drop("size"))
     followers = scratch.store(entries.groupBy(*carried).agg(F.min("leader").alias("leader")))
     return _Banded(texts, members, entries.select("doc_id", "bucket"), followers)
 

@@ -4,17 +4,21 @@ import uuid
 from collections.abc import Sequence
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from railwatch.llm.expressions import constant
+from railwatch.operators.ordered import with_preceding
 from railwatch.session import session_settings
 from railwatch.sources.folders import WrittenFolder, materialize, working_folder, write_once
 
 # The most that a join broadcasts, measured as uncompressed rows.
 BROADCAST_BYTES = 24 * 2**20
 
+# A key is hot when it has at least one in this many rows, so at most this many keys are. Each is split as many ways.
+_HOT_ONE_IN = 512
+
 # A step's shuffle files are of no use once its table is written.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -53,7 +57,7 @@ class Scratch:
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored ``table`` for broadcast if it measures at most ``BROADCAST_BYTES``.
 
-    A larger one is returned as it is and joined by a shuffle, whose hot keys adaptive execution splits.
+    A larger one is returned as it is and joined by a shuffle. Where a key may be hot, use :func:`join_spread`.
     """
     size = F.lit(8 * (len(table.columns) + 2)).cast("long")
     for field in table.schema:
@@ -65,6 +69,39 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if measured <= BROADCAST_BYTES else table
 
 
+def join_spread(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", weight: str | None = None, by: str = "doc_id"
+) -> DataFrame:
+    """Join ``rows`` to a stored ``table`` by a broadcast if that is small, and else as :func:`join_salted` does."""
+    small = broadcast_if_small(table)
+    return join_salted(rows, table, key, how, weight, by) if small is table else rows.join(small, key, how)
+
+
+def join_salted(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", weight: str | None = None, by: str = "doc_id"
+) -> DataFrame:
+    """Join ``rows`` to a stored ``table`` by a shuffle in which the rows of a hot ``key`` do not meet in one task.
+
+    They are salted by their column ``by``, as are those with a null key, and the table's rows of hot keys are repeated
+    for every salt. The table's column ``weight`` tells how many rows a key has; without it they are counted.
+    """
+    loads = rows.groupBy(key).count() if weight is None else table.select(key, F.col(weight).alias("count"))
+    total = rows.count() if weight is None else loads.agg(F.sum("count")).first()[0]
+    hot = [row[0] for row in loads.where(F.col("count") * _HOT_ONE_IN >= total).collect()]
+    is_hot, salt = F.col(key).isin(hot) | F.col(key).isNull(), unused_name("salt")
+    salted = rows.withColumn(salt, F.when(~is_hot, 0).otherwise(F.pmod(F.hash(by), F.lit(_HOT_ONE_IN))))
+    copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), F.when(is_hot, _HOT_ONE_IN - 1).otherwise(0))))
+    return salted.join(copies.hint("merge"), [key, salt], how).drop(salt)
+
+
+def with_row_number(rows: DataFrame, name: str, *order: Column) -> DataFrame:
+    """Number all ``rows`` from 0 in an ``order`` without ties, sorting them in many tasks rather than in one."""
+    place = unused_name("place")
+    placed = materialize(rows.orderBy(*order).withColumn(place, F.monotonically_increasing_id()), "row-numbers")
+    counted = with_preceding(placed, name, F.sum, F.lit(1), keys=[], order=[place], blocks=[F.shiftright(place, 20)])
+    return counted.fillna({name: 0}).drop(place)
+
+
 def literal_table(spark: SparkSession, rows: Sequence[dict], fields: str) -> DataFrame:
     """Make a table of a few given rows inside the JVM. ``fields`` reads like ``"name: string, weight: double"``."""
     return spark.range(0, 1, 1, 1).select(F.inline(constant(list(rows), f"array<struct<{fields}>>")))
