@@ -1,24 +1,29 @@
 """Dropping boilerplate lines by parsing them into templates, as log parsers do.
 
-Each line goes down a tree of fixed depth: first by its number of tokens, then by each of its leading tokens. The
-lines of a leaf are compared position by position. A token that many of them have there is a constant, and any other
-is a variable field, so ``Posted by ann in News`` and ``Posted by bob in News`` become ``Posted by <*> in News``.
+Each line goes down a tree of fixed depth: first by its number of tokens, then by each of its leading tokens. A leading
+token may be a variable field itself, so every node also has a wildcard branch, which passes over the token and goes by
+the next one. A line takes that branch if far more lines meet there than behind its own token.
+
+The lines of a leaf are compared position by position. A token that many of them have there is a constant, and any other
+is a variable field, so ``Posted by ann in News`` and ``Posted by bob in Art`` become ``Posted by <*> in <*>``.
 Unlike a parser that reads lines one by one, this gives the same templates in whatever order the lines come.
 
-How many are many is measured against the line's own wording. So a field stays variable however often its values recur
-in a large corpus, and a rare template is still found in the leaf of a common one.
+How many are many is measured against the leaf and against the line's own wording. So a field stays variable however
+often its values recur in a large corpus, and a rare template is still found in the leaf of a common one.
 
 The tree is a grouping key and every count is aggregated before it is shuffled, so neither a leaf nor a line ever
 meets in one task.
 """
 
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railwatch.functions.json_values import evaluated_once
 from railwatch.llm.expressions import indices, let
-from railwatch.llm.staging import Scratch, broadcast_if_small, one_row_per_id, unused_name
+from railwatch.llm.staging import Scratch, broadcast_if_small, join_spread, one_row_per_id, unused_name
 
 WILDCARD = "<*>"
 
@@ -29,16 +34,24 @@ _FIELD = rf"(?<![^ ])[^ 0-9@]*+{_FIELD_MARK}[^ ]*"
 # Fewer constants say too little about a line: it would match every row of numbers, or every one with the same label.
 _MIN_CONSTANTS = 2
 
+# A leaf behind a wildcard branch must have this many times the lines, for each wildcard, to be preferred.
+_WILDCARD_HANDICAP = 2
+
 
 @dataclass(frozen=True)
 class TemplateRules:
     """When a line is boilerplate.
 
     ``leading_tokens`` is the depth of the tree below the token count. A token's support is the number of lines of the
-    leaf that have it in that position. A line's wording is its best supported tokens: at least two, and as many as
-    make up ``min_constant_share`` of those without a digit or an at sign. A token is a constant if its support reaches
-    both ``min_documents`` and ``min_relative_support`` times the least support in the wording. A line that has no
-    wording made of constants is its own template, word for word.
+    leaf that have it in that position. A line's words are its tokens without a digit or an at sign.
+
+    The words that over half of the leaf's lines have are the line's constants, if they are over half of its words, are
+    more than the tree went by, and have a field between them; prose that merely opens with a set phrase has none there.
+
+    Otherwise the line's wording decides: its best supported words, at least two, and as many as make up
+    ``min_constant_share`` of them. A word is a constant if its support reaches both ``min_documents`` and
+    ``min_relative_support`` times the least support in the wording. A line that has no wording made of constants is its
+    own template, word for word.
 
     A template recurs if ``min_documents`` documents hold it; here and in supports, documents with the same text are
     one. With ``keep_first`` the document with the smallest ``doc_id`` keeps a recurring template, as do its exact
@@ -57,73 +70,118 @@ def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
 
     Lines end at line feeds and tokens at ASCII white space. Blank lines are never listed, and repeats within one
     document do not make a line recur. Rows without a ``doc_id`` are left out, of rows that share one the greatest
-    text counts, and other columns are ignored. Null and empty texts and empty tables give no rows.
+    text counts, and other columns are ignored. Null and empty texts and empty tables give no rows, and texts and lines
+    may be of any length.
     """
+    texts = one_row_per_id(docs.select("doc_id", "text")).withColumn("text_key", F.xxhash64("text"))
+    lines = texts.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     with Scratch(docs.sparkSession, "line-templates") as scratch:
-        lines = scratch.store(_parse(one_row_per_id(docs.select("doc_id", "text")), rules.leading_tokens))
-        busy = lines.groupBy("leaf").count().where(F.col("count") >= rules.min_documents).select("leaf")
-        lines = lines.join(broadcast_if_small(scratch.store(busy)), "leaf", "left_semi")
-        templated = scratch.store(_with_templates(lines, rules, scratch))
+        # There is a leaf for a good share of all lines, which is too many to broadcast.
+        leaves = scratch.store(_busy_leaves(lines, rules, scratch)).hint("shuffle_hash")
+        placed = _spaced(lines.join(leaves, ["doc_id", "line_no"]))
+        shaped = placed.withColumns({"line_key": F.xxhash64("line"), "shape": _masked(F.col("line"))}).drop("line")
+        templated = scratch.store(_with_templates(scratch.store(shaped), rules, scratch))
         holders = templated.groupBy("template_id", "text_key").agg(F.min("doc_id").alias("doc_id"))
         recurring = scratch.store(
             holders.groupBy("template_id")
             .agg(F.count("*").alias("n_documents"), F.min_by("text_key", "doc_id").alias("first_text"))
             .where(F.col("n_documents") >= rules.min_documents)
         )
-        found = templated.join(broadcast_if_small(recurring), "template_id")
+        found = join_spread(templated, recurring, "template_id")
         if rules.keep_first:
             found = found.where(F.col("text_key") != F.col("first_text"))
         return scratch.keep(found.select("doc_id", "line_no", "template_id", "n_documents"))
 
 
-def _parse(docs: DataFrame, leading_tokens: int) -> DataFrame:
-    """Give each line that is not blank its ``leaf`` and its ``shape``: its tokens, with the evident fields masked."""
-    lines = docs.withColumn("text_key", F.xxhash64("text")).select(
-        "doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    )
-    # Exploding one element keeps the optimizer from repeating the replacement in the filter and in every use.
+def _spaced(lines: DataFrame) -> DataFrame:
+    """Leave single spaces between the tokens of each ``line``, and leave out the blank ones."""
     spaced = F.trim(F.regexp_replace("line", r"\s{2,}|[\t\x0B\f\r]", " "))
-    lines = lines.select("doc_id", "text_key", "line_no", F.explode(F.array(spaced)).alias("line")).where("line != ''")
-    line = F.col("line")
-    masked = F.when(line.rlike(_FIELD_MARK), F.regexp_replace(line, _FIELD, WILDCARD)).otherwise(line)
-    shaped = lines.select("doc_id", "text_key", "line_no", F.xxhash64(line).alias("line_key"), masked.alias("shape"))
-    n_tokens = F.size(F.split("shape", " "))
-    return shaped.withColumn("leaf", F.xxhash64(n_tokens, F.substring_index("shape", " ", leading_tokens)))
+    return lines.withColumn("line", evaluated_once(spaced)).where("line != ''")
+
+
+def _masked(tokens: Column) -> Column:
+    return F.when(tokens.rlike(_FIELD_MARK), F.regexp_replace(tokens, _FIELD, WILDCARD)).otherwise(tokens)
+
+
+def _branches(depth: int) -> list[tuple[list[int], int]]:
+    """List the ways down the tree: the positions of the tokens that each goes by, and its number of wildcards."""
+    own_tokens = ([place for place in range(depth) if own[place]] for own in product((True, False), repeat=depth))
+    return [([*own, *range(depth, 2 * depth - len(own))], depth - len(own)) for own in own_tokens]
+
+
+def _busy_leaves(lines: DataFrame, rules: TemplateRules, scratch: Scratch) -> DataFrame:
+    """Choose the ``leaf`` of each line, by ``doc_id`` and ``line_no``, unless too few lines reach any of its leaves."""
+
+    def leaves(n_tokens: Column, opening: Column) -> Column:
+        def leaf(number: int, places: list[int]) -> Column:
+            key = F.xxhash64(F.lit(number), n_tokens, *(F.get(opening, place) for place in places))
+            return F.when(n_tokens > max(places), key) if number else key
+
+        return F.array(*(leaf(number, places) for number, (places, _) in enumerate(branches)))
+
+    branches, line = _branches(rules.leading_tokens), F.col("line")
+    counted = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1
+    leading = let(F.substring_index(line, " ", 2 * rules.leading_tokens), lambda text: F.split(_masked(text), " "))
+    reachable = let(counted, lambda n_tokens: let(leading, lambda opening: leaves(n_tokens, opening)))
+    ways = scratch.store(_spaced(lines).select("doc_id", "line_no", reachable.alias("leaves")))
+    ways = ways.select("doc_id", "line_no", F.posexplode("leaves").alias("branch", "leaf")).dropna(subset="leaf")
+    busy = scratch.store(ways.groupBy("leaf").count().where(F.col("count") >= rules.min_documents))
+    handicap = F.lit([_WILDCARD_HANDICAP**n_wildcards for _, n_wildcards in branches])[F.col("branch")]
+    preference = F.struct(F.col("count") / handicap, -F.col("branch"))
+    open_ways = join_spread(ways, busy, "leaf", weight="count")
+    return open_ways.groupBy("doc_id", "line_no").agg(F.max_by("leaf", preference).alias("leaf"))
 
 
 def _with_templates(lines: DataFrame, rules: TemplateRules, scratch: Scratch) -> DataFrame:
     """Give each line a ``template_id``: a hash of its leaf's constants that it has, or else of the line itself."""
 
+    # Every line has an empty token before its own, whose support is thus the size of the leaf.
     def cells(rows: DataFrame, *carried: str) -> DataFrame:
-        tokens = rows.select("leaf", *carried, F.posexplode(F.split("shape", " ")).alias("position", "token"))
-        cell = F.when(F.col("token") != WILDCARD, F.xxhash64("leaf", "position", "token"))
-        return tokens.select(*carried, "position", cell.alias("cell"))
+        tokens = F.split(F.concat(F.lit(" "), "shape"), " ")
+        placed = rows.select("leaf", *carried, F.posexplode(tokens).alias("position", "token"))
+        cell = F.xxhash64("leaf", "position", "token")
+        return placed.where(F.col("token") != WILDCARD).select(*carried, "position", cell.alias("cell"))
 
     counts = cells(lines.select("leaf", "text_key", "shape").distinct()).groupBy("cell").count()
     frequent = counts.where(F.col("count") >= rules.min_documents).withColumnRenamed("count", "support")
     identity = ["doc_id", "text_key", "line_no", "line_key", "n_words"]
     sized = lines.withColumn("n_words", F.size(F.array_remove(F.split("shape", " "), WILDCARD)))
-    marked = cells(sized, *identity).join(broadcast_if_small(scratch.store(frequent)), "cell", "left")
+    marked = join_spread(cells(sized, *identity), scratch.store(frequent), "cell", "left", weight="support")
     is_frequent = F.col("support").isNotNull()
-    # The first token stands in for a line that has no frequent one.
-    marked = marked.where(is_frequent | (F.col("position") == 0))
-    held = marked.groupBy(*identity).agg(F.collect_list(F.when(is_frequent, F.struct("support", "cell"))).alias("held"))
-    template = let(F.sort_array("held", asc=False), lambda ranked: _hash_of_constants(ranked, F.col("n_words"), rules))
-    return held.select("doc_id", "text_key", "line_no", F.coalesce(template, F.col("line_key")).alias("template_id"))
+    listed = F.collect_list(F.when(is_frequent & (F.col("position") > 0), F.struct("support", "cell", "position")))
+    held = marked.where(is_frequent | (F.col("position") == 0)).groupBy(*identity)
+    held = held.agg(listed.alias("held"), F.max("support").alias("leaf_size"))
+
+    def template(ranked: Column) -> Column:
+        constants = F.coalesce(_constants_by_leaf(ranked, rules), _constants_by_wording(ranked, rules))
+        return F.aggregate(constants, F.lit(0).cast("long"), lambda so_far, each: so_far.bitwiseXOR(each["cell"]))
+
+    template_id = F.coalesce(let(F.sort_array("held", asc=False), template), F.col("line_key"))
+    return held.select("doc_id", "text_key", "line_no", template_id.alias("template_id"))
+
+
+def _constants_by_leaf(ranked: Column, rules: TemplateRules) -> Column:
+    """Pick the cells of a line that most of its leaf's lines have, or null unless they make a template."""
+
+    def if_template(common: Column) -> Column:
+        count, places = F.size(common), common["position"]
+        encloses_field = F.array_max(places) - F.array_min(places) >= count
+        return F.when((2 * count > F.col("n_words")) & (count > rules.leading_tokens) & encloses_field, common)
+
+    return let(F.filter(ranked, lambda held: 2 * held["support"] > F.col("leaf_size")), if_template)
 
 
-def _hash_of_constants(ranked: Column, n_words: Column, rules: TemplateRules) -> Column:
-    """Hash the constants among a line's frequent cells, which come by falling support. Too few cells give null."""
+def _constants_by_wording(ranked: Column, rules: TemplateRules) -> Column:
+    """Pick the constants among a line's frequent cells, which come by falling support. Too few cells give null."""
 
-    def hashed(least: Column) -> Column:
+    def from_least(least: Column) -> Column:
         constants = F.filter(ranked, lambda held: held["support"] >= least * rules.min_relative_support)
-        combined = F.aggregate(constants, F.lit(0).cast("long"), lambda so_far, held: so_far.bitwiseXOR(held["cell"]))
-        return F.when(least.isNotNull(), combined)
+        return F.when(least.isNotNull(), constants)
 
     def completes_wording(_: Column, rank: Column) -> Column:
-        return (rank + 1 >= _MIN_CONSTANTS) & ((rank + 1) / n_words >= rules.min_constant_share)
+        return (rank + 1 >= _MIN_CONSTANTS) & ((rank + 1) / F.col("n_words") >= rules.min_constant_share)
 
-    return let(F.get(F.filter(ranked, completes_wording), 0)["support"], hashed)
+    return let(F.get(F.filter(ranked, completes_wording), 0)["support"], from_least)
 
 
 def drop_recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:

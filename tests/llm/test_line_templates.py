@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from railwatch.llm import staging
 from railwatch.llm.line_templates import TemplateRules, drop_recurring_lines, recurring_lines
@@ -39,13 +40,24 @@ def footers(chance, count):
 
 
 def counted(docs, rules):
-    lines = []
+    """The rules in plain Python, for a tree that goes by two tokens."""
+    parsed = []
     for doc_id, text in texts_by_id(docs).items():
         for number, line in enumerate((text or "").split("\n")):
             if tokens := tuple(line.split()):
                 shape = tuple("<*>" if re.search("[0-9@]", token) else token for token in tokens)
-                lines.append((doc_id, text, number, tokens, (len(shape), shape[: rules.leading_tokens]), shape))
+                ways = {(len(shape), shape[:2]): 1}
+                for first, second, handicap in ((0, 2, 2), (1, 2, 2), (2, 3, 4)):
+                    if second < len(shape):
+                        ways[len(shape), first, shape[first], shape[second]] = handicap
+                parsed.append((doc_id, text, number, tokens, ways, shape))
+    reached = Counter(leaf for *_, ways, _ in parsed for leaf in ways)
+    lines = []
+    for *line, ways, shape in parsed:
+        if busy := [leaf for leaf in ways if reached[leaf] >= rules.min_documents]:
+            lines.append((*line, max(busy, key=lambda leaf: reached[leaf] / ways[leaf]), shape))
     distinct = {(text, leaf, shape) for _, text, _, _, leaf, shape in lines}
+    size = Counter(leaf for _, leaf, _ in distinct)
     support = Counter((leaf, cell) for _, leaf, shape in distinct for cell in enumerate(shape) if cell[1] != "<*>")
     holders = defaultdict(list)
     for doc_id, text, number, tokens, leaf, shape in lines:
@@ -53,10 +65,13 @@ def counted(docs, rules):
         n_words = len(shape) - shape.count("<*>")
         enough = [count for count in range(2, n_words + 1) if count / n_words >= rules.min_constant_share]
         least = ranked[enough[0] - 1] if enough else 0
-        needed = max(rules.min_documents, least * rules.min_relative_support)
-        constants = tuple(cell for cell in enumerate(shape) if support[leaf, cell] >= needed)
-        general = len(constants) in enough
-        holders[(leaf, constants) if general else tokens].append((doc_id, text, number))
+        frequent = [cell for cell in enumerate(shape) if support[leaf, cell] >= rules.min_documents]
+        constants = tuple(cell for cell in frequent if support[leaf, cell] >= least * rules.min_relative_support)
+        template = (leaf, constants) if len(constants) in enough else tokens
+        common = tuple(cell for cell in frequent if support[leaf, cell] > size[leaf] / 2)
+        if len(common) > max(2, n_words / 2) and common[-1][0] - common[0][0] >= len(common):
+            template = (leaf, common)
+        holders[template].append((doc_id, text, number))
     recurring = [held for held in holders.values() if len({text for _, text, _ in held}) >= rules.min_documents]
     return {(doc_id, number) for held in recurring for doc_id, text, number in held if text != min(held)[1]}
 
@@ -81,6 +96,28 @@ def test_word_fields_are_generalised_at_every_size(spark, n_documents):
     assert len(losing) == n_documents - 1 and 0 not in losing
 
 
+@pytest.mark.parametrize("n_documents", [1_000, 50_000])
+def test_short_templates_and_leading_fields_are_one_template_at_every_size(spark, n_documents):
+    # Made-up page furniture, and after it prose that must stay, some of which opens with a set phrase.
+    wordings = [
+        "Posted by {} in {}",
+        "Welcome {} to our site please read the rules",
+        "{} commented on this post and liked it",
+        "{} {} has joined the group and says hello",
+    ]
+    chance = random.Random(3)
+
+    def text():
+        furniture = [wording.format(any_word(chance, "user"), any_word(chance, "topic")) for wording in wordings]
+        rare_words = (any_word(chance, any_word(chance, "")) for _ in range(2))
+        unlike = [prose(chance, 8), prose(chance, 9), " ".join(["One of the", *rare_words])]
+        return "\n".join(furniture + unlike)
+
+    found = recurring_lines(table(spark, [(n, text()) for n in range(n_documents)], DOCUMENT))
+    summary = found.groupBy("line_no").agg(F.count("*"), F.count_distinct("template_id"), F.min("doc_id"))
+    assert sorted(summary.collect()) == [(line_no, n_documents - 1, 1, 1) for line_no in range(len(wordings))]
+
+
 def test_a_rare_template_is_found_beside_a_common_one_and_unlike_lines_stay(spark):
     chance = random.Random(2)
     # Made-up lines that all lie in the footers' leaf.
