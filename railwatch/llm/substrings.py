@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from railwatch.llm import bwt
 from railwatch.llm.byte_arrays import eight_byte_windows, ranges, runs, scramble
-from railwatch.llm.expressions import indices
-from railwatch.llm.staging import Scratch, broadcast_if_small, one_row_per_id
+from railwatch.llm.expressions import indices, let
+from railwatch.llm.staging import Scratch, broadcast_if_small, join_salted, one_row_per_id
 
 # Anchors are found for this many windows at a time, and handed on in batches of about this many pieces.
 _CHUNK_BITS = 18
@@ -44,6 +44,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, shard_bytes: int = 2*
     ``start`` and ``end``, the end excluded) and ``kept``, the remaining bytes. These are binary, as a span may end
     inside a character. A null text is an empty one. Rows without a ``doc_id`` are left out, of rows that share one the
     greatest text counts, and other columns are ignored. ``shard_bytes`` sets a task's memory and changes no result.
+    A very long text costs in proportion to its length, and an empty table gives no rows.
     """
     texts = one_row_per_id(docs.select("doc_id", "text")).select(
         F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("data")
@@ -57,15 +58,17 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, shard_bytes: int = 2*
 
 def _outside_spans() -> Column:
     """Concatenate the gaps between the spans. They are joined as Latin-1, which has a character for each byte."""
-    data, spans = F.col("data"), F.col("spans")
+    spans = F.col("spans")
 
-    def gap(number: Column) -> Column:
-        start = F.coalesce(F.get(spans, number - 1)["end"], F.lit(0))
-        end = F.coalesce(F.get(spans, number)["start"], F.length(data))
-        return F.decode(F.substring(data, start + 1, end - start), "ISO-8859-1")
+    def gaps(data: Column) -> Column:
+        def gap(number: Column) -> Column:
+            start = F.coalesce(F.get(spans, number - 1)["end"], F.lit(0))
+            end = F.coalesce(F.get(spans, number)["start"], F.length(data))
+            return F.decode(F.substring(data, start + 1, end - start), "ISO-8859-1")
 
-    gaps = F.encode(F.array_join(F.transform(indices(F.size(spans) + 1), gap), ""), "ISO-8859-1")
-    return F.when(F.size(spans) == 0, data).otherwise(gaps)
+        return F.encode(F.array_join(F.transform(indices(F.size(spans) + 1), gap), ""), "ISO-8859-1")
+
+    return F.when(F.size(spans) == 0, F.col("data")).otherwise(let(F.col("data"), gaps))
 
 
 def _repeated_spans(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
@@ -94,8 +97,8 @@ def _pieces_with_shared_anchors(texts: DataFrame, length: int, anchor_bytes: int
         find = partial(_anchor_batches, length=length, anchor_bytes=anchor_bytes)
         anchors = scratch.store(texts.mapInArrow(find, "anchor long, doc_id long, start int, n_windows int, lead int"))
         # There is a shared anchor for every few hundred bytes of a corpus, which is too many to broadcast.
-        shared = scratch.store(anchors.groupBy("anchor").count().where(F.col("count") > 1).select("anchor"))
-        return into.store(anchors.join(shared, "anchor", "left_semi").drop("anchor"))
+        shared = scratch.store(anchors.groupBy("anchor").count().where(F.col("count") > 1))
+        return into.store(join_salted(anchors, shared, "anchor", "left_semi", weight="count").drop("anchor"))
 
 
 def _anchor_batches(batches: Iterator[pa.RecordBatch], length: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -147,11 +150,12 @@ def _cut_pieces(texts: DataFrame, routed: DataFrame, length: int, anchor_bytes:
     """Fetch the bytes of the routed pieces. In their windows the anchor may lie at offsets ``low`` to ``high``."""
     listed = routed.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_windows", "lead")).alias("places"))
 
-    def cut(place: Column) -> Column:
-        piece = F.substring(F.col("data"), place["start"] + 1, place["n_windows"] + (length - 1))
+    def cut(data: Column, place: Column) -> Column:
+        piece = F.substring(data, place["start"] + 1, place["n_windows"] + (length - 1))
         return F.struct(place["start"].alias("start"), place["lead"].alias("lead"), piece.alias("piece"))
 
-    pieces = texts.join(listed, "doc_id").select("doc_id", F.inline(F.transform("places", cut)))
+    all_cut = let(F.col("data"), lambda data: F.transform("places", lambda place: cut(data, place)))
+    pieces = texts.join(listed, "doc_id").select("doc_id", F.inline(all_cut))
     return pieces.withColumns({"low": F.lit(0), "high": F.lit(length - anchor_bytes)})
 
 
