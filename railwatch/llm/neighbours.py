@@ -1,11 +1,16 @@
 """Approximate nearest neighbours by inner product, with a graph per shard (:mod:`railwatch.llm.vamana`).
 
-Vectors are dealt into shards of bounded size by a hash of their ids, so no cluster or repeated vector crowds one.
-Queries are dealt into blocks likewise. One task searches one shard for one block, and each query's best are merged.
+Vectors go to the cell of their nearest centre (:mod:`railwatch.llm.routing`). A crowded cell is dealt into several
+shards by a hash of the ids, so no cluster or repeated vector overfills one. A query visits its best cells only, and how
+many it needs is measured by an exact search for a few queries. On clustered vectors that is a handful however many
+there are; vectors without any structure need most cells, for which no index can make up.
+
+A cell's queries are dealt into blocks. One task searches one shard for one block, and each query's best are merged.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -13,20 +18,42 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railwatch.llm import vamana
-from railwatch.llm.staging import broadcast_if_small, one_row_per_id
+from railwatch.llm import routing, vamana
+from railwatch.llm.routing import Router
+from railwatch.llm.staging import Scratch, broadcast_if_small, one_row_per_id
 from railwatch.llm.vamana import NO_NODE, GraphSettings
-from railwatch.sources.folders import materialize
 
 SHARD_VECTORS = 4096
 BLOCK_QUERIES = 4096
 
-_NODES = "dimensions int, shard long, node int, vec_ids array<long>, vector array<double>, edges array<int>"
+# The one cell of vectors that are too few to divide, or have another number of dimensions than most.
+_UNDIVIDED = -1
+
+_CELL = ["dimensions", "cell"]
+_SUMMARY = pa.struct({"centre": pa.list_(pa.float32()), "size": "int64", "along": "double", "across": "double"})
+_NODES = (
+    "dimensions int, cell int, shard long, node int, vec_ids array<long>, vector array<double>, edges array<int>,"
+    " summary struct<centre: array<float>, size: long, along: double, across: double>"
+)
 
 # Takes a shard's vectors and edges, a block of queries and how many nodes are wanted, and proposes nodes per query.
 Proposer = Callable[[np.ndarray, np.ndarray, np.ndarray, int], np.ndarray]
 
 
+@dataclass(frozen=True)
+class CellSettings:
+    """Centres are fitted on a sample of at most ``sample_values`` components, the first vectors by a hash of their ids,
+    with ``sample_per_cell`` vectors for each. That bounds the number of cells, and the centres that tasks are sent.
+
+    Queries visit as many cells as hold ``recall`` of the true neighbours of ``trial_queries`` of them.
+    """
+
+    sample_values: int = 2**24
+    sample_per_cell: int = 32
+    trial_queries: int = 256
+    recall: float = 0.97
+
+
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """Return ``vec_id`` and ``vector``, the ``embedding`` in double precision, for the rows that can take part.
 
@@ -38,13 +65,44 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     return one_row_per_id(vectors.where(finite & F.exists("vector", lambda value: value != 0)), "vec_id", "vector")
 
 
-def _dealt(vectors: DataFrame, per_part: int) -> tuple[DataFrame, DataFrame]:
-    """Deal the vectors of each length into parts of about ``per_part``. Also return the ``n_parts`` of each length."""
-    sized = vectors.withColumn("dimensions", F.size("vector"))
-    counts = sized.groupBy("dimensions").agg(F.ceil(F.count("*") / per_part).alias("n_parts"))
-    counts = broadcast_if_small(materialize(counts, "vector-parts"))
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pa.chunked_array(column).combine_chunks().flatten().to_numpy().reshape(len(column), -1)
+
+
+def _lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+
+def _sample(vectors: DataFrame, wanted: int) -> DataFrame:
+    """The first ``wanted`` vectors by a hash of their ids. Only ids are sorted."""
+    ids = vectors.select("vec_id").orderBy(F.hash("vec_id"), "vec_id").limit(wanted)
+    return vectors.join(F.broadcast(ids), "vec_id", "left_semi")
+
+
+def _in_cells(vectors: DataFrame, dimensions: int, choose: Callable[[np.ndarray], list[np.ndarray]]) -> DataFrame:
+    """Repeat each vector of that many ``dimensions`` with each ``cell`` chosen for it, and leave the rest undivided."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            cells = pa.array(choose(_matrix(batch["vector"])), pa.list_(pa.int32()))
+            yield batch.append_column("cells", cells)
+
+    is_divided = F.size("vector") == dimensions
+    chosen = vectors.where(is_divided).mapInArrow(place, "vec_id long, vector array<double>, cells array<int>")
+    return _undivided(vectors.where(~is_divided)).union(chosen.select("vec_id", "vector", F.explode("cells")))
+
+
+def _undivided(vectors: DataFrame) -> DataFrame:
+    return vectors.withColumn("cell", F.lit(_UNDIVIDED))
+
+
+def _dealt(placed: DataFrame, per_part: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Deal the vectors of each cell into parts of about ``per_part``. Also return the ``n_parts`` of each cell."""
+    sized = placed.withColumn("dimensions", F.size("vector"))
+    counts = sized.groupBy(_CELL).agg(F.ceil(F.count("*") / per_part).alias("n_parts"))
+    counts = broadcast_if_small(scratch.store(counts))
     part = F.pmod(F.xxhash64("vec_id"), F.col("n_parts"))
-    return sized.join(counts, "dimensions").select("vec_id", "vector", "dimensions", part.alias("part")), counts
+    return sized.join(counts, _CELL).select("vec_id", "vector", *_CELL, part.alias("part")), counts
 
 
 def _n_tasks(counts: DataFrame, n_groups: Column) -> int:
@@ -52,43 +110,64 @@ def _n_tasks(counts: DataFrame, n_groups: Column) -> int:
     return min(2**20, 2 * (counts.agg(F.sum(n_groups)).first()[0] or 0) + 1)
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
-
-
-def _lists(matrix: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+def _fit_centres(vectors: DataFrame, shard_vectors: int, cells: CellSettings, seed: int) -> np.ndarray | None:
+    """Fit two centres per full shard, so that cells of uneven size still mostly fit one. None if all vectors do."""
+    commonest = vectors.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    if commonest is None or commonest["count"] <= shard_vectors:
+        return None
+    n_cells, most = math.ceil(2 * commonest["count"] / shard_vectors), max(1, cells.sample_values // commonest["size"])
+    sample = _matrix(_sample(vectors.where(F.size("vector") == commonest["size"]), most).toArrow()["vector"])
+    return routing.fit_centres(sample, min(n_cells, math.ceil(len(sample) / cells.sample_per_cell)), seed)
 
 
 def build_index(
-    rows: DataFrame, settings: GraphSettings = GraphSettings(), shard_vectors: int = SHARD_VECTORS
+    rows: DataFrame,
+    settings: GraphSettings = GraphSettings(),
+    shard_vectors: int = SHARD_VECTORS,
+    cells: CellSettings = CellSettings(),
 ) -> DataFrame:
     """Index every one of the :func:`usable_vectors`, and return the stored nodes of all shards' graphs.
 
-    Equal vectors of a shard are one node with several ``vec_ids``. The index is a plain table, to be written anywhere.
+    Equal vectors of a shard are one node with several ``vec_ids``, and its first node has a ``summary`` to route by.
+    The index is a plain table, to be written anywhere. An empty table gives an empty one.
     """
-    dealt, counts = _dealt(usable_vectors(rows), shard_vectors)
+    vectors = usable_vectors(rows)
+    centres = _fit_centres(vectors, shard_vectors, cells, settings.seed)
+
+    def own_cell(some: np.ndarray) -> list[np.ndarray]:
+        return list(routing.nearest_centres(routing.directions(some), centres)[:, None])
 
     def index_shard(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("vec_id")
-        vectors, node_of = np.unique(_matrix(shard["vector"]), axis=0, return_inverse=True)
-        order = np.random.default_rng(settings.seed).permutation(len(vectors))
-        node_of = np.argsort(order)[node_of]
-        offsets = np.append(0, np.cumsum(np.bincount(node_of))).astype(np.int32)
-        ids = shard["vec_id"].to_numpy()[np.argsort(node_of, kind="stable")]
-        return pa.table(
-            {
-                "dimensions": pa.repeat(key[0], len(vectors)),
-                "shard": pa.repeat(key[1], len(vectors)),
-                "node": np.arange(len(vectors), dtype=np.int32),
-                "vec_ids": pa.ListArray.from_arrays(offsets, ids),
-                "vector": _lists(vectors[order]),
-                "edges": _lists(vamana.build_graph(vectors[order], settings)),
-            }
-        )
-
-    shards = dealt.repartition(_n_tasks(counts, F.col("n_parts")), "dimensions", "part").groupBy("dimensions", "part")
-    return materialize(shards.applyInArrow(index_shard, _NODES), "vector-index")
+        nodes, cell = _graph_of(shard.sort_by("vec_id"), settings), key[1].as_py()
+        summary = {} if cell == _UNDIVIDED else _summary(_matrix(shard["vector"]), centres[cell])
+        place = {name: pa.repeat(value, len(nodes["node"])) for name, value in zip([*_CELL, "shard"], key, strict=True)}
+        summaries = pa.array([summary, *[None] * (len(nodes["node"]) - 1)], _SUMMARY)
+        return pa.table({**place, **nodes, "summary": summaries})
+
+    with Scratch(rows.sparkSession, "vector-index") as scratch:
+        placed = _undivided(vectors) if centres is None else _in_cells(vectors, centres.shape[1], own_cell)
+        dealt, counts = _dealt(placed, shard_vectors, scratch)
+        shards = dealt.repartition(_n_tasks(counts, F.col("n_parts")), *_CELL, "part").groupBy(*_CELL, "part")
+        return scratch.keep(shards.applyInArrow(index_shard, _NODES))
+
+
+def _graph_of(shard: pa.Table, settings: GraphSettings) -> dict[str, pa.Array]:
+    vectors, node_of = np.unique(_matrix(shard["vector"]), axis=0, return_inverse=True)
+    order = vamana.joining_order(vectors, settings)
+    node_of = np.argsort(order)[node_of]
+    offsets = np.append(0, np.cumsum(np.bincount(node_of))).astype(np.int32)
+    return {
+        "node": pa.array(np.arange(len(vectors), dtype=np.int32)),
+        "vec_ids": pa.ListArray.from_arrays(offsets, shard["vec_id"].to_numpy()[np.argsort(node_of, kind="stable")]),
+        "vector": _lists(vectors[order]),
+        "edges": _lists(vamana.build_graph(vectors[order], settings)),
+    }
+
+
+def _summary(vectors: np.ndarray, centre: np.ndarray) -> dict:
+    along = vectors @ centre
+    across = np.linalg.norm(vectors - np.outer(along, centre), axis=1).max()
+    return {"centre": centre, "size": len(vectors), "along": np.sort(along).mean(), "across": across}
 
 
 def search(
@@ -97,19 +176,24 @@ def search(
     k: int,
     settings: GraphSettings = GraphSettings(),
     block_queries: int = BLOCK_QUERIES,
+    cells: CellSettings = CellSettings(),
 ) -> DataFrame:
-    """Find each query's ``k`` nearest vectors of other ids: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Store each query's ``k`` nearest vectors of other ids: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Ranks count from 1, ties go to the smaller id, and ``score`` is the inner product of the original vectors in double
     precision. ``queries`` has ``vec_id`` and ``embedding``, and only its :func:`usable_vectors` are asked. A query
     meets only vectors of its own length, and gets them all if they are fewer than ``k``. An empty table gives no rows.
     """
-    return _nearest(index, queries, k, block_queries, partial(_walk_graph, settings=settings))
+    with Scratch(index.sparkSession, "vector-search") as scratch:
+        placed, propose = route(index, queries, k, cells), partial(vamana.search_widely, settings=settings)
+        return scratch.keep(_nearest(index, placed, k, block_queries, propose, scratch).drop("cell"))
 
 
 def exact_search(index: DataFrame, queries: DataFrame, k: int, block_queries: int = BLOCK_QUERIES) -> DataFrame:
     """Answer as :func:`search` does by scoring every vector, to measure its :func:`recall` on some queries."""
-    return _nearest(index, queries, k, block_queries, _score_all)
+    with Scratch(index.sparkSession, "vector-search") as scratch:
+        placed = _in_all_cells(index, usable_vectors(queries), scratch)
+        return scratch.keep(_nearest(index, placed, k, block_queries, _score_all, scratch).drop("cell"))
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -118,47 +202,77 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return marked.agg(F.coalesce(F.try_divide(F.count("found"), F.count("*")), F.lit(1.0))).first()[0]
 
 
-def _walk_graph(
-    vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray, wanted: int, settings: GraphSettings
-) -> np.ndarray:
-    points, directions = vamana.single_precision(vectors), vamana.single_precision(queries, axis=1)
-    return vamana.beam_search(points, edges, directions, max(settings.search_beam, wanted), settings.entries)
+def route(index: DataFrame, queries: DataFrame, k: int, cells: CellSettings = CellSettings()) -> DataFrame:
+    """List ``vec_id`` and ``vector`` of each usable query with every ``cell`` that a search for ``k`` sends it to."""
+    asked, router = usable_vectors(queries), _router(index)
+    if router is None:
+        return _undivided(asked)
+    with Scratch(index.sparkSession, "routing-trial") as scratch:
+        trial = scratch.store(_sample(asked.where(F.size("vector") == router.dimensions), cells.trial_queries))
+        truth = _nearest(index, _in_all_cells(index, trial, scratch), k, cells.trial_queries, _score_all, scratch)
+        homes = truth.groupBy(F.col("query_id").alias("vec_id")).agg(F.collect_list("cell").alias("homes"))
+        tried = trial.join(homes, "vec_id").toArrow()
+    turns = [0]
+    if len(tried):
+        orders = router.visits(_matrix(tried["vector"]), len(router.cells))
+        with_homes = zip(orders, tried["homes"].to_pylist(), strict=True)
+        turns = [np.flatnonzero(order == home)[0] for order, own in with_homes for home in own]
+    n_cells = 1 + int(np.quantile(turns, cells.recall, method="higher"))
+    return _in_cells(asked, router.dimensions, partial(router.visits, n_cells=n_cells, n_vectors=k + 1))
+
+
+def _router(index: DataFrame) -> Router | None:
+    shards = index.where((F.col("node") == 0) & (F.col("cell") != _UNDIVIDED)).select(*_CELL, "summary.*")
+    summaries = shards.groupBy(_CELL).agg(F.first("centre"), F.sum("size"), F.max("along"), F.max("across"))
+    dimensions, numbers, centres, *figures = summaries.toArrow().sort_by("cell").columns
+    if not len(numbers):
+        return None
+    return Router(dimensions[0].as_py(), numbers.to_numpy(), _matrix(centres), *(each.to_numpy() for each in figures))
+
+
+def _in_all_cells(index: DataFrame, asked: DataFrame, scratch: Scratch) -> DataFrame:
+    known = broadcast_if_small(scratch.store(index.select(*_CELL).distinct()))
+    return asked.join(known, F.size("vector") == F.col("dimensions")).drop("dimensions")
 
 
 def _score_all(vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray, wanted: int) -> np.ndarray:
     return np.array([np.argsort(-(vectors @ query))[: 2 * wanted] for query in queries])
 
 
-def _nearest(index: DataFrame, queries: DataFrame, k: int, block_queries: int, propose: Proposer) -> DataFrame:
-    asked, blocks = _dealt(usable_vectors(queries), block_queries)
-    shards = index.groupBy("dimensions").agg((F.max("shard") + 1).alias("n_shards"))
-    grid = broadcast_if_small(materialize(shards.join(blocks, "dimensions"), "search-grid"))
+def _nearest(
+    index: DataFrame, placed: DataFrame, k: int, block_queries: int, propose: Proposer, scratch: Scratch
+) -> DataFrame:
+    asked, blocks = _dealt(placed, block_queries, scratch)
+    shards = index.groupBy(_CELL).agg((F.max("shard") + 1).alias("n_shards"))
+    grid = broadcast_if_small(scratch.store(shards.join(blocks, _CELL)))
 
     def every(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
-    def search_shard(nodes: pa.Table, block: pa.Table) -> pa.Table:
+    def search_shard(key: tuple[pa.Scalar, ...], nodes: pa.Table, block: pa.Table) -> pa.Table:
         """Score the proposed nodes exactly, and keep each query's best."""
-        query_ids, found = block["vec_id"].to_pylist() if len(nodes) else [], []
+        nodes, block, found = nodes.sort_by("node"), block.sort_by("vec_id"), []
+        query_ids = block["vec_id"].to_pylist() if len(nodes) else []
         if query_ids:
-            nodes = nodes.sort_by("node")
-            vectors, wanted = _matrix(nodes["vector"]), _matrix(block["vector"])
-            ids = [node[: k + 1] for node in nodes["vec_ids"].to_pylist()]
+            vectors, wanted, ids = _matrix(nodes["vector"]), _matrix(block["vector"]), nodes["vec_ids"].to_pylist()
             beams = propose(vectors, _matrix(nodes["edges"]), wanted, k + 1)
             for query_id, query, beam in zip(query_ids, wanted, beams, strict=True):
                 beam = beam[beam != NO_NODE]
                 scores = (vectors[beam] * query).sum(axis=1)
-                near = np.flatnonzero(scores >= np.sort(scores)[-(k + 1) :][0])
-                pairs = [(-scores[at], vec_id) for at in near for vec_id in ids[beam[at]] if vec_id != query_id]
+                near = scores >= np.sort(scores)[-(k + 1) :][0]
+                offers = zip((-scores[near]).tolist(), beam[near].tolist(), strict=True)
+                pairs = [(negated, vec_id) for negated, node in offers for vec_id in ids[node] if vec_id != query_id]
                 found.append([(vec_id, -negated) for negated, vec_id in sorted(pairs)[:k]])
-        best = pa.list_(pa.struct([("vec_id", pa.int64()), ("score", pa.float64())]))
-        return pa.table({"query_id": pa.array(query_ids, pa.int64()), "best": pa.array(found, best)})
-
-    tile, n_tasks = ["dimensions", "shard", "part"], _n_tasks(grid, F.col("n_shards") * F.col("n_parts"))
-    nodes = index.join(grid, "dimensions").select(*index.columns, every("n_parts").alias("part"))
-    asked = asked.join(grid, "dimensions").select(*asked.columns, every("n_shards").alias("shard"))
+        best = pa.array(found, pa.list_(pa.struct({"vec_id": pa.int64(), "score": pa.float64()})))
+        columns = [pa.array(query_ids, pa.int64()), pa.repeat(key[1], len(best)), best]
+        return pa.table(columns, names=["query_id", "cell", "best"])
+
+    tile, n_tasks = [*_CELL, "shard", "part"], _n_tasks(grid, F.col("n_shards") * F.col("n_parts"))
+    nodes = index.drop("summary").withColumn("vec_ids", F.slice("vec_ids", 1, k + 1))
+    nodes = nodes.join(grid, _CELL).select(*nodes.columns, every("n_parts").alias("part"))
+    asked = asked.join(grid, _CELL).select(*asked.columns, every("n_shards").alias("shard"))
     tiles = nodes.repartition(n_tasks, *tile).groupBy(*tile).cogroup(asked.repartition(n_tasks, *tile).groupBy(*tile))
-    found = tiles.applyInArrow(search_shard, "query_id long, best array<struct<vec_id: long, score: double>>")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = found.select("query_id", F.inline("best")).select("query_id", rank.alias("rank"), "vec_id", "score")
+    found = tiles.applyInArrow(search_shard, "query_id long, cell int, best array<struct<vec_id: long, score: double>>")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
+    ranked = found.select("query_id", "cell", F.inline("best")).select("query_id", rank, "vec_id", "score", "cell")
     return ranked.where(F.col("rank") <= k)

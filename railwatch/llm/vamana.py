@@ -2,7 +2,8 @@
 
 It follows Subramanya and others, "DiskANN" (2019). Many points are searched and pruned at a time, so that each step is
 a few array operations. Nearness is the inner product. Pruning measures how far a product falls short of the greatest
-squared length, which for vectors of one length is half their squared distance.
+squared length, which for vectors of one length is half their squared distance. The longest few are shortened while the
+graph is built, since beside one very long vector all other products would look alike.
 """
 
 from dataclasses import dataclass
@@ -15,11 +16,18 @@ NO_NODE = -1
 _BATCH = 256
 _EXPANSIONS = 4
 
+# The share of a shard's vectors that keep their length while its graph is built.
+_UNSHORTENED = 0.98
+
+# The queries on which the width of a beam is tried.
+_TRIAL_QUERIES = 16
+
 
 @dataclass(frozen=True)
 class GraphSettings:
     """``degree`` edges leave a node at most. A candidate edge is pruned if a kept neighbour is ``relaxation`` times
     nearer to its end. Searches keep ``build_beam`` or ``search_beam`` nodes, and start from ``entries`` of them.
+    A search's beam is doubled until it finds ``recall`` of the true nearest nodes for a few of its queries.
     """
 
     degree: int = 32
@@ -28,6 +36,7 @@ class GraphSettings:
     search_beam: int = 64
     entries: int = 32
     seed: int = 0
+    recall: float = 0.98
 
 
 def single_precision(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
@@ -35,6 +44,23 @@ def single_precision(vectors: np.ndarray, axis: int | None = None) -> np.ndarray
     return (vectors / np.abs(vectors).max(axis=axis, keepdims=True)).astype(np.float32)
 
 
+def search_widely(
+    vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray, wanted: int, settings: GraphSettings
+) -> np.ndarray:
+    """Do :func:`beam_search` with a beam that is wide enough for these vectors to find the ``wanted`` nearest."""
+    points, queries = single_precision(vectors), single_precision(queries, axis=1)
+    beam, entries, wanted = max(settings.search_beam, wanted), max(settings.entries, wanted), min(wanted, len(points))
+    trial, rest = queries[:_TRIAL_QUERIES], queries[_TRIAL_QUERIES:]
+    products = trial @ points.T
+    is_near = products >= np.partition(products, -wanted, axis=1)[:, [-wanted]]
+    while True:
+        found = beam_search(points, edges, trial, beam, entries)
+        hits = (np.take_along_axis(is_near, found, axis=1) & (found != NO_NODE)).sum(axis=1)
+        if beam >= len(points) or np.minimum(hits, wanted).mean() >= settings.recall * wanted:
+            return np.concatenate([found, beam_search(points, edges, rest, beam, entries)]) if len(rest) else found
+        beam, entries = 2 * beam, 2 * entries
+
+
 def beam_search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: int, entries: int) -> np.ndarray:
     """Return for each query the nodes of its final beam, best first, padded with ``NO_NODE``.
 
@@ -116,15 +142,23 @@ def robust_prune(points: np.ndarray, owners: np.ndarray, candidates: np.ndarray,
     return edges
 
 
+def joining_order(vectors: np.ndarray, settings: GraphSettings) -> np.ndarray:
+    """Order vectors at random, except that half of the entries are the longest, which are near to many queries."""
+    longest = np.argsort(-np.linalg.norm(single_precision(vectors), axis=1), kind="stable")[: settings.entries // 2]
+    shuffled = np.random.default_rng(settings.seed).permutation(len(vectors))
+    return np.concatenate([longest, shuffled[~np.isin(shuffled, longest)]])
+
+
 def build_graph(vectors: np.ndarray, settings: GraphSettings) -> np.ndarray:
-    """Return the edges of distinct ``vectors`` in random order: a row of ``degree`` nodes or ``NO_NODE`` for each.
+    """Return the edges of distinct ``vectors`` in :func:`joining_order`: ``degree`` nodes or ``NO_NODE`` for each.
 
     Points join in growing batches. A search of the graph so far proposes each one's neighbours, pruning chooses among
     them, and the chosen link back. A node may gather twice its degree in edges before it is pruned again.
     """
     size, degree = len(vectors), settings.degree
-    points = single_precision(vectors)
-    points /= np.linalg.norm(points, axis=1).max()
+    scaled = vectors / np.abs(vectors).max()
+    lengths = np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), np.finfo(float).tiny)
+    points = (scaled / np.maximum(lengths, np.quantile(lengths, _UNSHORTENED, method="lower"))).astype(np.float32)
     edges = np.full((size, 2 * degree), NO_NODE, np.int32)
 
     def prune(owners: np.ndarray, candidates: np.ndarray) -> None:

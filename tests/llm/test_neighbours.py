@@ -34,6 +34,37 @@ def test_recall_across_shards_and_blocks(spark, kind):
         assert neighbours.recall(exact.where("rank <= 15"), exact) == 0.75
 
 
+def recall_of(found, vectors, query_ids) -> float:
+    """Compare with scoring every vector, whose ids are their row numbers. Every query must have 20 answers."""
+    products = vectors[query_ids] @ vectors.T
+    products[range(len(query_ids)), query_ids] = -np.inf
+    truth = {(query, near) for query, row in zip(query_ids, products, strict=True) for near in np.argsort(-row)[:20]}
+    pairs = {(row.query_id, row.vec_id) for row in found.collect()}
+    assert len(pairs) == len(truth)
+    return len(pairs & truth) / len(truth)
+
+
+@pytest.mark.parametrize(("dimensions", "stretch", "shard_vectors"), [(384, 1, 4096), (64, 1e4, 4096), (64, 1e4, 500)])
+def test_recall_in_many_dimensions_and_beside_one_very_long_vector(spark, dimensions, stretch, shard_vectors):
+    vectors = np.random.default_rng(11).normal(size=(4096, dimensions))
+    vectors[7] *= stretch
+    rows = table(spark, list(enumerate(vectors.tolist())), EMBEDDING)
+    index = neighbours.build_index(rows, shard_vectors=shard_vectors)
+    assert recall_of(neighbours.search(index, rows.where("vec_id % 40 = 0"), 20), vectors, range(0, 4096, 40)) >= 0.93
+
+
+@pytest.mark.parametrize("n_clusters", [20, 100])
+def test_on_clustered_vectors_a_query_visits_a_few_cells_however_many_there_are(spark, n_clusters):
+    chance = np.random.default_rng(12)
+    vectors = np.repeat(chance.normal(size=(n_clusters, 32)), 100, axis=0)
+    vectors += 0.3 * chance.normal(size=vectors.shape)
+    rows = table(spark, list(enumerate(vectors.tolist())), EMBEDDING)
+    index, queries = neighbours.build_index(rows, shard_vectors=200), rows.where("vec_id % 20 = 0")
+    assert index.select("cell").distinct().count() >= 0.9 * n_clusters
+    assert neighbours.route(index, queries, 20).count() <= 4 * queries.count()
+    assert recall_of(neighbours.search(index, queries, 20), vectors, range(0, len(vectors), 20)) >= 0.93
+
+
 def test_odd_vectors_ties_and_few_candidates(spark):
     rows = [(n, [1.0, 0.0]) for n in range(1, 6)] + [
         (6, [0.5, 3.0]), (6, [0.5, 3.0]), (7, [-1.0, 1e-300]), (8, [1.0, 2.0, 3.0])
