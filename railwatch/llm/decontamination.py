@@ -3,15 +3,21 @@
 The index is partitioned by document, like a search engine's: each file holds the postings of its own documents,
 clustered by term. Building it needs no shuffle, and no term's list, however long, ever meets in one task.
 
-A phrase is looked up from its rarest terms. The lists of the two rarest are intersected first, each shifted by the
-term's offset in the phrase. The lists of the other terms, which are long, are only read around the survivors.
+A phrase is looked up from its rarest terms, in two passes over the postings. The first fetches the lists of the two
+rarest, which are intersected, each shifted by the term's offset in the phrase. The second fetches the lists of the
+other terms, which are long, only around the survivors.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railwatch.llm.expressions import cased_words, let, lower_ascii, word_ngrams, words
-from railwatch.llm.staging import Scratch, broadcast_if_small, one_row_per_id, without_documents
+from railwatch.llm.staging import Scratch, broadcast_if_small, join_spread, one_row_per_id, without_documents
+from railwatch.sources.folders import materialize
 
 # Posted after a document's last word, so that the index also knows every document and its length.
 END_OF_DOCUMENT = ""
@@ -19,94 +25,143 @@ END_OF_DOCUMENT = ""
 # The long lists are read in stretches of 2 ** this many positions around a candidate.
 _STRETCH_BITS = 5
 
+# Terms fall into 2 ** this many buckets.
+_BUCKET_BITS = 12
+
 _PLACE = ["doc_id", "position", "term"]
 _PROBE = ["lead_term", "second_term", "gap"]
 
 
-def build_index(docs: DataFrame) -> DataFrame:
-    """Return the postings ``term``, ``doc_id``, ``position`` of all words, ready to be written as Parquet.
+@dataclass(frozen=True)
+class Index:
+    """Two stored tables: the ``postings`` (term, doc_id, position, bucket), and the ``frequencies`` (term, count)."""
+
+    postings: DataFrame
+    frequencies: DataFrame
+
+    def in_buckets_of(self, terms: DataFrame) -> DataFrame:
+        """Read the postings that share a bucket with any ``term``. For a few terms, Parquet skips most pages."""
+        buckets = ", ".join(str(row[0]) for row in terms.select(_bucket(F.col("term"))).distinct().collect())
+        return self.postings.where(f"bucket IN ({buckets or 'NULL'})").select(*_PLACE)
+
+    def lengths(self) -> DataFrame:
+        """Return every ``doc_id`` with its ``n_words``."""
+        is_end = (F.col("bucket") == _bucket(F.lit(END_OF_DOCUMENT))) & (F.col("term") == END_OF_DOCUMENT)
+        return self.postings.where(is_end).select("doc_id", F.col("position").cast("long").alias("n_words"))
+
+
+def _bucket(term: Column) -> Column:
+    return F.shiftright(F.hash(term), 32 - _BUCKET_BITS)
+
+
+def build_index(docs: DataFrame, store: Callable[[DataFrame], DataFrame] | None = None) -> Index:
+    """Index all words of all texts, however long. ``store`` writes a table and reads it back, by default for good.
 
     Words are runs of ASCII letters, digits and characters beyond ASCII, with A to Z lower-cased. Positions count
     from 0. A null or empty text has only its ``END_OF_DOCUMENT`` posting. Rows without a ``doc_id`` are left out,
     of rows that share one the greatest text counts, and other columns are ignored.
     """
+    store = store or partial(materialize, purpose="term-index")
     terms = F.array_append(cased_words(F.col("text")), END_OF_DOCUMENT)
     postings = one_row_per_id(docs.select("doc_id", "text")).select(
         "doc_id", F.posexplode(terms).alias("position", "word")
     )
     postings = postings.select(lower_ascii(F.col("word")).alias("term"), "doc_id", "position")
     # Sorting by a hash clusters each term as well as sorting by the term would, and is a radix sort.
-    return postings.sortWithinPartitions(F.hash("term"))
+    stored = store(postings.sortWithinPartitions(F.hash("term")).withColumn("bucket", _bucket(F.col("term"))))
+    counts = stored.where(F.col("term") != END_OF_DOCUMENT).groupBy("term").count()
+    return Index(stored, store(counts))
 
 
-def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
-    """Return every occurrence of a ``phrase`` in a stored ``index``: ``phrase``, ``doc_id``, ``start``, ``length``.
+def find_phrases(index: Index, phrases: DataFrame, slop: int = 0) -> DataFrame:
+    """Store every occurrence of a ``phrase``: ``phrase``, ``doc_id``, ``start``, ``positions`` and ``n_skipped``.
 
-    A phrase is index terms joined by single spaces. Null and empty ones match nothing, and repeats count once.
-    With ``slop`` 0 the terms must follow each other exactly. Otherwise each may lie up to ``slop`` positions from
-    where the phrase's rarest term (the first of equally rare ones) puts it, and ``start`` is that term's position
-    less its offset in the phrase.
+    A phrase is index terms joined by single spaces. Null and empty ones match nothing, and repeats count once. It
+    occurs where its terms follow in order, each at a position of its own, with at most ``slop`` other words between
+    them in all. Of the occurrences that share a ``start``, that with the earliest positions is listed; ``n_skipped``
+    counts its other words, and is 0 for an exact match.
     """
-    shifts = F.sequence(F.lit(-slop), F.lit(slop))
-    with Scratch(index.sparkSession, "phrase-search") as scratch:
-        plans = scratch.store(_rank_terms(index, phrases, scratch))
-        pairs = _intersect_two_rarest(index, scratch.store(plans.select(*_PROBE).distinct()), shifts)
-        candidates = scratch.store(
-            pairs.join(broadcast_if_small(plans), _PROBE).select(
-                "phrase", "doc_id", (F.col("lead_position") - F.col("lead_offset")).alias("start")
-            )
-        )
-        wanted = (
-            candidates.select("*", F.posexplode(F.split("phrase", " ")).alias("offset", "term"))
-            .select("*", F.explode(shifts).alias("shift"))
-            .withColumn("position", F.col("start") + F.col("offset") + F.col("shift"))
-        )
-        stretch = F.shiftright("position", _STRETCH_BITS).alias("stretch")
-        stretches = broadcast_if_small(scratch.store(wanted.select("doc_id", stretch).distinct()))
-        nearby = index.select(*_PLACE, stretch).join(stretches, ["doc_id", "stretch"], "left_semi")
-        present = wanted.join(nearby.select(*_PLACE), _PLACE, "left_semi")
-        terms_present = F.count_distinct("offset") if slop else F.count("*")
-        counted = present.groupBy("phrase", "doc_id", "start").agg(terms_present.cast("int").alias("length"))
-        return scratch.keep(counted.where(F.col("length") == F.size(F.split("phrase", " "))))
+    with Scratch(phrases.sparkSession, "phrase-search") as scratch:
+        return scratch.keep(_occurrences(index, phrases, slop, scratch))
 
 
-def _rank_terms(index: DataFrame, phrases: DataFrame, scratch: Scratch) -> DataFrame:
-    """Find the two rarest terms of each phrase, leaving out phrases with a term that occurs nowhere."""
+def _occurrences(index: Index, phrases: DataFrame, slop: int, scratch: Scratch) -> DataFrame:
     distinct = phrases.select("phrase").where(F.col("phrase") != "").distinct()
     terms = scratch.store(distinct.select("phrase", F.posexplode(F.split("phrase", " ")).alias("offset", "term")))
-    vocabulary = broadcast_if_small(terms.select("term").where(F.col("term") != END_OF_DOCUMENT).distinct())
-    frequencies = broadcast_if_small(scratch.store(index.join(vocabulary, "term", "left_semi").groupBy("term").count()))
-    entry = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "offset", "term")
-    ranked = (
-        terms.join(frequencies, "term", "left")
-        .groupBy("phrase")
-        .agg(F.sort_array(F.collect_list(entry)).alias("by"))
+    plans = scratch.store(_rank_terms(index, terms, scratch).withColumn("phrase_no", F.monotonically_increasing_id()))
+    leads = join_spread(_intersect_two_rarest(index, plans, slop, scratch), plans, "probe", weight="count")
+    base = F.col("lead_position") - F.col("lead_offset")
+    candidates = scratch.store(leads.select("phrase_no", "phrase", "lead_offset", "doc_id", base.alias("base")))
+
+    wanted = (
+        candidates.select("*", F.posexplode(F.split("phrase", " ")).alias("offset", "term"))
+        .select("*", F.explode(_shifts(F.col("offset") - F.col("lead_offset"), slop)).alias("shift"))
+        .withColumn("position", F.col("base") + F.col("offset") + F.col("shift"))
     )
+    stretch = F.shiftright("position", _STRETCH_BITS).alias("stretch")
+    stretches = broadcast_if_small(scratch.store(wanted.select("doc_id", stretch).distinct()))
+    nearby = index.in_buckets_of(terms).select("*", stretch).join(stretches, ["doc_id", "stretch"], "left_semi")
+    present = wanted.join(nearby.select(*_PLACE), _PLACE, "left_semi").groupBy("phrase_no", "doc_id", "base")
+    hits = present.agg(F.sort_array(F.collect_list(F.struct("offset", "position"))).alias("hits"))
+
+    starts = join_spread(hits, plans.select("phrase_no", "phrase", "count"), "phrase_no", weight="count").select(
+        "phrase", "doc_id", "hits", F.explode(F.sequence(F.col("base") - slop, "base")).alias("start")
+    )
+    chains = starts.withColumn("positions", F.explode(F.array(_earliest_chain(F.col("hits"), F.col("start")))))
+    n_skipped = F.try_element_at("positions", F.lit(-1)) - F.col("start") + 1 - F.size("positions")
+    whole = chains.where((F.size("positions") == F.size(F.split("phrase", " "))) & (n_skipped <= slop))
+    earliest = whole.groupBy("phrase", "doc_id", "start").agg(F.min("positions").alias("positions"))
+    return earliest.withColumn("n_skipped", n_skipped)
+
+
+def _shifts(gap: Column, slop: int) -> Column:
+    """How far skipped words can push a term that lies ``gap`` after the lead term: only away from it."""
+    return F.sequence(F.lit(0), F.signum(gap).cast("int") * slop)
+
+
+def _earliest_chain(hits: Column, start: Column) -> Column:
+    """From ``hits`` sorted by offset and position, take for each offset in turn the first position after the last."""
+
+    def extend(chain: Column, hit: Column) -> Column:
+        follows = F.coalesce(hit["position"] > F.try_element_at(chain, F.lit(-1)), hit["position"] == start)
+        is_next = (hit["offset"] == F.size(chain)) & follows
+        return F.when(is_next, F.array_append(chain, hit["position"])).otherwise(chain)
+
+    return F.aggregate(hits, F.array().cast("array<int>"), extend)
+
+
+def _rank_terms(index: Index, terms: DataFrame, scratch: Scratch) -> DataFrame:
+    """Find the two rarest terms of each phrase, leaving out phrases with a term that occurs nowhere."""
+    known = index.frequencies.join(broadcast_if_small(terms.select("term").distinct()), "term", "left_semi")
+    counted = join_spread(terms, scratch.store(known), "term", "left", by="phrase")
+    entry = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "offset", "term")
+    ranked = counted.groupBy("phrase").agg(F.sort_array(F.collect_list(entry)).alias("by"))
     lead = F.col("by")[0]
     second = F.coalesce(F.get("by", 1), lead)
-    return ranked.where(lead["count"] > 0).select(
+    plans = ranked.where(lead["count"] > 0).select(
         "phrase",
         lead["term"].alias("lead_term"),
         lead["offset"].alias("lead_offset"),
+        lead["count"].alias("count"),
         second["term"].alias("second_term"),
+        second["count"].alias("second_count"),
         (second["offset"] - lead["offset"]).alias("gap"),
     )
+    return plans.withColumn("probe", F.concat_ws(" ", *_PROBE))
 
 
-def _intersect_two_rarest(index: DataFrame, probes: DataFrame, shifts: Column) -> DataFrame:
+def _intersect_two_rarest(index: Index, plans: DataFrame, slop: int, scratch: Scratch) -> DataFrame:
     """Find where a probe's second term lies ``gap`` after its lead term. Overlapping phrases share their probes."""
-    leads = index.withColumnsRenamed({"term": "lead_term", "position": "lead_position"})
-    expected = leads.join(broadcast_if_small(probes), "lead_term").select(
-        "doc_id",
-        "lead_position",
-        *_PROBE,
-        F.col("second_term").alias("term"),
-        F.explode(shifts).alias("shift"),
+    terms = plans.select(F.col("lead_term").alias("term"), "count").union(plans.select("second_term", "second_count"))
+    terms = scratch.store(terms.distinct())
+    lists = scratch.store(join_spread(index.in_buckets_of(terms), terms, "term", "left_semi", weight="count"))
+    leads = lists.withColumnsRenamed({"term": "lead_term", "position": "lead_position"})
+    probes = scratch.store(plans.select("probe", *_PROBE, "count").distinct())
+    expected = join_spread(leads, probes, "lead_term", weight="count").select(
+        "*", F.col("second_term").alias("term"), F.explode(_shifts(F.col("gap"), slop)).alias("shift")
     )
     expected = expected.withColumn("position", F.col("lead_position") + F.col("gap") + F.col("shift"))
-    second_terms = broadcast_if_small(probes.select(F.col("second_term").alias("term")).distinct())
-    met = expected.join(index.join(second_terms, "term", "left_semi"), _PLACE, "left_semi")
-    return met.select("doc_id", "lead_position", *_PROBE).distinct()
+    return expected.join(lists.hint("merge"), _PLACE, "left_semi").select("doc_id", "lead_position", "probe").distinct()
 
 
 def item_windows(benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -124,38 +179,39 @@ def item_windows(benchmark: DataFrame, window: int = 10) -> DataFrame:
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
-    """Report per ``doc_id`` which of its words lie inside an occurrence of a benchmark item's window.
+    """Report per ``doc_id`` which of its words belong to an occurrence of a benchmark item's window.
 
     Returns ``n_words``, ``n_hit``, ``spans`` (the maximal runs of hit words, as ``start`` and ``end`` positions, the
-    end excluded) and ``item_ids`` (sorted). A document without words or hits has zeros and empty arrays. Items that
-    share a window are all listed, and one with a null id causes hits but is not listed. Odd rows of ``docs`` are
-    treated as in :func:`build_index`; empty tables give no rows, or no hits.
+    end excluded) and ``item_ids`` (sorted). An occurrence may skip ``slop`` words, which are not hit; ``n_exact`` and
+    ``exact_item_ids`` are what is left without any. A document without words or hits has zeros and empty arrays. Items
+    that share a window are all listed, and one with a null id causes hits but is not listed. Very long texts and odd
+    rows of ``docs`` are treated as in :func:`build_index`; empty tables give no rows, or no hits.
     """
+
+    def gathered(column: str, name: str) -> list[Column]:
+        exact = F.when(F.col("n_skipped") == 0, F.col(column))
+        return [F.collect_set(column).alias(name), F.collect_set(exact).alias(f"exact_{name}")]
+
+    def listed(name: str) -> Column:
+        return F.sort_array(F.coalesce(name, F.array()))
+
     with Scratch(docs.sparkSession, "contamination") as scratch:
-        index = scratch.store(build_index(docs))
+        index = build_index(docs, scratch.store)
         windows = scratch.store(item_windows(benchmark, window))
-        matches = find_phrases(index, windows, slop)
-        lengths = index.where(F.col("term") == END_OF_DOCUMENT).select(
-            "doc_id", F.col("position").cast("long").alias("n_words")
-        )
-        covered = matches.select(
-            "doc_id", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("position")
-        )
-        hit = covered.groupBy("doc_id").agg(F.collect_set("position").alias("positions"))
-        items = (
-            matches.join(broadcast_if_small(windows), "phrase")
-            .groupBy("doc_id")
-            .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-        )
-        inside = F.filter(F.coalesce("positions", F.array()), lambda place: (place >= 0) & (place < F.col("n_words")))
-        report = lengths.join(hit, "doc_id", "left").join(items, "doc_id", "left").withColumn("positions", inside)
+        matches = scratch.store(_occurrences(index, windows, slop, scratch))
+        covered = matches.select("doc_id", "n_skipped", F.explode("positions").alias("position"))
+        hit = covered.groupBy("doc_id").agg(*gathered("position", "positions"))
+        items = join_spread(matches, windows, "phrase").groupBy("doc_id").agg(*gathered("item_id", "item_ids"))
+        report = index.lengths().join(hit, "doc_id", "left").join(items, "doc_id", "left")
         return scratch.keep(
             report.select(
                 "doc_id",
                 "n_words",
-                F.size("positions").cast("long").alias("n_hit"),
-                _runs(F.col("positions")).alias("spans"),
-                F.coalesce("item_ids", F.array()).alias("item_ids"),
+                F.size(listed("positions")).cast("long").alias("n_hit"),
+                _runs(listed("positions")).alias("spans"),
+                listed("item_ids").alias("item_ids"),
+                F.size(listed("exact_positions")).cast("long").alias("n_exact"),
+                listed("exact_item_ids").alias("exact_item_ids"),
             )
         )
 

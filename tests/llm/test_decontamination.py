@@ -6,7 +6,6 @@ import pytest
 
 from railwatch.llm import staging
 from railwatch.llm.decontamination import build_index, contamination, drop_contaminated, find_phrases
-from railwatch.sources.folders import materialize
 from tests.llm.made_up import DOCUMENT, odd_rows, prose, table, texts_by_id, with_clashing_columns, words_of
 
 ITEM = "item_id long, text string"
@@ -65,12 +64,43 @@ def test_hits_equal_a_scan_whether_or_not_anything_is_broadcast(spark, planted,
     assert [found[doc_id][2] for doc_id in (20, 21, 22, 23)] == [[1, 2, 10], [], [2], [3, 4]]
 
 
-def test_proximity_allows_each_term_to_stray(spark):
-    docs = [(1, "big red fox"), (2, "big very red fox"), (3, "big so very red fox"), (4, "big red big red")]
-    index = materialize(build_index(table(spark, docs, DOCUMENT)), "index")
-    phrases = table(spark, [("big red fox",), ("",), (None,)], "phrase string")
-    assert [(row.doc_id, row.start) for row in find_phrases(index, phrases).collect()] == [(1, 0)]
-    assert sorted((row.doc_id, row.start) for row in find_phrases(index, phrases, slop=1).collect()) == [(1, 0), (2, 1)]
+def earliest_positions(terms, phrase, start):
+    positions = [start]
+    for term in phrase[1:]:
+        positions.append(next((at for at in range(positions[-1] + 1, len(terms)) if terms[at] == term), 10**6))
+    return positions
+
+
+@pytest.mark.parametrize("slop", [0, 1, 2])
+def test_proximity_matches_equal_a_scan_also_with_repeated_words(spark, slop):
+    chance = random.Random(2)
+
+    def text(n_words):
+        return " ".join(chance.choices(["no", "yes", "so", "rare"], [6, 4, 2, 1], k=n_words))
+
+    docs = [(doc_id, text(chance.randrange(40))) for doc_id in range(30)]
+    phrases = {text(chance.randint(1, 5)) for _ in range(40)} | {"no no", "no absent"}
+    expected = []
+    for doc_id, terms in ((doc_id, own.split()) for doc_id, own in docs):
+        for phrase in phrases:
+            for start in (at for at, term in enumerate(terms) if term == phrase.split()[0]):
+                positions = earliest_positions(terms, phrase.split(), start)
+                if (n_skipped := positions[-1] - start + 1 - len(positions)) <= slop:
+                    expected.append((phrase, doc_id, start, positions, n_skipped))
+    asked = table(spark, [(phrase,) for phrase in (*phrases, "", None)], "phrase string")
+    assert sorted(find_phrases(build_index(table(spark, docs, DOCUMENT)), asked, slop).collect()) == sorted(expected)
+
+
+def test_a_near_occurrence_hits_its_own_words_and_no_word_serves_twice(spark):
+    docs = [(1, "big red fox"), (2, "big very red fox"), (3, "big so very red fox"), (4, "x no y")]
+    items = table(spark, [(1, "big red fox"), (2, "no no")], ITEM)
+    report = contamination(table(spark, docs, DOCUMENT), items, slop=1).drop("n_words")
+    assert sorted(report.collect()) == [
+        (1, 3, [(0, 3)], [1], 3, [1]),
+        (2, 3, [(0, 1), (2, 4)], [1], 0, []),
+        (3, 0, [], [], 0, []),
+        (4, 0, [], [], 0, []),
+    ]
 
 
 def test_empty_tables(spark):
