@@ -6,6 +6,9 @@ hypergeometric sample of its blocks and its right child the rest. That is how a
 spread them, but only counts travel down the tree. Each shard ends with a range of every source's draws. The ranges
 are disjoint, a keyed permutation turns draws into blocks, and the shard shuffles its blocks by itself.
 
+A node holds the counts of a few hundred sources at most. More sources form several teams, each with a tree of its own
+whose leaves get even shares of the team's blocks, so the work is linear in the sources and spreads over tasks.
+
 All randomness is hashed from the seed, so reruns, other partitionings and repeated tasks give the same mix.
 """
 
@@ -16,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railwatch.llm.expressions import divide_whole, let
-from railwatch.llm.staging import Scratch, broadcast_if_small, one_row_per_id, unused_name
+from railwatch.llm.staging import Scratch, join_spread, one_row_per_id, unused_name
 from railwatch.operators.joins import join_null_safe
 from railwatch.operators.ordered import with_preceding
 from railwatch.sources.folders import materialize
@@ -28,7 +31,14 @@ _WORD = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
 _LAYOUT_BITS = 10
 
 # The tree's nodes are spread over the executors anew after this many levels.
-_LEVELS_PER_STAGE = 8
+_LEVELS_PER_STAGE = 4
+
+# Sources per team on average. A source's number is its team's, followed by this many bits for its place in the team.
+_TEAM_SOURCES = 128
+_TEAM_BITS = 20
+
+# A task splits at most this many nodes, or draws the blocks of as many shards.
+_PER_TASK = 512
 
 _PERMUTATION_ROUNDS = 24
 
@@ -45,8 +55,8 @@ class MixLayout:
 def document_sizes(docs: DataFrame) -> DataFrame:
     """Store ``doc_id``, ``source`` and ``size``, the number of words between ASCII white space.
 
-    A null or empty text has size 0, and a null source is a source of its own. Rows without a ``doc_id`` are left
-    out, of rows that share one the greatest text counts, and other columns are ignored.
+    A null or empty text has size 0, a very long one is counted whole, and a null source is a source of its own. Rows
+    without a ``doc_id`` are left out, of rows that share one the greatest text counts, and other columns are ignored.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
     named = one_row_per_id(docs.select("doc_id", "source", "text"))
@@ -58,22 +68,25 @@ def source_targets(sizes: DataFrame, weights: DataFrame, total_share: float, max
 
     The sources share ``total_share`` times all words by their ``weight`` in ``weights``. No target exceeds
     ``max_epochs`` times its source's size; the excess is shared again by weight until none does. A source without a
-    positive weight gets nothing, and one listed twice has its weights added. One task sees one row per source.
+    positive weight gets nothing, and one listed twice has its weights added. No sources give no rows.
     """
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     weights = weights.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
-    weight = F.greatest(F.col("weight"), F.lit(0.0))
-    cap = F.when(weight > 0, F.col("source_size") * float(max_epochs)).otherwise(0.0)
-    # If the sources that fill up first are at their caps, the others share the rest at one level per unit of weight.
-    # Capping too few or too many of them both understate that level, so the true one is the greatest.
-    filling = Window.orderBy(F.try_divide(cap, weight), "source")
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    capped = F.coalesce(F.sum(cap).over(filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-    open_weight = F.sum(weight).over(everything) - F.sum(weight).over(filling) + weight
-    level = F.try_divide(F.sum("source_size").over(everything) * total_share - capped, open_weight)
-    levels = join_null_safe(totals, weights, ["source"], "left").withColumn("level", level)
-    target = F.least(cap, F.max("level").over(everything) * weight)
-    return materialize(levels.select("source", "source_size", target.alias("target")), "source-targets")
+    size, weight = F.col("source_size"), F.greatest(F.col("weight"), F.lit(0.0))
+    cap = size * float(max_epochs)
+    with Scratch(sizes.sparkSession, "source-targets") as scratch:
+        sources = scratch.store(join_null_safe(totals, weights, ["source"], "left"))
+        # The sources that are not full share the rest at one level per unit of weight, which may fill more of them.
+        # This is Newton's method on the total, so it takes few rounds however many sources there are.
+        level = 0.0
+        while True:
+            is_full = (weight > 0) & (cap <= level * weight)
+            rest = F.sum(size) * total_share - F.sum(F.when(is_full, size).otherwise(0)) * float(max_epochs)
+            open_weight = F.sum(F.when(~is_full, weight).cast("decimal(38,18)")).cast("double")
+            raised = sources.agg(F.try_divide(rest, open_weight)).first()[0]
+            if raised is None or raised <= level:
+                return scratch.keep(sources.select("source", size, F.least(cap, level * weight).alias("target")))
+            level = raised
 
 
 def plan_mix(sizes: DataFrame, targets: DataFrame, layout: MixLayout = MixLayout()) -> DataFrame:
@@ -85,9 +98,12 @@ def plan_mix(sizes: DataFrame, targets: DataFrame, layout: MixLayout = MixLayout
     """
     with Scratch(sizes.sparkSession, "mix") as scratch:
         quotas = scratch.store(_quotas(targets, layout.block_words))
-        sources = broadcast_if_small(quotas)
-        draws = _draw_blocks(_split_quotas(quotas, layout, scratch).join(sources, "source_no"), layout)
-        numbered = join_null_safe(sizes.where(F.col("size") > 0), sources.select("source", "source_no"), ["source"])
+        n_shards = max(1, math.ceil((quotas.agg(F.sum("quota")).first()[0] or 0) / layout.shard_blocks))
+        shares = scratch.store(_split_quotas(quotas, n_shards, layout.seed))
+        shares = join_spread(shares, quotas.drop("source"), "source_no", weight="quota", by="shard")
+        draws = _draw_blocks(_spread(shares, n_shards, "shard"), layout)
+        numbers = _by_name(quotas.select("source", "source_no", "quota"))
+        numbered = join_spread(_by_name(sizes.where(F.col("size") > 0)), numbers, "source")
         pieces = _cut_into_blocks(numbered, layout).join(draws, ["source_no", "block"])
         # The last block drawn from a source is cut short, to meet the target exactly.
         n_words = F.least("n_words", F.col("words_wanted") - F.col("offset"))
@@ -95,6 +111,17 @@ def plan_mix(sizes: DataFrame, targets: DataFrame, layout: MixLayout = MixLayout
         return scratch.keep(pieces.select("shard", "slot", "offset", "doc_id", "first_word", "n_words", "epoch"))
 
 
+def _by_name(rows: DataFrame) -> DataFrame:
+    """Give the null ``source`` a name that no other has, so that a plain join matches it."""
+    return rows.withColumn("source", F.concat_ws("=", F.lit("source"), "source"))
+
+
+def _spread(rows: DataFrame, n_groups: int, *keys: str) -> DataFrame:
+    """Repartition into a stated number of tasks, since adaptive execution would merge these few, costly rows."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(1, min(n_groups, 2 * n_cores), math.ceil(n_groups / _PER_TASK)), *keys)
+
+
 def _quotas(targets: DataFrame, block_words: int) -> DataFrame:
     """Number the sources that give anything, and turn their targets into a ``quota`` of blocks."""
 
@@ -103,9 +130,11 @@ def _quotas(targets: DataFrame, block_words: int) -> DataFrame:
 
     size, wanted = F.col("source_size"), F.col("target_words")
     giving = targets.withColumn("target_words", F.round("target").cast("long")).where((wanted > 0) & (size > 0))
+    team = F.pmod(F.xxhash64("source"), F.lit(max(1, math.ceil(giving.count() / _TEAM_SOURCES))))
+    place = F.row_number().over(Window.partitionBy(team).orderBy("source")) - 1
     return giving.select(
         "source",
-        (F.row_number().over(Window.orderBy("source")) - 1).alias("source_no"),
+        (F.shiftleft(team, _TEAM_BITS) + place).alias("source_no"),
         "source_size",
         "target_words",
         blocks(size).alias("epoch_blocks"),
@@ -113,29 +142,36 @@ def _quotas(targets: DataFrame, block_words: int) -> DataFrame:
     )
 
 
-def _split_quotas(quotas: DataFrame, layout: MixLayout, scratch: Scratch) -> DataFrame:
-    """Run the splitting tree, and return per ``shard`` and ``source_no`` its ``first_draw`` and ``n_draws``."""
-    n_shards = max(1, math.ceil((quotas.agg(F.sum("quota")).first()[0] or 0) / layout.shard_blocks))
+def _split_quotas(quotas: DataFrame, n_shards: int, seed: int) -> DataFrame:
+    """Run the splitting trees, and return per ``shard`` and ``source_no`` its ``first_draw`` and ``n_draws``."""
+    n_teams = math.ceil(quotas.count() / _TEAM_SOURCES)
     counts = F.sort_array(F.collect_list(F.struct("source_no", "quota")))["quota"]
-    nodes = quotas.agg(counts.alias("counts")).select(
-        F.lit(0).cast("long").alias("shard"),
-        F.lit(n_shards).cast("long").alias("n_shards"),
-        "counts",
-        F.transform("counts", lambda count: count * 0).alias("firsts"),
+    teams = quotas.groupBy(F.shiftright("source_no", _TEAM_BITS).alias("team"))
+    teams = teams.agg(counts.alias("counts"), F.sum("quota").alias("team_blocks"))
+    blocks = [F.shiftright("team", _LAYOUT_BITS)]
+    teams = with_preceding(teams, "before", F.sum, F.col("team_blocks"), keys=[], order=["team"], blocks=blocks)
+    nodes = teams.fillna({"before": 0}).withColumns(
+        {
+            "shard": F.lit(0).cast("long"),
+            "n_shards": F.lit(n_shards).cast("long"),
+            "firsts": F.transform("counts", lambda count: count * 0),
+        }
     )
-    children = F.inline(_children(layout.seed))
-    for level in range(1, (n_shards - 1).bit_length() + 1):
-        nodes = nodes.select(children).where(F.col("n_shards") > 0)
+    children = F.inline(_children(seed, n_shards))
+    for level in range((n_shards - 1).bit_length()):
         if level % _LEVELS_PER_STAGE == 0:
-            nodes = scratch.store(nodes).repartition(2**_LEVELS_PER_STAGE, "shard")
-    shares = nodes.select("shard", F.posexplode(F.arrays_zip("firsts", "counts")).alias("source_no", "share"))
-    shares = shares.select(
-        "shard", "source_no", F.col("share.firsts").alias("first_draw"), F.col("share.counts").alias("n_draws")
+            nodes = _spread(nodes, min(n_teams * 2**level, n_shards * _PER_TASK), "team", "shard")
+        nodes = nodes.select("team", "before", "team_blocks", children).where(F.array_max("counts") > 0)
+    shares = nodes.select("team", "shard", F.posexplode(F.arrays_zip("firsts", "counts")).alias("place", "share"))
+    return shares.where(F.col("share.counts") > 0).select(
+        "shard",
+        (F.shiftleft("team", _TEAM_BITS) + F.col("place")).alias("source_no"),
+        F.col("share.firsts").alias("first_draw"),
+        F.col("share.counts").alias("n_draws"),
     )
-    return scratch.store(shares.where(F.col("n_draws") > 0)).repartition("shard")
 
 
-def _children(seed: int) -> Column:
+def _children(seed: int, all_shards: int) -> Column:
     """Split a node's shards in halves, and its blocks between them by drawing without replacement, source by source."""
     shard, n_shards, counts, firsts = map(F.col, ("shard", "n_shards", "counts", "firsts"))
     left_shards = divide_whole(n_shards, 2)
@@ -163,8 +199,13 @@ def _children(seed: int) -> Column:
             )
         )
 
+    def dealt_left(n_blocks: Column) -> Column:
+        """What the left shards would get of that many blocks, if they were dealt round all shards in turn."""
+        last_round = F.least(F.greatest(n_blocks % all_shards - shard, F.lit(0)), left_shards)
+        return divide_whole(n_blocks, all_shards) * left_shards + last_round
+
     total = F.aggregate(counts, F.lit(0).cast("long"), lambda sum_so_far, count: sum_so_far + count)
-    left_total = divide_whole(total.cast("decimal(19,0)") * left_shards, n_shards)
+    left_total = dealt_left(F.col("before") + F.col("team_blocks")) - dealt_left(F.col("before"))
     start = state(total, left_total, F.array().cast("array<long>"))
     return let(F.aggregate(counts, start, draw_source)["drawn"], both)
 

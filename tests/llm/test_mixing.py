@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from railwatch.llm import mixing
+from railwatch.llm import mixing, staging
 from railwatch.llm.mixing import MixLayout
 from tests.llm.made_up import prose, table, with_clashing_columns
 
@@ -74,6 +74,18 @@ def test_the_mix_repeats_and_its_texts_are_the_planned_words(docs, planned):
     assert all(row.text.split() == words[row.doc_id][row.first_word :][: row.n_words] for row in mixed)
 
 
+def test_thousands_of_sources_meet_their_targets_in_even_shards_without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(staging, "BROADCAST_BYTES", 0)
+    source = F.when(F.col("id") % 3 > 0, F.col("id").cast("string")).alias("source")
+    sizes = spark.range(6000).select(F.col("id").alias("doc_id"), source, (1 + F.col("id") % 29).alias("size"))
+    targets = mixing.source_targets(sizes, sizes.select("source", F.lit(1).alias("weight")), 1.3, 2)
+    pieces = mixing.plan_mix(sizes, targets, MixLayout(block_words=7, shard_blocks=500)).join(sizes, "doc_id")
+    taken = dict(pieces.groupBy("source").sum("n_words").collect())
+    assert all(abs(taken[row.source] - row.target) <= 0.5 for row in targets.collect())
+    n_blocks = [row[1] for row in pieces.groupBy("shard").agg(F.count_distinct("slot")).collect()]
+    assert len(taken) == 4001 and len(n_blocks) > 16 and max(n_blocks) - min(n_blocks) <= 1
+
+
 def test_hypergeometric_draws_follow_their_distribution(spark):
     drawn = mixing.hypergeometric(F.lit(30).cast("long"), F.lit(12).cast("long"), F.lit(25).cast("long"), F.col("id"))
     counts = dict(spark.range(20_000).groupBy(drawn).count().collect())
