@@ -1,85 +1,116 @@
-"""How licence notices are worded: the templates that the licence classifier learns from and is confirmed by."""
+"""How licence notices are worded: the templates that confirm a family, and what surrounds them in real files."""
+
+from dataclasses import dataclass
 
 UNKNOWN = "unknown"
 
-# Ways to introduce a licence's name.
-INTRODUCTIONS = (
-    "licensed under",
-    "released under",
-    "distributed under",
-    "available under",
-    "published under",
-    "this work is licensed under",
-    "under the terms of",
-)
+# In a template, these stand for the start of a line, its end, and any version number.
+LINE_START, LINE_END, VERSION = "^", "$", "#"
+
+
+@dataclass(frozen=True)
+class Template:
+    """A wording that confirms a ``family``. Case, punctuation and version numbers do not matter.
+
+    A wording that shows a licence's whole text ``cites`` the families which that text only talks about. A ``weak`` one
+    counts only in a document without any other notice, as "All rights reserved" does, which opens many a grant.
+    """
+
+    family: str
+    text: str
+    cites: tuple[str, ...] = ()
+    weak: bool = False
+
 
 # The usual names of the licences of each family.
 NAMES = {
-    "apache": ("the Apache License, Version 2.0", "the Apache License", "Apache 2.0", "the Apache Software License"),
-    "mit": ("the MIT License", "the MIT licence", "the Expat License"),
-    "bsd": ("the BSD License", "the BSD 3-Clause License", "the BSD 2-Clause License", "a BSD-style license"),
-    "gpl": (
-        "the GNU General Public License", "the GNU General Public License, version 3", "the GNU GPL", "GPLv2", "GPLv3"
-    ),
-    "lgpl": ("the GNU Lesser General Public License", "the GNU Library General Public License", "the LGPL"),
-    "agpl": ("the GNU Affero General Public License", "the AGPL"),
-    "mpl": ("the Mozilla Public License", "the Mozilla Public License, v. 2.0", "MPL 2.0"),
-    "cc-by": ("CC BY 4.0", "CC BY 3.0", "a Creative Commons Attribution 4.0 International License"),
-    "cc-by-sa": ("CC BY-SA 4.0", "CC BY-SA 3.0", "a Creative Commons Attribution-ShareAlike License"),
-    "cc-by-nc": (
-        "CC BY-NC 4.0", "CC BY-NC-SA 4.0", "CC BY-NC-ND 4.0", "a Creative Commons Attribution-NonCommercial License"
-    ),
-    "cc-by-nd": ("CC BY-ND 4.0", "CC BY-ND 3.0", "a Creative Commons Attribution-NoDerivatives License"),
-    "public-domain": ("CC0 1.0", "CC0", "the Unlicense"),
+    "apache": ("Apache License", "Apache Software License", "Apache"),
+    "mit": ("MIT License", "Expat License", "MIT"),
+    "bsd": ("BSD License", "BSD Clause License", "BSD-style License", "Clause BSD License", "BSD Clause", "BSD"),
+    "isc": ("ISC License", "ISC"),
+    "gpl": ("GNU General Public License", "GNU GPL", "GPL"),
+    "lgpl": ("GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPL"),
+    "agpl": ("GNU Affero General Public License", "GNU AGPL", "AGPL"),
+    "mpl": ("Mozilla Public License", "MPL"),
+    "cc-by": ("CC BY", "Creative Commons Attribution License", "Creative Commons Attribution International"),
+    "cc-by-sa": ("CC BY-SA", "Creative Commons Attribution-ShareAlike"),
+    "cc-by-nc": ("CC BY-NC", "CC BY-NC-SA", "CC BY-NC-ND", "Creative Commons Attribution-NonCommercial"),
+    "cc-by-nd": ("CC BY-ND", "Creative Commons Attribution-NoDerivatives"),
+    "public-domain": ("CC0", "Unlicense"),
 }
 
-# Sentences that stand by themselves in the standard notices, and SPDX tags.
-SENTENCES = {
-    "apache": ("SPDX-License-Identifier: Apache-2.0", "http://www.apache.org/licenses/LICENSE-2.0"),
-    "mit": (
-        "SPDX-License-Identifier: MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    ),
-    "bsd": (
-        "SPDX-License-Identifier: BSD-3-Clause",
-        "SPDX-License-Identifier: BSD-2-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    ),
-    "gpl": ("SPDX-License-Identifier: GPL-2.0", "SPDX-License-Identifier: GPL-3.0"),
-    "lgpl": ("SPDX-License-Identifier: LGPL-2.1", "SPDX-License-Identifier: LGPL-3.0"),
-    "agpl": ("SPDX-License-Identifier: AGPL-3.0",),
-    "mpl": ("SPDX-License-Identifier: MPL-2.0", "If a copy of the MPL was not distributed with this file"),
-    "public-domain": (
-        "This is free and unencumbered software released into the public domain",
-        "This work is dedicated to the public domain",
-    ),
-    "proprietary": (
-        "All rights reserved", "Proprietary and confidential", "Unauthorized copying is strictly prohibited"
-    ),
-}
+# Names that also mean other things, so that "under the MIT" or a line "Apache 2" proves nothing.
+AMBIGUOUS_NAMES = frozenset({"Apache", "MIT", "BSD", "ISC"})
+
+# What makes a notice of any name, of a name that is not ambiguous, and of such a name on a line of its own.
+STRONG_FRAMES = ("licensed under {}", "released under {}", "SPDX-License-Identifier: {}", "^ License: {}")
+PLAIN_FRAMES = ("under the {}", "under a {}", "available under {}", "under the terms of the {}", "subject to the {}")
+TITLE_FRAMES = ("^ {} $", "^ The {} $", "^ {} #")
+
+_GNU = ("gpl", "lgpl", "agpl")
+
+# Sentences and titles of the standard texts.
+SENTENCES = (
+    Template("apache", "www.apache.org/licenses/LICENSE"),
+    Template("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    Template("isc", "distribute this software for any purpose with or without fee is hereby granted"),
+    Template("gpl", "GNU General Public License, June", _GNU),
+    Template("gpl", "GNU General Public License, February", _GNU),
+    Template("lgpl", "GNU Lesser General Public License, June", _GNU),
+    Template("lgpl", "GNU Lesser General Public License, February", _GNU),
+    Template("lgpl", "GNU Library General Public License, June", _GNU),
+    Template("agpl", "GNU Affero General Public License, November", _GNU),
+    Template("mpl", "If a copy of the MPL was not distributed with this file"),
+    Template("mpl", "^ Mozilla Public License #", _GNU),
+    Template("mpl", "^ Mozilla Public License $", _GNU),
+    Template("public-domain", "This is free and unencumbered software released into the public domain"),
+    Template("public-domain", "is dedicated to the public domain"),
+    Template("proprietary", "All rights reserved", weak=True),
+    Template("proprietary", "Proprietary and confidential"),
+    Template("proprietary", "Unauthorized copying is strictly prohibited"),
+)
 
 # Names of licences outside the families, which must come out as unknown.
 OTHER_NAMES = (
-    "the Eclipse Public License",
-    "the Artistic License 2.0",
-    "the Boost Software License, Version 1.0",
-    "the Open Database License",
-    "the GNU Free Documentation License",
-    "a commercial license",
-    "this agreement",
+    "Eclipse Public License",
+    "Artistic License",
+    "Boost Software License",
+    "Open Database License",
+    "GNU Free Documentation License",
+    "commercial license",
+    "agreement",
+)
+
+# What stands before and after a notice in its paragraph, whatever the family.
+LEAD_INS = (
+    "This work is",
+    "The contents of this file are",
+    "This program is free software: you can redistribute it and/or modify it",
+    "This Source Code Form is",
+    "Copyright (c) 2019 The Authors.",
+    "Unless otherwise noted, text and images are",
+)
+FOLLOW_UPS = (
+    "You may not use this file except in compliance with the License.",
+    "See the LICENSE file in the project root for details.",
+    "as published by the Free Software Foundation, either version 2 of the License, or any later version.",
+    "provided that the following conditions are met:",
+    "to deal in the Software without restriction, including the rights to use, copy, modify and distribute it",
+    "It is distributed in the hope that it will be useful, but without any warranty.",
 )
 
 # Prose that uses the words of notices without granting anything.
 MENTIONS = (
     "she renewed her driver's license",
     "the film was released in 2004 under a new title",
-    "researchers at MIT published the work",
+    "researchers at MIT published the work in June",
     "er kam mit dem Zug",
     "an Apache helicopter",
     "configure the Apache web server",
-    "the general public was not informed",
+    "the general public was not informed until February",
     "human rights are protected under the law",
-    "all seats are reserved",
+    "all seats are reserved for November",
     "the House of Commons",
     "a creative approach to attribution",
     "this version is available free of charge",
@@ -93,17 +124,23 @@ MENTIONS = (
 
 # Words too common to mark a notice, so that n-grams of nothing else are not features.
 COMMON_WORDS = frozenset(
-    """a all an and any are as at be by for from her if in into is it its me not of on or she the this to
-    was with""".split()
+    """a all an and any are as at be but by can for from her if in into is it its may me not of on or she that the this
+    to was will with you""".split()
 )
 
 
-def notice_templates() -> list[tuple[str, str]]:
-    """Every known wording, with its family."""
-    named = [(family, f"{opening} {name}") for family in NAMES for name in NAMES[family] for opening in INTRODUCTIONS]
-    return named + [(family, sentence) for family in SENTENCES for sentence in SENTENCES[family]]
+def notice_templates() -> list[Template]:
+    """Every known wording."""
+    framed = [
+        Template(family, frame.format(name))
+        for family, names in NAMES.items()
+        for name in names
+        for frame in STRONG_FRAMES + (() if name in AMBIGUOUS_NAMES else PLAIN_FRAMES + TITLE_FRAMES)
+    ]
+    return [*SENTENCES, *framed]
 
 
-def unknown_examples() -> list[str]:
+def unknown_wordings() -> list[str]:
     """Wordings that belong to no family."""
-    return [f"{opening} {name}" for name in OTHER_NAMES for opening in INTRODUCTIONS] + [*MENTIONS, *INTRODUCTIONS, ""]
+    frames = STRONG_FRAMES + PLAIN_FRAMES + TITLE_FRAMES
+    return [*(frame.format(name) for name in (*OTHER_NAMES, "") for frame in frames), *MENTIONS, *LEAD_INS, *FOLLOW_UPS]

@@ -1,97 +1,120 @@
 """Finding licence notices in documents, paragraph by paragraph.
 
 A sparse logistic regression on word n-grams names the licence family of each paragraph, or calls it unknown. Its
-probabilities are calibrated on held-out examples. A prediction is confirmed if the paragraph also holds most of one of
-that family's templates. Model and templates become literals of one column expression, so a scan has no shuffle.
+probabilities are calibrated on wordings that it has not seen. A prediction is confirmed if the paragraph also holds
+most word triples of one of that family's templates. Version numbers and denials, such as "not licensed under ...", are
+left out of both steps. Model and templates become literals of one column expression, so a scan has no shuffle.
 """
 
 import random
+import re
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railwatch.llm import licence_notices
-from railwatch.llm.expressions import constant, let, word_ngrams, words
-from railwatch.llm.licence_notices import COMMON_WORDS, UNKNOWN
+from railwatch.llm import licence_notices as notices
+from railwatch.llm.expressions import constant, let, word_ngrams
+from railwatch.llm.licence_notices import COMMON_WORDS, LINE_END, LINE_START, UNKNOWN, VERSION, Template
 from railwatch.llm.logistic import LinearModel, fit_logistic
 from railwatch.llm.staging import Scratch, literal_table
 
-# A paragraph ends at a blank line, or at a line break after a sentence. Other line breaks only wrap it.
-_PARAGRAPH_END = r"\n(?:[ \t\r]*\n|(?<=[.!?]\n)|(?<=[.!?]\r\n))"
+# A paragraph ends at a line that is blank but for comment marks, or at a line break after a sentence. Other line breaks
+# only wrap it.
+_PARAGRAPH_END = r"\n(?:[ \t\r\f#*/]*\n|(?<=[.!?]\n)|(?<=[.!?]\r\n))"
 
-_WORDINGS = "family: string, text: string"
-_TEMPERATURES = (0.4, 0.55, 0.7, 0.85, 1.0, 1.25, 1.6, 2.0)
+# These apply to lower-cased text. A denial reaches to the end of its clause.
+_NEGATION = r"(?:\b(?:not|never|neither|no longer)|n['’]t)"
+_DENIAL = _NEGATION + r"(?:\s+\w+){0,3}?\s+(?:under|subject to)\b.*?(?=[.;,]\s|\bbut\b|$)"
+_NUMBER = r"(?:\bversion\s*|(?:\b|(?<=gpl))v\.?\s*)?(?<!\bcc)\d++(?:\.\d++)*+"
+_TERM = r"cc0|[a-z\x{C0}-\x{1FFF}]+"
+
+_MARKS = LINE_START + LINE_END + VERSION
+_TEMPERATURES = (0.25, 0.35, 0.5, 0.7, 1.0, 1.4, 2.0, 2.8, 4.0)
 
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """The ``families``, unknown first, their regression and its calibration, and their templates' word pairs."""
+    """The ``families``, unknown first, their regression and its calibration, and each one's templates as triples."""
 
     families: list[str]
     linear: LinearModel
-    templates: dict[str, list[list[str]]]
+    templates: dict[str, list[dict]]
     temperature: float = 1.0
     min_probability: float = 0.5
 
 
 def notice_examples(spark: SparkSession, per_family: int = 240, seed: int = 0) -> DataFrame:
-    """Derive labelled paragraphs, ``family`` and ``text``, from the known wordings.
+    """Derive labelled paragraphs from the known wordings: ``family``, ``wording`` and ``text``.
 
-    Each is a wording next to some prose that mentions none, now and then with a word missing.
+    Each is a wording amid some of what surrounds notices in real files, and of prose that mentions none.
     """
-    wordings = defaultdict(list, {UNKNOWN: licence_notices.unknown_examples()})
-    for family, template in licence_notices.notice_templates():
-        wordings[family].append(template)
+    wordings = defaultdict(list, {UNKNOWN: notices.unknown_wordings()})
+    for template in notices.notice_templates():
+        # A sentence of a standard text has no variants, so it is repeated to weigh as much as a name with its frames.
+        wordings[template.family] += [template.text] * (5 if template in notices.SENTENCES else 1)
     chance, rows = random.Random(seed), []
+
+    def sometimes(texts: Sequence[str], share: float) -> str:
+        return chance.choice(texts) if chance.random() < share else ""
+
     for family, texts in wordings.items():
-        for number in range(per_family * (4 if family == UNKNOWN else 1)):
-            kept = texts[number % len(texts)].split()
-            if len(kept) > 6 and chance.random() < 0.3:
-                del kept[chance.randrange(2)]
-            around = chance.sample(licence_notices.MENTIONS, chance.choice((0, 0, 1, 2)))
-            rows.append({"family": family, "text": ". ".join([*around[:1], " ".join(kept), *around[1:]])})
-    return literal_table(spark, rows, _WORDINGS)
+        for number in range(per_family * (5 if family == UNKNOWN else 1)):
+            wording, reservation = texts[number % len(texts)], "All rights reserved." * (family != UNKNOWN)
+            before = sometimes(notices.MENTIONS, 0.2), sometimes([reservation], 0.15), sometimes(notices.LEAD_INS, 0.3)
+            after = sometimes(notices.FOLLOW_UPS, 0.3), sometimes(notices.MENTIONS, 0.2)
+            rows.append({"family": family, "wording": wording, "text": " ".join([*before, wording, *after])})
+    return literal_table(spark, rows, "family: string, wording: string, text: string")
 
 
 def train_licence_model(
-    examples: DataFrame,
-    templates: Sequence[tuple[str, str]],
-    max_examples: int = 50_000,
-    false_alarm_rate: float = 0.01,
+    examples: DataFrame, templates: Sequence[Template], max_examples: int = 50_000, false_alarm_rate: float = 0.01
 ) -> LicenceModel:
     """Learn from paragraphs with their ``family``, of which the ``max_examples`` first by a hash of the text are used.
 
-    A fifth of the texts is held out. It sets the temperature with the least log loss, and the probability that a family
-    must reach, at least a half, so that at most ``false_alarm_rate`` of the unknown paragraphs get one. ``templates``
-    are pairs of a family and a wording. Examples with a null are ignored; some must be of the family ``unknown``.
+    A first model is fitted without a fifth of the values of the column ``wording``, or else of the texts. These set the
+    temperature with the least log loss, and the probability that a family must reach so that at most
+    ``false_alarm_rate`` of the unknown paragraphs get one. The model is then fitted again on all.
+
+    Examples with a null are ignored. Unless there are some of the family ``unknown`` and some of another, as in an
+    empty table, there is nothing to learn and the model finds nothing.
     """
-    spark = examples.sparkSession
-    sample = examples.select("family", "text").dropna().orderBy(F.xxhash64("text"), "family").limit(max_examples)
+    spark, wording = examples.sparkSession, F.col("wording" if "wording" in examples.columns else "text")
+    sample = examples.select("family", "text", (F.pmod(F.hash(wording), F.lit(5)) == 0).alias("held_out")).dropna()
+    sample = sample.orderBy(F.xxhash64("text"), "family", "held_out").limit(max_examples)
     telling = F.filter(
-        _ngrams(words(F.col("text"))),
+        _ngrams(_terms(_asserted(F.col("text")))),
         lambda ngram: ~F.forall(F.split(ngram, " "), lambda word: word.isin(*COMMON_WORDS)),
     )
-    is_held_out = F.pmod(F.hash("text"), F.lit(5)) == 0
     with Scratch(spark, "licence-model") as scratch:
-        sample = scratch.store(sample.select("family", telling.alias("features"), is_held_out.alias("held_out")))
-        named = {row.family for row in sample.select("family").distinct().collect()}
-        families = [UNKNOWN, *sorted(named - {UNKNOWN})]
+        sample = scratch.store(sample.select("family", telling.alias("features"), "held_out"))
+        learnable = dict(sample.groupBy("family").agg(F.bool_or(~F.col("held_out"))).collect())
+        if UNKNOWN not in learnable or len(learnable) < 2:
+            return LicenceModel([UNKNOWN], LinearModel([0.0], {}), {})
+        families = [UNKNOWN, *sorted(learnable.keys() - {UNKNOWN})]
         sample = sample.withColumn("label", F.array_position(F.lit(families), F.col("family")).cast("int") - 1)
-        linear = fit_logistic(sample.where(~F.col("held_out")), penalty=3e-4, l1_share=0.5)
-        model = LicenceModel(families, linear, _template_pairs(spark, templates))
-        scored = sample.where("held_out").select("label", _logits(F.col("features"), model).alias("logits"))
-        return _calibrated(model, scratch.store(scored), false_alarm_rate)
+        model = LicenceModel(families, _fit(sample), _template_triples(spark, templates))
+        if not all(learnable.values()):
+            return model
+        logits = _logits(F.col("features"), _fit(sample.where(~F.col("held_out"))))
+        scored = scratch.store(sample.where("held_out").select("label", logits.alias("logits")))
+        return _calibrated(model, scored, false_alarm_rate)
+
+
+def _fit(examples: DataFrame) -> LinearModel:
+    return fit_logistic(examples, penalty=3e-4, l1_share=0.5)
 
 
-def _template_pairs(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> dict[str, list[list[str]]]:
-    table = literal_table(spark, [{"family": family, "text": text} for family, text in templates], _WORDINGS)
-    pairs = defaultdict(list)
-    for family, found in table.select("family", F.array_distinct(word_ngrams(words(F.col("text")), 2))).collect():
-        pairs[family].append(found)
-    return dict(pairs)
+def _template_triples(spark: SparkSession, templates: Sequence[Template]) -> dict[str, list[dict]]:
+    rows = [asdict(template) for template in templates]
+    table = literal_table(spark, rows, "family: string, text: string, cites: array<string>, weak: boolean")
+    terms = F.regexp_extract_all(F.lower("text"), F.lit(f"{_TERM}|[{re.escape(_MARKS)}]"), F.lit(0))
+    compiled = defaultdict(list)
+    for row in table.withColumn("triples", F.array_distinct(word_ngrams(terms, 3))).collect():
+        compiled[row.family].append({"triples": row.triples, "cites": row.cites, "weak": row.weak})
+    return dict(compiled)
 
 
 def _calibrated(model: LicenceModel, held_out: DataFrame, false_alarm_rate: float) -> LicenceModel:
@@ -104,19 +127,39 @@ def _calibrated(model: LicenceModel, held_out: DataFrame, false_alarm_rate: floa
         F.percentile(F.when(F.col("label") == 0, best_family), 1 - false_alarm_rate).alias("alarming"),
     )
     best = fits.orderBy("loss", "temperature").first()
-    return replace(model, temperature=best.temperature, min_probability=max(0.5, best.alarming or 0)) if best else model
+    return replace(model, temperature=best.temperature, min_probability=best.alarming or 0.5) if best else model
+
+
+def _asserted(text: Column) -> Column:
+    """Lower-case a text, spell "license" one way, and leave out what it denies."""
+    return F.regexp_replace(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), f"(?s){_DENIAL}", " ")
+
+
+def _terms(asserted: Column) -> Column:
+    return F.regexp_extract_all(F.regexp_replace(asserted, _NUMBER, " "), F.lit(_TERM), F.lit(0))
+
+
+def _triples(asserted: Column) -> Column:
+    """The triples of a text's terms, and those of each line with its two ends and its version numbers marked."""
+
+    def of_line(line: Column) -> Column:
+        return word_ngrams(F.concat(F.lit([LINE_START]), F.regexp_extract_all(line, term, 0), F.lit([LINE_END])), 3)
+
+    term = F.lit(f"{_TERM}|{VERSION}")
+    marked = F.regexp_replace(F.replace(asserted, F.lit(VERSION), F.lit(" ")), _NUMBER, f" {VERSION} ")
+    return F.concat(word_ngrams(_terms(asserted), 3), F.flatten(F.transform(F.split(marked, "\n"), of_line)))
 
 
 def _ngrams(terms: Column) -> Column:
     return let(terms, lambda held: F.array_union(held, word_ngrams(held, 2)))
 
 
-def _logits(ngrams: Column, model: LicenceModel) -> Column:
+def _logits(ngrams: Column, linear: LinearModel) -> Column:
     """Add up the weights of the n-grams that the model knows. Testing a set first spares the slow lookups in a map."""
-    weights = constant(model.linear.weights, "map<string, array<double>>")
+    weights = constant(linear.weights, "map<string, array<double>>")
     return F.aggregate(
-        F.filter(ngrams, lambda ngram: ngram.isin(*model.linear.weights)),
-        constant(model.linear.intercepts, "array<double>"),
+        F.filter(ngrams, lambda ngram: ngram.isin(*linear.weights)),
+        constant(linear.intercepts, "array<double>"),
         lambda total, ngram: F.zip_with(total, weights[ngram], lambda left, right: left + right),
     )
 
@@ -132,50 +175,76 @@ def _softmax(logits: Column, temperature: Column | float) -> Column:
     return let(let(logits, raised), normalised)
 
 
-def _finding(terms: Column, number: Column, model: LicenceModel, min_similarity: float) -> Column:
-    """Classify one paragraph and compare it with its family's templates. Unknown paragraphs give null."""
-    templates = constant([model.templates.get(family, []) for family in model.families], "array<array<array<string>>>")
+def _closest_template(triples: Column, templates: Column) -> Column:
+    """Describe the template of which the greatest share is held, and of equals a strong one that cites most."""
+
+    def compared(template: Column) -> Column:
+        share = F.try_divide(F.size(F.array_intersect(triples, template["triples"])), F.size(template["triples"]))
+        strong, cites = ~template["weak"], template["cites"]
+        return F.struct(share.alias("similarity"), strong.alias("strong"), cites.alias("cites"))
 
-    def confirm(ngrams: Column, best: Column, probability: Column) -> Column:
-        def held_share(pairs: Column) -> Column:
-            return F.try_divide(F.size(F.array_intersect(ngrams, pairs)), F.size(pairs))
+    return F.array_max(F.transform(templates, compared))
 
-        def described(similarity: Column) -> Column:
-            return F.struct(
-                number.alias("paragraph_no"),
-                F.lit(model.families)[best].alias("family"),
-                probability.alias("probability"),
-                similarity.alias("similarity"),
-                (similarity >= min_similarity).alias("confirmed"),
-            )
 
-        return let(F.coalesce(F.array_max(F.transform(templates[best], held_share)), F.lit(0.0)), described)
+def _finding(paragraph: Column, number: Column, model: LicenceModel, min_similarity: float) -> Column:
+    """Classify one paragraph and compare it with its family's templates. Unknown paragraphs give null."""
+    templates = constant(
+        [model.templates.get(family, []) for family in model.families],
+        "array<array<struct<triples: array<string>, cites: array<string>, weak: boolean>>>",
+    )
 
-    def classify(ngrams: Column) -> Column:
+    def described(best: Column, probability: Column, closest: Column) -> Column:
+        similarity = F.coalesce(closest["similarity"], F.lit(0.0))
+        return F.struct(
+            number.alias("paragraph_no"),
+            F.lit(model.families)[best].alias("family"),
+            probability.alias("probability"),
+            similarity.alias("similarity"),
+            (similarity >= min_similarity).alias("confirmed"),
+            closest["strong"].alias("strong"),
+            closest["cites"].alias("cites"),
+        )
+
+    def classify(asserted: Column) -> Column:
         def decide(shares: Column) -> Column:
             probability = F.array_max(shares)
             best = F.array_position(shares, probability).cast("int") - 1
-            return F.when((best > 0) & (probability >= model.min_probability), confirm(ngrams, best, probability))
+            closest = let(_triples(asserted), lambda triples: _closest_template(triples, templates[best]))
+            finding = let(closest, lambda held: described(best, probability, held))
+            return F.when((best > 0) & (probability >= model.min_probability), finding)
 
-        return let(_softmax(_logits(ngrams, model), model.temperature), decide)
+        return let(_softmax(_logits(_ngrams(_terms(asserted)), model.linear), model.temperature), decide)
 
     # Every feature holds one of these words, and a paragraph without features is unknown.
     telling = {word for ngram in model.linear.weights for word in ngram.split(" ")} - COMMON_WORDS
-    return F.when(F.exists(terms, lambda word: word.isin(*telling)), let(_ngrams(terms), classify))
+    written = F.regexp_extract_all(F.lower(paragraph), F.lit(_TERM), F.lit(0))
+    spellings = telling | {word.replace("licens", "licenc").replace("gpl", "gplv") for word in telling}
+    return F.when(F.exists(written, lambda word: word.isin(*spellings)), let(_asserted(paragraph), classify))
+
 
+def _licences(confirmed: Column) -> Column:
+    """The families of a document's confirmed findings, without those that a whole licence text in it only cites."""
+    own_texts = F.filter(confirmed, lambda finding: F.size(finding["cites"]) > 0)
+    only_cited = F.array_except(F.flatten(own_texts["cites"]), own_texts["family"])
+    strong = F.filter(confirmed, lambda finding: finding["strong"])
+    counting = F.when(F.size(strong) > 0, strong).otherwise(confirmed)
+    return F.sort_array(F.array_except(counting["family"], only_cited))
 
-def scan_licences(docs: DataFrame, model: LicenceModel, min_similarity: float = 0.8) -> DataFrame:
+
+def scan_licences(docs: DataFrame, model: LicenceModel, min_similarity: float = 0.9) -> DataFrame:
     """Add ``findings`` and ``licences`` to every row, replacing columns of those names.
 
     A finding is a paragraph with a family: ``paragraph_no`` (from 0), ``family``, ``probability``, ``similarity`` (the
-    greatest share of a template's word pairs that it holds) and whether that ``confirmed`` it. ``licences`` are the
-    confirmed families, sorted. Of equally likely families the first by name counts. Each row is scanned by its whole
-    ``text`` alone, so repeated rows agree. Null and empty texts have empty arrays.
+    greatest share of a template's word triples that it holds), whether that ``confirmed`` it, and whether that template
+    is ``strong`` and what it ``cites``. ``licences`` are the confirmed families, sorted, as far as these two let them
+    count. A paragraph has one family, and of equally likely ones the first by name.
+
+    Each row is scanned by its whole ``text`` alone, however long, so repeated rows agree. Null and empty texts have
+    empty arrays, and an empty table gives no rows.
     """
     findings = F.transform(
         F.split(F.coalesce("text", F.lit("")), _PARAGRAPH_END),
-        lambda paragraph, number: let(words(paragraph), lambda terms: _finding(terms, number, model, min_similarity)),
+        lambda paragraph, number: _finding(paragraph, number, model, min_similarity),
     )
-    confirmed = F.filter("findings", lambda finding: finding["confirmed"])["family"]
     found = docs.withColumn("findings", F.array_compact(findings))
-    return found.withColumn("licences", F.sort_array(F.array_distinct(confirmed)))
+    return found.withColumn("licences", let(F.filter("findings", lambda finding: finding["confirmed"]), _licences))

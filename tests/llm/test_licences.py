@@ -1,7 +1,11 @@
 """Licence scans, on wordings that the model was not trained on."""
 
 import random
+from importlib import metadata
+from itertools import pairwise
+from pathlib import Path
 
+import numpy as np
 import pytest
 
 from railwatch.llm.licence_notices import notice_templates
@@ -18,7 +22,16 @@ NOTICES = {
     "Photo licensed under CC BY-NC 4.0.": ["cc-by-nc"],
     "Figures are licensed under CC BY 4.0.": ["cc-by"],
     "// SPDX-License-Identifier: BSD-3-Clause": ["bsd"],
-    "ALL RIGHTS RESERVED.\nParts are released under the MIT License.": ["mit", "proprietary"],
+    "ALL RIGHTS RESERVED.\nParts are released under the MIT License.": ["mit"],
+    "Copyright Nobody. All rights reserved. Licensed under the MIT licence.": ["mit"],
+    "Proprietary and confidential.\nParts are released under GPLv3.": ["gpl", "proprietary"],
+    "Name: nothing\nLicense: MIT\nAuthor:": ["mit"],
+    "Apache License, Version 2.0": ["apache"],
+    "Licensed under CC BY-NC 3.0.": ["cc-by-nc"],
+    "SPDX-License-Identifier: CC-BY-4.0": ["cc-by"],
+    "SPDX-License-Identifier: LGPL-2.1-or-later": ["lgpl"],
+    "This code is not licensed under the MIT License.": [],
+    "It isn't available under the GPL v2.0 but under the Apache License.": ["apache"],
     "Licensed under the Eclipse Public License.": [],
     "Licensed under the Nobody Corporation Terms.": [],
     "He lost his license and moved to MIT, where the public has rights.": [],
@@ -40,6 +53,34 @@ def test_families_are_named_and_others_are_unknown(spark, model):
     assert (finding.paragraph_no, finding.similarity) == (1, 1) and finding.probability >= model.min_probability
 
 
+def test_whole_licence_texts_have_their_own_family_and_none_that_they_cite(spark, model):
+    # The texts that Debian and its kin install, and those of two Python packages that these tests need anyway.
+    families = {"Apache": ["apache"], "BSD": ["bsd"], "GPL": ["gpl"], "LGPL": ["lgpl"], "MPL": ["mpl"]}
+    families |= {"CC0": ["public-domain"], "Artistic": [], "GFDL": []}
+    installed = [path for path in Path("/usr/share/common-licenses").glob("*") if path.name.split("-")[0] in families]
+    texts = {path.name: (path.read_text(), families[path.name.split("-")[0]]) for path in installed}
+    for package, family in (("pytest", "mit"), ("py4j", "bsd")):
+        licence = next(file for file in metadata.files(package) if file.name.startswith("LICENSE"))
+        texts[package] = (licence.read_text(), [family])
+    docs = table(spark, [(name, text) for name, (text, _) in texts.items()], "name string, text string")
+    found = dict(scan_licences(docs, model).select("name", "licences").collect())
+    assert found == {name: expected for name, (_, expected) in texts.items()}
+
+
+def test_probabilities_are_the_calibrated_softmax_of_the_ngram_weights(spark, model):
+    terms = "this file is released under the mit license".split()
+    ngrams = {*terms, *map(" ".join, pairwise(terms))} & model.linear.weights.keys()
+    odds = np.exp(np.sum([model.linear.intercepts, *map(model.linear.weights.get, ngrams)], axis=0) / model.temperature)
+    (finding,) = scan_licences(table(spark, [(1, " ".join(terms))], DOCUMENT), model).first().findings
+    assert finding.probability == pytest.approx(odds[model.families.index("mit")] / odds.sum())
+    assert 0.25 < model.temperature < 4 and 0 < model.min_probability < 1
+
+
+def test_no_examples_give_a_model_that_finds_nothing(spark):
+    untrained = train_licence_model(table(spark, [], "family string, text string"), notice_templates())
+    assert scan_licences(table(spark, [(1, "All rights reserved.")], DOCUMENT), untrained).first().licences == []
+
+
 def test_a_prediction_without_a_template_is_not_confirmed(spark, model):
     row = scan_licences(
         table(spark, [(1, "Is the GNU Affero General Public License popular?")], DOCUMENT), model
