@@ -4,17 +4,24 @@ The model is a logistic regression on hashed character n-grams of host and path.
 one column expression, so judging a table is a single pass without a join or a shuffle.
 """
 
+import csv
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from importlib.resources import files
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railwatch.llm.expressions import constant, indices, let, lower_ascii
 from railwatch.llm.logistic import fit_logistic
+from railwatch.llm.staging import Scratch, literal_table
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_NGRAM_LENGTHS = (3, 4, 5)
+_NGRAM_LENGTHS = (4, 5, 6)
+_BETWEEN_WORDS = r"[^a-z\x{80}-\x{10FFFF}]+"
+
+# Words that sites of any kind have in their addresses, such as language codes. A small table would give them weight.
+_FURNITURE = r"(?<=\.)(?:[a-z]{1,2}|www|blog|com|net|org|index|html?|php)\."
 
 
 @dataclass(frozen=True)
@@ -33,10 +40,11 @@ class Rule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The log odds of blocking: an intercept, and a weight per bucket of n-grams."""
+    """The log odds of blocking: an intercept, and a weight per bucket of n-grams. It blocks above ``threshold``."""
 
     intercept: float
     weights: list[float]
+    threshold: float = 0.5
 
 
 def host_of(url: Column) -> Column:
@@ -50,32 +58,60 @@ def path_of(url: Column) -> Column:
 
 
 def _buckets(host: Column, path: Column, n_buckets: int) -> Column:
-    """The distinct buckets of the n-grams of host and path, which hash apart since a word tells more in a host."""
+    """The distinct buckets of the n-grams of host and path, each reduced to its telling words with dots between.
+
+    Both parts share their buckets, so that a small table teaches a word wherever it stands.
+    """
 
-    def of_part(name: str, text: Column) -> Column:
-        def hashed(characters: Column) -> Column:
-            def from_place(start: Column) -> Column:
-                ngrams = (F.slice(characters, start + 1, length) for length in _NGRAM_LENGTHS)
-                return F.array(*(F.pmod(F.hash(F.lit(name), ngram), F.lit(n_buckets)) for ngram in ngrams))
+    def hashed(characters: Column) -> Column:
+        def from_place(start: Column) -> Column:
+            ngrams = (F.slice(characters, start + 1, length) for length in _NGRAM_LENGTHS)
+            return F.array(*(F.pmod(F.hash(ngram), F.lit(n_buckets)) for ngram in ngrams))
 
-            return F.flatten(F.transform(indices(F.size(characters) - min(_NGRAM_LENGTHS) + 1), from_place))
+        return F.flatten(F.transform(indices(F.size(characters) - min(_NGRAM_LENGTHS) + 1), from_place))
 
+    def of_part(text: Column) -> Column:
+        dotted = F.regexp_replace(F.concat(F.lit("."), text, F.lit(".")), _BETWEEN_WORDS, ".")
         # An array, because finding a character by its number in a string takes longer the longer the string is.
-        return let(F.split(F.concat(F.lit("."), text, F.lit(".")), ""), hashed)
+        return let(F.split(F.regexp_replace(dotted, _FURNITURE, ""), ""), hashed)
+
+    return F.array_distinct(F.concat(of_part(host), of_part(lower_ascii(path))))
 
-    return F.array_distinct(F.concat(of_part("host", host), of_part("path", lower_ascii(path))))
+
+def starter_urls(spark: SparkSession) -> DataFrame:
+    """A few hundred invented URLs to start from: ``url``, ``blocked`` and ``kind``. Add labels from your own crawl."""
+    lines = files(__package__).joinpath("labelled_urls.csv").read_text(encoding="utf-8").splitlines()
+    rows = csv.DictReader(line for line in lines if not line.startswith("#"))
+    labelled = literal_table(spark, list(rows), "url: string, blocked: string, kind: string")
+    return labelled.withColumn("blocked", F.col("blocked").cast("boolean"))
 
 
 def train_url_model(
-    labelled: DataFrame, max_examples: int = 50_000, n_buckets: int = 2**16, penalty: float = 0.003
+    labelled: DataFrame,
+    max_examples: int = 50_000,
+    n_buckets: int = 2**16,
+    penalty: float = 0.003,
+    false_block_rate: float = 0.02,
 ) -> UrlModel:
     """Learn from a table of ``url`` and ``blocked``, of which the ``max_examples`` first by a hash of the URL are used.
 
-    Rows with a null in either column are ignored, and repeated rows count once. Unless both verdicts occur there is
-    nothing to learn, and the model blocks nothing.
+    A first model is fitted without a third of the hosts. Their allowed URLs set the threshold, at least a half, above
+    which at most ``false_block_rate`` of them lie. The model is then fitted again on all.
+
+    Rows with a null in either column are ignored, and repeated rows count once. Unless both verdicts occur, as in an
+    empty table, there is nothing to learn and the model blocks nothing.
     """
     known = labelled.select("url", F.col("blocked").cast("int").alias("label")).dropna().distinct()
-    sample = known.orderBy(F.xxhash64("url"), "url", "label").limit(max_examples)
+    is_held_out = F.pmod(F.xxhash64(host_of(F.col("url"))), F.lit(3)) == 0
+    with Scratch(labelled.sparkSession, "url-model") as scratch:
+        sample = scratch.store(known.orderBy(F.xxhash64("url"), "url", "label").limit(max_examples))
+        trial = _fit(sample.where(~is_held_out), n_buckets, penalty)
+        allowed = judge_urls(sample.where(is_held_out & (F.col("label") == 0)), [], trial)
+        threshold = allowed.agg(F.percentile("block_probability", 1 - false_block_rate)).first()[0]
+        return replace(_fit(sample, n_buckets, penalty), threshold=max(0.5, threshold or 0))
+
+
+def _fit(sample: DataFrame, n_buckets: int, penalty: float) -> UrlModel:
     weights = [0.0] * n_buckets
     if sample.agg(F.count_distinct("label")).first()[0] < 2:
         return UrlModel(0.0, weights)
@@ -86,12 +122,12 @@ def train_url_model(
     return UrlModel(fitted.intercepts[1] - fitted.intercepts[0], weights)
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel, threshold: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``block_probability`` and ``verdict``, replacing columns of those names.
 
     The longest rule that fits decides, and of equally long ones the first given. Where none fits, ``rule`` is null and
-    the URL is blocked if its probability is above ``threshold``. Every row is judged by its whole ``url`` alone, so
-    repeated rows agree. A null URL, or one without ``://``, has an empty host and path and goes to the model.
+    the URL is blocked if its probability is above the model's threshold. Every row is judged by its whole ``url``
+    alone, so repeated rows agree. A null URL, or one without ``://``, has an empty host and path and goes to the model.
     """
     host, path = F.col("host"), F.col("path")
     rule, verdict = F.lit(None).cast("string"), F.lit(None).cast("string")
@@ -102,7 +138,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel, thresho
     odds = F.aggregate(
         _buckets(host, path, len(model.weights)), F.lit(model.intercept), lambda total, bucket: total + weights[bucket]
     )
-    learnt = F.when(F.col("block_probability") > threshold, "block").otherwise("allow")
+    learnt = F.when(F.col("block_probability") > model.threshold, "block").otherwise("allow")
     return (
         pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
         .withColumns({"rule": rule, "block_probability": 1 / (1 + F.exp(-odds))})

@@ -1,8 +1,12 @@
 """URL filters: parsing and rules by hand, and the model on held-out hosts."""
 
+import math
 import random
 
-from railwatch.llm.url_filter import Rule, UrlModel, judge_urls, train_url_model
+import pytest
+from pyspark.sql import functions as F
+
+from railwatch.llm.url_filter import Rule, UrlModel, host_of, judge_urls, starter_urls, train_url_model
 from tests.llm.made_up import prose, table, with_clashing_columns
 
 LABELLED = "url string, blocked boolean"
@@ -48,6 +52,33 @@ def test_the_model_classes_held_out_urls(spark):
     assert all((row.verdict == "block") == row.blocked for row in judged)
 
 
+def test_precision_and_recall_on_hosts_of_the_starter_table_that_were_not_trained_on(spark):
+    labelled, fold, judged = starter_urls(spark), F.crc32(host_of(F.col("url"))) % 4, []
+    for number in range(4):
+        model = train_url_model(labelled.where(fold != number))
+        judged += judge_urls(labelled.where(fold == number), [], model).collect()
+    stopped = [row for row in judged if row.verdict == "block"]
+    hard = [row.verdict == "block" for row in judged if row.kind == "hard_negative"]
+    assert sum(row.blocked for row in stopped) >= 0.85 * len(stopped)
+    assert sum(row.blocked for row in stopped) >= 0.55 * sum(row.blocked for row in judged)
+    assert len(hard) > 50 and sum(hard) <= 0.15 * len(hard)
+
+
+def test_the_probability_is_the_logistic_of_the_weights_of_the_distinct_ngram_buckets(spark):
+    model = UrlModel(-0.5, [random.Random(bucket).uniform(-0.3, 0.3) for bucket in range(101)])
+    ngrams = [
+        (list(text[start : start + length]),)
+        for text in (".aaaa.é.test.", ".xyz.aaaa.")
+        for start in range(len(text) - 3)
+        for length in (4, 5, 6)
+    ]
+    hashes = table(spark, ngrams, "ngram array<string>").select(F.hash("ngram")).collect()
+    odds = model.intercept + sum(model.weights[bucket] for bucket in {row[0] % 101 for row in hashes})
+    url = "http://www.AAAA.é.test/en/XYZ/12-aaaa.html?q"
+    judged = judge_urls(table(spark, [(url,)], "url string"), [], model).first()
+    assert judged.block_probability == pytest.approx(1 / (1 + math.exp(-odds)))
+
+
 def test_empty_tables(spark):
     untrained = train_url_model(table(spark, [], LABELLED), n_buckets=4)
     assert judge_urls(table(spark, [("http://a.b/",)], "url string"), [], untrained).first().verdict == "allow"
