@@ -122,7 +122,8 @@ def format_chats(conversations: DataFrame, template: ChatTemplate = ChatTemplate
     regardless.
 
     A null text or role is empty, and null ids are one conversation. Turns without a number come last. Ties in the
-    number are ordered by role and text, and repeated rows are repeated turns. Other columns are ignored.
+    number are ordered by role and text, and repeated rows are repeated turns. Other columns are ignored. A very long
+    text is formatted whole, and an empty table gives no rows.
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     # Null fields of structs are equal, which spares a null-safe join and its second shuffle of the texts.

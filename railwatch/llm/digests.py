@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructField, StructType
 
 # Ids that differ only in this many low bits are joined into one text before they are digested.
 _ID_BLOCK_BITS = 16
@@ -17,32 +16,36 @@ _ID_BLOCK_BITS = 16
 _BATCH_ROWS = 10_000
 
 
-def sha256_of_parts(parts: DataFrame, keys: Sequence[str], order: str, text: str, separator: str = "") -> DataFrame:
-    """Return per ``keys`` the ``sha256`` of the column ``text``, joined in that ``order`` by ``separator``.
+def sha256_of_parts(
+    parts: DataFrame, keys: Sequence[str], order: str, texts: Sequence[str], separator: str = ""
+) -> DataFrame:
+    """Reduce the parts of each ``keys`` to one row, in which every other column is summed, except for ``texts``.
 
-    A digest is sequential, so a group's parts stream through one task, which holds only one batch of them at a time.
+    Each of those becomes the SHA-256 of its values, joined in that ``order`` by ``separator``. A digest is sequential,
+    so a group's parts stream through one task, which holds only one batch of them at a time.
     """
-    schema = StructType([*parts.select(*keys).schema, StructField("sha256", StringType())])
-    columns = to_arrow_schema(schema)
+    schema = parts.drop(order).schema
+    columns, summed = to_arrow_schema(schema), [name for name in schema.names if name not in (*keys, *texts)]
 
     def digest(group: Iterator[dict]) -> dict:
-        first = next(group)
-        so_far = hashlib.sha256(first[text].encode())
+        total = next(group)
+        digests = {name: hashlib.sha256(total[name].encode()) for name in texts}
         for part in group:
-            so_far.update((separator + part[text]).encode())
-        return {key: first[key] for key in keys} | {"sha256": so_far.hexdigest()}
+            total |= {name: total[name] + part[name] for name in summed}
+            for name in texts:
+                digests[name].update((separator + part[name]).encode())
+        return total | {name: digests[name].hexdigest() for name in texts}
 
     def digest_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(*keys))
         for some in batched((digest(group) for _, group in groups), _BATCH_ROWS):
             yield pa.RecordBatch.from_pylist(some, columns)
 
-    ordered = parts.select(*keys, order, text).repartition(*keys).sortWithinPartitions(*keys, order)
-    return ordered.mapInArrow(digest_all, schema)
+    return parts.repartition(*keys).sortWithinPartitions(*keys, order).mapInArrow(digest_all, schema)
 
 
 def sha256_of_ids(rows: DataFrame, keys: Sequence[str], ids: str) -> DataFrame:
     """Return per ``keys`` the ``sha256`` of the distinct whole numbers ``ids``, ascending and joined by commas."""
     blocks = rows.groupBy(*keys, F.shiftright(ids, _ID_BLOCK_BITS).alias("block"))
     listed = F.array_join(F.sort_array(F.collect_set(ids)).cast("array<string>"), ",")
-    return sha256_of_parts(blocks.agg(listed.alias("listed")), keys, "block", "listed", ",")
+    return sha256_of_parts(blocks.agg(listed.alias("sha256")), keys, "block", ["sha256"], ",")

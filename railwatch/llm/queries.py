@@ -1,9 +1,10 @@
 """Ready-to-run corpus jobs. Each applies one operator to a whole table of a data folder and reports per row."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railwatch.llm import (
+    chat,
     decontamination,
     jaccard_join,
     licence_notices,
@@ -15,11 +16,13 @@ from railwatch.llm import (
     quality,
     secret_scan,
     substrings,
+    url_filter,
 )
-from railwatch.llm.digests import sha256_of_ids
-from railwatch.llm.staging import broadcast_if_small
+from railwatch.llm.digests import sha256_of_ids, sha256_of_parts
+from railwatch.llm.staging import broadcast_if_small, with_row_number
 from railwatch.llm.subwords import SubwordModel
 from railwatch.llm.tables import read_table
+from railwatch.llm.url_filter import Rule
 from railwatch.operators.joins import join_null_safe
 
 # The least score of an accepted document. Losing a good document costs more than keeping a poor one.
@@ -30,20 +33,34 @@ SOURCE_WEIGHTS = (3, 1, 2)
 TOTAL_SHARE = 1.5
 MAX_EPOCHS = 2
 
+# The standing rules for pages. The longest that fits decides.
+URL_RULES = (
+    Rule("allow", "com"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
+
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each document's words that lie in ten consecutive words of a benchmark item, and name the items."""
+    """Count each document's words that lie in ten consecutive words of a benchmark item, and name the items.
+
+    The last two columns also count the occurrences into which one word was inserted.
+    """
     report = decontamination.contamination(
-        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), slop=1
     )
-    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    listed = F.array_join(F.sort_array(F.col("exact_item_ids").cast("array<string>")), ",")
     return report.select(
         "doc_id",
         "n_words",
-        "n_hit",
-        F.size("item_ids").cast("long").alias("n_items"),
+        F.col("n_exact").alias("n_hit"),
+        F.size("exact_item_ids").cast("long").alias("n_items"),
         F.sha2(listed, 256).alias("items_sha256"),
-        (F.col("n_hit") > 0).alias("contaminated"),
+        (F.col("n_exact") > 0).alias("contaminated"),
+        report["n_hit"].alias("n_near_hit"),
+        F.size("item_ids").cast("long").alias("n_near_items"),
     )
 
 
@@ -77,8 +94,8 @@ def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_targets(sizes: DataFrame) -> DataFrame:
     """Give the sources their standing weights, a null source last, and derive their targets."""
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(SOURCE_WEIGHTS)
-    weights = sizes.select("source").distinct().withColumn("weight", F.lit(list(SOURCE_WEIGHTS))[turn])
+    sources = with_row_number(sizes.select("source").distinct(), "place", F.asc_nulls_last("source"))
+    weights = sources.withColumn("weight", F.lit(list(SOURCE_WEIGHTS))[F.col("place") % len(SOURCE_WEIGHTS)])
     return mixing.source_targets(sizes, weights, TOTAL_SHARE, MAX_EPOCHS)
 
 
@@ -101,6 +118,13 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every page's URL by the standing rules, or else by a model learnt from the starter table."""
+    model = url_filter.train_url_model(url_filter.starter_urls(spark))
+    judged = url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES, model)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every string of 100 bytes that also starts earlier in the corpus, and report what each document keeps."""
     cleaned = substrings.remove_repeats(read_table(spark, data_dir, "documents"))
@@ -126,6 +150,25 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.search(neighbours.build_index(embeddings), embeddings.where(F.col("vec_id") % 20 == 0), k=20)
 
 
+def chat_read_back(conversations: DataFrame) -> DataFrame:
+    """Format conversations, and digest the turns and the masked text of each as they are read back from the output."""
+    parts = chat.format_chats(conversations).withColumns(
+        {"turns": chat.parse_turns(F.col("formatted")), "masked": chat.text_under_loss(F.col("segments"))}
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    read_back = parts.select(
+        "conv_id",
+        "part",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.array_join(lines, "").alias("turns_sha256"),
+        F.length("masked").cast("long").alias("loss_chars"),
+        F.col("masked").alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        "status",
+    )
+    return sha256_of_parts(read_back, ["conv_id", "status"], "part", ["turns_sha256", "loss_sha256"])
+
+
 def shared_prefixes(turns: DataFrame, further: DataFrame | None = None) -> DataFrame:
     """Report every node of the conversations' prefix trie, with a digest of the conversations that end at it.
 

@@ -21,15 +21,24 @@ WITH windows AS (
     FROM ({_places("benchmark", "item_id", 10)}) WHERE place <= greatest(n_words - 9, 1)
 ),
 runs AS (
-    SELECT doc_id, place, width, array_to_string(string_split(phrase, ' ')[1:width], ' ') AS phrase
-    FROM ({_places("documents", "doc_id", 10)}), (SELECT DISTINCT width FROM windows)
+    SELECT doc_id, place, width, skipped, array_to_string(run[1:skipped] || run[skipped + 2:width + 1], ' ') AS phrase
+    FROM (SELECT *, string_split(phrase, ' ') AS run FROM ({_places("documents", "doc_id", 11)})),
+         (SELECT width, unnest(range(1, width + 1)) AS skipped FROM (SELECT DISTINCT width FROM windows))
+),
+occurrences AS (
+    SELECT doc_id, item_id, phrase, place, width, max(skipped) AS skipped
+    FROM runs JOIN windows USING (phrase, width) WHERE len(string_split(phrase, ' ')) = width GROUP BY ALL
 ),
 hit AS (
-    SELECT doc_id, item_id, unnest(range(place, place + width)) AS place FROM runs JOIN windows USING (phrase, width)
+    SELECT doc_id, item_id, skipped = width AS exact,
+           unnest(range(place, place + skipped) || range(place + skipped + 1, place + width + 1)) AS place
+    FROM occurrences
 )
-SELECT doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
-       sha256(coalesce(string_agg(DISTINCT item_id::VARCHAR, ',' ORDER BY item_id::VARCHAR), '')) AS items_sha256,
-       n_hit > 0 AS contaminated
+SELECT doc_id, n_words, count(DISTINCT place) FILTER (exact) AS n_hit,
+       count(DISTINCT item_id) FILTER (exact) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item_id::VARCHAR, ',' ORDER BY item_id::VARCHAR) FILTER (exact), ''))
+           AS items_sha256,
+       n_hit > 0 AS contaminated, count(DISTINCT place) AS n_near_hit, count(DISTINCT item_id) AS n_near_items
 FROM (SELECT doc_id, len({_WORDS}) AS n_words FROM documents) LEFT JOIN hit USING (doc_id)
 GROUP BY doc_id, n_words
 """
@@ -51,3 +60,14 @@ reached(doc_id, other_id) AS (
 SELECT doc_id, min(other_id) AS class_id, (SELECT count(*) FROM links WHERE links.doc_id = reached.doc_id) AS n_links
 FROM reached GROUP BY doc_id
 """
+
+CHAT_READ_BACK_SQL = """
+SELECT conv_id, n_turns, sha256(whole) AS turns_sha256, length(masked) AS loss_chars, sha256(masked) AS loss_sha256
+FROM (
+    SELECT conv_id, count(*) AS n_turns,
+           string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS LAST, role, text) AS whole,
+           coalesce(string_agg(text, '' ORDER BY turn NULLS LAST, text) FILTER (role = 'assistant'), '') AS masked
+    FROM (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations)
+    GROUP BY conv_id
+)
+"""

@@ -1,6 +1,7 @@
 """The whole pipeline on a made-up corpus with one planted case for each stage."""
 
 import random
+from pathlib import Path
 
 import corpus_pipeline
 from tests.llm.made_up import odd_rows, prose, table, with_clashing_columns
@@ -45,5 +46,8 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     assert abs(sum(len(row.text.split()) for row in mixed) - 1.5 * n_words) <= 2
 
 
-def test_empty_tables(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [], [])).isEmpty()
+def test_empty_tables_give_no_rows_and_a_run_leaves_only_its_result(spark, tmp_path):
+    folder, shared = write_folder(spark, tmp_path, [], [], []), Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    assert corpus_pipeline.run(spark, folder).isEmpty()
+    assert [path.name.split("-")[0] for path in set(shared.iterdir()) - before] == ["corpus"]

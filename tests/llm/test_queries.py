@@ -1,12 +1,19 @@
 """The ready-made corpus jobs on the sample data."""
 
+import hashlib
+from collections import Counter
+
 import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from railwatch.llm import queries, queries_sql
+from railwatch.llm.line_templates import TemplateRules
 from tests.compare import assert_rows
+from tests.llm.made_up import table
+from tests.llm.test_line_templates import counted
+from tests.llm.test_neighbours import recall_of
 from tests.llm.test_substrings import brute_force
 
 
@@ -53,6 +60,70 @@ def test_every_source_gives_its_target(spark, sample_dir):
 def test_repeated_substrings_equal_brute_force(spark, sample_dir):
     expected = brute_force(rows_of(sample_dir, "documents", "doc_id", "text"), 100)
     assert_rows(
-        queries.repeated_substrings(spark, sample_dir).drop("kept_sha256"),
-        [(doc_id, size, size - len(kept), len(spans)) for doc_id, (size, spans, kept) in expected.items()],
+        queries.repeated_substrings(spark, sample_dir),
+        [
+            (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+            for doc_id, (size, spans, kept) in expected.items()
+        ],
     )
+
+
+def test_boilerplate_removal_equals_plain_counting(spark, sample_dir):
+    docs = rows_of(sample_dir, "documents", "doc_id", "text")
+    dropped, expected = counted(docs, TemplateRules()), []
+    for doc_id, lines in ((doc_id, text.split("\n")) for doc_id, text in docs):
+        kept = [line for number, line in enumerate(lines) if (doc_id, number) not in dropped]
+        expected.append((doc_id, len(lines) - len(kept), "\n".join(kept)))
+    assert_rows(queries.boilerplate_removal(spark, sample_dir), expected)
+    assert dropped
+
+
+def test_the_neighbours_of_the_sample_embeddings_are_found(spark, data_root):
+    ids, vectors = zip(*sorted(rows_of(data_root / "sf0.1", "embeddings", "vec_id", "embedding")), strict=True)
+    assert ids == tuple(range(len(ids)))
+    found = queries.nearest_neighbours(spark, str(data_root / "sf0.1"))
+    assert recall_of(found, np.array(vectors), range(0, len(ids), 20)) >= 0.97
+
+
+def test_sources_weigh_three_one_two_by_code_point_with_null_last(spark):
+    sizes = {"": 5, "B": 900, "a": 40, "b": 0, "é": 300, "Ｚ": 700, "😀": 20, None: 1000}
+    weights, targets = dict(zip(sizes, [3, 1, 2] * 3, strict=False)), Counter()
+    rest = 1.5 * sum(sizes.values())
+    while rest > 1e-9:
+        open_sources = [source for source in sizes if targets[source] < 2 * sizes[source]]
+        for source in open_sources:
+            targets[source] += rest * weights[source] / sum(map(weights.get, open_sources))
+        rest = sum(max(targets[source] - 2 * size, 0) for source, size in sizes.items())
+        targets = Counter({source: float(min(targets[source], 2 * size)) for source, size in sizes.items()})
+    rows = table(spark, [(n, *pair) for n, pair in enumerate(sizes.items())], "doc_id long, source string, size long")
+    assert_rows(queries.weighted_targets(rows), [(source, size, targets[source]) for source, size in sizes.items()])
+
+
+def test_rules_decide_first_and_the_model_blocks_only_spam_hosts(spark, data_root):
+    for row in queries.url_verdicts(spark, str(data_root / "sf0.1")).collect():
+        fitting = [
+            rule
+            for rule in queries.URL_RULES
+            if f".{row.host}".endswith(f".{rule.host}") and row.path.startswith(rule.path)
+        ]
+        if longest := max(fitting, key=lambda rule: len(rule.name), default=None):
+            assert (row.rule, row.verdict) == (longest.name, longest.verdict)
+        else:
+            assert (row.rule, row.verdict) == (None, "block" if "-" in row.host else "allow"), row
+
+
+def test_the_licence_lines_of_the_sample_documents_are_found_and_nothing_else(spark, sample_dir):
+    granting = {"Apache License": "apache", "CC BY-NC": "cc-by-nc", "GNU General": "gpl", "MIT License": "mit"}
+    expected = []
+    for doc_id, text in rows_of(sample_dir, "documents", "doc_id", "text"):
+        granted = [family for name, family in granting.items() if name in text]
+        expected.append((doc_id, granted or ["proprietary"] * ("All rights reserved" in text)))
+    assert_rows(queries.licence_scan(spark, sample_dir).drop("findings"), expected)
+
+
+def test_chats_read_back_as_they_were_given(spark, sample_dir):
+    path = f"{sample_dir}/conversations.parquet"
+    with duckdb.connect() as connection:
+        connection.read_parquet(path).create_view("conversations")
+        expected = connection.sql(queries_sql.CHAT_READ_BACK_SQL)
+        assert_rows(queries.chat_read_back(spark.read.parquet(path)).select(expected.columns), expected.fetchall())
