@@ -1,8 +1,8 @@
 """From raw documents to a training mix: quality, boilerplate, near copies, benchmark leaks, then source weights.
 
 Each stage works on all that the stage before kept. Its result is written as Parquet to the shared folder and read
-again, so a lost executor costs at most a part of one stage. Every stage accepts nulls, repeated ids, further columns
-and empty tables, with the results that its operator states.
+again, so a lost executor costs at most a part of one stage. Every stage reads texts whole however long they are, drops
+further columns whatever their names, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,19 +10,26 @@ from pyspark.sql import functions as F
 
 from railwatch.llm import decontamination, jaccard_join, line_templates, mixing, quality, queries
 from railwatch.llm.tables import read_table
-from railwatch.sources.folders import materialize
+from railwatch.sources.folders import Relay, releasing_materialized
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, learnt from the folder's labels, rejects. Without labels none go."""
+    """Drop the documents that a classifier, learnt from the folder's labels, rejects. Without labels none go.
+
+    Each row is judged by its whole text alone, a null one as empty, so repeated rows and rows without an id may stay.
+    """
     scored = quality.score_quality(docs, queries.fit_quality_model(docs, read_table(spark, sf_dir, "labels")))
     return scored.where(F.col("score") >= queries.QUALITY_THRESHOLD).select(*DOCUMENT_COLUMNS)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines whose template recurs across documents, and the documents that this leaves blank."""
+    """Drop the lines whose template recurs across documents, and the documents that this leaves blank.
+
+    Texts that were null or blank before stay. From here on, rows without an id go, and of rows that share an id that
+    with the greatest text stays.
+    """
     cleaned = line_templates.drop_recurring_lines(docs.select(*DOCUMENT_COLUMNS))
     changed = F.col("n_lines_dropped") > 0
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
@@ -30,17 +37,26 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of copies and near copies: that with the smallest id."""
+    """Keep one document of each group of copies and near copies: that with the smallest id.
+
+    Texts without words are copies only if they are equal, and a null text is nobody's copy.
+    """
     return jaccard_join.drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or all words of a shorter one.
+
+    Null and empty texts stay, and an empty benchmark drops nothing.
+    """
     return decontamination.drop_contaminated(docs.select(*DOCUMENT_COLUMNS), read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mix the sources to their weights, and return the mix: pieces of documents, shard by shard in training order."""
+    """Mix the sources to their weights, and return the mix: pieces of documents, shard by shard in training order.
+
+    Null and empty texts give no piece, a very long one gives many, and a null source is a source of its own.
+    """
     sizes = mixing.document_sizes(docs)
     pieces = mixing.plan_mix(sizes, queries.weighted_targets(sizes))
     return mixing.mixed_texts(docs.select("doc_id", "text", "lang", "source"), pieces)
@@ -56,8 +72,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of the data folder ``sf_dir``, and return the last one's stored result."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    """Apply all stages to the ``documents`` of the data folder ``sf_dir``. Only the last one's result stays stored."""
+    docs, corpora = read_table(spark, sf_dir, "documents"), Relay("corpus")
+    for _, stage in STAGES:
+        with releasing_materialized():
+            docs = corpora.advance(stage(spark, docs, sf_dir))
     return docs
