@@ -42,13 +42,13 @@ Proposer = Callable[[np.ndarray, np.ndarray, np.ndarray, int], np.ndarray]
 
 @dataclass(frozen=True)
 class CellSettings:
-    """Centres are fitted on a sample of at most ``sample_values`` components, the first vectors by a hash of their ids,
-    with ``sample_per_cell`` vectors for each. That bounds the number of cells, and the centres that tasks are sent.
+    """Centres are fitted on a sample of vectors with about ``sample_values`` components in all, and need
+    ``sample_per_cell`` vectors each. That bounds the number of cells, and the centres that tasks are sent.
 
-    Queries visit as many cells as hold ``recall`` of the true neighbours of ``trial_queries`` of them.
+    Queries visit as many cells as hold ``recall`` of the true neighbours of about ``trial_queries`` of them.
     """
 
-    sample_values: int = 2**24
+    sample_values: int = 2**23
     sample_per_cell: int = 32
     trial_queries: int = 256
     recall: float = 0.97
@@ -74,9 +74,8 @@ def _lists(matrix: np.ndarray) -> pa.Array:
 
 
 def _sample(vectors: DataFrame, wanted: int) -> DataFrame:
-    """The first ``wanted`` vectors by a hash of their ids. Only ids are sorted."""
-    ids = vectors.select("vec_id").orderBy(F.hash("vec_id"), "vec_id").limit(wanted)
-    return vectors.join(F.broadcast(ids), "vec_id", "left_semi")
+    """Choose about ``wanted`` vectors by a hash of their ids, or all if there are no more."""
+    return vectors.where(F.pmod(F.xxhash64(F.lit("sample"), "vec_id"), F.lit(max(1, vectors.count()))) < wanted)
 
 
 def _in_cells(vectors: DataFrame, dimensions: int, choose: Callable[[np.ndarray], list[np.ndarray]]) -> DataFrame:
@@ -115,7 +114,8 @@ def _fit_centres(vectors: DataFrame, shard_vectors: int, cells: CellSettings, se
     commonest = vectors.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     if commonest is None or commonest["count"] <= shard_vectors:
         return None
-    n_cells, most = math.ceil(2 * commonest["count"] / shard_vectors), max(1, cells.sample_values // commonest["size"])
+    n_cells = math.ceil(2 * commonest["count"] / shard_vectors)
+    most = max(cells.sample_per_cell, cells.sample_values // commonest["size"])
     sample = _matrix(_sample(vectors.where(F.size("vector") == commonest["size"]), most).toArrow()["vector"])
     return routing.fit_centres(sample, min(n_cells, math.ceil(len(sample) / cells.sample_per_cell)), seed)
 

@@ -83,3 +83,17 @@ def test_texts_are_shuffled_once(spark):
 def test_templates_that_cannot_be_read_back_are_refused(changes):
     with pytest.raises(ValueError):
         ChatTemplate(**changes)
+
+
+def test_statuses_equal_those_of_a_plain_state_machine(spark):
+    chance, template, rows, expected = random.Random(16), ChatTemplate(), [], {}
+    for conv_id in range(200):
+        state = chat.START
+        for turn in range(chance.randint(1, 8)):
+            allowed = template.transitions.get(state, {})
+            role = chance.choice([*allowed] * 20 + ["system", "user", "assistant", "tool", None])
+            state = allowed.get(role, chat.REJECTED)
+            rows.append((conv_id, 100 * turn, role, "text"))
+        expected[conv_id] = {"answered": "complete", chat.REJECTED: "misordered"}.get(state, "unfinished")
+    assert {(part.conv_id, part.status) for part in formatted(spark, rows)} == expected.items()
+    assert len(set(expected.values())) == 3
