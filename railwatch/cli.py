@@ -276,6 +276,8 @@ def _compact(args: argparse.Namespace) -> None:
     spark, table = _session(args), _metrics_table(args)
     if isinstance(table, JdbcTable):
         raise ValueError("a database has no files to merge")
+    if args.register:
+        table.create(spark)
     print(*table.compact(spark, args.before), sep="\n")
     if args.report:
         DatedTable(args.report, schemas.FAILURE_REPORT).compact(spark, args.before)

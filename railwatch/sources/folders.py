@@ -95,7 +95,7 @@ _materialized: ContextVar[list[WrittenFolder]] = ContextVar("materialized")
 
 @contextmanager
 def releasing_materialized() -> Iterator[None]:
-    """Remove, when the block ends, the tables that :func:`materialize` wrote inside it."""
+    """Remove, when the block ends, the tables of :func:`materialize` and of any :class:`Relay` begun inside it."""
     written = []
     token = _materialized.set(written)
     try:
@@ -157,11 +157,13 @@ class Relay:
     def __init__(self, purpose: str):
         self._purpose = purpose
         self._latest: WrittenFolder | None = None
+        self._released_with = _materialized.get([])
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now and return them read back. The table before, which they may come from, is removed."""
         spark = rows.sparkSession
         before, self._latest = self._latest, write_once(rows, working_folder(spark, self._purpose))
+        self._released_with.append(self._latest)
         if before is not None:
             before.remove()
         return spark.read.schema(rows.schema).parquet(self._latest.path)

@@ -1,8 +1,7 @@
 """Loads into a database are stored whole and once, whatever fails. Derby runs inside the test's own JVM."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -94,9 +93,9 @@ def test_the_rows_of_a_task_that_ran_twice_are_not_stored_twice(spark, table, ro
 
 def test_of_two_writers_that_both_find_a_load_absent_only_one_stores_it(spark, table, rows, monkeypatch):
     monkeypatch.setattr(JdbcTable, "holds", lambda *_: False)
-    with ThreadPoolExecutor(1) as writers:
-        first, second = (writers.submit(table.append, rows, "batch-1") for _ in range(2))
-    assert first.exception() is None and "duplicate key" in str(second.exception())
+    table.append(rows, "batch-1")
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        table.append(rows, "batch-1")
     assert_rows(table.read(spark), [row.values() for row in WINDOWS])
 
 
