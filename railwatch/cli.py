@@ -94,6 +94,7 @@ def build_parser() -> argparse.ArgumentParser:
     compact = command(_compact)
     compact.add_argument("--before", type=date.fromisoformat, metavar="DATE", help="by default the newest day")
     compact.add_argument("--report", metavar="FOLDER", help="merge the days of this stored failure report too")
+    compact.add_argument("--grace", type=_seconds, metavar="SECONDS", help="leave replaced files to running queries")
     _add_metrics_options(compact)
 
     backfill = command(_backfill)
@@ -278,9 +279,9 @@ def _compact(args: argparse.Namespace) -> None:
         raise ValueError("a database has no files to merge")
     if args.register:
         table.create(spark)
-    print(*table.compact(spark, args.before), sep="\n")
+    print(*table.compact(spark, args.before, grace=args.grace), sep="\n")
     if args.report:
-        DatedTable(args.report, schemas.FAILURE_REPORT).compact(spark, args.before)
+        DatedTable(args.report, schemas.FAILURE_REPORT).compact(spark, args.before, grace=args.grace)
 
 
 def _backfill(args: argparse.Namespace) -> None:

@@ -11,7 +11,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,6 +82,11 @@ def _merges(lists: Folder) -> list[str]:
     return lists.find(f"{_MERGED}{'[0-9]' * 6}") if lists.exists() else []
 
 
+def _merged_at(table: Folder, merged: Part) -> datetime:
+    """Tell when readers began to use a merged part, by its list, which is written just before."""
+    return (_merge_lists(table, merged.day) / merged.load).modified_at()
+
+
 def _merged_loads(table: Folder, day: str) -> set[str]:
     """Name the loads that a day has had up to its latest merge."""
     lists = _merge_lists(table, day)
@@ -158,10 +163,16 @@ class DatedTable:
         replaced = _replaced(table, stored)
         return [part for part in stored if part not in replaced and part.load not in unfinished]
 
-    def compact(self, spark: SparkSession, before: date | None = None, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
+    def compact(
+        self,
+        spark: SparkSession,
+        before: date | None = None,
+        rows_per_file: int = ROWS_PER_FILE,
+        grace: timedelta | None = None,
+    ) -> list[str]:
         """Do :meth:`merge_days` and :meth:`set_aside_replaced`, and return the days that were merged."""
         merged = self.merge_days(spark, before, rows_per_file)
-        self.set_aside_replaced(spark)
+        self.set_aside_replaced(spark, grace)
         return merged
 
     def merge_days(
@@ -194,13 +205,19 @@ class DatedTable:
             staged.remove()
         return list(due)
 
-    def set_aside_replaced(self, spark: SparkSession) -> None:
+    def set_aside_replaced(self, spark: SparkSession, grace: timedelta | None = None) -> None:
         """Move the parts that merges stand for to ``_replaced``, where they are kept and no reader lists them.
 
-        A query that listed its files before the merge and is still running fails, and has to be run again.
+        A query that listed its files before the merge and is still running then fails. With a ``grace`` longer than
+        any query takes, none does: the parts of younger merges stay for a later call. This class and the catalog pass
+        over them meanwhile, but a program that reads the bare folder sees their rows twice.
         """
         table = self._folder(spark)
-        for day, parts in _by_day(_replaced(table, map(Part.at, table.find("day=*/load=*")))).items():
+        stored = [Part.at(folder) for folder in table.find("day=*/load=*")]
+        if grace:
+            cutoff = datetime.now(UTC) - grace
+            stored = [part for part in stored if not part.is_merged or _merged_at(table, part) <= cutoff]
+        for day, parts in _by_day(_replaced(table, stored)).items():
             (table / f"{_REPLACED}/day={day}").create()
             for part in parts:
                 (table / part.folder).rename(table / f"{_REPLACED}/{part.folder}")

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +49,10 @@ class Folder:
         """Tell whether there is a folder under the path, as opposed to a file or nothing."""
         return self._files.isDirectory(self._hadoop_path)
 
+    def modified_at(self) -> datetime:
+        """Tell when the file system last saw the path change."""
+        return datetime.fromtimestamp(self._files.getFileStatus(self._hadoop_path).getModificationTime() / 1000, UTC)
+
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         if not self.exists() and not self._files.mkdirs(self._hadoop_path):

@@ -7,7 +7,7 @@ the truth: a catalog that is new, or behind after a crash, is brought up to date
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,12 +59,18 @@ class NamedTable:
         """Read all rows by the table's name."""
         return spark.table(self.name).select(self.files.schema.names)
 
-    def compact(self, spark: SparkSession, before: date | None = None, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
+    def compact(
+        self,
+        spark: SparkSession,
+        before: date | None = None,
+        rows_per_file: int = ROWS_PER_FILE,
+        grace: timedelta | None = None,
+    ) -> list[str]:
         """Merge the finished days as :meth:`DatedTable.compact` does. Repeating it completes an interrupted one."""
         self._catch_up(spark)
         merged = self.files.merge_days(spark, before, rows_per_file)
         self._catch_up(spark)
-        self.files.set_aside_replaced(spark)
+        self.files.set_aside_replaced(spark, grace)
         return merged
 
     def day_summary(self, spark: SparkSession) -> DataFrame:

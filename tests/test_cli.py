@@ -86,6 +86,10 @@ def test_peek_switch_and_compact_operate_a_stopped_job(spark, tmp_path, capsys):
     assert capsys.readouterr().out.split() == ["2025-03-10T00:02:00", "2025-03-10"]
     assert_rows(spark.table("operated_report").select("window_end"), [(at(10),), (at(110),), (at(86_460),)])
 
+    main(["compact", metrics, "--register=operated", "--before=2025-03-12", "--grace=3600"])
+    assert capsys.readouterr().out.split() == ["2025-03-11"]
+    assert [day.name for day in (tmp_path / "metrics/_replaced").iterdir()] == ["day=2025-03-10"]
+
 
 def test_the_rollup_runs_all_stages_or_the_named_ones(spark, tmp_path):
     payments = [*TRAFFIC, payment(3599), payment(3605)]

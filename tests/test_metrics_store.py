@@ -1,7 +1,9 @@
 """Dated tables over time: merging finished days, recognising replayed loads, and serving them by name."""
 
+import os
+import time
 import uuid
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
 
@@ -21,6 +23,7 @@ from tests.compare import assert_rows
 from tests.made_up import at, frame, payment, payment_message, window
 
 DAY = 86_400
+GRACE = timedelta(hours=1)
 
 # Two loads over three days and the null day, with a row that is stored twice.
 LOADS = {
@@ -40,6 +43,12 @@ def data_files(path, day="*") -> list[Path]:
     return sorted(Path(path).glob(f"day={day}/load=*/*.parquet"))
 
 
+def let_grace_pass(path):
+    long_ago = time.time() - 2 * GRACE.total_seconds()
+    for merge_list in Path(path).glob("day=*/_merges/*"):
+        os.utime(merge_list, (long_ago, long_ago))
+
+
 @pytest.fixture
 def files(tmp_path):
     return DatedTable(f"{tmp_path}/metrics", schemas.METRICS, "window_start")
@@ -177,6 +186,33 @@ def test_another_session_follows_loads_and_merges_by_name_alone(spark, store):
     assert_rows(reader.table(store.alerts_view), [("A", at(20), 0.25, date(2025, 3, 10))])
 
 
+def test_a_query_that_listed_its_files_before_a_merge_finishes_within_the_grace(spark, store):
+    fill(spark, store)
+    listed_before = store.files.read(spark)
+    assert store.compact(spark, grace=GRACE) == ["2025-03-10", "2025-03-11"]
+    assert store.compact(spark, grace=GRACE) == []
+    fill(spark, store)
+    assert_rows(listed_before.union(store.read(spark)).union(store.files.read(spark)), ALL_ROWS * 3)
+
+    let_grace_pass(store.files.path)
+    assert store.compact(spark, grace=GRACE) == []
+    assert len(data_files(store.files.path, "2025-03-10")) == 1
+    assert_rows(store.read(spark), ALL_ROWS)
+
+
+def test_each_merge_of_a_day_has_a_grace_of_its_own(spark, files):
+    fill(spark, files)
+    files.compact(spark, grace=GRACE)
+    let_grace_pass(files.path)
+    late = window(at(20), 7, 7)
+    files.append(frame(spark, [late], schemas.METRICS), "backfill")
+    listed_between = files.read(spark)
+    assert files.compact(spark, grace=GRACE) == ["2025-03-10"]
+    moved = {file.parent.name for file in data_files(f"{files.path}/_replaced", "2025-03-10")}
+    assert moved == {"load=first", "load=second"}
+    assert_rows(listed_between.union(files.read(spark)), [*ALL_ROWS, tuple(late.values())] * 2)
+
+
 def test_a_query_for_one_day_opens_no_other_days_files(spark, store):
     fill(spark, store)
     store.compact(spark)
