@@ -86,7 +86,11 @@ class JdbcTable:
                 )
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
-        """Add all of ``rows`` or, on any failure, none. A load that the ledger holds is not added again."""
+        """Add all of ``rows`` or, on any failure, none. A load that the ledger holds is not added again.
+
+        If the database reports an error, the ledger has the last word: another writer may have stored the load first,
+        or only the answer to the commit was lost. Either is a success, and leaves no staged rows behind.
+        """
         spark, rows, load = rows.sparkSession, conform(rows, self.schema), checked_load_name(load)
         if not self._has_ledger(spark):
             self.create(spark)
@@ -100,6 +104,12 @@ class JdbcTable:
                 self._write(keyed.withColumn("attempt", F.lit(attempt).cast("long")), self.staging, "append")
                 if self._commit(spark, load, attempt, expected):
                     return
+        except Py4JJavaError:
+            if not self.holds(spark, load):
+                raise
+            with self._transaction(spark) as database:
+                self._clear_staged(database, load)
+            return
         finally:
             keyed.unpersist()
         raise RuntimeError(f"load {load} never reached {self.staging} with exactly its {expected} rows")
@@ -136,9 +146,12 @@ class JdbcTable:
                 database.execute(f"INSERT INTO {self.ledger} VALUES ('{load}', {expected}, CURRENT_TIMESTAMP)")
                 if database.execute(f"INSERT INTO {self.name} ({columns}) SELECT {columns} {staged}") != expected:
                     raise RuntimeError(f"a stray task added rows to load {load} while it was being stored")
-            database.execute(f"DELETE FROM {self.staging} WHERE {database.quoted('load_key')} = {_key_of(load)}")
+            self._clear_staged(database, load)
         return is_whole
 
+    def _clear_staged(self, database: Transaction, load: str) -> None:
+        database.execute(f"DELETE FROM {self.staging} WHERE {database.quoted('load_key')} = {_key_of(load)}")
+
     def _has_ledger(self, spark: SparkSession) -> bool:
         with self._transaction(spark, commit=False) as database:
             try:

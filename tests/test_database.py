@@ -99,6 +99,19 @@ def test_of_two_writers_that_both_find_a_load_absent_only_one_stores_it(spark, t
     assert_rows(table.read(spark), [row.values() for row in WINDOWS])
 
 
+def test_a_writer_that_is_overtaken_succeeds_and_leaves_nothing_staged(spark, table, rows, monkeypatch):
+    write = JdbcTable._write
+
+    def let_a_rival_finish_first(self, staged, name, mode):
+        monkeypatch.setattr(JdbcTable, "_write", write)
+        table.append(rows, "batch-1")
+        write(self, staged, name, mode)
+
+    monkeypatch.setattr(JdbcTable, "_write", let_a_rival_finish_first)
+    table.append(rows, "batch-1")
+    assert_stored_once(spark, table)
+
+
 def test_a_table_that_another_program_made_gets_a_ledger_and_keeps_its_rows(spark, tmp_path, rows):
     table = JdbcTable(f"jdbc:derby:memory:{tmp_path.name};create=true", "older", schemas.METRICS)
     rows.write.jdbc(table.url, table.name)
