@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railwatch.operators.joins import look_up
 from railwatch.sources.folders import Relay
 
 
@@ -13,12 +14,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node takes the smallest label among its neighbours and the node its label names; that shortcut
     makes long chains converge quickly. Passes are written to the shared folder, which cuts the
     lineage, and repeat until no label changes. Each pass's table replaces the one before.
+
+    A hub is the neighbour in many edges, and all nodes of a large component come to name one label.
+    Those rows get their label where they lie, so they never meet in one task.
     """
-    labels = edges.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("component"))
     passes = Relay("components")
+    labels = passes.advance(edges.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("component")))
     while True:
         shortcuts = labels.select("node", F.col("component").alias("neighbour"))
-        offers = edges.unionByName(shortcuts).join(labels.withColumnRenamed("node", "neighbour"), "neighbour")
+        offers = look_up(edges.unionByName(shortcuts), labels.withColumnRenamed("node", "neighbour"), ["neighbour"])
         best = offers.groupBy("node").agg(F.min("component").alias("offer"))
         step = labels.join(best, "node").select(
             "node",

@@ -133,6 +133,14 @@ def test_components_follow_long_chains(spark):
     assert_rows(connected_components(edges), [(node, min(chain)) for chain in chains for node in chain])
 
 
+def test_components_with_a_hub_are_right_when_their_labels_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    links = [(1500, leaf) for leaf in range(1500)] + [(node, node + 1) for node in range(2000, 2003)]
+    edges = table(spark, links + [pair[::-1] for pair in links], node=schemas.COUNT, neighbour=schemas.COUNT)
+    expected = [(node, 0) for node in range(1501)] + [(node, 2000) for node in range(2000, 2004)]
+    assert_rows(connected_components(edges), expected)
+
+
 def test_percentiles_are_exact_when_amounts_crowd_one_bucket(spark):
     rng = random.Random(5)
     crowded = [1000 + rng.random() * 1e-3 for _ in range(700)] + [1000.0] * 200
