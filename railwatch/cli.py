@@ -1,4 +1,4 @@
-"""The command line. A topic is a folder or ``kafka://servers/name``; a table is a folder or a JDBC URL."""
+"""The command line. Topics are folders, ``logged:FOLDER`` or ``kafka://servers/name``; tables, folders or JDBC URLs."""
 
 import argparse
 import json
@@ -20,6 +20,7 @@ from railwatch.session import cluster_session, local_session
 from railwatch.sources.data_folder import DataFolder
 from railwatch.sources.database import JdbcTable
 from railwatch.sources.dated import DatedTable
+from railwatch.sources.logged import LoggedTopic
 from railwatch.sources.named import MetricsStore
 from railwatch.sources.synthetic import generate_payments
 from railwatch.sources.tables import FolderTable, Table
@@ -34,6 +35,7 @@ from railwatch.streaming.staged import STAGES, StagedRollup
 from railwatch.streaming.state import open_windows
 
 _KAFKA_SCHEME = "kafka://"
+_LOGGED_SCHEME = "logged:"
 _HEALTH_INTERVAL = timedelta(seconds=30)
 
 
@@ -188,6 +190,8 @@ def _add_job_options(parser: argparse.ArgumentParser) -> None:
 
 def topic_at(location: str, connections: dict) -> Topic:
     """Return the topic that a command-line location names."""
+    if location.startswith(_LOGGED_SCHEME):
+        return LoggedTopic(location.removeprefix(_LOGGED_SCHEME), connections.get("folder", {}))
     if not location.startswith(_KAFKA_SCHEME):
         return FolderTopic(location, connections.get("folder", {}))
     servers, _, name = location.removeprefix(_KAFKA_SCHEME).partition("/")

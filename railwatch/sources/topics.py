@@ -39,7 +39,8 @@ class Topic(Protocol):
         """Stream the messages, from the earliest on."""
 
 
-def _with_all_columns(messages: DataFrame) -> DataFrame:
+def with_all_columns(messages: DataFrame) -> DataFrame:
+    """Add as nulls those columns of a message that are absent."""
     absent = [column for column in schemas.MESSAGES if column.name not in messages.columns]
     return messages.withColumns({column.name: F.lit(None).cast(column.dataType) for column in absent})
 
@@ -66,7 +67,7 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame, load: str | None = None) -> None:
         """Add the messages atomically, so a running stream gets them in one batch."""
-        self._table.append(_with_all_columns(messages), load)
+        self._table.append(with_all_columns(messages), load)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Read every message."""
@@ -134,7 +135,7 @@ class KafkaTopic:
 
 def to_kafka_records(messages: DataFrame, load: str | None = None) -> DataFrame:
     """Rename messages to the columns that the Kafka sink takes. A ``load`` is named in a header of each."""
-    records = _with_all_columns(messages).select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+    records = with_all_columns(messages).select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
     if load is None:
         return records
     header = F.struct(F.lit(LOAD_HEADER).alias("key"), F.lit(load).cast("binary").alias("value"))
