@@ -16,6 +16,14 @@ NO_NODE = -1
 _BATCH = 256
 _EXPANSIONS = 4
 
+# A beam's entry is one integer, so that a plain sort puts the nearest first: the negated product in the upper half, then
+# the node, then one bit that is set once it is expanded. The greatest integer thus reads as an expanded NO_NODE.
+_EXPANDED = 1
+_VACANT = np.iinfo(np.int64).max
+
+# The components of vectors that are fetched at a time to be scored.
+_GATHERED_VALUES = 2**17
+
 # The share of a shard's vectors that keep their length while its graph is built.
 _UNSHORTENED = 0.98
 
@@ -78,37 +86,56 @@ def _search(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Return each query's final beam, and the nodes that it expanded on the way there."""
     count, size = len(queries), len(points)
-    nodes = np.full((count, beam), NO_NODE, np.int32)
-    scores = np.full((count, beam), -np.inf, np.float32)
-    waiting = np.zeros((count, beam), bool)
+    beams = np.full((count, beam), _VACANT)
     # The last column stands for NO_NODE, which thereby counts as seen.
     seen = np.zeros((count, size + 1), bool)
     seen[:, NO_NODE] = True
-    rows, path = np.arange(count), []
+    rows, held, seen, path = np.arange(count), beams, seen.ravel(), []
     offers = [np.tile(np.arange(min(entries, size), dtype=np.int32), (count, 1))]
     while len(rows):
-        within = np.arange(len(rows))[:, None]
-        offered, fresh = np.concatenate(offers, axis=1), []
+        fresh = []
         for group in offers:
-            fresh.append(~seen[rows[:, None], group])
-            seen[rows[:, None], group] = True
-        fresh = np.concatenate(fresh, axis=1)
-        products = np.matmul(points.take(offered, axis=0), queries[rows, :, None])[..., 0]
-        pool = np.concatenate([scores[rows], np.where(fresh, products, -np.inf)], axis=1)
-        best = np.argsort(-pool, axis=1)[:, :beam]
-        scores[rows] = pool[within, best]
-        nodes[rows] = np.concatenate([nodes[rows], np.where(fresh, offered, NO_NODE)], axis=1)[within, best]
-        unexpanded = np.concatenate([waiting[rows], fresh], axis=1)[within, best]
-        chosen = np.argsort(~unexpanded, axis=1, kind="stable")[:, :_EXPANSIONS]
-        expanded = np.where(unexpanded[within, chosen], nodes[rows][within, chosen], NO_NODE)
-        unexpanded[within, chosen] = False
-        waiting[rows] = unexpanded
-        path.append(np.full((count, expanded.shape[1]), NO_NODE, np.int32))
+            places = rows[:, None] * (size + 1) + group
+            fresh.append(group | -seen.take(places).view(np.int8))
+            seen[places] = True
+        held = np.concatenate([held, _ranked(points, queries[rows], np.concatenate(fresh, axis=1))], axis=1)
+        held = np.sort(held, axis=1)[:, :beam]
+        within, waiting = np.arange(len(rows)), held & _EXPANDED == 0
+        expanded = np.empty((len(rows), _EXPANSIONS), np.int32)
+        for turn in range(_EXPANSIONS):
+            best = within, waiting.argmax(axis=1)
+            expanded[:, turn] = np.where(waiting[best], _nodes_of(held[best]), NO_NODE)
+            waiting[best] = False
+            held[best] |= _EXPANDED
+        path.append(np.full((count, _EXPANSIONS), NO_NODE, np.int32))
         path[-1][rows] = expanded
         going = expanded[:, 0] != NO_NODE
-        rows, expanded = rows[going], expanded[going]
+        beams[rows[~going]] = held[~going]
+        rows, held, expanded = rows[going], held[going], expanded[going]
         offers = [np.where(node[:, None] == NO_NODE, NO_NODE, edges[node]) for node in expanded.T]
-    return nodes, np.concatenate(path, axis=1)
+    return _nodes_of(beams), np.concatenate(path, axis=1)
+
+
+def _ranked(points: np.ndarray, queries: np.ndarray, offered: np.ndarray) -> np.ndarray:
+    """Score each query's row of ``offered`` nodes, and return them as entries of a beam, in no particular order."""
+    offered = np.sort(offered, axis=1)[:, ::-1]
+    n_offered = np.count_nonzero(offered != NO_NODE, axis=1)
+    offered = offered[:, : n_offered.max()]
+    costs = np.zeros(offered.shape, np.float32)
+    # Queries with about as many nodes go together, and only so many that their nodes' vectors stay in the cache.
+    alike, step = np.argsort(n_offered), 1 + _GATHERED_VALUES // max(1, offered.shape[1] * points.shape[1])
+    for start in range(0, len(alike), step):
+        some = alike[start : start + step]
+        width = n_offered[some[-1]]
+        costs[some, :width] = np.matmul(points.take(offered[some, :width], axis=0), -queries[some, :, None])[..., 0]
+    # Floats sort as their bits do, except that the negative ones come in reverse.
+    bits = costs.view(np.int32)
+    ordered = (bits ^ (bits >> 31 & np.iinfo(np.int32).max)).astype(np.int64)
+    return np.where(offered == NO_NODE, _VACANT, ordered << 32 | offered << 1)
+
+
+def _nodes_of(entries: np.ndarray) -> np.ndarray:
+    return entries.astype(np.int32) >> 1
 
 
 def robust_prune(points: np.ndarray, owners: np.ndarray, candidates: np.ndarray, settings: GraphSettings) -> np.ndarray:
