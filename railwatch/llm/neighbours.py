@@ -6,6 +6,8 @@ many it needs is measured by an exact search for a few queries. On clustered vec
 there are; vectors without any structure need most cells, for which no index can make up.
 
 A cell's queries are dealt into blocks. One task searches one shard for one block, and each query's best are merged.
+The cells are visited in growing waves, best first, and a shard offers only what can displace a neighbour from an
+earlier wave. So a query's candidates grow with the number of waves, not of cells.
 """
 
 import math
@@ -29,6 +31,9 @@ BLOCK_QUERIES = 4096
 # The one cell of vectors that are too few to divide, or have another number of dimensions than most.
 _UNDIVIDED = -1
 
+# Each wave multiplies the cells that a query has visited by this.
+_WAVE_GROWTH = 8
+
 _CELL = ["dimensions", "cell"]
 _SUMMARY = pa.struct({"centre": pa.list_(pa.float32()), "size": "int64", "along": "double", "across": "double"})
 _NODES = (
@@ -78,8 +83,8 @@ def _sample(vectors: DataFrame, wanted: int) -> DataFrame:
     return vectors.where(F.pmod(F.xxhash64(F.lit("sample"), "vec_id"), F.lit(max(1, vectors.count()))) < wanted)
 
 
-def _in_cells(vectors: DataFrame, dimensions: int, choose: Callable[[np.ndarray], list[np.ndarray]]) -> DataFrame:
-    """Repeat each vector of that many ``dimensions`` with each ``cell`` chosen for it, and leave the rest undivided."""
+def _with_cells(vectors: DataFrame, dimensions: int, choose: Callable[[np.ndarray], list[np.ndarray]]) -> DataFrame:
+    """Give each vector of that many ``dimensions`` the ``cells`` chosen for it, and leave the rest undivided."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -88,11 +93,15 @@ def _in_cells(vectors: DataFrame, dimensions: int, choose: Callable[[np.ndarray]
 
     is_divided = F.size("vector") == dimensions
     chosen = vectors.where(is_divided).mapInArrow(place, "vec_id long, vector array<double>, cells array<int>")
-    return _undivided(vectors.where(~is_divided)).union(chosen.select("vec_id", "vector", F.explode("cells")))
+    return _undivided(vectors.where(~is_divided)).union(chosen)
 
 
 def _undivided(vectors: DataFrame) -> DataFrame:
-    return vectors.withColumn("cell", F.lit(_UNDIVIDED))
+    return vectors.withColumn("cells", F.lit([_UNDIVIDED]))
+
+
+def _once_per_cell(vectors: DataFrame) -> DataFrame:
+    return vectors.withColumn("cell", F.explode("cells")).drop("cells")
 
 
 def _dealt(placed: DataFrame, per_part: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
@@ -101,7 +110,7 @@ def _dealt(placed: DataFrame, per_part: int, scratch: Scratch) -> tuple[DataFram
     counts = sized.groupBy(_CELL).agg(F.ceil(F.count("*") / per_part).alias("n_parts"))
     counts = broadcast_if_small(scratch.store(counts))
     part = F.pmod(F.xxhash64("vec_id"), F.col("n_parts"))
-    return sized.join(counts, _CELL).select("vec_id", "vector", *_CELL, part.alias("part")), counts
+    return sized.join(counts, _CELL).withColumn("part", part).drop("n_parts"), counts
 
 
 def _n_tasks(counts: DataFrame, n_groups: Column) -> int:
@@ -145,8 +154,8 @@ def build_index(
         return pa.table({**place, **nodes, "summary": summaries})
 
     with Scratch(rows.sparkSession, "vector-index") as scratch:
-        placed = _undivided(vectors) if centres is None else _in_cells(vectors, centres.shape[1], own_cell)
-        dealt, counts = _dealt(placed, shard_vectors, scratch)
+        placed = _undivided(vectors) if centres is None else _with_cells(vectors, centres.shape[1], own_cell)
+        dealt, counts = _dealt(_once_per_cell(placed), shard_vectors, scratch)
         shards = dealt.repartition(_n_tasks(counts, F.col("n_parts")), *_CELL, "part").groupBy(*_CELL, "part")
         return scratch.keep(shards.applyInArrow(index_shard, _NODES))
 
@@ -184,16 +193,29 @@ def search(
     precision. ``queries`` has ``vec_id`` and ``embedding``, and only its :func:`usable_vectors` are asked. A query
     meets only vectors of its own length, and gets them all if they are fewer than ``k``. An empty table gives no rows.
     """
+    propose = partial(vamana.search_widely, settings=settings)
     with Scratch(index.sparkSession, "vector-search") as scratch:
-        placed, propose = route(index, queries, k, cells), partial(vamana.search_widely, settings=settings)
-        return scratch.keep(_nearest(index, placed, k, block_queries, propose, scratch).drop("cell"))
+
+        def wave(asked: DataFrame, start: int, end: int) -> DataFrame:
+            placed = _once_per_cell(asked.withColumn("cells", F.slice("cells", start + 1, end - start)))
+            return _offers(index, placed, k, block_queries, propose, scratch)
+
+        routed = scratch.store(_routed(index, queries, k, cells))
+        best, visited = _ranked(wave(_without_floor(routed), 0, 1), k), 1
+        longest_route = routed.agg(F.max(F.size("cells"))).first()[0] or 0
+        while visited < longest_route:
+            best = scratch.store(best)
+            floors = best.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "floor")
+            asked = routed.join(floors, "vec_id", "left").fillna({"floor": -math.inf})
+            best = _ranked(wave(asked, visited, visited * _WAVE_GROWTH).unionByName(best.drop("rank")), k)
+            visited *= _WAVE_GROWTH
+        return scratch.keep(best.drop("cell"))
 
 
 def exact_search(index: DataFrame, queries: DataFrame, k: int, block_queries: int = BLOCK_QUERIES) -> DataFrame:
     """Answer as :func:`search` does by scoring every vector, to measure its :func:`recall` on some queries."""
     with Scratch(index.sparkSession, "vector-search") as scratch:
-        placed = _in_all_cells(index, usable_vectors(queries), scratch)
-        return scratch.keep(_nearest(index, placed, k, block_queries, _score_all, scratch).drop("cell"))
+        return scratch.keep(_truly_nearest(index, usable_vectors(queries), k, block_queries, scratch).drop("cell"))
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -204,12 +226,17 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 def route(index: DataFrame, queries: DataFrame, k: int, cells: CellSettings = CellSettings()) -> DataFrame:
     """List ``vec_id`` and ``vector`` of each usable query with every ``cell`` that a search for ``k`` sends it to."""
+    return _once_per_cell(_routed(index, queries, k, cells))
+
+
+def _routed(index: DataFrame, queries: DataFrame, k: int, cells: CellSettings) -> DataFrame:
+    """Give each usable query the ``cells`` to visit, best first."""
     asked, router = usable_vectors(queries), _router(index)
     if router is None:
         return _undivided(asked)
     with Scratch(index.sparkSession, "routing-trial") as scratch:
         trial = scratch.store(_sample(asked.where(F.size("vector") == router.dimensions), cells.trial_queries))
-        truth = _nearest(index, _in_all_cells(index, trial, scratch), k, cells.trial_queries, _score_all, scratch)
+        truth = _truly_nearest(index, trial, k, cells.trial_queries, scratch)
         homes = truth.groupBy(F.col("query_id").alias("vec_id")).agg(F.collect_list("cell").alias("homes"))
         tried = trial.join(homes, "vec_id").toArrow()
     turns = [0]
@@ -218,7 +245,7 @@ def route(index: DataFrame, queries: DataFrame, k: int, cells: CellSettings = Ce
         with_homes = zip(orders, tried["homes"].to_pylist(), strict=True)
         turns = [np.flatnonzero(order == home)[0] for order, own in with_homes for home in own]
     n_cells = 1 + int(np.quantile(turns, cells.recall, method="higher"))
-    return _in_cells(asked, router.dimensions, partial(router.visits, n_cells=n_cells, n_vectors=k + 1))
+    return _with_cells(asked, router.dimensions, partial(router.visits, n_cells=n_cells, n_vectors=k + 1))
 
 
 def _router(index: DataFrame) -> Router | None:
@@ -230,18 +257,24 @@ def _router(index: DataFrame) -> Router | None:
     return Router(dimensions[0].as_py(), numbers.to_numpy(), _matrix(centres), *(each.to_numpy() for each in figures))
 
 
-def _in_all_cells(index: DataFrame, asked: DataFrame, scratch: Scratch) -> DataFrame:
+def _truly_nearest(index: DataFrame, asked: DataFrame, k: int, block_queries: int, scratch: Scratch) -> DataFrame:
     known = broadcast_if_small(scratch.store(index.select(*_CELL).distinct()))
-    return asked.join(known, F.size("vector") == F.col("dimensions")).drop("dimensions")
+    placed = _without_floor(asked).join(known, F.size("vector") == F.col("dimensions")).drop("dimensions")
+    return _ranked(_offers(index, placed, k, block_queries, _score_all, scratch), k)
+
+
+def _without_floor(asked: DataFrame) -> DataFrame:
+    return asked.withColumn("floor", F.lit(-math.inf))
 
 
 def _score_all(vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray, wanted: int) -> np.ndarray:
     return np.array([np.argsort(-(vectors @ query))[: 2 * wanted] for query in queries])
 
 
-def _nearest(
+def _offers(
     index: DataFrame, placed: DataFrame, k: int, block_queries: int, propose: Proposer, scratch: Scratch
 ) -> DataFrame:
+    """List each query's ``k`` best of every shard of its ``cell``, as far as their scores reach its ``floor``."""
     asked, blocks = _dealt(placed, block_queries, scratch)
     shards = index.groupBy(_CELL).agg((F.max("shard") + 1).alias("n_shards"))
     grid = broadcast_if_small(scratch.store(shards.join(blocks, _CELL)))
@@ -256,10 +289,10 @@ def _nearest(
         if query_ids:
             vectors, wanted, ids = _matrix(nodes["vector"]), _matrix(block["vector"]), nodes["vec_ids"].to_pylist()
             beams = propose(vectors, _matrix(nodes["edges"]), wanted, k + 1)
-            for query_id, query, beam in zip(query_ids, wanted, beams, strict=True):
+            for query_id, query, floor, beam in zip(query_ids, wanted, block["floor"].to_pylist(), beams, strict=True):
                 beam = beam[beam != NO_NODE]
                 scores = (vectors[beam] * query).sum(axis=1)
-                near = scores >= np.sort(scores)[-(k + 1) :][0]
+                near = scores >= max(np.sort(scores)[-(k + 1) :][0], floor)
                 offers = zip((-scores[near]).tolist(), beam[near].tolist(), strict=True)
                 pairs = [(negated, vec_id) for negated, node in offers for vec_id in ids[node] if vec_id != query_id]
                 found.append([(vec_id, -negated) for negated, vec_id in sorted(pairs)[:k]])
@@ -273,6 +306,9 @@ def _nearest(
     asked = asked.join(grid, _CELL).select(*asked.columns, every("n_shards").alias("shard"))
     tiles = nodes.repartition(n_tasks, *tile).groupBy(*tile).cogroup(asked.repartition(n_tasks, *tile).groupBy(*tile))
     found = tiles.applyInArrow(search_shard, "query_id long, cell int, best array<struct<vec_id: long, score: double>>")
+    return found.select("query_id", "cell", F.inline("best"))
+
+
+def _ranked(offers: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
-    ranked = found.select("query_id", "cell", F.inline("best")).select("query_id", rank, "vec_id", "score", "cell")
-    return ranked.where(F.col("rank") <= k)
+    return offers.select("query_id", rank, "vec_id", "score", "cell").where(F.col("rank") <= k)

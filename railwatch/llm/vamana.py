@@ -16,8 +16,8 @@ NO_NODE = -1
 _BATCH = 256
 _EXPANSIONS = 4
 
-# A beam's entry is one integer, so that a plain sort puts the nearest first: the negated product in the upper half, then
-# the node, then one bit that is set once it is expanded. The greatest integer thus reads as an expanded NO_NODE.
+# A beam's entry is one integer, so that a plain sort puts the nearest first: the negated product in the upper half,
+# then the node, then one bit that is set once it is expanded. The greatest integer thus reads as an expanded NO_NODE.
 _EXPANDED = 1
 _VACANT = np.iinfo(np.int64).max
 

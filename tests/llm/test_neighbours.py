@@ -65,6 +65,26 @@ def test_on_clustered_vectors_a_query_visits_a_few_cells_however_many_there_are(
     assert recall_of(neighbours.search(index, queries, 20), vectors, range(0, len(vectors), 20)) >= 0.93
 
 
+def test_later_waves_lose_no_neighbour_even_in_ties_or_behind_a_small_first_cell(spark):
+    vectors = np.random.default_rng(13).choice([-1.0, 1.0], size=(300, 12))
+    rows = table(spark, list(enumerate(vectors.tolist())), EMBEDDING)
+    cells = neighbours.CellSettings(sample_per_cell=4, recall=1.0)
+    index, queries = neighbours.build_index(rows, shard_vectors=20, cells=cells), rows.where("vec_id % 10 = 0")
+    expected = []
+    for query in range(0, 300, 10):
+        products = vectors @ vectors[query]
+        order = [near for near in np.argsort(-products, kind="stable") if near != query]
+        expected += [(query, rank, near, products[near]) for rank, near in enumerate(order[:12], 1)]
+    assert sorted(neighbours.search(index, queries, 12, cells=cells).collect()) == expected
+
+
+def test_a_beam_is_sorted_by_product_whatever_its_sign_and_padded():
+    points = np.array([[-0.5], [0.25], [-1.0], [0.0], [1.0]], np.float32)
+    chain = np.array([[1], [2], [3], [4], [vamana.NO_NODE]], np.int32)
+    beams = vamana.beam_search(points, chain, np.array([[1.0], [-1.0]], np.float32), beam=6, entries=1)
+    assert beams.tolist() == [[4, 1, 3, 0, 2, vamana.NO_NODE], [2, 0, 3, 1, 4, vamana.NO_NODE]]
+
+
 def test_odd_vectors_ties_and_few_candidates(spark):
     rows = [(n, [1.0, 0.0]) for n in range(1, 6)] + [
         (6, [0.5, 3.0]), (6, [0.5, 3.0]), (7, [-1.0, 1e-300]), (8, [1.0, 2.0, 3.0])
