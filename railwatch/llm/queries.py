@@ -1,5 +1,7 @@
 """Ready-to-run corpus jobs. Each applies one operator to a whole table of a data folder and reports per row."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,9 @@ URL_RULES = (
     Rule("block", "net", "/fr/"),
 )
 
+# The report gives the whole match of a generic rule, so an assignment's span includes the name that gave it away.
+SECRET_RULES = (*(replace(rule, whole_match=True) for rule in secret_scan.GENERIC_RULES), *secret_scan.FORMAT_RULES)
+
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in ten consecutive words of a benchmark item, and name the items.
@@ -191,7 +196,7 @@ def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda one: one["kind"].isin(*kinds))
 
     generic = [rule.kind for rule in secret_scan.GENERIC_RULES]
-    return secret_scan.scan_secrets(read_table(spark, data_dir, "documents")).select(
+    return secret_scan.scan_secrets(read_table(spark, data_dir, "documents"), SECRET_RULES).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in generic),
         F.sha2(listed(of_kinds(*generic)), 256).alias("base_sha256"),
