Decontamination: write the one-off index without sorting it

Symptom: benchmark_decontamination (op1) spilled 726 MB for 0.51 GB of documents, and its tasks' memory grew with their input split.
Evidence: All spill was in the stage that sorts each task's postings by term (336 MB in a task). The order let the two phrase lookups skip under 2,000 of 133.6 million postings; only the scan for document lengths gained from it.
Fix: contamination streams the same postings to zstd Parquet unsorted, with the document ends in files of their own so that lengths stay cheap to read. build_index still clusters by term by default, for indexes that are kept.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 945 -> 788 s, shuffle 0.43 -> 0.43 GB, spill 1.07 -> 0.00 GB, read 2.17 -> 2.37 GB, longest task 41 -> 22 s, peak JVM execution memory of a task 671 -> 103 MB; at 6 GB of input CPU 5714 -> 4207 s, shuffle 4.01 -> 4.02 GB, spill 12.79 -> 0.00 GB, read 21.52 -> 23.55 GB, longest task 110 -> 52 s, peak JVM execution memory of a task 671 -> 277 MB; with hot keys, at 0.6 GB of input CPU 536 -> 544 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.66 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 503 -> 107 MB.

@@ -1,7 +1,8 @@
 """Finding benchmark passages in training documents with a positional inverted index.
 
-The index is partitioned by document, like a search engine's: each file holds the postings of its own documents,
-clustered by term. Building it needs no shuffle, and no term's list, however long, ever meets in one task.
+The index is partitioned by document, like a search engine's: each file holds the postings of its own documents.
+Building it needs no shuffle, and no term's list, however long, ever meets in one task. An index that is kept is also
+clustered by term, so that a search for a few terms skips most of it. One built for a single benchmark is not.
 
 A phrase is looked up from its rarest terms, in two passes over the postings. The first fetches the lists of the two
 rarest, which are intersected, each shifted by the term's offset in the phrase. The second fetches the lists of the
@@ -17,8 +18,11 @@ from pyspark.sql import functions as F
 
 from railwatch.llm.expressions import cased_words, let, lower_ascii, word_ngrams, words
 from railwatch.llm.staging import Scratch, broadcast_if_small, join_spread, one_row_per_id, without_documents
+from railwatch.session import session_settings
 from railwatch.sources.folders import materialize
 
+Store = Callable[[DataFrame], DataFrame]
+
 # Posted after a document's last word, so that the index also knows every document and its length.
 END_OF_DOCUMENT = ""
 
@@ -28,6 +32,9 @@ _STRETCH_BITS = 5
 # Terms fall into 2 ** this many buckets.
 _BUCKET_BITS = 12
 
+# Unsorted terms form no runs, so they need a stronger codec than the default to take as little disk.
+_STRONG_COMPRESSION = {"spark.sql.parquet.compression.codec": "zstd"}
+
 _PLACE = ["doc_id", "position", "term"]
 _PROBE = ["lead_term", "second_term", "gap"]
 
@@ -40,7 +47,7 @@ class Index:
     frequencies: DataFrame
 
     def in_buckets_of(self, terms: DataFrame) -> DataFrame:
-        """Read the postings that share a bucket with any ``term``. For a few terms, Parquet skips most pages."""
+        """Read the postings that share a bucket with any ``term``. If they are clustered, Parquet skips the rest."""
         buckets = ", ".join(str(row[0]) for row in terms.select(_bucket(F.col("term"))).distinct().collect())
         return self.postings.where(f"bucket IN ({buckets or 'NULL'})").select(*_PLACE)
 
@@ -54,25 +61,42 @@ def _bucket(term: Column) -> Column:
     return F.shiftright(F.hash(term), 32 - _BUCKET_BITS)
 
 
-def build_index(docs: DataFrame, store: Callable[[DataFrame], DataFrame] | None = None) -> Index:
+def build_index(docs: DataFrame, store: Store | None = None, store_postings: Store | None = None) -> Index:
     """Index all words of all texts, however long. ``store`` writes a table and reads it back, by default for good.
 
     Words are runs of ASCII letters, digits and characters beyond ASCII, with A to Z lower-cased. Positions count
     from 0. A null or empty text has only its ``END_OF_DOCUMENT`` posting. Rows without a ``doc_id`` are left out,
     of rows that share one the greatest text counts, and other columns are ignored.
+
+    ``store_postings`` writes the postings and reads them back with their ``bucket``, by default clustered by term.
     """
     store = store or partial(materialize, purpose="term-index")
+    store_postings = store_postings or partial(_store_clustered, store=store)
     terms = F.array_append(cased_words(F.col("text")), END_OF_DOCUMENT)
     postings = one_row_per_id(docs.select("doc_id", "text")).select(
         "doc_id", F.posexplode(terms).alias("position", "word")
     )
-    postings = postings.select(lower_ascii(F.col("word")).alias("term"), "doc_id", "position")
-    # Sorting by a hash clusters each term as well as sorting by the term would, and is a radix sort.
-    stored = store(postings.sortWithinPartitions(F.hash("term")).withColumn("bucket", _bucket(F.col("term"))))
+    stored = store_postings(postings.select(lower_ascii(F.col("word")).alias("term"), "doc_id", "position"))
     counts = stored.where(F.col("term") != END_OF_DOCUMENT).groupBy("term").count()
     return Index(stored, store(counts))
 
 
+def _store_clustered(postings: DataFrame, store: Store) -> DataFrame:
+    """Sorting by a hash clusters each term as well as sorting by the term would, and is a radix sort."""
+    return store(postings.sortWithinPartitions(F.hash("term")).withColumn("bucket", _bucket(F.col("term"))))
+
+
+def _store_unsorted(postings: DataFrame, scratch: Scratch) -> DataFrame:
+    """Write the postings as they come, so that no task has to hold a row for every word of its documents.
+
+    A benchmark's terms would lie on nearly every page even after a sort. Only the ends of the documents are read
+    alone, so they get files of their own, and Parquet skips the others by their statistics.
+    """
+    with session_settings(postings.sparkSession, _STRONG_COMPRESSION):
+        stored = scratch.store_split(postings.withColumn("is_end", F.col("term") == END_OF_DOCUMENT), "is_end")
+    return stored.drop("is_end").withColumn("bucket", _bucket(F.col("term")))
+
+
 def find_phrases(index: Index, phrases: DataFrame, slop: int = 0) -> DataFrame:
     """Store every occurrence of a ``phrase``: ``phrase``, ``doc_id``, ``start``, ``positions`` and ``n_skipped``.
 
@@ -196,7 +220,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop:
         return F.sort_array(F.coalesce(name, F.array()))
 
     with Scratch(docs.sparkSession, "contamination") as scratch:
-        index = build_index(docs, scratch.store)
+        index = build_index(docs, scratch.store, partial(_store_unsorted, scratch=scratch))
         windows = scratch.store(item_windows(benchmark, window))
         matches = scratch.store(_occurrences(index, windows, slop, scratch))
         covered = matches.select("doc_id", "n_skipped", F.explode("positions").alias("position"))

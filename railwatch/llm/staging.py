@@ -22,6 +22,9 @@ _HOT_ONE_IN = 512
 # A step's shuffle files are of no use once its table is written.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Spark sorts a task's rows by their folders unless it may keep more writers open than there are: true, false and null.
+_WRITER_PER_FOLDER = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 
 class Scratch:
     """The intermediate tables of one operator, which are removed when the ``with`` block ends.
@@ -48,6 +51,13 @@ class Scratch:
         self._written.append(folder)
         return self._spark.read.schema(rows.schema).parquet(folder.path)
 
+    def store_split(self, rows: DataFrame, flag: str) -> DataFrame:
+        """Do :meth:`store` with a folder for each value of the boolean column ``flag``, and without sorting by it."""
+        with session_settings(self._spark, _RELEASE_SHUFFLES | _WRITER_PER_FOLDER):
+            folder = write_once(rows, working_folder(self._spark, self._purpose), [flag])
+        self._written.append(folder)
+        return self._spark.read.schema(rows.schema).parquet(folder.path)
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now into a table that outlives the block, as an operator's result must."""
         with session_settings(self._spark, _RELEASE_SHUFFLES):

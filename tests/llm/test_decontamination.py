@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from railwatch.llm import staging
+from railwatch.llm import decontamination, staging
 from railwatch.llm.decontamination import build_index, contamination, drop_contaminated, find_phrases
 from tests.llm.made_up import DOCUMENT, odd_rows, prose, table, texts_by_id, with_clashing_columns, words_of
 
@@ -103,6 +103,37 @@ def test_a_near_occurrence_hits_its_own_words_and_no_word_serves_twice(spark):
     ]
 
 
+def test_the_postings_for_a_benchmark_are_written_without_a_sort(spark, monkeypatch, capsys):
+    write_once, writes = staging.write_once, []
+
+    def explain_and_write(rows, path, partition_by=()):
+        if not writes:
+            rows.explain()
+            writes.append((capsys.readouterr().out, int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))))
+        return write_once(rows, path, partition_by)
+
+    monkeypatch.setattr(staging, "write_once", explain_and_write)
+    settings = spark.conf.getAll
+    report = contamination(table(spark, [(1, "a big red fox")], DOCUMENT), table(spark, [(1, "red fox")], ITEM))
+    assert report.select("n_words", "n_hit").collect() == [(4, 2)]
+    [(plan, open_writers)] = writes
+    assert "posexplode" in plan and "Sort" not in plan and open_writers > 2
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("docs", [[*odd_rows(100), (1, "No no, Émile")], [(1, None), (2, "")], []])
+def test_an_unsorted_index_holds_what_a_clustered_one_does_with_the_ends_apart(spark, docs):
+    def contents(index):
+        return [sorted(rows.collect()) for rows in (index.postings, index.frequencies, index.lengths())]
+
+    docs = table(spark, docs, DOCUMENT)
+    with staging.Scratch(spark, "unsorted-index") as scratch:
+        unsorted = build_index(docs, scratch.store, lambda rows: decontamination._store_unsorted(rows, scratch))
+        assert contents(unsorted) == contents(build_index(docs))
+        kinds = unsorted.postings.selectExpr("input_file_name()", "term = ''").distinct().collect()
+        assert len(dict(kinds)) == len(kinds)
+
+
 def test_empty_tables(spark):
     docs, items = [(1, "some words")], [(1, "some words")]
     assert contamination(table(spark, [], DOCUMENT), table(spark, items, ITEM)).isEmpty()
