@@ -24,19 +24,23 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*renamed.values())
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", *, unique: bool = False
+) -> DataFrame:
     """Join ``rows`` to a ``table`` with one or a few rows per key, however the rows are spread over the keys.
 
     A table that measures at most ``BROADCAST_BYTES`` is broadcast, and the rows stay where they are.
     With a larger one, only the table rows of the hot keys are broadcast; all other keys are light
     enough to shuffle. The table is read more than once, so it should be stored or cached.
+
+    Finding the hot keys takes a pass over ``rows``, which is saved if their keys are known to be ``unique``.
     """
     if _bytes_in_memory(table) <= BROADCAST_BYTES:
         return join_null_safe(rows, F.broadcast(table), keys, how)
     if rows.isStreaming:
         # A stream cannot be searched for hot keys. Spark fails to cache a micro-batch that a sort-merge join ordered.
         return join_null_safe(rows, table.hint("shuffle_hash"), keys, how)
-    hot = _hot_fingerprints(rows, keys)
+    hot = [] if unique else _hot_fingerprints(rows, keys)
     if not hot:
         return join_null_safe(rows, table, keys, how)
     is_hot = F.xxhash64(F.struct(*keys)).isin(hot)

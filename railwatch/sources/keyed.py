@@ -48,11 +48,11 @@ class KeyedTable:
         if len(folders) == 1:
             return base
         changed = self._newest_rows(spark, folders[1:], where)
-        return look_up(base, changed.select(self.key), [self.key], "left_anti").unionByName(changed)
+        return look_up(base, changed.select(self.key), [self.key], "left_anti", unique=True).unionByName(changed)
 
     def rows_for(self, keys: DataFrame, where: Column | None = None) -> DataFrame:
         """Read the current rows of the distinct, stored ``keys``, looking only ``where`` they are known to be."""
-        return look_up(self.read(keys.sparkSession, where), keys.select(self.key), [self.key], "left_semi")
+        return look_up(self.read(keys.sparkSession, where), keys.select(self.key), [self.key], "left_semi", unique=True)
 
     def upsert(self, changed: DataFrame) -> None:
         """Store ``changed``, one row per key, in place of the rows with those keys. No rows leave no trace."""

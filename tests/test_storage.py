@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from railwatch import schemas
 from railwatch.functions.timestamps import month_of
-from railwatch.operators import payment_states, volumes
+from railwatch.operators import joins, payment_states, volumes
 from railwatch.operators.messages import encode_alerts
 from railwatch.plans import core, quality, upkeep
 from railwatch.plans.core_sql import METRICS_TABLE_APPEND_SQL
@@ -23,7 +23,7 @@ from railwatch.sources.tables import FolderTable
 from railwatch.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records, without_resent
 from railwatch.sources.versioned import VersionedTable
 from tests.compare import assert_matches_sql, assert_rows
-from tests.made_up import at, frame, payment, payment_message, window
+from tests.made_up import at, frame, payment, payment_message, window, write_tables
 
 ODD_WINDOWS = [
     window(at(0), 1, 2),
@@ -257,6 +257,36 @@ def test_merging_the_same_messages_again_changes_nothing(spark, tmp_path):
         )
 
 
+def test_a_large_merge_does_not_search_the_stored_states_for_hot_keys(spark, tmp_path, monkeypatch):
+    start = [payment(5, payment_id=name) for name in ("tied", "tied", "overtaken", "", None)]
+    arrivals = [payment(6, payment_id=name) for name in ("overtaken", *["new"] * 100, None)]
+    data_dir = write_tables(
+        tmp_path,
+        payments=[*start, payment(None, payment_id="untimed")],
+        payment_messages=map(payment_message, [*arrivals, payment(5, payment_id="tied")]),
+    )
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "_hot_fingerprints", lambda *_: pytest.fail("unique keys were searched for hot ones"))
+    assert_rows(
+        upkeep.payments_upsert(spark, data_dir).select("payment_id", "last_action"),
+        [("tied", "kept"), ("", "kept"), ("overtaken", "updated"), ("new", "inserted")],
+    )
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_odd_keys_are_read_alike_whether_or_not_they_are_broadcast(spark, tmp_path, monkeypatch, broadcast_bytes):
+    def states(action, *ids):
+        return frame(spark, [{**payment(0, payment_id=name), "last_action": action} for name in ids], table.schema)
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    table = KeyedTable(str(tmp_path), payment_states.PAYMENT_STATES, "payment_id")
+    for rows in (states("kept", None, "", "twice", "twice"), states("updated"), states("updated", None, "new")):
+        table.upsert(rows)
+    asked = [(None, "updated"), ("twice", "kept"), ("twice", "kept")]
+    assert_rows(table.rows_for(states("kept", None, "twice", "absent")).select("payment_id", "last_action"), asked)
+    assert_rows(table.read(spark).select("payment_id", "last_action"), [*asked, ("", "kept"), ("new", "updated")])
+
+
 def test_a_small_merge_writes_only_what_changes_and_deltas_are_folded(spark, tmp_path):
     table = KeyedTable(str(tmp_path), payment_states.PAYMENT_STATES, "payment_id", max_deltas=2)
     table.upsert(
