@@ -17,7 +17,6 @@ from railwatch.defaults import DELAY, WINDOW
 from railwatch.functions.outcomes import payment_totals, sums
 from railwatch.functions.timestamps import floor_time, time_literal
 from railwatch.operators.metrics import with_window
-from railwatch.operators.volumes import TOTALS
 from railwatch.sources.tables import FolderTable, Table
 from railwatch.sources.versioned import VersionedTable
 from railwatch.streaming.queries import Batch, Run, start_with_memory
@@ -101,7 +100,6 @@ def start_screened_windows(
 
     They are appended to ``closed``, and the others are carried in ``memory``, a table of ``OPEN_WINDOWS``.
     """
-    keys = ["bank_code", "window_start", "window_end"]
 
     def watermark_of(windows: DataFrame) -> Column:
         # The newest event's window is always open, so the open windows also tell the time.
@@ -112,13 +110,8 @@ def start_screened_windows(
         sorted_out = batch.rows.withColumn("reason", F.coalesce(screening.fault, F.when(is_late, screening.late)))
         screening.table.append(sorted_out.where(F.col("reason").isNotNull()), batch.load)
 
-        arrived = (
-            with_window(sorted_out.where(F.col("reason").isNull()), size)
-            .groupBy(keys)
-            .agg(*payment_totals(), F.count("*").alias("payment_count"), F.max("event_time").alias("newest_event"))
-        )
-        merged = carried.unionByName(arrived).groupBy(keys)
-        windows = batch.cached(merged.agg(*sums(*TOTALS), F.max("newest_event").alias("newest_event")))
+        arrived = with_window(sorted_out.where(F.col("reason").isNull()), size)
+        windows = batch.cached(_add_payments(carried, arrived))
         is_closed = F.col("window_end") <= watermark_of(windows)
         closed.append(windows.where(is_closed), batch.load)
         return windows.where(~is_closed)
@@ -126,3 +119,21 @@ def start_screened_windows(
     closed.create(payments.sparkSession)
     screening.table.create(payments.sparkSession)
     return start_with_memory(payments, memory, account, run.fixing("screened windows", window=size, delay=delay))
+
+
+def _add_payments(windows: DataFrame, payments: DataFrame) -> DataFrame:
+    """Add windowed ``payments`` to open ``windows`` in one aggregate, so that subtotals are shuffled only once.
+
+    An open window takes part like a payment without a status, and brings its counts along.
+    """
+    keys = ["bank_code", "window_start", "window_end"]
+    earlier = {"success_count": "earlier_successes", "failed_count": "earlier_failures"}
+    carried = windows.withColumnsRenamed({"total_amount": "amount", "newest_event": "event_time", **earlier})
+    arrived = payments.select(*keys, "amount", "status", "event_time", F.lit(1).alias("payment_count"))
+    totals = (
+        carried.unionByName(arrived, allowMissingColumns=True)
+        .groupBy(keys)
+        .agg(*payment_totals(), *sums("payment_count", *earlier.values()), F.max("event_time").alias("newest_event"))
+    )
+    outcomes = {name: F.col(name) + F.coalesce(before, F.lit(0)) for name, before in earlier.items()}
+    return totals.withColumns(outcomes).select(OPEN_WINDOWS.names)

@@ -171,6 +171,42 @@ def test_the_ledger_balances_after_a_crash_and_keeps_dropped_payments(spark, tmp
     assert_rows(dropped, [("late", "dropped_late"), ("untimed", "no_time")])
 
 
+def test_a_batch_is_added_to_the_open_windows_in_one_shuffle(spark, tmp_path, monkeypatch, capsys):
+    cached, ledger = queries.Batch.cached, Ledger(f"{tmp_path}/ledger")
+
+    def explain_and_cache(batch, derived):
+        derived.explain()
+        return cached(batch, derived)
+
+    feed = Feed(spark, tmp_path, lambda rows, run: start_accounting(rows, ledger, run))
+    feed(payment(1))
+    monkeypatch.setattr(queries.Batch, "cached", explain_and_cache)
+    # A batch that fits into one task would hide a shuffle.
+    monkeypatch.setattr(queries, "_ROWS_PER_TASK", 1)
+    feed.inbox.append(frame(spark, [payment(2)], schemas.PAYMENTS))
+    feed(payment(15))
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("HashAggregate") == 2
+    assert_rows(ledger.balance(spark), [("A", 2, 0, 1, 0)])
+
+
+def test_open_windows_keep_their_totals_across_odd_batches(spark, tmp_path):
+    ledger = Ledger(f"{tmp_path}/ledger")
+    feed = Feed(spark, tmp_path, lambda rows, run: start_accounting(rows, ledger, run))
+    blank = payment(3, None, payment_id=None, bank_code=None, amount=None)
+    feed(payment(1), payment(1), payment(2, "FAILED"), blank, payment(4, "FAILED", bank_code=""), payment(14))
+    feed(payment(None))
+    feed(payment(5), payment(6, "FAILED", amount=None), blank, payment(11, "PENDING"), payment(15, bank_code="B"))
+    assert_rows(
+        ledger.closed.read(spark).drop("window_end"),
+        [("A", at(0), 400.0, 3, 2, 5), (None, at(0), None, 0, 0, 2), ("", at(0), 100.0, 0, 1, 1)],
+    )
+    assert_rows(
+        ledger.open.read(spark).drop("window_end"),
+        [("A", at(10), 200.0, 1, 0, 2, at(14)), ("B", at(10), 100.0, 1, 0, 1, at(15))],
+    )
+
+
 def test_failures_before_1970_make_bursts_and_sliding_windows(spark, tmp_path):
     old = MIDNIGHT.replace(year=1969)
     data_dir = write_tables(
